@@ -1,0 +1,126 @@
+"""Questions about the candles that lie after a time and within a range of ids.
+
+Candles are summarised per day and per season of 128 days. A trade meets the seasons of its symbol,
+then the days of the few seasons that their summaries cannot settle, and only then the candles of
+the few such days. Its cost therefore hardly depends on how long it stays open.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wickwork.functions.clock import date_of
+from wickwork.functions.trading import exit_price, lower_level, upper_level
+from wickwork.operators.joins import broadcast_if_small, lookup_table
+from wickwork.sources.scratch import checkpoint
+
+_SEASON_DAYS = 128
+
+
+def path_totals(trades: DataFrame, candles: DataFrame, until: str) -> DataFrame:
+    """Add `path_candles`, `path_high` and `path_low`, which are null for an empty path.
+
+    A trade's path is its symbol's candles timed at or after `entry_time` whose `bar_id` is at most
+    the trade's `until` column. `trades` is read several times, so it should be a stored table.
+    """
+    path = ["symbol", "entry_time", until]
+    overlaps = (F.col("last_time") >= F.col("entry_time")) & (F.col("first_id") <= F.col(until))
+    inside = (F.col("first_time") >= F.col("entry_time")) & (F.col("last_id") <= F.col(until))
+
+    singles = _single_candles(candles)
+    days = checkpoint(_days(singles))
+    tiers = (lookup_table(_seasons(days)), broadcast_if_small(days), singles)
+
+    unsettled = trades.select(*path, F.lit(0).alias("parent")).distinct()
+    pieces = None
+    for tier in tiers:
+        met = unsettled.join(tier, ["symbol", "parent"]).filter(overlaps)
+        settled = met.filter(inside).select(*path, "candles", "high", "low")
+        pieces = settled if pieces is None else pieces.unionByName(settled)
+        unsettled = met.filter(~inside).select(*path, F.col("span").alias("parent"))
+
+    totals = pieces.groupBy(*path).agg(
+        F.sum("candles").alias("path_candles"),
+        F.max("high").alias("path_high"),
+        F.min("low").alias("path_low"),
+    )
+    return trades.join(totals, path, "left")
+
+
+def first_touch_since(trades: DataFrame, candles: DataFrame, since: Column) -> DataFrame:
+    """Like `first_touch`, but candles with a `bar_id` below `since` cannot close the trade.
+
+    The rows of `trades` must be distinct. Adds `exit_time` and `close_price`.
+    """
+
+    def may_close(span: Column) -> Column:
+        reaches = (span["high"] >= upper_level()) | (span["low"] <= lower_level())
+        return (span["last_time"] >= F.col("entry_time")) & (span["last_id"] >= since) & reaches
+
+    def surely_closed_by(span: Column) -> Column:
+        eligible = (span["first_time"] >= F.col("entry_time")) & (span["first_id"] >= since)
+        return F.when(eligible, span["last_id"])
+
+    def may_be_first(span: Column) -> Column:
+        return F.isnull("_closed_by") | (span["first_id"] <= F.col("_closed_by"))
+
+    singles = _single_candles(candles)
+    days = _days(singles)
+    summary = F.struct("span", "first_time", "last_time", "first_id", "last_id", "high", "low")
+
+    searching = trades.withColumn("parent", F.lit(0))
+    for tier in (_seasons(days), days):
+        children = tier.groupBy("symbol", "parent").agg(F.collect_list(summary).alias("_spans"))
+        searching = (
+            searching.join(children, ["symbol", "parent"])
+            .withColumn("_spans", F.filter("_spans", may_close))
+            .withColumn("_closed_by", F.array_min(F.transform("_spans", surely_closed_by)))
+            .withColumn("parent", F.explode(F.filter("_spans", may_be_first)["span"]))
+            .select(*trades.columns, "parent")
+        )
+
+    touches = searching.join(singles, ["symbol", "parent"]).filter(may_close(summary))
+    close_price = exit_price(F.col("high"), F.col("low"), upper_level())
+    return (
+        touches.unionByName(trades, allowMissingColumns=True)
+        .groupBy(*trades.columns)
+        .agg(
+            F.min_by("first_time", "first_id").alias("exit_time"),
+            F.min_by(close_price, "first_id").alias("close_price"),
+        )
+    )
+
+
+def _single_candles(candles: DataFrame) -> DataFrame:
+    """Each candle as a span of its own, whose parent is its day."""
+    return candles.select(
+        "symbol",
+        F.unix_date(date_of("bar_time")).alias("parent"),
+        F.col("bar_id").alias("span"),
+        F.col("bar_time").alias("first_time"),
+        F.col("bar_time").alias("last_time"),
+        F.col("bar_id").alias("first_id"),
+        F.col("bar_id").alias("last_id"),
+        F.col("bar_high").alias("high"),
+        F.col("bar_low").alias("low"),
+        F.lit(1).alias("candles"),
+    )
+
+
+def _days(singles: DataFrame) -> DataFrame:
+    return _parents(singles).withColumn("parent", F.floor(F.col("span") / _SEASON_DAYS).cast("int"))
+
+
+def _seasons(days: DataFrame) -> DataFrame:
+    return _parents(days).withColumn("parent", F.lit(0))
+
+
+def _parents(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("symbol", F.col("parent").alias("span")).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("candles").alias("candles"),
+    )
