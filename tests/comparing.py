@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of SQL in DuckDB: names, types and rows in any order."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,3 +45,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _rows(table: pa.Table) -> zip:
     return zip(*(column.to_pylist() for column in table.columns))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -1 +1,29 @@
 """Backtests of bracket strategies over candle histories, on Apache Spark."""
+
+from wickwork.operators.statistics import summarize
+from wickwork.operators.touch import first_touch
+from wickwork.plans.backtest import Backtest, run_backtest
+from wickwork.plans.loading import LoadError, candle_table, prepare_files, store_history
+from wickwork.plans.lookup import register_trade_exit, trade_exit
+from wickwork.session import build_session
+from wickwork.sources.candle_files import read_candle_file
+from wickwork.sources.store import Store
+from wickwork.strategy import Bracket, Strategy
+
+__all__ = [
+    "Backtest",
+    "Bracket",
+    "LoadError",
+    "Store",
+    "Strategy",
+    "build_session",
+    "candle_table",
+    "first_touch",
+    "prepare_files",
+    "read_candle_file",
+    "register_trade_exit",
+    "run_backtest",
+    "store_history",
+    "summarize",
+    "trade_exit",
+]

@@ -52,11 +52,6 @@ def lower_level() -> Column:
     return F.least("tp_price", "sl_price")
 
 
-def exit_price(high: Column, low: Column, upper: Column) -> Column:
-    """The extreme of the exit candle that reached a level. If both did, the high decides."""
-    return F.when(high >= upper, high).otherwise(low)
-
-
 def pips_at(price: Column) -> Column:
     """What a trade would earn if it closed at exactly `price`."""
     move = price - F.col("open_price")

@@ -50,51 +50,50 @@ def _search(
     """Row numbers of the probes, of their hits (-1 for none) and of the last group's records."""
     is_point = rows["is_point"].to_numpy(zero_copy_only=False)
     points, probes = np.flatnonzero(is_point), np.flatnonzero(~is_point)
-    visible = np.cumsum(is_point)[probes]
+    points = points[np.lexsort([rows[name].take(points).to_numpy() for name in reversed(rank_by)])]
     group = _group_numbers(rows, group_by)
-
-    by_rank = np.lexsort([rows[name].take(points).to_numpy() for name in reversed(rank_by)])
-    rank = np.empty_like(by_rank)
-    rank[by_rank] = np.arange(len(points))
-    ranked = points[by_rank]
-    last_group = ranked[group[ranked] == group[-1]]
+    last_group = points[group[points] == group[-1]]
+    # Points with no probe between them are seen by the same probes, and form one stretch.
+    stretch = np.cumsum(np.diff(is_point.astype(np.int8), prepend=0) < 0)
 
     best = np.full(len(probes), len(points))
     is_record = np.zeros(len(last_group), dtype=bool)
     for name in _SIGNS.keys() & rows.column_names:
-        price = _SIGNS[name] * rows[name].cast(pa.float64()).to_numpy(zero_copy_only=False)
+        price = _SIGNS[name] * rows[name].to_numpy(zero_copy_only=False)
         price = np.where(np.isnan(price), np.where(is_point, -np.inf, np.inf), price)
         # Each group is lifted above those before it, whose points then reach none of its levels.
         height = np.unique(price, return_inverse=True)[1] + group * rows.num_rows
-        best = np.minimum(best, least_rank(rank, height[points], visible, height[probes]))
+        first = first_reaching(stretch[points], height[points], stretch[probes], height[probes])
+        best = np.minimum(best, first)
         is_record |= _rises(height[last_group])
-    return probes, np.append(ranked, -1)[best], last_group[is_record]
+    return probes, np.append(points, -1)[best], last_group[is_record]
 
 
-def least_rank(
-    rank: np.ndarray, height: np.ndarray, visible: np.ndarray, level: np.ndarray
+def first_reaching(
+    stretch: np.ndarray, height: np.ndarray, visible: np.ndarray, level: np.ndarray
 ) -> np.ndarray:
-    """Per probe, the least rank among the first `visible` points with `height >= level`.
+    """Per probe, the index of the first point with `stretch < visible` and `height >= level`.
 
-    A prefix is a union of aligned blocks, one for each set bit of its length. A block's records
-    rise in both rank and height, so one binary search per block finds its answer. Probes that no
-    point answers get the number of points.
+    The visible stretches are a union of aligned blocks, one for each set bit of their number. A
+    block's records rise in both index and height, so one binary search per block finds its answer.
+    Probes that no point answers get the number of points.
     """
-    best = np.full(len(level), len(rank))
+    points = len(height)
+    best = np.full(len(level), points)
     span = max(height.max(initial=0), level.max(initial=0)) + 1
-    point_count, block = len(rank), np.arange(len(rank))
+    block, index = stretch, np.arange(points)
     for bit in range(int(visible.max(initial=0)).bit_length()):
-        asking = np.flatnonzero((visible >> bit) & 1)
+        in_order = np.argsort(block * points + index, kind="stable")
+        kept = in_order[_rises((block * span + height)[in_order])]
+        block, index, height = block[kept], index[kept], height[kept]
+
+        asking = np.flatnonzero(visible & (1 << bit) != 0)
         asked = (visible[asking] >> bit) - 1
         found = np.searchsorted(block * span + height, asked * span + level[asking])
         inside = np.append(block, -1)[found] == asked
         answered = asking[inside]
-        best[answered] = np.minimum(best[answered], rank[found[inside]])
-
+        best[answered] = np.minimum(best[answered], index[found[inside]])
         block = block >> 1
-        merged = np.argsort(block * point_count + rank, kind="stable")
-        kept = merged[_rises((block * span + height)[merged])]
-        block, rank, height = block[kept], rank[kept], height[kept]
     return best
 
 

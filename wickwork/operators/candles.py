@@ -4,13 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wickwork.functions.clock import date_of, period_start
 from wickwork.functions.trading import PRICES
 
+BY_SYMBOL = ("symbol",)
 MINUTE_KEY = ("symbol", "bar_time")
 
 
+def trade_price_type(candles: DataFrame) -> DecimalType:
+    """The type of the candles' prices with one more digit, so that levels and differences fit."""
+    price = candles.schema["bar_open"].dataType
+    return DecimalType(price.precision + 1, price.scale)
+
+
 def candle_order() -> Column:
     """Time order of candles. Of two at the same time, the one loaded later comes later."""
     return F.struct("bar_time", "bar_id")
@@ -22,7 +30,7 @@ def newest_versions(candles: DataFrame, **values: Column) -> DataFrame:
     return candles.groupBy(*MINUTE_KEY).agg(*newest)
 
 
-def last_candles(candles: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def last_candles(candles: DataFrame, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
     """Per group, the time (`last_time`) and close (`last_price`) of its latest candle."""
     return candles.groupBy(*keys).agg(
         F.max("bar_time").alias("last_time"),

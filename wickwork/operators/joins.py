@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.ordered import OrderedGroups, latest
+from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.wickwork.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 200_000
+_DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a narrow, stored table and broadcast it if it is small; otherwise joins shuffle it."""
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Broadcast a narrow table if it has few rows; otherwise joins shuffle it as usual.
+
+    The rows are counted, unless they are already known to be `at_most` so many.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if (rows.count() if at_most is None else at_most) <= limit else rows
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:
@@ -59,10 +63,10 @@ def as_of_join(
 def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """One row for each cell of a report that must list every row key under every column key.
 
-    Row keys are dealt into lanes and column keys are offered to each lane, so the work is spread
-    evenly, is no larger than the report, and needs neither side to fit in memory.
+    Row keys are dealt into lanes and column keys are offered to each lane, so the cells are made by
+    many tasks and neither side has to fit in memory.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
     offered = columns.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(offered, "_lane").drop("_lane")

@@ -22,6 +22,13 @@ _NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++) *+"
 _TRUE = rf" *+(?i:{'|'.join(TRUE_FLAGS)}) *+"
 _FALSE = rf" *+(?i:{'|'.join(FALSE_FLAGS)}) *+"
 
+# Matches nearly all good lines and no bad one: no quotes, and prices plainly below 9999.
+_PLAINLY_GOOD = (
+    rf'[^,"]{{1,{DATE_LENGTH}}}+,[^,"]{{1,{HOUR_LENGTH}}}+,'
+    + r" ?(?!9999)\d{1,4}+(?:\.\d*+)?+," * len(PRICES)
+    + rf"(?:{_FALSE}|{_TRUE})"
+)
+
 
 def parse_lines(lines: DataFrame, price_type: str = CANDLE_PRICE) -> DataFrame:
     """Add the seven typed `FIELDS` of `line_text`, and `fault`, which is null for a good line.
@@ -54,6 +61,22 @@ def parse_lines(lines: DataFrame, price_type: str = CANDLE_PRICE) -> DataFrame:
     )
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add only the `fault` of `parse_lines`, without parsing the lines that are plainly good."""
+    doubtful = F.when(~_matches(F.col("line_text"), _PLAINLY_GOOD), F.col("line_text"))
+    parsed = parse_lines(lines.withColumns({"_line": F.col("line_text"), "line_text": doubtful}))
+    return parsed.withColumns(
+        {"fault": F.when(F.isnotnull("line_text"), F.col("fault")), "line_text": F.col("_line")}
+    ).select(*lines.columns, "fault")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have a fault, with that fault as `reason`."""
+    # A filter would be pushed below the parsing, and split the line again for every check.
+    once_if_bad = F.explode(F.when(F.isnotnull("fault"), F.array("fault")))
+    return check_lines(lines).select(*lines.columns, once_if_bad.alias("reason"))
+
+
 def file_report(parsed: DataFrame) -> DataFrame:
     """One row per file: whether it loads, and its first bad line. One bad line fails a file."""
     is_good = F.col("bad_lines") == 0

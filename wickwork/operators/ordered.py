@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.sources.scratch import materialize
+from wickwork.session import shuffle_partitions
+from wickwork.sources.scratch import checkpoint, materialize
 
 SLICE = "_slice"
 UNCUT = -1
 
 MIN_SLICE_ROWS_SETTING = "spark.wickwork.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
+_DEFAULT_MIN_SLICE_ROWS = 25_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _RANGES_PER_JOIN = 16
@@ -84,7 +85,7 @@ class OrderedGroups:
         order: Sequence[str],
         sized_like: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Choose the cuts, which counts and samples the rows straight away.
+        """Choose the cuts, which samples the rows straight away.
 
         If `rows` is costly to compute, pass as `sized_like` a cheap table with about the same keys
         and order values, such as the input that it was derived from. `rows` is then computed once.
@@ -189,25 +190,26 @@ def _choose_cuts(
 ) -> tuple[DataFrame | None, int]:
     """The sorted cut points of each large group, and the most that any group has.
 
-    Slices grow with the table, so the sample and the cuts are bounded by the number of shuffle
-    partitions and not by the data. The cuts are fixed here, so that retried tasks see the same ones.
+    A group is large if it would fill a shuffle partition by itself. Slices grow with the table, so
+    the cuts are bounded by the number of partitions and not by the data. They are fixed here, so
+    that every branch of a plan, and every retried task, sees the same ones.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    most_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    all_rows = rows.count()
-    if all_rows <= min_rows:
+    sample = checkpoint(
+        rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / min_rows), seed=0).dropna()
+    )
+    sampled, per_partition = sample.count(), _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION
+    if sampled <= per_partition:
         return None, 0
-    slice_rows = max(min_rows, all_rows / most_slices, _SAMPLES_PER_SLICE)
-    samples = F.sort_array(F.collect_list(F.struct(*order)))
-    spaced = F.filter(samples, lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
+    spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
     cuts = (
-        rows.select(*keys, *order)
-        .sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .dropna(subset=list(order))
+        sample.sample(min(1.0, per_partition * shuffle_partitions(spark) / sampled), seed=1)
         .groupBy(*keys)
         .agg(spaced.alias("_cuts"))
-        .filter(F.size("_cuts") > 0)
+        .filter(F.size("_cuts") >= _SLICES_PER_PARTITION)
     )
     fixed = cuts.toArrow()
     if fixed.num_rows == 0:

@@ -29,30 +29,33 @@ def first_reach(
     lower: Column | None = None,
     rank_by: Sequence[str],
 ) -> DataFrame:
-    """Add to each probe the struct `hit`: the first point of its series that reaches a level.
+    """Join each probe to the first point of its series that reaches one of its levels.
 
-    `points` has the `series` columns, `position`, `high`, `low` and any others, all but `series`
-    being returned in `hit`. A point qualifies if `position >= start` and either `high >= upper` or
-    `low <= lower`; the first is the least by `rank_by`. Nulls satisfy no comparison, and `hit` is
-    null without such a point. Without `lower`, `points` has no `low`. Prices are compared exactly up
-    to 15 significant digits.
+    `points` has the `series` columns, `position`, `high`, `low` (only with `lower`) and any others.
+    A point qualifies if `position >= start` and either `high >= upper` or `low <= lower`; the first
+    is the least by `rank_by`. Its columns are added as `hit_<name>`, and are null without one. Nulls
+    satisfy no comparison. Prices travel as doubles, which is exact up to 15 significant digits.
     """
     _batch_by_rows(points.sparkSession)
-    point_columns = [name for name in points.columns if name not in series]
-    passengers = [name for name in probes.columns if name not in (*series, start)]
-    seats = {name: f"_probe_{name}" for name in passengers}
+    levels = {"high": upper} if lower is None else {"high": upper, "low": lower}
+    point_fields = [field for field in points.schema if field.name not in series]
+    point_columns = [field.name for field in point_fields]
+    carried = {name: f"_probe_{name}" for name in probes.columns if name not in (*series, start)}
 
     point_rows = points.filter(F.isnotnull("position")).withColumns(
-        {"is_point": F.lit(True), "_tie": F.xxhash64(*rank_by)}
+        {
+            **{side: F.col(side).cast("double") for side in levels},
+            "is_point": F.lit(True),
+            "_tie": F.xxhash64(*rank_by),
+        }
     )
     probe_rows = probes.select(
         *series,
         F.col(start).alias("position"),
-        upper.alias("high"),
-        *([] if lower is None else [lower.alias("low")]),
+        *(level.cast("double").alias(side) for side, level in levels.items()),
         F.lit(False).alias("is_point"),
-        F.xxhash64(start, *passengers).alias("_tie"),
-        *(F.col(name).alias(seat) for name, seat in seats.items()),
+        F.xxhash64(start, *carried).alias("_tie"),
+        *(F.col(name).alias(alias) for name, alias in carried.items()),
     )
     both = point_rows.unionByName(probe_rows, allowMissingColumns=True)
     groups = OrderedGroups.of(both, series, ["position", "is_point", "_tie"])
@@ -63,7 +66,7 @@ def first_reach(
         later = _later_records(sliced_points, series, rank_by, groups.last_slice)
         rows = rows.unionByName(later, allowMissingColumns=True)
 
-    probe_columns = [*series, "position", *seats.values()]
+    probe_columns = [*series, "position", *carried.values()]
     search = partial(
         answer_probes,
         group_by=[*series, SLICE],
@@ -76,8 +79,11 @@ def first_reach(
         rows.repartition(*series, SLICE)
         .sortWithinPartitions(*series, SLICE, F.desc_nulls_first("position"), F.desc("is_point"))
         .mapInArrow(search, schema)
-        .toDF(*series, start, *passengers, "hit")
-        .select(*probes.columns, "hit")
+        .toDF(*series, start, *carried, "hit")
+        .select(
+            *probes.columns,
+            *(F.col("hit")[f.name].cast(f.dataType).alias(f"hit_{f.name}") for f in point_fields),
+        )
     )
 
 

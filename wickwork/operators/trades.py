@@ -4,30 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from wickwork.functions.clock import is_at
-from wickwork.functions.trading import (
-    bracket_prices,
-    exit_price,
-    lower_level,
-    nominal_profit,
-    upper_level,
-)
-from wickwork.operators.reach import first_reach
+from wickwork.functions.trading import bracket_prices, nominal_profit
+from wickwork.operators.candles import BY_SYMBOL, trade_price_type
+from wickwork.operators.touch import first_touch, first_touch_daily
+from wickwork.sources.scratch import checkpoint
 from wickwork.strategy import Bracket, Strategy
 
-BY_SYMBOL = ("symbol",)
-
 
 def as_entries(candles: DataFrame, keep: Sequence[str] = BY_SYMBOL) -> DataFrame:
-    """An entry at the open of every candle. Its price type has one more digit, to hold levels."""
-    price = candles.schema["bar_open"].dataType
+    """An entry at the open of every candle."""
     return candles.select(
         *keep,
         F.col("bar_id").alias("entry_bar_id"),
         F.col("bar_time").alias("entry_time"),
-        F.col("bar_open").cast(DecimalType(price.precision + 1, price.scale)).alias("open_price"),
+        F.col("bar_open").cast(trade_price_type(candles)).alias("open_price"),
     )
 
 
@@ -55,68 +47,32 @@ def strategy_trades(
     return with_bracket(entries, strategy.bracket)
 
 
-def candle_points(candles: DataFrame, keep: Sequence[str] = BY_SYMBOL) -> DataFrame:
-    """Candles in the form that `first_reach` searches."""
-    return candles.select(
-        *keep,
-        "bar_id",
-        F.col("bar_time").alias("position"),
-        F.col("bar_high").alias("high"),
-        F.col("bar_low").alias("low"),
-    )
+def with_profit(trades: DataFrame) -> DataFrame:
+    """Add `utility_pips`, which is null for a trade without an `exit_time`."""
+    return trades.withColumn("utility_pips", F.when(F.isnotnull("exit_time"), nominal_profit()))
 
 
-def first_touch(
-    trades: DataFrame,
-    candles: DataFrame,
-    series: Sequence[str] = BY_SYMBOL,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Join each trade to the lowest-id candle, timed at or after entry, that reaches either level.
-
-    `trades` needs `entry_time`, `tp_price` and `sl_price`. There is no time limit, and touching a
-    level counts. Adds `exit_bar_id`, `exit_time`, `exit_high`, `exit_low`, `close_price` and the
-    candle columns named in `carry`, all null for a trade that never exits.
-    """
-    reached = first_reach(
-        trades,
-        candle_points(candles, [*series, *carry]),
-        series,
-        start="entry_time",
-        upper=upper_level(),
-        lower=lower_level(),
-        rank_by=["bar_id"],
-    )
-    hit = F.col("hit")
-    return reached.select(
-        *trades.columns,
-        hit["bar_id"].alias("exit_bar_id"),
-        hit["position"].alias("exit_time"),
-        hit["high"].alias("exit_high"),
-        hit["low"].alias("exit_low"),
-        exit_price(hit["high"], hit["low"], upper_level()).alias("close_price"),
-        *(hit[name].alias(name) for name in carry),
-    )
+def settle(trades: DataFrame, candles: DataFrame, series: Sequence[str] = BY_SYMBOL) -> DataFrame:
+    """Add to each trade its exit, from `first_touch`, and its profit."""
+    return with_profit(first_touch(trades, candles, series))
 
 
-def with_profit(trades: DataFrame) -> DataFrame:
-    """Add `utility_pips`, which is null for a trade without an `exit_time`."""
-    return trades.withColumn("utility_pips", F.when(F.isnotnull("exit_time"), nominal_profit()))
+def settle_daily(
+    trades: DataFrame, candles: DataFrame, series: Sequence[str] = BY_SYMBOL
+) -> DataFrame:
+    """Add to each of a stored table of daily trades its exit and its profit."""
+    return with_profit(first_touch_daily(trades, candles, series))
 
 
-def settle(
-    trades: DataFrame,
+def strategy_results(
     candles: DataFrame,
+    strategy: Strategy,
     series: Sequence[str] = BY_SYMBOL,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Add to each trade its exit, as in `first_touch`, and its profit."""
-    return with_profit(first_touch(trades, candles, series, carry))
-
-
-def strategy_results(candles: DataFrame, strategy: Strategy) -> DataFrame:
-    """Every trade of a strategy on every symbol, with its exit and profit if it has one."""
-    return settle(strategy_trades(candles, strategy), candles)
+    """Every trade of a strategy on every series, with its exit and profit if it has one."""
+    trades = checkpoint(strategy_trades(candles, strategy, series))
+    return with_profit(first_touch_daily(trades, candles, series, carry))
 
 
 def closed(trades: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import minute_number, seconds_between
-from wickwork.operators.candles import minute_candles
+from wickwork.operators.candles import BY_SYMBOL, minute_candles
 from wickwork.operators.lines import FILE_KEY
 from wickwork.operators.ordered import numbered
 from wickwork.operators.statistics import summarize
-from wickwork.operators.trades import BY_SYMBOL, closed, entries_at, settle, with_bracket
+from wickwork.operators.trades import closed, entries_at, settle_daily, with_bracket
 from wickwork.plans.loading import prepare_files
 from wickwork.sources.candle_files import read_deliveries
 from wickwork.sources.store import Publish, Store
@@ -122,7 +122,7 @@ def _journal_table(trades: DataFrame, candles: DataFrame, series: Sequence[str])
     """The closed trades, renumbered. Each keeps its own entry, also after one that never exits."""
     trades = trades.withColumnRenamed("id", "entry_id")
     journal = numbered(
-        closed(settle(trades, candles, series)), [*series, "type_order"], ["entry_id"], trades
+        closed(settle_daily(trades, candles, series)), [*series, "type_order"], ["entry_id"], trades
     )
     return journal.select(
         *series,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.trading import PIP_TOTAL, cents
 from wickwork.kernels.resampling import resample_means
+from wickwork.session import shuffle_partitions
 
 _EXACT_VALUES_PER_END = 16
 
@@ -31,7 +32,7 @@ def mean_profit_intervals(journals: DataFrame) -> DataFrame:
         .groupBy("run_id", "booked_pips")
         .count()
         # The rows are few but costly, so they are spread out by count rather than by size.
-        .repartition(int(journals.sparkSession.conf.get("spark.sql.shuffle.partitions")), "run_id")
+        .repartition(shuffle_partitions(journals.sparkSession), "run_id")
         .withColumn("stratum", F.when(from_low <= from_high, -band).otherwise(band))
         .groupBy("run_id", "stratum")
         .agg(

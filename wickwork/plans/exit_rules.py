@@ -9,10 +9,10 @@ from wickwork.functions.clock import date_of, minute_of_day, wall_clock
 from wickwork.functions.trading import TRADE_PRICE, bracket_prices, pips_at
 from wickwork.kernels.chain import take_in_turn
 from wickwork.operators.candles import last_candles
-from wickwork.operators.paths import path_totals
 from wickwork.operators.reach import first_reach
-from wickwork.operators.trades import entries_at, settle, strategy_trades, with_bracket
-from wickwork.sources.scratch import materialize
+from wickwork.operators.spans import Spans
+from wickwork.operators.trades import entries_at, settle_daily, strategy_results, with_bracket
+from wickwork.sources.scratch import checkpoint
 from wickwork.strategy import Strategy
 
 
@@ -28,7 +28,7 @@ def day_trades(candles: DataFrame, strategy: Strategy, closing_hour: int = 16) -
     reason = F.when(timed_out, "time").when(won, "take_profit").otherwise("stop_loss")
     profit = F.coalesce("utility_pips", pips_at(F.col("last_price")))
     return (
-        settle(strategy_trades(hours, strategy, session), hours, session)
+        strategy_results(hours, strategy, session)
         .join(last_candles(hours, session), session)
         .select(
             "entry_bar_id",
@@ -60,11 +60,11 @@ def range_scaled_trades(
     )
     entries = entries_at(candles, hour, minute).withColumn("day", date_of("entry_time"))
     trades = (
-        materialize(entries.join(distances, ["symbol", "day"]).drop("day"))
+        checkpoint(entries.join(distances, ["symbol", "day"]).drop("day"))
         .withColumn("type_order", F.lit(side))
         .withColumns(bracket_prices(2 * stop, stop))
     )
-    return settle(trades, candles).select(
+    return settle_daily(trades, candles).select(
         "entry_bar_id", "symbol", "stop_distance", "exit_time", F.col("utility_pips").cast(TRADE_PRICE)
     )
 
@@ -84,7 +84,7 @@ def sequential_trades(candles: DataFrame, strategy: Strategy) -> DataFrame:
         )
     )
     trade = ["entry_bar_id", "entry_time", "exit_time", F.col("utility_pips").cast(TRADE_PRICE)]
-    candidates = settle(with_bracket(materialize(firsts), strategy.bracket), candles).select(
+    candidates = settle_daily(with_bracket(checkpoint(firsts), strategy.bracket), candles).select(
         "symbol", *trade
     )
     schema = candidates.withColumn("id", F.lit(None).cast("long")).schema
@@ -112,14 +112,14 @@ def trailing_stop_buys(candles: DataFrame, hour: int, minute: int, distance: int
         upper=F.lit(1),
         lower=F.col("open_price") - distance,
         rank_by=["bar_id"],
-    ).withColumn("last_held_id", F.col("hit.bar_id") - 1)
+    ).withColumn("last_held_id", F.col("hit_bar_id") - 1)
 
-    stop_price = F.when(F.isnotnull("hit"), F.greatest("open_price", "path_high") - distance)
-    return path_totals(materialize(stopped), candles, "last_held_id").select(
+    stop_price = F.when(F.isnotnull("hit_position"), F.greatest("open_price", "path_high") - distance)
+    return Spans.of(candles).path_totals(checkpoint(stopped), "last_held_id").select(
         "entry_bar_id",
         "symbol",
-        F.col("hit.bar_id").alias("exit_bar_id"),
-        F.col("hit.bar_time").alias("exit_time"),
+        F.col("hit_bar_id").alias("exit_bar_id"),
+        F.col("hit_bar_time").alias("exit_time"),
         stop_price.cast(TRADE_PRICE).alias("stop_price"),
         (stop_price - F.col("open_price")).cast(TRADE_PRICE).alias("utility_pips"),
     )
@@ -145,9 +145,9 @@ def _falls(candles: DataFrame, distance: int, entry_minute: int) -> DataFrame:
         start="before",
         upper=F.col("bar_low") + distance,
         rank_by=["age"],
-    ).filter(F.isnotnull("hit"))
+    ).filter(F.isnotnull("hit_position"))
 
-    high_time = wall_clock(datetime.max) - F.col("hit.age")
+    high_time = wall_clock(datetime.max) - F.col("hit_age")
     side_of_entry = F.signum(minute_of_day("position") - entry_minute)
     stretch = {
         "day": date_of("position"),
@@ -155,7 +155,7 @@ def _falls(candles: DataFrame, distance: int, entry_minute: int) -> DataFrame:
         "within_entry_minute": F.when(side_of_entry == 0, F.col("position")),
     }
     details = ["bar_time", "bar_low", "position"]
-    return materialize(
+    return checkpoint(
         below_a_high.withColumn("bar_id", 1 - F.col("before"))
         .withColumn("position", F.least("bar_time", high_time))
         .withColumns(stretch)

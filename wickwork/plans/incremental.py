@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordered import numbered
-from wickwork.operators.trades import settle, strategy_trades
+from wickwork.operators.trades import settle_daily, strategy_trades
+from wickwork.sources.scratch import checkpoint
 from wickwork.sources.store import Store, Table
 from wickwork.strategy import Strategy
 
 
 def journal_table(store: Store) -> Table:
     """All trades so far, open ones included, with the instalments that opened and closed them."""
-    return store.table("running_journal", key=["entry_bar_id"])
+    return store.table("running_journal", key=["symbol", "entry_bar_id"])
 
 
 def advance_journal(
@@ -31,7 +32,8 @@ def advance_journal(
     table, label = journal_table(store), f"instalment{instalment}"
     if table.has_label(label):
         return
-    trades = strategy_trades(new_candles, strategy).withColumn("opened_in", F.lit(instalment))
+    opened = strategy_trades(new_candles, strategy).withColumn("opened_in", F.lit(instalment))
+    trades = checkpoint(opened)
     candles = new_candles
     if earlier_candles is not None:
         first_entries = trades.groupBy("symbol").agg(F.min("entry_time").alias("first_entry"))
@@ -45,7 +47,7 @@ def advance_journal(
 
     has_exit = F.isnotnull("exit_time")
     changed = (
-        settle(trades, candles)
+        settle_daily(trades, candles)
         .filter(has_exit | (F.col("opened_in") == instalment))
         .withColumn("closed_in", F.when(has_exit, instalment))
     )

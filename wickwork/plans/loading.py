@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import FILE_ZONE, MARKET_ZONE, market_time
 from wickwork.functions.trading import CANDLE_PRICE, PIP_TOTAL, PRICES, candle_range
 from wickwork.operators.joins import broadcast_if_small, lookup_table
-from wickwork.operators.lines import FIELDS, FILE_KEY, file_report, parse_lines
+from wickwork.operators.lines import (
+    FIELDS,
+    FILE_KEY,
+    bad_lines,
+    check_lines,
+    file_report,
+    parse_lines,
+)
 from wickwork.sources.candle_files import number_lines
 from wickwork.sources.scratch import checkpoint
-from wickwork.sources.store import Store
+from wickwork.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 
+class LoadError(ValueError):
+    """A file that had to load was refused."""
+
+
 class CheckedFiles(NamedTuple):
     """The rows of the accepted files, and a `file_report` on all files."""
 
@@ -57,12 +68,29 @@ def prepare_files(
     return CheckedFiles(candles, checked.report)
 
 
+def candle_table(store: Store) -> Table:
+    """The loaded history of each symbol, in which `bar_id` is a candle's line in its file."""
+    return store.table("candles", key=["symbol"])
+
+
+def store_history(files: CheckedFiles, store: Store) -> int:
+    """Make each of the `prepare_files`, one per symbol, that symbol's whole stored history.
+
+    Returns the number of candles. If a file was refused, raises `LoadError` and changes nothing.
+    """
+    if bad := files.refused.first():
+        raise LoadError(
+            f"{bad.symbol}: {bad.bad_lines} of {bad.line_count} lines are bad, "
+            f"the first being line {bad.first_bad_line}"
+        )
+    candle_table(store).upsert(files.rows.withColumnRenamed("id", "bar_id"))
+    return files.report.agg(F.sum("rows_loaded")).first()[0] or 0
+
+
 def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Replace the table `quarantined_lines` with every numbered line that would fail a load."""
-    bad = parse_lines(lines).filter(F.isnotnull("fault"))
-    return store.table("quarantined_lines").replace(
-        bad.select(*FILE_KEY, "line_no", F.col("fault").alias("reason"), "line_text")
-    )
+    bad = bad_lines(lines).select(*FILE_KEY, "line_no", "reason", "line_text")
+    return store.table("quarantined_lines").replace(bad)
 
 
 def reload_symbols(lines: DataFrame, store: Store) -> DataFrame:
@@ -73,7 +101,7 @@ def reload_symbols(lines: DataFrame, store: Store) -> DataFrame:
     how many later files failed.
     """
     table = store.table("current_rows", key=["symbol"])
-    report = checkpoint(file_report(parse_lines(lines)))
+    report = checkpoint(file_report(check_lines(lines)))
     newest_good = _newest_deliveries(report.filter(F.col("status") == "done"))
     if table.exists():
         held = _newest_deliveries(table.read())

@@ -56,10 +56,10 @@ def find_spikes(candles: DataFrame, reach: int = 5, percent: int = 5) -> DataFra
         return F.abs(F.col("bar_close") - price) * 100 > F.abs(price) * percent
 
     closes = candles.select("bar_id", "symbol", "bar_time", "bar_close")
-    in_order = F.sort_array(F.array_compact("closes"))
+    present = sum(F.get("closes", place).isNotNull().cast("int") for place in range(2 * reach + 1))
     # A close that is near both extremes is near the median too, which spares most rows the sort.
     suspect = too_far_from(F.array_min("closes")) | too_far_from(F.array_max("closes"))
-    median = F.when(suspect, F.get(in_order, F.shiftright(F.size(in_order) - 1, 1)))
+    median = F.when(suspect, F.get(F.sort_array("closes", asc=False), (present / 2).cast("int")))
     return (
         OrderedGroups.of(closes, ["symbol"], ["bar_time", "bar_id"])
         .with_neighbours(reach, reach, neighbourhood)

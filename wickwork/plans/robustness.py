@@ -26,22 +26,23 @@ def monthly_reselection(results: DataFrame) -> DataFrame:
     tested = monthly.groupBy(*RUN_KEY, "month_start").agg(
         F.sum("closed_trades").alias("test_trades"), F.sum("net_pips").alias("test_pips")
     )
-    months = monthly.groupBy("symbol").agg(F.collect_set("month_start").alias("months"))
+    months = monthly.select("symbol", "month_start").distinct()
+    last_months = months.groupBy("symbol").agg(F.max("month_start").alias("last_month"))
 
     # A strategy's record stands from the month after an exit up to the month of its next exit.
-    def record_stands(month: Column) -> Column:
-        return (month > F.col("exit_month")) & (month <= F.coalesce("next_exit_month", month))
-
     by_exit = Window.partitionBy(*RUN_KEY).orderBy("exit_month")
-    by_record = Window.partitionBy("symbol", "month_start").orderBy(F.desc("train_pips"), "strategy_id")
+    standing = F.sequence(F.add_months("exit_month", 1), "until", F.expr("INTERVAL 1 MONTH"))
+    contest = Window.partitionBy("symbol", "month_start")
     return (
         monthly.groupBy(*RUN_KEY, "exit_month")
         .agg(F.sum("net_pips").alias("net_pips"))
+        .join(last_months, "symbol")
+        .filter(F.col("exit_month") < F.col("last_month"))
         .withColumn("train_pips", F.sum("net_pips").over(by_exit))
-        .withColumn("next_exit_month", F.lead("exit_month").over(by_exit))
-        .join(months, "symbol")
-        .withColumn("month_start", F.explode(F.filter("months", record_stands)))
-        .withColumn("place", F.row_number().over(by_record))
+        .withColumn("until", F.coalesce(F.lead("exit_month").over(by_exit), "last_month"))
+        .withColumn("month_start", F.explode(standing))
+        .join(months, ["symbol", "month_start"], "left_semi")
+        .withColumn("place", F.rank().over(contest.orderBy(F.desc("train_pips"), "strategy_id")))
         .filter(F.col("place") == 1)
         .join(tested, [*RUN_KEY, "month_start"], "left")
         .select("symbol", "month_start", "strategy_id", "train_pips", "test_trades", "test_pips")

@@ -10,7 +10,7 @@ from wickwork.functions.trading import PRICES, TRADE_PRICE, candle_range
 from wickwork.operators.candles import MINUTE_KEY
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.ordered import numbered
-from wickwork.operators.trades import settle, strategy_trades
+from wickwork.operators.trades import strategy_results
 from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
 from wickwork.strategy import Strategy
@@ -50,7 +50,7 @@ def prepare_staged(staged: DataFrame, store: Store) -> DataFrame:
 
 def history_table(store: Store) -> Table:
     """The stored candle history. `action` says what last happened to each candle."""
-    return store.table("candle_history", key=["bar_id"])
+    return store.table("candle_history", key=["bar_id", "symbol"])
 
 
 def start_history(candles: DataFrame, store: Store) -> None:
@@ -97,8 +97,7 @@ def restatement_effects(candles: DataFrame, staged: DataFrame, strategy: Strateg
     both = candles.withColumn("is_new", F.lit(False)).unionByName(
         corrected.withColumn("is_new", F.lit(True))
     )
-    series = ["symbol", "is_new"]
-    results = settle(strategy_trades(both, strategy, series), both, series)
+    results = strategy_results(both, strategy, series=["symbol", "is_new"])
 
     new, exit_id, pips = F.col("is_new"), F.col("exit_bar_id"), F.col("utility_pips").cast(TRADE_PRICE)
     same_exit = F.col("old_exit_bar_id").eqNullSafe(F.col("new_exit_bar_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import minute_number, seconds_between
 from wickwork.functions.trading import (
     TRADE_DIFFERENCE,
+    TRADE_PRICE,
     any_null,
     lower_level,
     nominal_profit,
@@ -15,7 +16,8 @@ from wickwork.operators.candles import usable_ticks
 from wickwork.operators.joins import as_of_join
 from wickwork.operators.ordered import numbered
 from wickwork.operators.reach import first_reach
-from wickwork.operators.trades import closed, first_touch, settle
+from wickwork.operators.touch import first_touch
+from wickwork.operators.trades import closed, settle
 from wickwork.sources.scratch import materialize
 from wickwork.sources.store import Store, Table
 
@@ -78,10 +80,10 @@ def exits_on_ticks(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     )
     return reached.select(
         "trade_id",
-        F.col("hit.tick_id").alias("exit_tick_id"),
-        F.col("hit.position").alias("exit_time"),
-        F.col("hit.high").alias("exit_price"),
-        _touched(F.col("hit.high")).alias("touched"),
+        F.col("hit_tick_id").alias("exit_tick_id"),
+        F.col("hit_position").alias("exit_time"),
+        F.col("hit_high").cast(TRADE_PRICE).alias("exit_price"),
+        _touched(F.col("hit_high")).alias("touched"),
     )
 
 

@@ -9,7 +9,8 @@ from wickwork.functions.clock import minute_of_day
 from wickwork.functions.metrics import outcome_totals
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.reach import first_reach
-from wickwork.operators.trades import as_entries, candle_points, entries_at, settle, with_bracket
+from wickwork.operators.touch import candle_points
+from wickwork.operators.trades import as_entries, entries_at, settle, with_bracket
 from wickwork.sources.scratch import checkpoint
 from wickwork.strategy import Bracket
 
@@ -72,8 +73,9 @@ def buy_grid(candles: DataFrame, hour: int, minute: int, max_pips: int) -> DataF
         lower=F.when(offset < 0, level),
         rank_by=["bar_id"],
     )
-    hit = F.col("hit.bar_id")
-    in_hit_order = Window.partitionBy("entry_bar_id").orderBy(hit.asc_nulls_last(), offset.desc())
+    hit = F.col("hit_bar_id")
+    entry = Window.partitionBy("entry_bar_id", "symbol")
+    in_hit_order = entry.orderBy(hit.asc_nulls_last(), offset.desc())
     counted = (
         reached.withColumn("stops_before", F.count(F.when(offset < 0, hit)).over(in_hit_order))
         .filter(offset > 0)

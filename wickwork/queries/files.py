@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators.lines import FILE_KEY, file_report, parse_lines
+from wickwork.operators.lines import FILE_KEY, check_lines, file_report
 from wickwork.plans.backtest import backtest_files
 from wickwork.plans.loading import load_files, quarantine_lines, reload_symbols
 from wickwork.queries import shared_sql as sql
@@ -29,7 +29,7 @@ QUALIFY count(reason) OVER (PARTITION BY delivery_id, symbol) = 0
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file loads, and how many rows it gives."""
-    return file_report(parse_lines(read_table(spark, data_dir, "candle_lines")))
+    return file_report(check_lines(read_table(spark, data_dir, "candle_lines")))
 
 
 LOAD_REPORT_SQL = f"""

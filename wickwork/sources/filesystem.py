@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -46,12 +48,18 @@ class Folder:
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._files.setTimes(self._entry(name), epoch_millis, -1)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path_of(name))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`, removed when the application ends at latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/wickwork-{uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
-    def _entry(self, name: str):
-        return self._hadoop_path(self.path_of(name))
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

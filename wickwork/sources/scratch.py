@@ -1,26 +1,46 @@
 """Scratch space on storage that every executor shares, so that losing one loses no data."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.sources.filesystem import Folder
+from wickwork.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str | None], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session can do without."""
+    context = spark.sparkContext
+    if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        folder = Folder(spark, f"{shared or _fallback_folder(spark)}/wickwork-{uuid4().hex}")
-        folder.create_temporary()
-        _own_folders[owner] = folder.path
-    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
+    """An unused path, which lasts as long as the current `scratch_scope` or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a long job must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,14 +55,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint; quicker than `materialize` for summaries."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
     return rows.checkpoint()
 
 
-def _fallback_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if checkpoints := context.getCheckpointDir():
-        return checkpoints
-    if context.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, parent).path
+    return _application_folders[owner]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.sources.scratch import checkpoint
+from wickwork.sources.scratch import checkpoint, scratch_scope
 from wickwork.sources.store import Store, Table
 
 
@@ -23,9 +23,13 @@ def for_each_batch(
 
     Give it a trigger and start it, or pass it to `catch_up`.
     """
-    return stream.writeStream.foreachBatch(
-        lambda batch, number: apply(batch, f"{name}_{number}")
-    ).option("checkpointLocation", f"{store.path}/_progress/{name}")
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, f"{name}_{number}")
+
+    progress = f"{store.path}/_progress/{name}"
+    return stream.writeStream.foreachBatch(process).option("checkpointLocation", progress)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.functions.metrics import profit_totals, ratio
 from wickwork.functions.trading import PIP_TOTAL, TRADE_PRICE
-from wickwork.operators.paths import first_touch_since
+from wickwork.operators.touch import first_touch_on_arrival
 from wickwork.operators.trades import closed, strategy_trades, with_profit
 from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
@@ -26,7 +26,7 @@ def trade_live(candles: DataFrame, strategy: Strategy, store: Store) -> DataStre
         trades = strategy_trades(batch, strategy)
         if waiting.exists():
             trades = trades.unionByName(waiting.read())
-        settled = checkpoint(with_profit(first_touch_since(trades, batch, F.col("entry_bar_id"))))
+        settled = checkpoint(with_profit(first_touch_on_arrival(checkpoint(trades), batch)))
         store.table("live_closed_trades").append(closed(settled), label=label)
         waiting.replace(settled.filter(F.isnull("exit_time")).select(trades.columns), label=label)
 
@@ -35,10 +35,11 @@ def trade_live(candles: DataFrame, strategy: Strategy, store: Store) -> DataStre
 
 def read_journal(store: Store) -> DataFrame:
     """The trades that `trade_live` has opened; exit, closing price and profit are null while open."""
-    still_open = store.table("live_open_trades").read()
+    # A batch stores its closed trades first, so for a moment a trade can be in both tables.
+    waiting = store.table("live_open_trades").read()
     done = store.table("live_closed_trades").read()
-    trades = done.unionByName(still_open.join(done, "entry_bar_id", "left_anti"), allowMissingColumns=True)
-    return trades.select(
+    still_open = waiting.join(done, ["symbol", "entry_bar_id"], "left_anti")
+    return done.unionByName(still_open, allowMissingColumns=True).select(
         "entry_bar_id",
         "symbol",
         "entry_time",
