@@ -21,10 +21,7 @@ DAYS = [
     for start in (date(2022, 12, 29), date(2023, 3, 9), date(2023, 11, 2), date(2023, 11, 20))
     for offset in range(6)
 ] + [date(2024, 2, 29)]
-TIMES = [
-    time.fromisoformat(text)
-    for text in "00:00 01:30 02:30 04:00 08:59 09:00 09:00 09:00:30 09:01 09:07 09:14 15:59 16:00".split()
-]
+TIMES = "00:00 01:30 02:30 04:00 08:59 09:00 09:00 09:00:30 09:01 09:07 09:14 15:59 16:00".split()
 
 # Deliberately corrupted or unusual CSV lines.
 ODD_LINES = [
@@ -99,7 +96,7 @@ class _Maker(random.Random):
         return None if self.random() < 0.04 else value
 
     def moment(self) -> datetime:
-        return datetime.combine(self.choice(DAYS), self.choice(TIMES))
+        return datetime.combine(self.choice(DAYS), time.fromisoformat(self.choice(TIMES)))
 
     def price(self) -> Decimal:
         return Decimal(self.randint(3940, 4040)) / 2
@@ -107,7 +104,8 @@ class _Maker(random.Random):
     def prices(self, level: Decimal, step: Decimal = Decimal("0.5")) -> list[Decimal]:
         close = level + self.randint(-3, 3) * step
         high, low = max(level, close) + self.randint(0, 2) * step, min(level, close) - step
-        odd = [[level, low, high, close], [level, high + 30 * step, low - 30 * step, close], [0] * 4]
+        wide = [level, high + 30 * step, low - 30 * step, close]
+        odd = [[level, low, high, close], wide, [0] * 4]
         return self.choices([[level, high, low, close], *odd], [200, 4, 2, float(step)])[0]
 
     def side(self) -> str | None:
@@ -161,17 +159,19 @@ class _Maker(random.Random):
             times += [(load, *unreadable), (load, "2023.11.21", "09:00")]
         self.shuffle(times)
         return [
-            (7 * row, load, self.choice(SYMBOLS), day, hour, *self.prices(self.price()), row % 2 == 0)
-            for row, (load, day, hour) in enumerate(times)
+            (7 * row, load, self.choice(SYMBOLS), *texts, *self.prices(self.price()), row % 2 == 0)
+            for row, (load, *texts) in enumerate(times)
         ]
 
     def ticks(self) -> list[tuple]:
         rows = []
         for tick_id in self.sample(range(10_000), 1200):
-            moment = self.moment() + timedelta(seconds=self.choice([0, 0, 0.000001, 59.999999, 300, 600]))
+            offset = timedelta(seconds=self.choice([0, 0, 0.000001, 59.999999, 300, 600]))
+            moment = self.moment() + offset
             delay = timedelta(seconds=self.choice([0, 1, 600, 600.000001, -1e5, 3e7]))
             values = map(self.maybe, (moment, self.price(), self.randint(1, 2_000_000_000)))
-            rows += [(tick_id, self.choice(SYMBOLS), *values, moment + delay)] * self.choice([1, 1, 3])
+            tick = (tick_id, self.choice(SYMBOLS), *values, moment + delay)
+            rows += [tick] * self.choice([1, 1, 3])
         return rows + rows[:1] * 600
 
     def trade_ids(self) -> list[int]:
@@ -188,7 +188,7 @@ class _Maker(random.Random):
 
     def trade_levels(self) -> list[tuple]:
         return [
-            (trade, self.maybe(self.price()), self.maybe(self.price() - 15), self.side(), self.maybe(1))
+            (trade, *map(self.maybe, (self.price(), self.price() - 15, self.side(), 1)))
             for trade in self.trade_ids()
         ]
 

@@ -45,7 +45,7 @@ def write_table(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or only the given columns of them, in sorted order."""
     chosen = result.select(*(columns or result.columns))
-    return [tuple(row) for row in chosen.coalesce(1).sortWithinPartitions(*chosen.columns).collect()]
+    return list(map(tuple, chosen.coalesce(1).sortWithinPartitions(*chosen.columns).collect()))
 
 
 @contextmanager
@@ -73,6 +73,7 @@ def stop_before_write(table: str, skip: int = 0) -> Iterator[None]:
             raise OSError("stopped by the test")
         write_marker(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "write_text", stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -49,6 +49,6 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: groups are cut and no broadcast is asked for."""
+    """Treat small tables like large ones: groups are cut and no broadcast is asked for."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: "1", BROADCAST_ROWS_SETTING: "0"}):
         yield

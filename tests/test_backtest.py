@@ -65,53 +65,52 @@ def as_text(table):
     return [" ".join(map(str, row)) for row in rows_of(table.drop("symbol", "type", "lot_size"))]
 
 
-@pytest.mark.parametrize(
-    "history, parameters, journal, statistics",
-    [
-        (
-            "varied",
-            (9, 0, "buy", 10, 5),
-            [
-                "1 2023-01-03 09:00:00 1800.00 1810.00 1795.00 1810.00 2023-01-03 09:01:00 60 10.00",
-                "2 2023-01-04 09:00:00 1820.00 1830.00 1815.00 1813.40 2023-01-04 09:00:00 0 -5.00",
-                "3 2023-01-05 09:00:00 1830.00 1840.00 1825.00 1842.00 2023-01-05 09:01:00 60 10.00",
-                "4 2023-01-06 09:00:00 1850.00 1860.00 1845.00 1833.00 2023-01-08 18:00:00 205200 -5.00",
-                "5 2023-07-03 09:00:00 1900.00 1910.00 1895.00 1894.75 2023-07-03 10:00:00 3600 -5.00",
-            ],
-            "5 2 3 20 15 5 40.00% 1.33 15 5",
-        ),
-        (
-            "varied",
-            (9, 0, "sell", 10, 5),
-            [
-                "1 2023-01-03 09:00:00 1800.00 1790.00 1805.00 1810.00 2023-01-03 09:01:00 60 -5.00",
-                "2 2023-01-04 09:00:00 1820.00 1810.00 1825.00 1831.00 2023-01-05 09:00:00 86400 -5.00",
-                "3 2023-01-05 09:00:00 1830.00 1820.00 1835.00 1842.00 2023-01-05 09:01:00 60 -5.00",
-                "4 2023-01-06 09:00:00 1850.00 1840.00 1855.00 1833.00 2023-01-08 18:00:00 205200 10.00",
-            ],
-            "4 1 3 10 15 -5 25.00% 0.67 -5 -15",
-        ),
-        (
-            "open_before_closed",
-            (9, 0, "buy", 10, 5),
-            ["1 2023-01-04 09:00:00 107.00 117.00 102.00 101.00 2023-01-04 09:01:00 60 -5.00"],
-            "1 0 1 None 5 -5 0.00% None -5 -5",
-        ),
-        (
-            "repeated_autumn_hour",
-            (1, 30, "buy", 10, 5),
-            [
-                "1 2023-11-05 01:30:00 100.00 110.00 95.00 111.00 2023-11-05 01:45:00 900 10.00",
-                "2 2023-11-05 01:30:00 120.00 130.00 115.00 99.00 2023-11-05 01:30:00 0 -5.00",
-            ],
-            "2 1 1 10 5 5 50.00% 2.00 10 5",
-        ),
-        ("varied", (25, 0, "buy", 10, 5), [], "None 0 0 None None None % None None None"),
-    ],
-)
-def test_journal_and_statistics(candles, store, history, parameters, journal, statistics):
-    result = run_backtest(candles[history], Strategy(*parameters, 0.2), store)
-    assert as_text(result.journal) == journal
+# id, entry time, open, take profit, stop loss, close, exit time, seconds, pips
+VARIED_BUYS = """\
+1 2023-01-03 09:00:00 1800.00 1810.00 1795.00 1810.00 2023-01-03 09:01:00 60 10.00
+2 2023-01-04 09:00:00 1820.00 1830.00 1815.00 1813.40 2023-01-04 09:00:00 0 -5.00
+3 2023-01-05 09:00:00 1830.00 1840.00 1825.00 1842.00 2023-01-05 09:01:00 60 10.00
+4 2023-01-06 09:00:00 1850.00 1860.00 1845.00 1833.00 2023-01-08 18:00:00 205200 -5.00
+5 2023-07-03 09:00:00 1900.00 1910.00 1895.00 1894.75 2023-07-03 10:00:00 3600 -5.00
+"""
+VARIED_SELLS = """\
+1 2023-01-03 09:00:00 1800.00 1790.00 1805.00 1810.00 2023-01-03 09:01:00 60 -5.00
+2 2023-01-04 09:00:00 1820.00 1810.00 1825.00 1831.00 2023-01-05 09:00:00 86400 -5.00
+3 2023-01-05 09:00:00 1830.00 1820.00 1835.00 1842.00 2023-01-05 09:01:00 60 -5.00
+4 2023-01-06 09:00:00 1850.00 1840.00 1855.00 1833.00 2023-01-08 18:00:00 205200 10.00
+"""
+SECOND_TRADE_ONLY = """\
+1 2023-01-04 09:00:00 107.00 117.00 102.00 101.00 2023-01-04 09:01:00 60 -5.00
+"""
+TWO_ENTRIES_IN_A_DAY = """\
+1 2023-11-05 01:30:00 100.00 110.00 95.00 111.00 2023-11-05 01:45:00 900 10.00
+2 2023-11-05 01:30:00 120.00 130.00 115.00 99.00 2023-11-05 01:30:00 0 -5.00
+"""
+
+CASES = {
+    "buys": ("varied", (9, 0, "buy"), VARIED_BUYS, "5 2 3 20 15 5 40.00% 1.33 15 5"),
+    "sells": ("varied", (9, 0, "sell"), VARIED_SELLS, "4 1 3 10 15 -5 25.00% 0.67 -5 -15"),
+    "impossible_hour": ("varied", (25, 0, "buy"), "", "None 0 0 None None None % None None None"),
+    "an_open_trade_does_not_shift_later_ones": (
+        "open_before_closed",
+        (9, 0, "buy"),
+        SECOND_TRADE_ONLY,
+        "1 0 1 None 5 -5 0.00% None -5 -5",
+    ),
+    "first_means_lowest_id_not_earliest_time": (
+        "repeated_autumn_hour",
+        (1, 30, "buy"),
+        TWO_ENTRIES_IN_A_DAY,
+        "2 1 1 10 5 5 50.00% 2.00 10 5",
+    ),
+}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_journal_and_statistics(candles, store, case):
+    history, time_and_side, journal, statistics = CASES[case]
+    result = run_backtest(candles[history], Strategy(*time_and_side, 10, 5, 0.2), store)
+    assert as_text(result.journal) == journal.splitlines()
     assert as_text(result.statistics) == [statistics]
 
 

@@ -18,6 +18,7 @@ TRADES = (
     "trade int, symbol string, entry_bar_id long, entry_time timestamp_ntz, "
     "tp_price decimal(7,2), sl_price decimal(7,2)"
 )
+LONG_AGO = datetime(2000, 1, 1)
 ID_ORDERS = {
     "in_order": lambda place, chance: place,
     "some_late": lambda place, chance: place + chance.choice([0] * 20 + [300]),
@@ -35,21 +36,25 @@ ROW = st.fixed_dictionaries(
 @hypothesis_settings(max_examples=300, deadline=None, database=None)
 def test_the_search_within_a_task_equals_a_linear_scan(drawn, chance, batch_rows):
     ranks = chance.sample(range(len(drawn)), len(drawn))
-    rows = sorted(({**row, "rank": r} for row, r in zip(drawn, ranks)), key=lambda row: row["group"])
+    rows = [{**row, "rank": rank} for row, rank in zip(drawn, ranks)]
+    rows.sort(key=lambda row: row["group"])
 
     def at_least(a, b):
         return a is not None and b is not None and a >= b
 
-    def scan(probe, earlier):
-        points = (row for row in earlier if row["is_point"] and row["group"] == probe["group"])
-        hits = (p for p in points if at_least(p["high"], probe["high"]) or at_least(probe["low"], p["low"]))
-        return min((point["rank"] for point in hits), default=None)
+    def answers(row, probe):
+        reaches = at_least(row["high"], probe["high"]) or at_least(probe["low"], row["low"])
+        return row["is_point"] and row["group"] == probe["group"] and reaches
 
-    schema = pa.schema({"group": "int64", "is_point": "bool", "high": "f8", "low": "f8", "rank": "int64"})
-    batches = pa.Table.from_pylist(rows, schema).to_batches(batch_rows)
-    answers = answer_probes(batches, ["group"], ["rank"], ["rank"], ["rank"], chunk_rows=batch_rows)
-    hits = [hit and hit["rank"] for batch in answers for hit in batch["hit"].to_pylist()]
-    assert hits == [scan(row, rows[:place]) for place, row in enumerate(rows) if not row["is_point"]]
+    expected = [
+        min((row["rank"] for row in rows[:place] if answers(row, probe)), default=None)
+        for place, probe in enumerate(rows)
+        if not probe["is_point"]
+    ]
+    types = {"group": "int64", "is_point": "bool", "high": "f8", "low": "f8", "rank": "int64"}
+    batches = pa.Table.from_pylist(rows, pa.schema(types)).to_batches(batch_rows)
+    found = answer_probes(batches, ["group"], ["rank"], ["rank"], ["rank"], chunk_rows=batch_rows)
+    assert [hit and hit["rank"] for batch in found for hit in batch["hit"].to_pylist()] == expected
 
 
 def make_candles(id_order, per_day=12, days=40):
@@ -60,26 +65,32 @@ def make_candles(id_order, per_day=12, days=40):
             day, minute = divmod(place, per_day)
             time = datetime(2023, 1, 1) + timedelta(days=11 * day, minutes=minute // 2)
             price += chance.randint(-1, 1)
-            rows.append((ID_ORDERS[id_order](place, chance), symbol, time, price, price + 1, price - 1, price))
+            load_order = ID_ORDERS[id_order](place, chance)
+            rows.append((load_order, symbol, time, price, price + 1, price - 1, price))
     return [(5 * place, *row[1:]) for place, row in enumerate(sorted(rows))]
 
 
 def make_trades(candles, count):
-    chance = random.Random(4)
-    trades = [
-        (symbol, bar_id, time, price + chance.choice([0, 3, 9, 400]), price - chance.choice([2, 7, 400]))
-        for bar_id, symbol, time, price, *_ in chance.choices(candles, k=count)
+    chance, trades = random.Random(4), []
+    for bar_id, symbol, time, price, *_ in chance.choices(candles, k=count):
+        above, below = chance.choice([0, 3, 9, 400]), chance.choice([2, 7, 400])
+        trades.append((symbol, bar_id, time, price + above, price - below))
+    trades += [
+        ("A", 0, None, 1, 2),
+        ("A", 0, LONG_AGO, None, None),
+        ("A", 0, LONG_AGO, None, 9),
+        (None, 0, LONG_AGO, 1, 2),
+        ("C", 0, LONG_AGO, 1, 2),
     ]
-    early = datetime(2000, 1, 1)
-    odd = [("A", 0, None, 1, 2), ("A", 0, early, None, None), ("A", 0, early, None, 9), (None, 0, early, 1, 2)]
-    return [(number, *trade) for number, trade in enumerate([*trades, *odd, ("C", 0, early, 1, 2)])]
+    return [(number, *trade) for number, trade in enumerate(trades)]
 
 
 def scan_exits(trades, candles, on_arrival=False):
     def scan(symbol, entry_id, entry_time, *given_levels):
         levels = [level for level in given_levels if level is not None]
-        for bar_id, candle_symbol, time, _, high, low, _ in candles if levels and entry_time else []:
-            if candle_symbol == symbol and time >= entry_time and (bar_id >= entry_id or not on_arrival):
+        series = [candle for candle in candles if candle[1] == symbol and levels and entry_time]
+        for bar_id, _, time, _, high, low, _ in series:
+            if time >= entry_time and (bar_id >= entry_id or not on_arrival):
                 if high >= max(levels):
                     return bar_id, time, high
                 if low <= min(levels):
@@ -116,14 +127,16 @@ def test_daily_trades_are_joined_without_python(spark, id_order):
 
 def test_daily_trades_fall_back_to_sorting_when_summaries_rule_out_nothing(spark):
     candles = make_candles("random", per_day=80, days=80)
-    trades = [(number, "A", 0, datetime(2000, 1, 1), 500 + number, 500 + number) for number in range(160)]
+    trades = [(level, "A", 0, LONG_AGO, level, level) for level in range(500, 660)]
     joined = join(spark, first_touch_daily, trades, candles)
     assert "MapInArrow" in physical_plan(joined)
     assert exits(joined) == scan_exits(trades, candles)
 
 
 @pytest.mark.parametrize("id_order", ID_ORDERS)
-def test_live_trades_ignore_candles_that_arrived_before_them(spark, id_order):
+@pytest.mark.parametrize("most_pairs", [0, 10**9])
+def test_live_trades_ignore_candles_that_came_before_them(spark, monkeypatch, id_order, most_pairs):
+    monkeypatch.setattr("wickwork.operators.touch.MOST_PAIRS_PER_CANDLE", most_pairs)
     candles = make_candles(id_order)
     trades = make_trades(candles, 200)
     joined = join(spark, first_touch_on_arrival, trades, candles)

@@ -13,7 +13,7 @@ from wickwork import LoadError, candle_table, prepare_files, read_candle_file, s
 from wickwork.functions.clock import market_time
 from wickwork.operators.lines import check_lines, parse_lines
 from wickwork.plans import history, loading, staging
-from wickwork.sources.candle_files import number_lines
+from wickwork.sources.candle_files import number_lines, read_deliveries
 
 GOOD = "2023.01.03,09:00,1,2,3,4,0"
 
@@ -39,7 +39,7 @@ def test_each_fault_is_named(spark):
 
 def test_the_quick_check_agrees_with_full_parsing(spark):
     lines = lines_of(spark, ODD_LINES)
-    assert rows_of(check_lines(lines)) == rows_of(parse_lines(lines), "line_no", "line_text", "fault")
+    assert rows_of(check_lines(lines)) == rows_of(parse_lines(lines), *lines.columns, "fault")
 
 
 def test_prices_round_half_away_from_zero(spark):
@@ -75,6 +75,15 @@ def test_lines_keep_their_order_across_parts_and_splits(spark, tmp_path):
     assert lines.filter(F.col("line_no").cast("string") == F.col("line_text")).count() == 12_000
 
 
+def test_a_folder_without_deliveries_is_empty_unless_it_has_stray_files(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert loading.load_files(read_deliveries(spark, str(inbox)), store).rows.isEmpty()
+    (inbox / "gold.csv").write_text(GOOD)
+    with pytest.raises(ValueError, match="delivery_id"):
+        read_deliveries(spark, str(inbox))
+
+
 def test_a_bad_file_leaves_the_stored_history(spark, store, tmp_path):
     def load(symbol, *lines):
         path = tmp_path / f"{symbol}{len(lines)}.csv"
@@ -120,6 +129,7 @@ def test_the_clustered_store_is_rebuilt_without_duplicates_and_skips_other_times
     year = history.read_clustered(store, datetime(2023, 1, 1), datetime(2024, 1, 1))
     assert rows_of(year, "bar_id", "minute_of_day") == [(1, 0), (2, 1439)]
 
-    scan = dict(line.split(": ", 1) for line in physical_plan(year).splitlines() if "Filters: " in line)
+    plan = physical_plan(year).splitlines()
+    scan = dict(line.split(": ", 1) for line in plan if "Filters: " in line)
     assert "2023" in scan["PartitionFilters"]
     assert "GreaterThanOrEqual(bar_time" in scan["PushedFilters"]

@@ -69,8 +69,8 @@ def test_win_chances_use_no_candle_after_entry(awkward_candles, store):
 
     before = chances(awkward_candles)
     after = chances(with_other_prices_from(awkward_candles, "2023-11-22 09:01"))
-    earlier = {row.bar_id for row in awkward_candles.filter("bar_time < '2023-11-22 09:01'").collect()}
-    compared = earlier & before.keys() & after.keys()
+    earlier = awkward_candles.filter("bar_time < '2023-11-22 09:01'").collect()
+    compared = {row.bar_id for row in earlier} & before.keys() & after.keys()
     assert compared and all(after[entry] == pytest.approx(before[entry]) for entry in compared)
 
 
@@ -84,12 +84,16 @@ def test_models_cope_with_little_or_nothing_to_learn_from(spark, store, cutoff_d
 
 
 def spread(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(cluster.var(axis=0).sum() * len(cluster) for cluster in clusters)
 
 
 def test_day_clusters_are_the_best_of_all_possible_ones(spark, store):
     shapes = [(0, 100), (5, 90), (95, 0), (80, 30), (50, 50), (45, 70), (0, 0), (0, 0)]
-    days = [(n, "A", f"2023-01-1{n} 09:00", first, 100, 0, last) for n, (first, last) in enumerate(shapes)]
+    days = [
+        (day, "A", f"2023-01-1{day} 09:00", first, 100, 0, last)
+        for day, (first, last) in enumerate(shapes)
+    ]
     flat = (9, "A", "2023-02-01 09:00", 5, 5, 5, 5)
     result = rows_of(cluster_days(frame(spark, "candles", [*days, flat]), store))
 
@@ -108,7 +112,8 @@ def test_day_clusters_do_not_depend_on_partitioning(awkward_candles, store):
 def test_the_search_keeps_its_budget_and_builds_on_its_best_trials(spark, awkward_data):
     candles, strategies = read_tables(spark, awkward_data, "candles", "strategies")
     trials, again = (
-        sorted(search_strategies(candles, strategies, budget=14, parents=2).collect()) for _ in range(2)
+        sorted(search_strategies(candles, strategies, budget=14, parents=2).collect())
+        for _ in range(2)
     )
     assert trials == again
     assert [trial.trial for trial in trials] == list(range(1, 15))
@@ -117,7 +122,8 @@ def test_the_search_keeps_its_budget_and_builds_on_its_best_trials(spark, awkwar
     ranking = sorted(trials, key=lambda trial: -trial.net_pips)
     for generation in (2, 3):
         leaders = [trial.trial for trial in ranking if trial.generation < generation][:2]
-        assert {trial.parent_trial for trial in trials if trial.generation == generation} <= set(leaders)
+        parents = {trial.parent_trial for trial in trials if trial.generation == generation}
+        assert parents <= set(leaders)
 
     assert [trial for trial in trials if trial.is_best] == ranking[:1]
     alone = strategy_results(candles, Strategy(*(ranking[0][name] for name in RULE), lot_size=1))

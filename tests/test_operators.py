@@ -89,7 +89,11 @@ def test_correlations_are_exact_across_tiles_and_buckets(spark, offset):
         for member in range(9)
     }
     series |= {9: dict.fromkeys(range(60), 3), 10: {99: 1}}
-    rows = [(member, time, v + offset) for member, values in series.items() for time, v in values.items()]
+    rows = [
+        (member, time, value + offset)
+        for member, values in series.items()
+        for time, value in values.items()
+    ]
 
     expected = []
     for a, b in combinations(range(10), 2):
@@ -98,7 +102,9 @@ def test_correlations_are_exact_across_tiles_and_buckets(spark, offset):
         expected.append((a, b, len(shared), None if b == 9 else round(correlation(*both), 6)))
 
     values = frame(spark, "member int, time int, value long", rows)
-    result = pairwise_correlation(values, "member", ["time"], "value", tile_members=4, bucket_rows=40)
+    result = pairwise_correlation(
+        values, "member", ["time"], "value", tile_members=4, bucket_rows=40
+    )
     assert rows_of(result) == expected
 
 

@@ -3,11 +3,28 @@
 import pytest
 
 from tests.comparing import assert_same_result, physical_plan, run_sql
+from wickwork.operators import touch
 from wickwork.queries.catalog import all_queries
 
 STATED = {name: query for name, query in all_queries().items() if query.sql}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# One query for each way in which the join through day summaries is used.
+DAILY = (
+    "backtest_journal",
+    "backtest_statistics",
+    "files_to_statistics",
+    "gap_slippage",
+    "incremental_journal",
+    "one_trade_at_a_time",
+    "range_scaled_backtest",
+    "restated_trades",
+    "stream_backtest_journal",
+    "ticks_to_statistics",
+    "time_limited_exits",
+    "trend_split_results",
+)
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_ordinary_tables(spark, small_data, name):
@@ -20,4 +37,13 @@ def test_on_ordinary_tables(spark, small_data, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables_as_if_they_were_large(spark, awkward_data, as_if_large, name):
-    assert_same_result(STATED[name].run(spark, awkward_data), run_sql(STATED[name].sql, awkward_data))
+    query = STATED[name]
+    assert_same_result(query.run(spark, awkward_data), run_sql(query.sql, awkward_data))
+
+
+@pytest.mark.parametrize("name", DAILY)
+def test_on_awkward_tables_as_if_they_were_dense(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(touch, "LEAST_CANDLES_PER_TRADE", 0)
+    monkeypatch.setattr(touch, "MOST_PAIRS_PER_CANDLE", 10**9)
+    query = STATED[name]
+    assert_same_result(query.run(spark, awkward_data), run_sql(query.sql, awkward_data))

@@ -32,7 +32,8 @@ def test_a_stopped_sweep_resumes_without_repeating_finished_strategies(spark, ca
     cheaper = candles.withColumn("bar_open", F.lit(99).cast("decimal(6,2)")).filter("bar_id < 3")
     journals = sweeps.store_journals(strategies, cheaper, store, strategies_per_step=2)
     assert rows_of(journals, "strategy_id", "open_price") == [(1, 100), (2, 100), (3, 99)]
-    assert rows_of(store.table("skipped_strategies").read(), "strategy_id", "reason") == [(4, "bad_side")]
+    skipped = store.table("skipped_strategies").read()
+    assert rows_of(skipped, "strategy_id", "reason") == [(4, "bad_side")]
 
 
 def test_one_journal_of_a_sweep_is_replaced_alone(spark, candles, store):
@@ -52,20 +53,24 @@ def test_requests_are_answered_once(spark, candles, store):
     def request(number, side, from_day=None):
         return number, "A", 9, 0, side, 10, 5, 1, from_day, None, "2024-01-01 00:00", None
 
-    first = [request(1, "buy"), request(2, "hold")]
-    requests.serve_requests(frame(spark, "run_requests", first), candles.filter("bar_id < 3"), store)
-    queue = frame(spark, "run_requests", [*first, request(3, "sell"), request(4, "buy", date(2023, 1, 4))])
+    rows = [request(1, "buy"), request(2, "hold"), request(3, "sell")]
+    queue = frame(spark, "run_requests", [*rows, request(4, "buy", date(2023, 1, 4))])
+    requests.serve_requests(queue.filter("request_id < 3"), candles.filter("bar_id < 3"), store)
     with stop_before_write("request_results"):
         requests.serve_requests(queue, candles, store)
 
     results = requests.serve_requests(queue, candles, store)
     assert rows_of(results) == [(1, 1, 1, 1, 0, 10), (3, 2, 1, 0, 1, -5), (4, 1, 0, 0, 0, 0)]
-    assert rows_of(store.table("rejected_requests").read(), "request_id", "verdict") == [(2, "bad_side")]
+    rejected = store.table("rejected_requests").read()
+    assert rows_of(rejected, "request_id", "verdict") == [(2, "bad_side")]
 
 
 def test_an_instalment_closes_open_trades_and_can_be_repeated(spark, candles, store):
     # The first new candle is a late entry, which an earlier instalment's candle closes.
-    new = [(4, "A", "2023-01-02 09:00", 90, 90, 90, 90), (5, "A", "2023-01-05 10:00", 99, 99, 99, 99)]
+    new = [
+        (4, "A", "2023-01-02 09:00", 90, 90, 90, 90),
+        (5, "A", "2023-01-05 10:00", 99, 99, 99, 99),
+    ]
     incremental.advance_journal(store, MORNING_BUY, 1, candles)
     columns = ("entry_bar_id", "opened_in", "closed_in", "utility_pips")
     table = incremental.journal_table(store)
@@ -76,12 +81,14 @@ def test_an_instalment_closes_open_trades_and_can_be_repeated(spark, candles, st
 
 
 def test_a_backfill_changes_nothing_when_stopped_or_repeated(spark, awkward_data, store):
-    closings, *halves = read_tables(spark, awkward_data, "trade_closings", "trade_entries", "trade_levels")
+    closings, *halves = read_tables(
+        spark, awkward_data, "trade_closings", "trade_entries", "trade_levels"
+    )
     journal, trades = store.table("closings"), stored_trades.pair_trades(*halves)
     journal.replace(closings)
     with stop_before_write("closings"):
         stored_trades.backfill_journal(journal, trades)
     assert rows_of(journal.read()) == rows_of(closings)
 
-    once, twice = (stored_trades.backfill_journal(journal, trades).drop("updated") for _ in range(2))
-    assert rows_of(once) == rows_of(twice)
+    once, twice = (stored_trades.backfill_journal(journal, trades) for _ in range(2))
+    assert rows_of(once.drop("updated")) == rows_of(twice.drop("updated"))

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
-from wickwork.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from wickwork.sources.filesystem import Folder
+from wickwork.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def pairs(spark, *rows):

@@ -52,21 +52,28 @@ def test_files_are_ingested_once(store, tmp_path):
         folder = tmp_path / "inbox" / f"delivery_id={number}" / "symbol=A"
         folder.mkdir(parents=True)
         (folder / "candles.csv").write_text(text)
-        return candles.ingest_files(str(tmp_path / "inbox"), store)
+
+    (tmp_path / "inbox").mkdir()
+    job = candles.ingest_files(str(tmp_path / "inbox"), store)
+    catch_up(job)
+    assert candles.ingested_table(store).read().isEmpty()
 
     # Made-up files, the second with a line that is cut off.
     line = "2023.07.03,08:00,1,4,2,3,0\n"
-    catch_up(deliver(3, line * 2))
+    deliver(3, line * 2)
+    catch_up(job)
     deliver(1, line + "2023.07.03,08:01,1\n")
-    stop_and_resume(deliver(2, line), "ingested_candles")
+    deliver(2, line)
+    stop_and_resume(job, "ingested_candles")
 
-    assert rows_of(candles.ingested_table(store).read(), "delivery_id", "id") == [(2, 1), (3, 1), (3, 2)]
+    ingested = candles.ingested_table(store).read()
+    assert rows_of(ingested, "delivery_id", "id") == [(2, 1), (3, 1), (3, 2)]
     assert rows_of(store.table("refused_files").read(), "delivery_id", "first_bad_line") == [(1, 2)]
 
 
 def test_the_highest_row_of_a_minute_wins_in_any_order(store, feed):
     def deliver(*rows):
-        staged = [(row, 1, "A", "2023.01.03", hour, row, row, row, row, False) for row, hour in rows]
+        staged = [(row, 1, "A", "2023.01.03", hour, *[row] * 4, False) for row, hour in rows]
         return candles.upsert_staged(feed("staged_candles", *staged), store)
 
     catch_up(deliver((5, "09:00"), (2, "09:01"), (3, "09:02")))
@@ -84,7 +91,8 @@ def test_candles_take_repeats_once_and_set_late_ticks_aside(store, feed):
     later = [first, tick(1, "02:30:10", 10, "02:40:10"), tick(3, "02:30:00", 99, "02:40:11")]
     stop_and_resume(ticks.build_candles(feed("ticks", *later), store), "tick_candles")
 
-    assert rows_of(ticks.read_candles(store)) == [("A", at("2023-03-12 02:30"), 10, 20, 10, 20, 2, 2)]
+    minute = at("2023-03-12 02:30")
+    assert rows_of(ticks.read_candles(store)) == [("A", minute, 10, 20, 10, 20, 2, 2)]
     assert rows_of(store.table("late_ticks").read(), "tick_id") == [(3,)]
 
 
@@ -113,7 +121,8 @@ def test_open_trades_survive_a_stop(store, feed):
     # Candle 2 is timed before the first entry, and candle 3 arrives before the late second one.
     later = deliver((2, "03 08:00", 50), (3, "04 10:00", 110), (4, "04 09:00", 100))
     stop_and_resume(later, "live_open_trades")
-    assert rows_of(trades.read_journal(store), "entry_bar_id", "utility_pips") == [(1, 10), (4, None)]
+    journal = trades.read_journal(store)
+    assert rows_of(journal, "entry_bar_id", "utility_pips") == [(1, 10), (4, None)]
 
 
 def test_either_half_of_a_trade_can_wait_through_a_stop(store, feed):

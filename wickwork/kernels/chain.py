@@ -5,7 +5,7 @@ import pyarrow as pa
 
 
 def take_in_turn(candidates: pa.Table) -> pa.Table:
-    """The first trade, then always the first to enter after the last one's exit, numbered as `id`."""
+    """The first trade, then always the first to enter after the last exit, numbered as `id`."""
     ordered = candidates.sort_by("entry_time")
     # A missing exit becomes NaT, which sorts after every entry and so ends the walk.
     following = np.searchsorted(

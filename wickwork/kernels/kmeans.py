@@ -5,12 +5,15 @@ import numpy as np
 _MOST_STEPS = 100
 
 
-def best_centres(points: np.ndarray, weights: np.ndarray, count: int, restarts: int = 24) -> np.ndarray:
-    """The centres with the least squared distance found in several seeded k-means++ runs, sorted."""
+def best_centres(
+    points: np.ndarray, weights: np.ndarray, count: int, restarts: int = 24
+) -> np.ndarray:
+    """The sorted centres with the least squared distance in several seeded k-means++ runs."""
     if len(points) <= count:
         return points
     chance = np.random.default_rng(0)
-    runs = (_settle(points, weights, _spread(points, weights, count, chance)) for _ in range(restarts))
+    starts = [_spread(points, weights, count, chance) for _ in range(restarts)]
+    runs = [_settle(points, weights, start) for start in starts]
     best = min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=0))
     return best[np.lexsort(best.T)]
 

@@ -95,7 +95,7 @@ def finished(candles: DataFrame) -> DataFrame:
 
 def minute_candles(ticks: DataFrame) -> DataFrame:
     """One candle per symbol and minute that has a tick. Repeated ticks count once."""
-    once = usable_ticks(ticks).select("tick_id", "symbol", "tick_time", "price", "quantity").distinct()
+    once = usable_ticks(ticks).drop("received_at").distinct()
     return finished(merge_unfinished(ticks_as_candles(once)))
 
 

@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
         links.select("b", "a")
     )
-    labels = checkpoint(edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("component")))
+    least_nearby = F.min(F.least("node", "other"))
+    labels = checkpoint(edges.groupBy("node").agg(least_nearby.alias("component")))
     while True:
         sources = edges.union(labels).union(labels.select("node", "node"))
         own_label = F.when(F.col("node") == F.col("other"), F.col("component"))

@@ -8,6 +8,7 @@ Where the cuts fall never changes a result, and a table without large groups get
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -76,6 +77,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     last_slice: int
+    worthwhile_tasks: int
 
     @classmethod
     def of(
@@ -90,12 +92,14 @@ class OrderedGroups:
         If `rows` is costly to compute, pass as `sized_like` a cheap table with about the same keys
         and order values, such as the input that it was derived from. `rows` is then computed once.
         """
-        cuts, last_slice = _choose_cuts(rows if sized_like is None else sized_like, keys, order)
+        sample = _Sample.of(rows if sized_like is None else sized_like, [*keys, *order])
+        cuts, last_slice = _choose_cuts(sample, keys, order)
         if cuts is None:
-            return cls(rows.withColumn(SLICE, F.lit(UNCUT)), keys, order, 0)
-        if sized_like is not None:
-            rows = materialize(rows)
-        return cls(_assign_slices(rows, cuts, keys, order, last_slice), keys, order, last_slice)
+            sliced = rows.withColumn(SLICE, F.lit(UNCUT))
+        else:
+            rows = rows if sized_like is None else materialize(rows)
+            sliced = _assign_slices(rows, cuts, keys, order, last_slice)
+        return cls(sliced, keys, order, last_slice, sample.size // _SAMPLES_PER_SLICE + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -109,11 +113,21 @@ class OrderedGroups:
     def within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that have these slices so that each slice lies in one task.
+
+        Slices differ in size, so every core gets several tasks if there are enough rows for that.
+        """
+        spark = rows.sparkSession
+        per_core = _SLICES_PER_PARTITION * spark.sparkContext.defaultParallelism
+        tasks = min(self.worthwhile_tasks, max(shuffle_partitions(spark), per_core))
+        return rows.repartition(tasks, *self.keys, SLICE)
+
     def running(self, **columns: Running) -> "OrderedGroups":
         """Add running aggregates. Chained calls share one shuffle and one sort."""
-        start = Window.unboundedPreceding
+        window, start = self.within_slice, Window.unboundedPreceding
         own = {
-            name: run.over_window(run.value).over(self.within_slice.rowsBetween(start, run.last_row))
+            name: run.over_window(run.value).over(window.rowsBetween(start, run.last_row))
             for name, run in columns.items()
         }
         sliced = self.sliced.withColumns(own)
@@ -144,7 +158,9 @@ class OrderedGroups:
             if self.is_cut and count:
                 rows = rows.unionByName(self._edge_rows(count, direction, step))
         return (
-            rows.withColumns(columns(self.within_slice)).filter(~F.col("_lent")).drop("_lent", SLICE)
+            rows.withColumns(columns(self.within_slice))
+            .filter(~F.col("_lent"))
+            .drop("_lent", SLICE)
         )
 
     def _earlier_slices(self, columns: dict[str, Running]) -> DataFrame:
@@ -185,8 +201,22 @@ def numbered(
     return OrderedGroups.of(rows, keys, order, sized_like).running(id=row_count()).rows
 
 
+class _Sample(NamedTuple):
+    """Enough random rows to place the cuts of even the smallest slices."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[str]) -> "_Sample":
+        min_rows = table.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))
+        share = min(1.0, _SAMPLES_PER_SLICE / int(min_rows))
+        rows = checkpoint(table.select(*columns).sample(share, seed=0).dropna())
+        return cls(rows, rows.count())
+
+
 def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    sample: _Sample, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
     """The sorted cut points of each large group, and the most that any group has.
 
@@ -194,19 +224,14 @@ def _choose_cuts(
     the cuts are bounded by the number of partitions and not by the data. They are fixed here, so
     that every branch of a plan, and every retried task, sees the same ones.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    sample = checkpoint(
-        rows.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SLICE / min_rows), seed=0).dropna()
-    )
-    sampled, per_partition = sample.count(), _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION
-    if sampled <= per_partition:
+    spark, per_partition = sample.rows.sparkSession, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION
+    if sample.size <= per_partition:
         return None, 0
 
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
     cuts = (
-        sample.sample(min(1.0, per_partition * shuffle_partitions(spark) / sampled), seed=1)
+        sample.rows.sample(min(1.0, per_partition * shuffle_partitions(spark) / sample.size), seed=1)
         .groupBy(*keys)
         .agg(spaced.alias("_cuts"))
         .filter(F.size("_cuts") >= _SLICES_PER_PARTITION)

@@ -33,7 +33,7 @@ def first_reach(
 
     `points` has the `series` columns, `position`, `high`, `low` (only with `lower`) and any others.
     A point qualifies if `position >= start` and either `high >= upper` or `low <= lower`; the first
-    is the least by `rank_by`. Its columns are added as `hit_<name>`, and are null without one. Nulls
+    is the least by `rank_by`. Its columns are added as `hit_<name>`, null if there is none. Nulls
     satisfy no comparison. Prices travel as doubles, which is exact up to 15 significant digits.
     """
     _batch_by_rows(points.sparkSession)
@@ -76,7 +76,7 @@ def first_reach(
     )
     schema = rows.select(*probe_columns, F.struct(*point_columns).alias("hit")).schema.toNullable()
     return (
-        rows.repartition(*series, SLICE)
+        groups.partitioned(rows)
         .sortWithinPartitions(*series, SLICE, F.desc_nulls_first("position"), F.desc("is_point"))
         .mapInArrow(search, schema)
         .toDF(*series, start, *carried, "hit")

@@ -1,6 +1,6 @@
 """Joining daily trades to the candles after their entry, through summaries of days and seasons.
 
-A trade meets the seasons of its series, then the days of the few seasons that their summaries cannot
+A trade meets the seasons of its series, then the days of the few seasons that a summary cannot
 settle, and only then the candles of the few such days. So its cost hardly depends on how long it
 stays open, and the candles are joined by day, which spreads a busy series over the cluster.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import date_of
 from wickwork.operators.candles import BY_SYMBOL
-from wickwork.operators.joins import broadcast_if_small
+from wickwork.operators.joins import broadcast_if_small, lookup_table
+from wickwork.operators.reach import first_reach
 from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import checkpoint
 
@@ -22,11 +23,12 @@ _SEASON_DAYS = 128
 
 @dataclass(frozen=True)
 class ExitDays:
-    """The days on which each distinct `band` may exit, and the candles in them, counted per band."""
+    """The days on which each distinct `band` may exit. Joining their candles would form `pairs`."""
 
     rows: DataFrame
     band: Sequence[str]
     since: str | None
+    count: int
     pairs: int
 
 
@@ -38,6 +40,7 @@ class Spans:
     seasons: DataFrame
     days: DataFrame
     singles: DataFrame
+    candle_count: int
 
     @classmethod
     def of(cls, candles: DataFrame, series: Sequence[str] = BY_SYMBOL) -> "Spans":
@@ -46,16 +49,17 @@ class Spans:
             {
                 "parent": F.unix_date(date_of("bar_time")),
                 **dict.fromkeys(["first_time", "last_time"], F.col("bar_time")),
-                **dict.fromkeys(["span", "first_id", "last_id", "high_id", "low_id"], F.col("bar_id")),
+                **dict.fromkeys(["span", "first_id", "last_id"], F.col("bar_id")),
+                **dict.fromkeys(["high_id", "low_id"], F.col("bar_id")),
                 "candles": F.lit(1),
             }
         )
         season = F.floor(F.col("span") / _SEASON_DAYS).cast("int")
         days = checkpoint(_parents(singles, series).withColumn("parent", season))
         seasons = _parents(days, series).withColumn("parent", F.lit(0))
-        day_count = days.count()
+        day_count, candle_count = _rows_and_candles(days)
         summaries = (broadcast_if_small(tier, at_most=day_count) for tier in (seasons, days))
-        return cls(series, *summaries, singles)
+        return cls(series, *summaries, singles, candle_count)
 
     def path_totals(self, trades: DataFrame, until: str) -> DataFrame:
         """Add `path_candles`, `path_high` and `path_low`, which are null for an empty path.
@@ -110,17 +114,39 @@ class Spans:
             searching = found.drop("candles")
 
         found = checkpoint(found)
-        count, pairs = found.agg(F.count("*"), F.zeroifnull(F.sum("candles"))).first()
-        return ExitDays(broadcast_if_small(found.drop("candles"), at_most=count), band, since, pairs)
+        count, pairs = _rows_and_candles(found)
+        return ExitDays(found.drop("candles"), band, since, count, pairs)
 
     def exit_candles(self, days: ExitDays, columns: Sequence[str]) -> DataFrame:
         """Each band that exits, with the given `columns` of its exit candle."""
+        bands = broadcast_if_small(days.rows, at_most=days.count)
         return (
-            self._may_close(days.rows, self.singles, days.since)
+            self._may_close(bands, self.singles, days.since)
             .groupBy(*days.band)
             .agg(*(F.min_by(name, "bar_id").alias(name) for name in columns))
         )
 
+    def exit_candles_by_sorting(self, days: ExitDays, columns: Sequence[str]) -> DataFrame:
+        """The same for `days` with a `since`, without forming pairs, however crowded a day is.
+
+        The part of a day that a band may use becomes a series of its own, searched in id order.
+        """
+        stretch = [*self.series, "parent", "from_time"]
+        midnight = F.date_from_unix_date("parent").cast("timestamp_ntz")
+        probes = days.rows.withColumn("from_time", F.greatest("entry_time", midnight))
+        points = (
+            self.singles.join(lookup_table(probes.select(*stretch).distinct()), stretch[:-1])
+            .filter(F.col("bar_time") >= F.col("from_time"))
+            .select(*stretch, *columns, "bar_id", "bar_high", "bar_low")
+            .toDF(*stretch, *columns, "position", "high", "low")
+        )
+        levels = {"upper": F.col("upper"), "lower": F.col("lower")}
+        return (
+            first_reach(probes, points, stretch, start=days.since, rank_by=["position"], **levels)
+            .groupBy(*days.band)
+            .agg(*(F.min_by(f"hit_{name}", "hit_position").alias(name) for name in columns))
+        )
+
     def _may_close(self, bands: DataFrame, tier: DataFrame, since: str | None) -> DataFrame:
         """The spans that may hold a band's exit, given that its id is at most `closed_by`."""
         reaches = (F.col("bar_high") >= F.col("upper")) | (F.col("bar_low") <= F.col("lower"))
@@ -148,6 +174,10 @@ def _parents(spans: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
+def _rows_and_candles(spans: DataFrame) -> tuple[int, int]:
+    return tuple(spans.agg(F.count("*"), F.zeroifnull(F.sum("candles"))).first())
+
+
 def _distinct_spread(trades: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Few rows that each cause much work. Spark would size their partitions by bytes alone."""
     partitions = shuffle_partitions(trades.sparkSession)

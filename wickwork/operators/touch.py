@@ -1,10 +1,11 @@
 """The first-touch join: each trade with the first candle that reaches either of its levels.
 
 A trade has `entry_time`, `tp_price` and `sl_price`. Its exit is the candle of its series with the
-lowest `bar_id` that is timed at or after entry and whose high reaches the greater level or whose low
-reaches the lesser. Touching a level counts, the entry candle may be the exit, and there is no time
-limit. Every function here adds `exit_bar_id`, `exit_time`, `exit_high`, `exit_low`, `close_price`
-and the candle columns named in `carry`; all are null for a trade that never exits.
+lowest `bar_id` that is timed at or after entry and whose high reaches the greater level, or low the
+lesser. Touching a level counts, the entry candle may be the exit, and there is no time limit.
+
+Each form of the join adds `exit_bar_id`, `exit_time`, `exit_high`, `exit_low`, `close_price` and
+the candle columns named in `carry`; all are null for a trade that never exits.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.trading import lower_level, upper_level
 from wickwork.operators.candles import BY_SYMBOL, trade_price_type
+from wickwork.operators.joins import lookup_table
 from wickwork.operators.reach import first_reach
 from wickwork.operators.spans import ExitDays, Spans
 
@@ -25,8 +27,8 @@ _EXIT_NAMES = {
 }
 
 # Measured break-even points between sorting the candles and joining them through their summaries.
-_LEAST_CANDLES_PER_TRADE = 64
-_MOST_PAIRS_PER_CANDLE = 16
+LEAST_CANDLES_PER_TRADE = 64
+MOST_PAIRS_PER_CANDLE = 16
 
 
 def first_touch(
@@ -35,7 +37,7 @@ def first_touch(
     series: Sequence[str] = BY_SYMBOL,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The join for any number of trades and any order of ids, at the cost of sorting the candles."""
+    """The join for any number of trades and any order of ids. It sorts the candles once."""
     reached = first_reach(
         trades,
         candle_points(candles, [*series, *carry]),
@@ -60,12 +62,12 @@ def first_touch_daily(
     comparisons are counted first, and `first_touch` takes over if there are too many, as when
     minutes are repeated often or ids are far from time order.
     """
-    candle_count = candles.count()
-    if trades.count() * _LEAST_CANDLES_PER_TRADE <= candle_count:
+    if trades.count() * LEAST_CANDLES_PER_TRADE <= candles.count():
         spans = Spans.of(candles, series)
         days = spans.exit_days(_with_band(trades))
-        if days.pairs <= _MOST_PAIRS_PER_CANDLE * candle_count:
-            return _join_exits(trades, spans, days, carry)
+        if days.pairs <= MOST_PAIRS_PER_CANDLE * spans.candle_count:
+            exits = spans.exit_candles(days, [*carry, *_EXIT_NAMES])
+            return _with_exit_names(_join_on_band(trades, exits, days), candles)
     return first_touch(trades, candles, series, carry)
 
 
@@ -73,7 +75,11 @@ def first_touch_on_arrival(trades: DataFrame, candles: DataFrame) -> DataFrame:
     """The join as a live trader meets it: no `bar_id` below `entry_bar_id` can close a trade."""
     spans = Spans.of(candles)
     days = spans.exit_days(_with_band(trades), since="entry_bar_id")
-    return _join_exits(trades, spans, days, carry=())
+    if days.pairs <= MOST_PAIRS_PER_CANDLE * spans.candle_count:
+        exits = spans.exit_candles(days, list(_EXIT_NAMES))
+    else:
+        exits = spans.exit_candles_by_sorting(days, list(_EXIT_NAMES))
+    return _with_exit_names(_join_on_band(trades, exits, days), candles)
 
 
 def candle_points(candles: DataFrame, keep: Sequence[str] = BY_SYMBOL) -> DataFrame:
@@ -85,10 +91,9 @@ def _with_band(trades: DataFrame) -> DataFrame:
     return trades.withColumns({"upper": upper_level(), "lower": lower_level()})
 
 
-def _join_exits(trades: DataFrame, spans: Spans, days: ExitDays, carry: Sequence[str]) -> DataFrame:
-    columns = [*carry, *_EXIT_NAMES]
-    joined = _with_band(trades).join(spans.exit_candles(days, columns), list(days.band), "left")
-    return _with_exit_names(joined.select(*trades.columns, *columns), spans.singles)
+def _join_on_band(trades: DataFrame, exits: DataFrame, days: ExitDays) -> DataFrame:
+    joined = _with_band(trades).join(lookup_table(exits), list(days.band), "left")
+    return joined.select(*trades.columns, *exits.drop(*days.band).columns)
 
 
 def _with_exit_names(joined: DataFrame, candles: DataFrame) -> DataFrame:

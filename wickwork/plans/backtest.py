@@ -39,8 +39,8 @@ def run_backtest(
 ) -> Backtest:
     """Test a strategy on every series of `candles`, with `both_sides` as a buy and as a sell.
 
-    Replaces the tables `entries`, `levels`, `journal` and `statistics`, and makes them readable from
-    SQL under those names. If any stage fails, its error is raised and no table changes.
+    Replaces the tables `entries`, `levels`, `journal` and `statistics`, and makes them readable
+    from SQL under those names. If any stage fails, its error is raised and no table changes.
     """
     sides = SIDES if both_sides else [strategy.type_order]
     with store.replacing() as publish:
@@ -55,7 +55,7 @@ def backtest_files(folder: str, strategy: Strategy, store: Store) -> Backtest:
 
     Besides a run's four tables this replaces `candles` and `refused_files`, all or nothing.
     """
-    files = prepare_files(read_deliveries(store.spark.read, folder))
+    files = prepare_files(read_deliveries(store.spark, folder))
     with store.replacing() as publish:
         publish("refused_files", files.refused)
         candles = publish("candles", files.rows.withColumnRenamed("id", "bar_id"))
@@ -106,11 +106,11 @@ def _publish_backtest(
 
 
 def _trades(entries: DataFrame, brackets: Sequence[Bracket]) -> DataFrame:
-    per_bracket = (
-        with_bracket(entries, bracket).withColumn("lot_size", F.lit(bracket.lot_size).cast(LOT_TYPE))
-        for bracket in brackets
-    )
-    return reduce(DataFrame.unionByName, per_bracket)
+    def trades_with(bracket: Bracket) -> DataFrame:
+        lot_size = F.lit(bracket.lot_size).cast(LOT_TYPE)
+        return with_bracket(entries, bracket).withColumn("lot_size", lot_size)
+
+    return reduce(DataFrame.unionByName, map(trades_with, brackets))
 
 
 def _level_table(trades: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.trading import PIP_TOTAL, cents
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.ordered import row_count, total
 from wickwork.plans.journals import in_trade_order
-from wickwork.sources.scratch import checkpoint, materialize
+from wickwork.sources.scratch import checkpoint
 
 START_BALANCE = 10_000_00
 BALANCE_PER_STAKE = 1_000_00
@@ -27,26 +28,22 @@ _ACCOUNT = ("balance", "peak", "lowest", "staked", "pips_so_far")
 
 def compound(journals: DataFrame, chunk_trades: int = 100_000) -> DataFrame:
     """Each run's final, peak and lowest balance, and how many of its trades had a stake."""
-    chunks = materialize(_chunks(journals, chunk_trades))
-    opening = _account(*(F.lit(START_BALANCE),) * 3, F.lit(0), F.lit(0))
-    due = chunks.filter(F.col("chunk") == 0).withColumn("account", opening)
+    chunks = checkpoint(_chunks(journals, chunk_trades))
+    summaries = chunks.filter(F.col("chunk") > 0).drop("pips")
 
-    pips = F.coalesce("pips", F.array().cast("array<bigint>"))
+    start = F.lit(START_BALANCE)
+    opening = _account(start, start, start, F.lit(0), F.lit(0))
+    due = chunks.filter(F.col("chunk") == 0).withColumn("account", opening)
     finished = []
     while True:
-        replayed = checkpoint(
-            due.select(
-                "run_id",
-                F.col("chunk").alias("last_chunk"),
-                F.aggregate(pips, F.col("account"), _after_trade).alias("account"),
-                (F.size(pips) < chunk_trades).alias("is_finished"),
-            )
-        )
-        finished.append(replayed.filter("is_finished"))
-        unfinished = replayed.filter(~F.col("is_finished"))
-        if unfinished.isEmpty():
+        account = F.aggregate("pips", F.col("account"), _after_trade)
+        replayed = due.select("run_id", F.col("chunk").alias("done"), account.alias("account"))
+        advanced = checkpoint(_pass_steady_chunks(replayed, summaries))
+        finished.append(advanced.filter(F.isnull("chunk")))
+        unfinished = advanced.filter(F.isnotnull("chunk"))
+        if not (runs := unfinished.count()):
             break
-        due = _pass_steady_chunks(unfinished, chunks).join(chunks, ["run_id", "chunk"], "left")
+        due = chunks.join(broadcast_if_small(unfinished, at_most=runs), ["run_id", "chunk"])
 
     def money(field: str) -> Column:
         return (F.col("account")[field].cast("decimal(20,0)") / 100).cast(PIP_TOTAL)
@@ -63,12 +60,13 @@ def compound(journals: DataFrame, chunk_trades: int = 100_000) -> DataFrame:
 def _chunks(journals: DataFrame, chunk_trades: int) -> DataFrame:
     """Per run and chunk: its pips in order, and the extremes and end of the run's sum within it."""
     pips = cents(F.zeroifnull("booked_pips"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", pips.alias("pips"))))
     return (
         in_trade_order(journals)
         .running(place=row_count(), so_far=total(pips))
         .rows.groupBy("run_id", F.floor((F.col("place") - 1) / chunk_trades).alias("chunk"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", pips.alias("pips"))))["pips"].alias("pips"),
+            in_order["pips"].alias("pips"),
             F.count("*").alias("trades"),
             F.min("so_far").alias("least_sum"),
             F.max("so_far").alias("greatest_sum"),
@@ -77,42 +75,34 @@ def _chunks(journals: DataFrame, chunk_trades: int) -> DataFrame:
     )
 
 
-def _pass_steady_chunks(accounts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Advance each account to the next chunk in which its stake changes, or past its last chunk."""
+def _pass_steady_chunks(accounts: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Advance each account to the next `chunk` in which its stake changes; null if none is left."""
     account, chunk = F.col("account"), F.col("chunk")
     stake = _stake(account["balance"])
 
     def balance_at(pips_so_far: Column) -> Column:
         return account["balance"] + stake * (pips_so_far - account["pips_so_far"])
 
-    stake_changes = (_stake(balance_at(F.col("least_sum"))) != stake) | (
-        _stake(balance_at(F.col("greatest_sum"))) != stake
-    )
-    steady = (
-        accounts.join(chunks, "run_id")
-        .filter(chunk > F.col("last_chunk"))
-        .withColumn("has_changed", F.max(stake_changes).over(Window.partitionBy("run_id").orderBy(chunk)))
-        .filter(~F.col("has_changed"))
-        .groupBy("run_id")
-        .agg(
-            F.max(chunk).alias("chunk"),
-            F.sum("trades").alias("trades"),
-            F.min("least_sum").alias("least_sum"),
-            F.max("greatest_sum").alias("greatest_sum"),
-            F.max_by("last_sum", chunk).alias("last_sum"),
-        )
-    )
+    def if_steady(name: str) -> Column:
+        is_before_change = F.isnull("change") | (chunk < F.col("change"))
+        return F.when((chunk > F.col("done")) & is_before_change, F.col(name))
+
+    least, greatest = (_stake(balance_at(F.col(name))) for name in ("least_sum", "greatest_sum"))
+    changes = (chunk > F.col("done")) & ((least != stake) | (greatest != stake))
+    last_sum = F.coalesce(F.max_by("last_sum", if_steady("chunk")), account["pips_so_far"])
     advanced = _account(
-        balance_at(F.col("last_sum")),
-        F.greatest(account["peak"], balance_at(F.col("greatest_sum"))),
-        F.least(account["lowest"], balance_at(F.col("least_sum"))),
-        account["staked"] + F.when(stake > 0, F.col("trades")).otherwise(0),
-        F.col("last_sum"),
+        balance_at(last_sum),
+        F.greatest(account["peak"], balance_at(F.max(if_steady("greatest_sum")))),
+        F.least(account["lowest"], balance_at(F.min(if_steady("least_sum")))),
+        account["staked"] + F.zeroifnull(F.when(stake > 0, F.sum(if_steady("trades")))),
+        last_sum,
     )
-    return accounts.join(steady, "run_id", "left").select(
-        "run_id",
-        (F.coalesce(chunk, "last_chunk") + 1).alias("chunk"),
-        F.when(chunk.isNull(), account).otherwise(advanced).alias("account"),
+    return (
+        accounts.join(summaries, "run_id", "left")
+        .withColumn("change", F.min(F.when(changes, chunk)).over(Window.partitionBy("run_id")))
+        .groupBy("run_id", "account", "change")
+        .agg(advanced.alias("advanced"))
+        .select("run_id", F.col("change").alias("chunk"), F.col("advanced").alias("account"))
     )
 
 

@@ -13,9 +13,9 @@ _EXACT_VALUES_PER_END = 16
 def mean_profit_intervals(journals: DataFrame) -> DataFrame:
     """Per run, a 90% interval for the mean profit per trade, and the chance that it is negative.
 
-    Spark reduces each run to a histogram. The most extreme profits, which shape the interval and for
-    a fixed bracket are all there is, stay as they are. The others form strata that double in size
-    towards the middle and are drawn by mean and variance. The run's id seeds its draws.
+    Spark reduces each run to a histogram. The most extreme profits, which shape the interval and
+    for a fixed bracket are all there is, stay as they are. The others form strata that double in
+    size towards the middle and are drawn by mean and variance. The run's id seeds its draws.
     """
     run = Window.partitionBy("run_id")
     from_low = F.row_number().over(run.orderBy("booked_pips"))

@@ -1,4 +1,4 @@
-"""Kinds of trading day, such as rising and falling, by where a day opens and closes in its range."""
+"""Kinds of trading day, such as rising and falling, by where they open and close in their range."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,8 @@ def cluster_days(candles: DataFrame, store: Store, clusters: int = 4) -> DataFra
         ((F.col(price) - bottom).cast("double") / (top - bottom)).alias(name)
         for name, price in _POSITIONS.items()
     ]
-    days = materialize(daily_candles(candles).filter(top > bottom).select("symbol", "bar_date", *positions))
+    moving_days = daily_candles(candles).filter(top > bottom)
+    days = materialize(moving_days.select("symbol", "bar_date", *positions))
     clustered = days.withColumn("cluster_id", _nearest(_centres(days, clusters)))
     store.table("day_shape_centres").replace(
         clustered.groupBy("cluster_id").agg(

@@ -17,7 +17,7 @@ from wickwork.strategy import Strategy
 
 
 def day_trades(candles: DataFrame, strategy: Strategy, closing_hour: int = 16) -> DataFrame:
-    """Trades that must end on their entry date, at the last close before `closing_hour` at latest."""
+    """Trades that, if they reach neither level, end at the last close before `closing_hour`."""
     first_minute = 60 * strategy.start_hour + strategy.start_minute
     in_session = minute_of_day("bar_time").between(first_minute, 60 * closing_hour - 1)
     session = ["symbol", "day"]
@@ -65,7 +65,11 @@ def range_scaled_trades(
         .withColumns(bracket_prices(2 * stop, stop))
     )
     return settle_daily(trades, candles).select(
-        "entry_bar_id", "symbol", "stop_distance", "exit_time", F.col("utility_pips").cast(TRADE_PRICE)
+        "entry_bar_id",
+        "symbol",
+        "stop_distance",
+        "exit_time",
+        F.col("utility_pips").cast(TRADE_PRICE),
     )
 
 
@@ -88,7 +92,8 @@ def sequential_trades(candles: DataFrame, strategy: Strategy) -> DataFrame:
         "symbol", *trade
     )
     schema = candidates.withColumn("id", F.lit(None).cast("long")).schema
-    return candidates.groupBy("symbol").applyInArrow(take_in_turn, schema).select("symbol", "id", *trade)
+    taken = candidates.groupBy("symbol").applyInArrow(take_in_turn, schema)
+    return taken.select("symbol", "id", *trade)
 
 
 def trailing_stop_buys(candles: DataFrame, hour: int, minute: int, distance: int) -> DataFrame:
@@ -114,7 +119,8 @@ def trailing_stop_buys(candles: DataFrame, hour: int, minute: int, distance: int
         rank_by=["bar_id"],
     ).withColumn("last_held_id", F.col("hit_bar_id") - 1)
 
-    stop_price = F.when(F.isnotnull("hit_position"), F.greatest("open_price", "path_high") - distance)
+    peak = F.greatest("open_price", "path_high")
+    stop_price = F.when(F.isnotnull("hit_bar_id"), peak - distance)
     return Spans.of(candles).path_totals(checkpoint(stopped), "last_held_id").select(
         "entry_bar_id",
         "symbol",

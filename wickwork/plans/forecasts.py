@@ -36,31 +36,14 @@ def forecast_ranges(candles: DataFrame, cutoff: date, store: Store) -> DataFrame
     A regression on logarithms of recent medians, so that a bad print does not spoil the next days.
     With nothing to learn from, the forecast is the median of the last five ranges.
     """
-    by_date = Window.partitionBy("symbol").orderBy("bar_date")
-    by_weekday = Window.partitionBy("symbol", F.weekday("bar_date")).orderBy("bar_date")
-    history = {
-        "previous_range": F.lag("actual_range").over(by_date),
-        "last_week": _recent_median("actual_range", by_date, 5),
-        "last_month": _recent_median("actual_range", by_date, 21),
-        "same_weekday": _recent_median("actual_range", by_weekday, 5),
-    }
-    logs = [F.log(F.coalesce(name, "last_week") + _SMALLEST_RANGE) for name in history]
-    days = materialize(
-        daily_candles(candles)
-        .select("symbol", "bar_date", (F.col("top") - F.col("bottom")).alias("actual_range"))
-        .withColumns(history)
-        .filter(F.isnotnull("previous_range"))
-    ).withColumns(
-        {
-            "features": _features(*logs, *_weekdays("bar_date")),
-            "label": F.log(F.col("actual_range") + _SMALLEST_RANGE),
-        }
-    )
-    training, later = days.filter(F.col("bar_date") < cutoff), days.filter(F.col("bar_date") >= cutoff)
+    days = _range_examples(candles)
+    is_early = F.col("bar_date") < cutoff
+    training, later = days.filter(is_early), days.filter(~is_early)
 
     path, forecast = None, F.col("last_week").cast("double")
     if not training.isEmpty():
-        model, path = _fit_and_reload(LinearRegression(solver="normal", regParam=0.02), training, store)
+        learner = LinearRegression(solver="normal", regParam=0.02)
+        model, path = _fit_and_reload(learner, training, store)
         later = model.transform(later)
         forecast = F.greatest(F.exp("prediction") - _SMALLEST_RANGE, F.lit(0.0))
     result = later.select(
@@ -80,41 +63,69 @@ def predict_wins(candles: DataFrame, strategy: Strategy, cutoff: date, store: St
     A logistic regression on the trades that had exited by then, from recent volatility, the last
     day's move and the move since its close. With nothing to learn from, the chance is one half.
     """
-    by_date = Window.partitionBy("symbol").orderBy("bar_date")
-    earlier_days = daily_candles(candles).select(
-        "symbol",
-        "bar_date",
-        (_recent_median(F.col("top") - F.col("bottom"), by_date, 5) + _SMALLEST_RANGE).alias("range"),
-        F.lag("first_open").over(by_date).alias("last_open"),
-        F.lag("last_close").over(by_date).alias("last_close"),
-    )
-    signals = [
-        F.log1p("range"),
-        F.tanh((F.col("last_close") - F.col("last_open")) / F.col("range")),
-        F.tanh((F.col("open_price") - F.col("last_close")) / F.col("range")),
-    ]
-    won = F.col("utility_pips") > 0
-    trades = materialize(
-        closed(strategy_results(candles, strategy))
-        .withColumn("bar_date", date_of("entry_time"))
-        .join(earlier_days, ["symbol", "bar_date"])
-    ).withColumns({"features": _features(*signals, *_weekdays("bar_date")), "label": won.cast("double")})
+    trades = _win_examples(candles, strategy)
     training = trades.filter(date_of("exit_time") < cutoff)
-    later = trades.filter(F.col("bar_date") >= cutoff)
+    later = trades.filter(date_of("entry_time") >= cutoff)
 
     examples, win_share = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
     path, chance = None, F.lit(win_share)
     if examples:
-        learner = LogisticRegression(family="binomial", regParam=0.05 + _PRIOR_TRADES / examples, tol=1e-4)
+        penalty = 0.05 + _PRIOR_TRADES / examples
+        learner = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4)
         model, path = _fit_and_reload(learner, training, store)
         later, chance = model.transform(later), vector_to_array("probability")[1]
-    result = later.select("entry_bar_id", "symbol", won.alias("won"), chance.alias("win_probability"))
     errors = {
-        "model_squared_error": (F.col("win_probability") - F.col("won").cast("int")) ** 2,
-        "constant_squared_error": (win_share - F.col("won").cast("int")) ** 2,
+        "model_squared_error": (chance - F.col("label")) ** 2,
+        "constant_squared_error": (win_share - F.col("label")) ** 2,
     }
-    _report(store, "win_model_errors", path, result, errors)
-    return result
+    _report(store, "win_model_errors", path, later, errors)
+    return later.select("entry_bar_id", "symbol", "won", chance.alias("win_probability"))
+
+
+def _range_examples(candles: DataFrame) -> DataFrame:
+    """Every day but a symbol's first, with `features` of earlier days and its range as `label`."""
+    by_date = Window.partitionBy("symbol").orderBy("bar_date")
+    by_weekday = Window.partitionBy("symbol", F.weekday("bar_date")).orderBy("bar_date")
+    history = {
+        "previous_range": F.lag("actual_range").over(by_date),
+        "last_week": _recent_median("actual_range", by_date, 5),
+        "last_month": _recent_median("actual_range", by_date, 21),
+        "same_weekday": _recent_median("actual_range", by_weekday, 5),
+    }
+    days = materialize(
+        daily_candles(candles)
+        .select("symbol", "bar_date", (F.col("top") - F.col("bottom")).alias("actual_range"))
+        .withColumns(history)
+        .filter(F.isnotnull("previous_range"))
+    )
+    logs = [F.log(F.coalesce(name, "last_week") + _SMALLEST_RANGE) for name in history]
+    label = F.log(F.col("actual_range") + _SMALLEST_RANGE)
+    return days.withColumns({"features": _features(*logs, *_weekdays("bar_date")), "label": label})
+
+
+def _win_examples(candles: DataFrame, strategy: Strategy) -> DataFrame:
+    """Every closed trade, with `features` known at its entry and whether it `won` as `label`."""
+    by_date = Window.partitionBy("symbol").orderBy("bar_date")
+    usual_range = _recent_median(F.col("top") - F.col("bottom"), by_date, 5) + _SMALLEST_RANGE
+    earlier_days = daily_candles(candles).select(
+        "symbol",
+        "bar_date",
+        usual_range.alias("usual_range"),
+        F.lag("first_open").over(by_date).alias("previous_open"),
+        F.lag("last_close").over(by_date).alias("previous_close"),
+    )
+    trades = materialize(
+        closed(strategy_results(candles, strategy))
+        .withColumns({"bar_date": date_of("entry_time"), "won": F.col("utility_pips") > 0})
+        .join(earlier_days, ["symbol", "bar_date"])
+    )
+    features = _features(
+        F.log1p("usual_range"),
+        F.tanh((F.col("previous_close") - F.col("previous_open")) / F.col("usual_range")),
+        F.tanh((F.col("open_price") - F.col("previous_close")) / F.col("usual_range")),
+        *_weekdays("bar_date"),
+    )
+    return trades.withColumns({"features": features, "label": F.col("won").cast("double")})
 
 
 def _recent_median(value: Column | str, window: WindowSpec, rows: int) -> Column:

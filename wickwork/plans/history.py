@@ -25,8 +25,8 @@ TIMEFRAMES = {"5m": 5, "1h": 60, "1d": 1440}
 def write_clustered(candles: DataFrame, store: Store) -> None:
     """Replace the table `clustered_candles`, laid out so that a time range reads little else.
 
-    Years are folders. Files are even ranges of time, whichever symbol is busiest, and are sorted, so
-    Parquet statistics skip the rest of a year. `minute_of_day` is stored because a filter on it
+    Years are folders. Files are sorted, equally full ranges of time, whichever symbol is busiest,
+    so Parquet statistics skip the rest of a year. `minute_of_day` is stored because a filter on it
     reaches the scan, which one on `hour(bar_time)` does not.
     """
     rows = candles.select(
@@ -88,7 +88,7 @@ def find_gaps(candles: DataFrame) -> DataFrame:
 def tidy_series(candles: DataFrame, store: Store, longest_fill: int = 5) -> DataFrame:
     """Replace the table `clean_candles`: the newest candle of each minute, numbered in time order.
 
-    Holes of up to `longest_fill` minutes get flat candles at the last close; longer ones stay empty.
+    Holes of up to `longest_fill` minutes get flat candles at the last close; longer ones stay.
     """
     missing = _missing_minutes()
     rows_made = F.when(missing <= longest_fill, missing + 1).otherwise(1)
@@ -102,7 +102,7 @@ def tidy_series(candles: DataFrame, store: Store, longest_fill: int = 5) -> Data
             "symbol",
             (F.col("bar_time") - minutes(back)).alias("bar_time"),
             (F.col("id") - back).alias("id"),
-            *(F.when(filled, F.col("previous.bar_close")).otherwise(F.col(p)).alias(p) for p in PRICES),
+            *(F.coalesce(F.when(filled, F.col("previous.bar_close")), p).alias(p) for p in PRICES),
             filled.alias("filled"),
         )
     )
@@ -124,5 +124,5 @@ def _with_previous_minute(candles: DataFrame) -> OrderedGroups:
 
 
 def _missing_minutes() -> Column:
-    """Minutes missing before a candle: -1 for an older version, null for a symbol's first candle."""
+    """Minutes missing before a candle: -1 for an older version, null for a symbol's first."""
     return minutes_between("previous.bar_time", "bar_time") - 1

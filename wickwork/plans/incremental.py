@@ -43,7 +43,8 @@ def advance_journal(
             .drop("first_entry")
         )
     if table.exists():
-        trades = trades.unionByName(table.read().filter(F.isnull("closed_in")).select(trades.columns))
+        still_open = table.read().filter(F.isnull("closed_in"))
+        trades = trades.unionByName(still_open.select(trades.columns))
 
     has_exit = F.isnotnull("exit_time")
     changed = (

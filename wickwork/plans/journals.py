@@ -31,13 +31,15 @@ def store_run_statistics(journals: DataFrame, store: Store) -> DataFrame:
 
 def accumulate_profit(journals: DataFrame) -> DataFrame:
     """Each run's profit up to and including every trade."""
-    return in_trade_order(journals).running(accumulated_profit=total(F.col("booked_pips"))).rows.withColumn(
-        "accumulated_profit", F.col("accumulated_profit").cast(PIP_TOTAL)
+    return (
+        in_trade_order(journals)
+        .running(accumulated_profit=total(F.col("booked_pips")))
+        .rows.withColumn("accumulated_profit", F.col("accumulated_profit").cast(PIP_TOTAL))
     )
 
 
 def drawdowns(journals: DataFrame) -> DataFrame:
-    """Each run's deepest fall from a peak of equity, which starts at 0, and longest stay below one."""
+    """Each run's deepest fall from a peak and longest stay below one. Equity starts at 0."""
     drawdown = F.greatest("peak", F.lit(0)) - F.col("equity")
     deepest = F.max(F.struct(drawdown.alias("depth"), (-F.col("trade_no")).alias("earliness")))
     return (
@@ -82,7 +84,9 @@ def results_by_period(journals: DataFrame) -> DataFrame:
     month = F.col("month")
     year = F.year(month).cast("string")
     year_and_month = F.concat(year, F.format_string("-%02d", F.month(month)))
-    periods = F.array_compact(F.array(F.lit("all"), F.coalesce(year, F.lit("unknown")), year_and_month))
+    periods = F.array_compact(
+        F.array(F.lit("all"), F.coalesce(year, F.lit("unknown")), year_and_month)
+    )
     return (
         journals.groupBy("run_id", F.trunc(date_of("exit_time"), "month").alias("month"))
         .agg(*profit_totals(F.col("booked_pips")))
@@ -167,17 +171,17 @@ def audit(journals: DataFrame) -> DataFrame:
     )
     incomplete = any_null([*TRADE_ATTRIBUTES, "exit_time", "close_price", "booked_pips"])
     problems = F.when(incomplete, F.lit(["incomplete"])).otherwise(contradictions)
-    return journals.select("run_id", "trade_no", F.explode(problems).alias("problem"), "symbol").filter(
-        F.isnotnull("problem")
-    )
+    checks = journals.select("run_id", "trade_no", F.explode(problems).alias("problem"), "symbol")
+    return checks.filter(F.isnotnull("problem"))
 
 
 def duration_quantiles(journals: DataFrame) -> DataFrame:
     """Estimates of how long winning, losing and flat trades stay open, per symbol."""
     pips = F.col("booked_pips")
     usable = journals.filter(pips.isNotNull() & (F.col("exit_time") >= F.col("entry_time")))
+    outcome = F.when(pips > 0, "win").when(pips < 0, "loss").otherwise("flat")
     return sketch_quantiles(
-        usable.withColumn("outcome", F.when(pips > 0, "win").when(pips < 0, "loss").otherwise("flat")),
+        usable.withColumn("outcome", outcome),
         ["symbol", "outcome"],
         seconds_between("entry_time", "exit_time"),
         {"p50_seconds": 0.5, "p95_seconds": 0.95},

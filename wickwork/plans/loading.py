@@ -56,7 +56,7 @@ def prepare_files(
     file_zone: str = FILE_ZONE,
     market_zone: str = MARKET_ZONE,
 ) -> CheckedFiles:
-    """Candles on the market's clock, from the files whose lines are all good and name real times."""
+    """Candles on the market's clock, from the files with only good lines and real times."""
     bar_time = market_time("date_text", "hour_text", file_zone, market_zone)
     checked = _check_files(
         parse_lines(lines, price_type)
@@ -64,7 +64,8 @@ def prepare_files(
         .withColumn("fault", F.coalesce("fault", F.when(F.isnull("bar_time"), "bad_time")))
         .drop("date_text", "hour_text", "delete_flag")
     )
-    candles = checked.rows.select(*FILE_KEY, "id", "bar_time", *PRICES, candle_range().alias("pips"))
+    pips = candle_range().alias("pips")
+    candles = checked.rows.select(*FILE_KEY, "id", "bar_time", *PRICES, pips)
     return CheckedFiles(candles, checked.report)
 
 

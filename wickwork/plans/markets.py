@@ -97,7 +97,7 @@ def symbol_groups(
         candles.select("symbol")
         .distinct()
         .join(members.join(sizes, "group_symbol").join(degrees, "symbol"), "symbol", "left")
-        .select("symbol", F.coalesce("group_symbol", "symbol").alias("group_symbol"), "group_size", "links")
+        .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
         .fillna({"group_size": 1, "links": 0})
     )
 
@@ -105,12 +105,14 @@ def symbol_groups(
 def local_time_entries(
     candles: DataFrame, instruments: DataFrame, hour: int, minute: int
 ) -> DataFrame:
-    """Entries at a time of day on each instrument's home clock, or New York's if that is unknown."""
+    """Entries at a time of day on each instrument's home clock, or else on New York's."""
     known = F.col("market_zone").isin(_zone_names(candles.sparkSession))
     zones = broadcast_if_small(instruments.filter(known).select("symbol", "market_zone"))
     local_time = F.convert_timezone(F.lit(MARKET_ZONE), F.col("zone_used"), "entry_time")
+    # Converting is slow, and since 1980 all zones have differed by whole quarters of an hour.
+    may_match = (F.minute("bar_time") % 15 == minute % 15) | (F.year("bar_time") < 1980)
     return (
-        as_entries(candles)
+        as_entries(candles.filter(may_match))
         .join(zones, "symbol", "left")
         .withColumn("zone_used", F.coalesce("market_zone", F.lit(MARKET_ZONE)))
         .withColumn("local_time", local_time)
@@ -120,7 +122,7 @@ def local_time_entries(
 
 
 def _zone_names(spark: SparkSession) -> list[str]:
-    """The IANA zone names. Spark alone would also take offsets and aliases, and fail on the rest."""
+    """The IANA zone names. Spark would also take offsets and aliases, and fail on anything else."""
     java = spark._jvm.java
     listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
     return [*(name for name in listed if not name.startswith("SystemV/")), *_FIXED_OFFSET_ZONES]

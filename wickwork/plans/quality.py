@@ -86,6 +86,7 @@ def reconcile_ticks(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("bar_id"), "no_candle").when(outside, "outside_range")
     return (
         traded.join(stored, list(MINUTE_KEY), "left")
-        .select(*MINUTE_KEY, problem.alias("problem"), "bar_id", "tick_count", "tick_high", "tick_low")
+        .withColumn("problem", problem)
         .filter(F.isnotnull("problem"))
+        .select(*MINUTE_KEY, "problem", "bar_id", "tick_count", "tick_high", "tick_low")
     )

@@ -18,11 +18,9 @@ def monthly_reselection(results: DataFrame) -> DataFrame:
 
     Only trades that had exited before the month count towards the choice, so nothing leaks.
     """
-    monthly = checkpoint(
-        results.groupBy(
-            *RUN_KEY, _month("entry_time").alias("month_start"), _month("exit_time").alias("exit_month")
-        ).agg(*outcome_totals("closed_trades", "net_pips"))
-    )
+    entered, exited = _month("entry_time"), _month("exit_time")
+    by_months = results.groupBy(*RUN_KEY, entered.alias("month_start"), exited.alias("exit_month"))
+    monthly = checkpoint(by_months.agg(*outcome_totals("closed_trades", "net_pips")))
     tested = monthly.groupBy(*RUN_KEY, "month_start").agg(
         F.sum("closed_trades").alias("test_trades"), F.sum("net_pips").alias("test_pips")
     )
@@ -55,8 +53,8 @@ def overfitting_risk(
 ) -> DataFrame:
     """Per symbol, how often the best strategy on half the history is below the median on the rest.
 
-    This is combinatorially symmetric cross-validation: trading dates are cut into `blocks`, and every
-    choice of half of them is tried. All of `strategies` compete, with 0 where they have no trades.
+    This is combinatorially symmetric cross-validation: trading dates are cut into `blocks`, and
+    each choice of half of them is tried. All `strategies` compete, earning 0 without trades.
     """
     dates = Window.partitionBy("symbol")
     index = F.row_number().over(dates.orderBy("day")) - 1
@@ -74,7 +72,7 @@ def overfitting_risk(
         .join(lookup_table(block_starts), "symbol")
         .filter(F.col("day").between(F.col("first_day"), F.col("last_day")))
         .groupBy(*RUN_KEY)
-        .agg(*(F.sum(F.when(F.col("block") == i, pips)).alias(c) for i, c in enumerate(block_columns)))
+        .agg(*(F.sum(F.when(F.col("block") == n, pips)).alias(f"block_{n}") for n in range(blocks)))
     )
 
     halves = [F.expr(" + ".join(half)) for half in combinations(block_columns, blocks // 2)]

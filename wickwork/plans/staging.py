@@ -33,7 +33,8 @@ def check_loads(staged: DataFrame) -> CheckedLoads:
         .agg(F.count("*").alias("unreadable_rows"), F.min("row_id").alias("first_unreadable_row"))
     )
     accepted = staged.join(broadcast_if_small(refused), "load_id", "left_anti")
-    return CheckedLoads(accepted.withColumn("bar_time", market_time("date_text", "hour_text")), refused)
+    timed = accepted.withColumn("bar_time", market_time("date_text", "hour_text"))
+    return CheckedLoads(timed, refused)
 
 
 def prepare_staged(staged: DataFrame, store: Store) -> DataFrame:
@@ -55,7 +56,8 @@ def history_table(store: Store) -> Table:
 
 def start_history(candles: DataFrame, store: Store) -> None:
     """Make `candles` the stored history."""
-    history_table(store).replace(candles.withColumn("action", F.lit("kept")).select(*_HISTORY_COLUMNS))
+    untouched = candles.withColumn("action", F.lit("kept"))
+    history_table(store).replace(untouched.select(*_HISTORY_COLUMNS))
 
 
 def merge_into_history(staged: DataFrame, store: Store) -> DataFrame:
@@ -99,7 +101,8 @@ def restatement_effects(candles: DataFrame, staged: DataFrame, strategy: Strateg
     )
     results = strategy_results(both, strategy, series=["symbol", "is_new"])
 
-    new, exit_id, pips = F.col("is_new"), F.col("exit_bar_id"), F.col("utility_pips").cast(TRADE_PRICE)
+    new, exit_id = F.col("is_new"), F.col("exit_bar_id")
+    pips = F.col("utility_pips").cast(TRADE_PRICE)
     same_exit = F.col("old_exit_bar_id").eqNullSafe(F.col("new_exit_bar_id"))
     same_profit = F.col("old_pips").eqNullSafe(F.col("new_pips"))
     return (
@@ -115,6 +118,5 @@ def restatement_effects(candles: DataFrame, staged: DataFrame, strategy: Strateg
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*MINUTE_KEY).agg(
-        F.max("row_id").alias("row_id"), *(F.max_by(price, "row_id").alias(price) for price in PRICES)
-    )
+    prices = [F.max_by(price, "row_id").alias(price) for price in PRICES]
+    return rows.groupBy(*MINUTE_KEY).agg(F.max("row_id").alias("row_id"), *prices)

@@ -121,13 +121,19 @@ def backfill_journal(journal: Table, trades: DataFrame) -> DataFrame:
         .join(known, "trade_id", "left")
         .withColumn("updated", any_null(TRADE_ATTRIBUTES) & F.isnotnull("trade"))
         .withColumns(completed)
-        .withColumn("utility_pips", nominal_profit().cast(TRADE_DIFFERENCE))
-        .select("trade_id", *TRADE_ATTRIBUTES, "close_price", "exit_time", "utility_pips", "updated")
+        .select(
+            "trade_id",
+            *TRADE_ATTRIBUTES,
+            "close_price",
+            "exit_time",
+            nominal_profit().cast(TRADE_DIFFERENCE).alias("utility_pips"),
+            "updated",
+        )
     )
 
 
 def compare_closings(closings: DataFrame, trades: DataFrame, candles: DataFrame) -> DataFrame:
-    """Whether each trade was really closed before, when or after its levels would have closed it."""
+    """Whether each trade was closed before, when or after its levels would have closed it."""
     actual = closings.select("trade_id", F.col("exit_time").alias("actual_exit_time")).dropna()
     late = minute_number("actual_exit_time") - minute_number("exit_time")
     verdict = (
@@ -145,7 +151,9 @@ def compare_closings(closings: DataFrame, trades: DataFrame, candles: DataFrame)
     )
 
 
-def check_entry_prices(entries: DataFrame, candles: DataFrame, stale_seconds: int = 60) -> DataFrame:
+def check_entry_prices(
+    entries: DataFrame, candles: DataFrame, stale_seconds: int = 60
+) -> DataFrame:
     """Each entry's price against the latest candle of its symbol at that moment."""
     quotes = candles.select("symbol", "bar_time", "bar_id", "bar_high", "bar_low", "bar_close")
     price, candle = F.col("open_price"), F.col("match")

@@ -63,7 +63,9 @@ def store_journals(
     finished = store.table("finished_strategies", key=["strategy_id"])
     wanted = _versioned(runnable(strategies))
     while True:
-        pending = wanted.join(finished.read(), _VERSION, "left_anti") if finished.exists() else wanted
+        pending = wanted
+        if finished.exists():
+            pending = wanted.join(finished.read(), _VERSION, "left_anti")
         step = checkpoint(pending.orderBy("strategy_id").limit(strategies_per_step))
         step_size = step.count()
         if step_size or not finished.exists():
@@ -97,7 +99,8 @@ def store_statistics(strategies: DataFrame, candles: DataFrame, store: Store) ->
     """Replace the table `sweep_statistics`, with a row for every runnable strategy and symbol."""
     _report_skipped(strategies, store)
     trades = sweep_trades(strategies, candles)
-    runs = report_grid(candles.select("symbol").distinct(), runnable(strategies).select("strategy_id"))
+    symbols = candles.select("symbol").distinct()
+    runs = report_grid(symbols, runnable(strategies).select("strategy_id"))
     statistics = summarize(
         closed(settle(trades, candles)), RUN_KEY, "entry_bar_id", groups=runs, sized_like=trades
     )

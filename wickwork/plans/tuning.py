@@ -27,7 +27,7 @@ def results_by_entry_minute(candles: DataFrame, bracket: Bracket) -> DataFrame:
 def random_entry_win_rates(
     candles: DataFrame, bracket: Bracket, sample_size: int = 2500, seed: int = 0
 ) -> DataFrame:
-    """Per symbol, the share of wins among entries on randomly drawn candles: a yardstick for timing.
+    """Per symbol, the share of wins among entries on random candles: a yardstick for timed ones.
 
     The candles with the least hashes are drawn, so reruns agree. Before they are ranked, a filter
     thins each symbol to ten standard deviations more than is needed.
@@ -55,9 +55,9 @@ def random_entry_win_rates(
 def buy_grid(candles: DataFrame, hour: int, minute: int, max_pips: int) -> DataFrame:
     """Results per symbol of a daily buy, for every take profit and stop loss from 1 to `max_pips`.
 
-    Each level is searched once, not once per pair. For a given target, a trade loses with exactly the
-    stops that are hit before it, and those are always the nearest ones; so their number settles the
-    whole row of the grid, and trades are counted by it before the grid is spread out.
+    Each level is searched once, not once per pair. For a given target, a trade loses with exactly
+    the stops that are hit before it, and those are always the nearest ones. So their number settles
+    a whole row of the grid, and trades are counted by it before the grid is spread out.
     """
     distances = list(range(1, max_pips + 1))
     offset, level = F.col("offset"), F.col("open_price") + F.col("offset")
@@ -79,7 +79,8 @@ def buy_grid(candles: DataFrame, hour: int, minute: int, max_pips: int) -> DataF
     counted = (
         reached.withColumn("stops_before", F.count(F.when(offset < 0, hit)).over(in_hit_order))
         .filter(offset > 0)
-        .groupBy("symbol", offset.alias("take_profit"), "stops_before", hit.isNotNull().alias("reached"))
+        .withColumns({"take_profit": offset, "reached": hit.isNotNull()})
+        .groupBy("symbol", "take_profit", "stops_before", "reached")
         .count()
     )
 
@@ -103,7 +104,7 @@ def buy_grid(candles: DataFrame, hour: int, minute: int, max_pips: int) -> DataF
 def climb_grid(grid: DataFrame, take_profit: int, stop_loss: int) -> DataFrame:
     """Per symbol, walk from a cell of a `buy_grid` to its best neighbour until none is better.
 
-    Neighbours differ by one pip in one distance. Ties go to the smaller take profit, then stop loss.
+    Neighbours differ by one pip in one distance. Ties go to the smaller target, then smaller stop.
     """
     cell = F.struct("take_profit", "stop_loss")
 
@@ -111,11 +112,13 @@ def climb_grid(grid: DataFrame, take_profit: int, stop_loss: int) -> DataFrame:
         """A cell, with its fields in the order in which the least is the best."""
         place = F.struct(target.alias("take_profit"), stop.alias("stop_loss"))
         cost = -F.try_element_at("scores", place)
-        return F.when(cost.isNotNull(), F.struct(cost.alias("cost"), place.alias("at"), moves.alias("moves")))
+        fields = F.struct(cost.alias("cost"), place.alias("at"), moves.alias("moves"))
+        return F.when(cost.isNotNull(), fields)
 
     def step(here: Column, number: Column) -> Column:
         target, stop = here["at"]["take_profit"], here["at"]["stop_loss"]
-        around = [visit(target + a, stop + b, number) for a, b in ((-1, 0), (1, 0), (0, -1), (0, 1))]
+        changes = ((-1, 0), (1, 0), (0, -1), (0, 1))
+        around = [visit(target + a, stop + b, number) for a, b in changes]
         better = F.array_min(F.filter(F.array(*around), lambda near: near["cost"] < here["cost"]))
         still_climbing = here["moves"] == number - 1
         return F.coalesce(F.when(still_climbing, better), here)

@@ -3,6 +3,6 @@
 They fix each job's parameters, and keep the tables that it writes in a temporary store. Call the
 jobs in `wickwork.plans` and `wickwork.streaming` to choose either.
 
-Where SQL can state a query's result, the constant `<QUERY>_SQL` beside it does so for DuckDB, in the
-plainest way and without regard to cost. The tests compare the two.
+Where SQL can state a query's result, the constant `<QUERY>_SQL` beside it does so for DuckDB, in
+the plainest way and without regard to cost. The tests compare the two.
 """

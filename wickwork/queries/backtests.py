@@ -26,7 +26,8 @@ _ID = "row_number() OVER (PARTITION BY symbol, type_order ORDER BY entry_bar_id)
 
 def daily_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """An entry at the open of every 09:00 candle."""
-    return backtest.store_entries(read_table(spark, data_dir, "candles"), 9, 0, Store.temporary(spark))
+    candles = read_table(spark, data_dir, "candles")
+    return backtest.store_entries(candles, 9, 0, Store.temporary(spark))
 
 
 DAILY_ENTRIES_SQL = f"SELECT symbol, {_ID}, entry_time, open_price FROM {sql.buys()}"
@@ -47,7 +48,8 @@ SELECT symbol, {_ID}, type_order AS type, tp_price, sl_price, 0.20 AS lot_size F
 def single_exit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each symbol first leaves the band 1972.26 to 2012.26 from 2023-11-23 08:00 on."""
     candles = read_table(spark, data_dir, "candles")
-    exits = lookup.trade_exit(candles, datetime(2023, 11, 23, 8), Decimal("2012.26"), Decimal("1972.26"))
+    levels = Decimal("2012.26"), Decimal("1972.26")
+    exits = lookup.trade_exit(candles, datetime(2023, 11, 23, 8), *levels)
     return exits.withColumn("close_price", F.col("close_price").cast(TRADE_PRICE))
 
 
@@ -70,7 +72,8 @@ def backtest_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKTEST_JOURNAL_SQL = f"""
 WITH {sql.MORNING_TRADES}
 SELECT symbol, {_ID}, entry_time, type_order AS type, 0.20 AS lot_size, open_price, tp_price,
-       sl_price, close_price, exit_time, {sql.seconds("entry_time", "exit_time")} AS duration_seconds,
+       sl_price, close_price, exit_time,
+       {sql.seconds("entry_time", "exit_time")} AS duration_seconds,
        utility_pips::DECIMAL(7,2) AS utility_pips
 FROM closed
 """
@@ -94,7 +97,8 @@ runs AS (SELECT DISTINCT symbol, unnest(['buy', 'sell']) AS type FROM candles)
 def ticks_to_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten statistics of the 09:00 buy, straight from the tick feed."""
     ticks = read_table(spark, data_dir, "ticks")
-    return backtest.backtest_ticks(ticks, MORNING_BUY, Store.temporary(spark)).statistics.drop("type")
+    result = backtest.backtest_ticks(ticks, MORNING_BUY, Store.temporary(spark))
+    return result.statistics.drop("type")
 
 
 TICKS_TO_STATISTICS_SQL = f"""
@@ -106,7 +110,8 @@ closed AS (FROM ({sql.exits(sql.buys("minutes"), "minutes")}) WHERE exit_time IS
 
 def incremental_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 09:00 buy's trades, after the first 90% of the candles and then the rest have arrived."""
-    first, second = incremental.split_by_load_order(read_table(spark, data_dir, "candles"), percent=90)
+    candles = read_table(spark, data_dir, "candles")
+    first, second = incremental.split_by_load_order(candles, percent=90)
     store = Store.temporary(spark)
     incremental.advance_journal(store, MORNING_BUY, 1, first)
     incremental.advance_journal(store, MORNING_BUY, 2, second, earlier_candles=first)

@@ -46,7 +46,7 @@ class Query(NamedTuple):
 def all_queries() -> dict[str, Query]:
     """Every query, in the order in which data flows through them."""
     return {
-        name: Query(value, value.__doc__.splitlines()[0], getattr(module, f"{name.upper()}_SQL", None))
+        name: Query(value, value.__doc__, getattr(module, f"{name.upper()}_SQL", None))
         for module in _MODULES
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"

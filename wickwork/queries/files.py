@@ -15,7 +15,7 @@ from wickwork.strategy import MORNING_BUY
 def load_candle_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and numbered rows of every CSV file that has no bad line."""
     folder = scratch_deliveries(read_table(spark, data_dir, "candle_lines"))
-    return load_files(read_deliveries(spark.read, folder), Store.temporary(spark)).rows
+    return load_files(read_deliveries(spark, folder), Store.temporary(spark)).rows
 
 
 LOAD_CANDLE_FILES_SQL = f"""
@@ -85,7 +85,8 @@ _FILE_RESULT = (
 def files_to_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw CSV files to the results of the 09:00 buy on each valid file."""
     folder = scratch_deliveries(read_table(spark, data_dir, "candle_lines"))
-    return backtest_files(folder, MORNING_BUY, Store.temporary(spark)).statistics.select(*_FILE_RESULT)
+    result = backtest_files(folder, MORNING_BUY, Store.temporary(spark))
+    return result.statistics.select(*_FILE_RESULT)
 
 
 _FILE = ", ".join(FILE_KEY)

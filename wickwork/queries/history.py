@@ -27,7 +27,8 @@ steps AS (
 
 def transform_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows as candles with a New York time and a range, load by load."""
-    return staging.prepare_staged(read_table(spark, data_dir, "staged_candles"), Store.temporary(spark))
+    staged = read_table(spark, data_dir, "staged_candles")
+    return staging.prepare_staged(staged, Store.temporary(spark))
 
 
 TRANSFORM_CANDLES_SQL = f"""

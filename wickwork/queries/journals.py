@@ -20,7 +20,11 @@ def journal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOURNAL_STATISTICS_SQL = sql.statistics(
-    "past_journals", "SELECT DISTINCT run_id FROM past_journals", "run_id", "trade_no", "booked_pips"
+    "past_journals",
+    groups="SELECT DISTINCT run_id FROM past_journals",
+    keys="run_id",
+    order="trade_no",
+    pips="booked_pips",
 )
 
 
@@ -68,7 +72,8 @@ WITH marked AS (
     FROM past_journals)
 SELECT run_id, count(*) FILTER (outcome = 1) AS win_streaks,
        count(*) FILTER (outcome = -1) AS loss_streaks,
-       max(if(outcome = 1, length, 0)) AS longest_win, max(if(outcome = -1, length, 0)) AS longest_loss
+       max(if(outcome = 1, length, 0)) AS longest_win,
+       max(if(outcome = -1, length, 0)) AS longest_loss
 FROM (SELECT run_id, outcome, streak, count(*) AS length FROM marked GROUP BY ALL) GROUP BY run_id
 """
 
@@ -82,8 +87,8 @@ CALENDAR_RESULTS_SQL = """
 SELECT run_id, period, count(*) AS trades, count(*) FILTER (booked_pips > 0) AS win_trades,
        count(*) FILTER (booked_pips < 0) AS loss_trades,
        coalesce(sum(booked_pips), 0)::DECIMAL(18,2) AS net_pips
-FROM (SELECT *, unnest(if(exit_time IS NULL, ['all', 'unknown'],
-                          ['all', strftime(exit_time, '%Y'), strftime(exit_time, '%Y-%m')])) AS period
+FROM (SELECT *, strftime(exit_time, '%Y') AS year, strftime(exit_time, '%Y-%m') AS month,
+             unnest(if(exit_time IS NULL, ['all', 'unknown'], ['all', year, month])) AS period
       FROM past_journals)
 GROUP BY ALL
 """
@@ -97,10 +102,12 @@ def peak_open_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAK_OPEN_TRADES_SQL = """
 WITH exposure AS (
     SELECT symbol, instant, count(*) AS trades, sum(coalesce(lot_size, 0)) AS lots
-    FROM (SELECT DISTINCT symbol, entry_time AS instant FROM past_journals WHERE exit_time > entry_time)
+    FROM (SELECT DISTINCT symbol, entry_time AS instant
+          FROM past_journals WHERE exit_time > entry_time)
     JOIN past_journals USING (symbol)
     WHERE entry_time <= instant AND instant < exit_time GROUP BY ALL)
-SELECT symbol, max(trades) AS peak_trades, first(instant ORDER BY trades DESC, instant) AS peak_time,
+SELECT symbol, max(trades) AS peak_trades,
+       first(instant ORDER BY trades DESC, instant) AS peak_time,
        max(lots)::DECIMAL(18,2) AS peak_lots
 FROM exposure GROUP BY symbol
 """
@@ -112,7 +119,8 @@ def risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISK_RATIOS_SQL = """
-SELECT run_id, count(*) AS trading_days, min(pips)::DECIMAL(18,2) AS worst_day, avg(pips) AS mean_pips,
+SELECT run_id, count(*) AS trading_days, min(pips)::DECIMAL(18,2) AS worst_day,
+       avg(pips) AS mean_pips,
        stddev_samp(pips) * (min(pips) < max(pips))::INT AS deviation,
        sqrt(252) * mean_pips / nullif(deviation, 0) AS sharpe,
        sqrt(252) * mean_pips / nullif(sqrt(avg(least(pips, 0) ** 2)), 0) AS sortino

@@ -56,7 +56,8 @@ def symbol_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SYMBOL_CORRELATION_SQL = """
 WITH moves AS (
-    SELECT symbol, bar_time, arg_max(bar_close - bar_open, bar_id) AS move FROM candles GROUP BY ALL)
+    SELECT symbol, bar_time, arg_max(bar_close - bar_open, bar_id) AS move
+    FROM candles GROUP BY ALL)
 SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared_minutes,
        CASE WHEN min(a.move) < max(a.move) AND min(b.move) < max(b.move)
             THEN round(corr(a.move, b.move), 6) END AS correlation

@@ -78,7 +78,8 @@ NEW_YORK_TIME = r"""
     CASE WHEN regexp_full_match(date_text, '\d{4}\.\d\d?\.\d\d?') AND date_text NOT LIKE '0000%'
           AND regexp_full_match(hour_text, '([01]?\d|2[0-3]):[0-5]?\d')
          THEN timezone('America/New_York', timezone('UTC',
-              try_strptime(date_text || ' ' || hour_text, '%Y.%m.%d %H:%M') + INTERVAL 5 HOUR)) END"""
+              try_strptime(date_text || ' ' || hour_text, '%Y.%m.%d %H:%M') + INTERVAL 5 HOUR))
+    END"""
 
 MORNING_TRADES = f"""
 trades AS ({exits(buys())}),
@@ -114,7 +115,8 @@ PREPARED_LINES = f"""
 {CHECKED_LINES},
 prepared AS (
     FROM (SELECT *, id AS bar_id, {NEW_YORK_TIME} AS bar_time FROM lines)
-    QUALIFY bool_and(reason IS NULL AND bar_time IS NOT NULL) OVER (PARTITION BY delivery_id, symbol))"""
+    QUALIFY bool_and(reason IS NULL AND bar_time IS NOT NULL)
+            OVER (PARTITION BY delivery_id, symbol))"""
 
 ACCEPTED_LOADS = f"""
 accepted AS (

@@ -16,7 +16,8 @@ def _paired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_touch_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored trade, the first candle that reaches either of its levels, if any does."""
-    return stored_trades.candle_exits(_paired(spark, data_dir), read_table(spark, data_dir, "candles"))
+    candles = read_table(spark, data_dir, "candles")
+    return stored_trades.candle_exits(_paired(spark, data_dir), candles)
 
 
 FIRST_TOUCH_EXITS_SQL = f"""
@@ -44,7 +45,8 @@ FROM ({sql.exits(_PAIRED)}) WHERE exit_time IS NOT NULL
 
 def tick_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every complete stored trade, the tick on which it exits."""
-    return stored_trades.exits_on_ticks(_paired(spark, data_dir), read_table(spark, data_dir, "ticks"))
+    ticks = read_table(spark, data_dir, "ticks")
+    return stored_trades.exits_on_ticks(_paired(spark, data_dir), ticks)
 
 
 TICK_EXITS_SQL = f"""
@@ -117,7 +119,8 @@ WHERE actual.exit_time IS NOT NULL
 
 def entry_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored entry's price against the latest candle at that moment."""
-    return stored_trades.check_entry_prices(*read_tables(spark, data_dir, "trade_entries", "candles"))
+    entries, candles = read_tables(spark, data_dir, "trade_entries", "candles")
+    return stored_trades.check_entry_prices(entries, candles)
 
 
 ENTRY_PRICE_CHECK_SQL = f"""

@@ -75,7 +75,8 @@ WITH marked AS (
     FROM {sql.USABLE_TICKS})
 SELECT symbol, min(tick_time) AS first_time, max(tick_time) AS last_time, count(*) AS tick_count,
        max(price) AS high_price, min(price) AS low_price
-FROM (SELECT *, count(*) FILTER (after_outage) OVER (PARTITION BY symbol ORDER BY tick_time) AS outages
+FROM (SELECT *,
+             count(*) FILTER (after_outage) OVER (PARTITION BY symbol ORDER BY tick_time) AS outages
       FROM marked)
 GROUP BY symbol, outages
 """
@@ -98,7 +99,8 @@ FROM ({sql.exits(sql.buys(), same_series="c.symbol = t.symbol AND c.bar_id >= t.
 
 def stream_trade_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries paired with their levels as the two arrive on separate streams."""
-    entries, levels = (stream_table(spark, data_dir, name) for name in ("trade_entries", "trade_levels"))
+    entries = stream_table(spark, data_dir, "trade_entries")
+    levels = stream_table(spark, data_dir, "trade_levels")
     store = Store.temporary(spark)
     catch_up(trades.pair_halves(entries, levels, store))
     return trades.pair_table(store).read()
@@ -120,7 +122,8 @@ SELECT run_id, count(*) AS total_trades, count(*) FILTER (booked_pips > 0) AS wi
        (sum(booked_pips) FILTER (booked_pips > 0))::DECIMAL(18,2) AS pips_gains,
        (-sum(booked_pips) FILTER (booked_pips < 0))::DECIMAL(18,2) AS pips_losses,
        sum(booked_pips)::DECIMAL(18,2) AS pips_utility,
-       {sql.half_up_ratio("(100 * pips_gains)::BIGINT", "(100 * pips_losses)::BIGINT")} AS profit_factor,
+       {sql.half_up_ratio("(100 * pips_gains)::BIGINT", "(100 * pips_losses)::BIGINT")}
+           AS profit_factor,
        max(exit_time) AS last_exit_time
 FROM past_journals GROUP BY run_id
 """

@@ -126,7 +126,8 @@ blocks AS (
     FROM (SELECT DISTINCT symbol, bar_time::DATE AS day FROM candles)),
 earnings AS (
     SELECT symbol, strategy_id, block, sum(utility_pips) AS pips
-    FROM (SELECT *, entry_time::DATE AS day FROM closed) JOIN blocks USING (symbol, day) GROUP BY ALL
+    FROM (SELECT *, entry_time::DATE AS day FROM closed) JOIN blocks USING (symbol, day)
+    GROUP BY ALL
     UNION ALL
     SELECT unnest((SELECT list(DISTINCT symbol) FROM closed)), strategy_id, 0, 0 FROM runnable),
 halves AS (

@@ -29,7 +29,8 @@ grid AS (
 
 def entry_minute_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of buying with take profit 10 and stop loss 5 at each minute of the day."""
-    return tuning.results_by_entry_minute(read_table(spark, data_dir, "candles"), MORNING_BUY.bracket)
+    candles = read_table(spark, data_dir, "candles")
+    return tuning.results_by_entry_minute(candles, MORNING_BUY.bracket)
 
 
 ENTRY_MINUTE_SCAN_SQL = f"""
@@ -41,7 +42,8 @@ FROM ({sql.exits(sql.buys(where="true"))}) GROUP BY ALL
 
 def sampled_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how often that bracket wins from 2,500 randomly drawn candles."""
-    return tuning.random_entry_win_rates(read_table(spark, data_dir, "candles"), MORNING_BUY.bracket)
+    candles = read_table(spark, data_dir, "candles")
+    return tuning.random_entry_win_rates(candles, MORNING_BUY.bracket)
 
 
 def bracket_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,8 @@ walk AS (
     SELECT symbol, next_take_profit, next_stop_loss, step + 1
     FROM walk JOIN improvements USING (symbol, take_profit, stop_loss))
 SELECT symbol, arg_max(take_profit, step) AS take_profit, arg_max(stop_loss, step) AS stop_loss,
-       max(step) AS moves, arg_min(net_pips, step) AS start_pips, arg_max(net_pips, step) AS final_pips
+       max(step) AS moves, arg_min(net_pips, step) AS start_pips,
+       arg_max(net_pips, step) AS final_pips
 FROM walk JOIN grid USING (symbol, take_profit, stop_loss) GROUP BY symbol
 """
 

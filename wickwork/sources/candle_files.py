@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.lines import FILE_KEY
+from wickwork.sources.filesystem import Folder
 from wickwork.sources.scratch import materialize, scratch_path
 
 _SPLIT_KEY = (*FILE_KEY, "part", "split_start")
@@ -34,13 +35,21 @@ def scratch_deliveries(lines: DataFrame) -> str:
     return folder
 
 
-def read_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines in a folder of deliveries, through `spark.read` or `spark.readStream`."""
-    text = reader.schema("value string, delivery_id bigint, symbol string").text(folder, lineSep="\n")
-    return _as_lines(text).withColumn("symbol", F.coalesce(F.url_decode("symbol"), F.lit("")))
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines in a folder of deliveries."""
+    if not any(name.startswith("delivery_id=") for name in Folder(spark, folder).names()):
+        return _no_deliveries(spark, folder)
+    return _delivered_lines(spark.read, folder)
 
 
-def read_candle_file(spark: SparkSession, path: str, symbol: str, delivery_id: int = 1) -> DataFrame:
+def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines in a folder of deliveries, as they arrive."""
+    return _delivered_lines(spark.readStream, folder)
+
+
+def read_candle_file(
+    spark: SparkSession, path: str, symbol: str, delivery_id: int = 1
+) -> DataFrame:
     """The lines of one symbol's CSV file, or of a folder that holds its parts."""
     text = spark.read.text(path, lineSep="\n")
     file_key = {"delivery_id": F.lit(delivery_id).cast("long"), "symbol": F.lit(symbol)}
@@ -55,7 +64,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     differently; any parsing that was applied to `lines` is thereby done only once as well.
     """
     placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
-    file_order = Window.partitionBy(*FILE_KEY).orderBy(_natural_order("part"), "part", "split_start")
+    file = Window.partitionBy(*FILE_KEY)
+    file_order = file.orderBy(_natural_order("part"), "part", "split_start")
     lines_before = F.sum("lines").over(file_order) - F.col("lines")
     shifts = (
         placed.groupBy(*_SPLIT_KEY)
@@ -75,6 +85,20 @@ def _natural_order(name: str) -> Column:
     return F.regexp_replace(padded, r"\d*(\d{20})", "$1")
 
 
+def _delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    schema = "value string, delivery_id bigint, symbol string"
+    lines = _as_lines(reader.schema(schema).text(folder, lineSep="\n"))
+    return lines.withColumn("symbol", F.coalesce(F.url_decode("symbol"), F.lit("")))
+
+
+def _no_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """No lines. Spark takes a file's key from folder names, so an empty folder needs this help."""
+    lines = read_candle_file(spark, folder, symbol="")
+    if lines.inputFiles():
+        raise ValueError(f"{folder} has files, but no delivery_id=<id>/symbol=<symbol> folders")
+    return lines
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

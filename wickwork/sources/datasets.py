@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PRICES = "bar_open decimal(6,2), bar_high decimal(6,2), bar_low decimal(6,2), bar_close decimal(6,2)"
+PRICE_FIELDS = (
+    "bar_open decimal(6,2), bar_high decimal(6,2), bar_low decimal(6,2), bar_close decimal(6,2)"
+)
 _LEVELS = "tp_price decimal(7,2), sl_price decimal(7,2)"
 _ORDER = "type_order string, lot_size decimal(3,2)"
 _RULE = "start_hour int, start_minute int, type_order string, take_profit int, stop_loss int"
 
 SCHEMAS = {
-    "candles": f"bar_id bigint, symbol string, bar_time timestamp_ntz, {_PRICES}",
+    "candles": f"bar_id bigint, symbol string, bar_time timestamp_ntz, {PRICE_FIELDS}",
     "candle_lines": "delivery_id bigint, symbol string, line_no bigint, line_text string",
     "staged_candles": (
         "row_id bigint, load_id bigint, symbol string, date_text string, hour_text string, "
-        f"{_PRICES}, delete_flag boolean"
+        f"{PRICE_FIELDS}, delete_flag boolean"
     ),
     "ticks": (
         "tick_id bigint, symbol string, tick_time timestamp_ntz, price decimal(6,2), "

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path, which lasts as long as the current `scratch_scope` or else the application."""
+    """An unused path that lasts as long as the current `scratch_scope`, or else the application."""
     return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 

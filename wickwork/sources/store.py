@@ -75,10 +75,18 @@ class Table:
             rows = rows.join(newest, [*same_key, rows["commit"] < newest["commit"]], "left_anti")
         return rows.select(*schema.names)
 
+    def create_if_missing(self, schema: str) -> None:
+        """Make the table readable, as an empty one, before its first rows arrive."""
+        if not self.exists():
+            self._mark(self._next_commit("full", None), StructType.fromDDL(schema))
+
     def replace(
         self, rows: DataFrame, *, partition_by: Sequence[str] = (), label: str | None = None
     ) -> DataFrame:
-        """Make `rows` the whole table and return it as read back."""
+        """Make `rows` the whole table and return it as read back.
+
+        A table that is written with `partition_by` can only be replaced, not added to.
+        """
         self._commit(rows, "full", partition_by, label)
         return self.read()
 
@@ -88,17 +96,15 @@ class Table:
             raise ValueError("a table with a key takes upsert, not append")
         self._commit(rows, "more", (), label)
 
-    def upsert(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), label: str | None = None
-    ) -> None:
-        """Add or replace the given keys, writing only these rows."""
+    def upsert(self, rows: DataFrame, *, label: str | None = None) -> None:
+        """Add or replace the given keys, which must not be null, writing only these rows."""
         if not self.key:
             raise ValueError("upsert needs a table with a key")
-        self._commit(rows, "more", partition_by, label)
+        self._commit(rows, "more", (), label)
 
-    def compact(self, *, partition_by: Sequence[str] = ()) -> None:
+    def compact(self) -> None:
         """Fold all appends and upserts into one folder, so that reading is a plain scan again."""
-        self.replace(self.read(), partition_by=partition_by)
+        self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Folders older than the last replacement, which new readers no longer use."""
@@ -121,10 +127,14 @@ class Table:
     def _write(
         self, rows: DataFrame, kind: str, partition_by: Sequence[str], label: str | None
     ) -> _Commit:
+        commit = self._next_commit(kind, label)
+        rows.write.partitionBy(*partition_by).parquet(self._folder.path_of(commit.name))
+        return commit
+
+    def _next_commit(self, kind: str, label: str | None) -> _Commit:
         commit = _Commit(max((c.number for c in self._attempts()), default=0) + 1, kind, label)
         if not _COMMIT_FOLDER.fullmatch(commit.name):
             raise ValueError(f"a label takes letters, digits and underscores, not {label!r}")
-        rows.write.partitionBy(*partition_by).parquet(self._folder.path_of(commit.name))
         return commit
 
     def _mark(self, commit: _Commit, schema: StructType) -> None:

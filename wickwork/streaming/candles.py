@@ -8,12 +8,19 @@ from wickwork.functions.clock import market_time, names_real_time
 from wickwork.functions.trading import PRICES
 from wickwork.operators.candles import MINUTE_KEY
 from wickwork.plans.loading import prepare_files
-from wickwork.sources.candle_files import read_deliveries
+from wickwork.sources.candle_files import stream_deliveries
+from wickwork.sources.datasets import PRICE_FIELDS
 from wickwork.sources.store import Store, Table
 from wickwork.streaming.runner import fold_minutes, for_each_batch
 
+_INGESTED_SCHEMA = (
+    "delivery_id bigint, symbol string, id bigint, bar_time timestamp_ntz, "
+    f"{PRICE_FIELDS}, pips decimal(7,2)"
+)
+
 
 def ingested_table(store: Store) -> Table:
+    """The candles of all files that `ingest_files` has accepted."""
     return store.table("ingested_candles")
 
 
@@ -29,10 +36,12 @@ def ingest_files(folder: str, store: Store) -> DataStreamWriter:
         store.table("refused_files").append(files.refused, label=label)
         ingested_table(store).append(files.rows, label=label)
 
-    return for_each_batch(read_deliveries(store.spark.readStream, folder), store, "ingest", ingest)
+    ingested_table(store).create_if_missing(_INGESTED_SCHEMA)
+    return for_each_batch(stream_deliveries(store.spark, folder), store, "ingest", ingest)
 
 
 def newest_table(store: Store) -> Table:
+    """The newest version of each minute that `upsert_staged` has seen, and how many there were."""
     return store.table("newest_candles", key=MINUTE_KEY)
 
 

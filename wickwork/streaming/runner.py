@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wickwork.functions.clock import wall_clock
 from wickwork.sources.scratch import checkpoint, scratch_scope
 from wickwork.sources.store import Store, Table
 
@@ -48,7 +49,9 @@ def fold_minutes(
     if table.exists():
         partial = checkpoint(partial)
         times = F.col("bar_time")
-        earliest, latest = partial.agg(F.min(times).cast("string"), F.max(times).cast("string")).first()
-        nearby = table.read().filter(times.between(earliest, latest))
+        earliest, latest = partial.agg(F.min(times), F.max(times)).first()
+        if earliest is None:
+            return
+        nearby = table.read().filter(times.between(wall_clock(earliest), wall_clock(latest)))
         partial = merge(partial.unionByName(nearby.join(partial, table.key, "left_semi")))
     table.upsert(partial, label=label)

@@ -1,4 +1,4 @@
-"""Streams over a live tick feed, which arrives in `received_at` order with repeats and late ticks."""
+"""Streams over a live tick feed, which comes in `received_at` order with repeats and late ticks."""
 
 from datetime import datetime
 
@@ -62,16 +62,7 @@ def track_sessions(ticks: DataFrame, store: Store, gap_minutes: int = 5) -> Data
         if table.exists():
             if pieces.isEmpty():
                 return
-            reach = pieces.groupBy("symbol").agg(
-                (F.min("first_time") - gap).alias("since"), (F.max("last_time") + gap).alias("until")
-            )
-            nearby = (
-                read_sessions(store)
-                .join(lookup_table(reach), "symbol")
-                .filter((F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until")))
-                .withColumn("is_stored", F.lit(True))
-            )
-            pieces = pieces.unionByName(checkpoint(nearby.select(pieces.columns)))
+            pieces = pieces.unionByName(_sessions_near(pieces, read_sessions(store), gap))
         table.upsert(_merge_pieces(pieces, gap), label=label)
 
     return for_each_batch(_each_tick_once(ticks), store, "sessions", update)
@@ -118,6 +109,16 @@ def _bursts(ticks: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _sessions_near(pieces: DataFrame, sessions: DataFrame, gap: Column) -> DataFrame:
+    """The stored sessions that new pieces of their symbol could extend, as pieces themselves."""
+    reach = pieces.groupBy("symbol").agg(
+        (F.min("first_time") - gap).alias("since"), (F.max("last_time") + gap).alias("until")
+    )
+    is_near = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
+    near = sessions.join(lookup_table(reach), "symbol").filter(is_near).drop("since", "until")
+    return checkpoint(near.withColumn("is_stored", F.lit(True)))
+
+
 def _merge_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
     """Sessions from overlapping pieces. A stored session that an earlier one absorbs is emptied."""
     start, session = F.col("first_time"), F.col("session_start")

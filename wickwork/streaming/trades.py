@@ -34,7 +34,7 @@ def trade_live(candles: DataFrame, strategy: Strategy, store: Store) -> DataStre
 
 
 def read_journal(store: Store) -> DataFrame:
-    """The trades that `trade_live` has opened; exit, closing price and profit are null while open."""
+    """The trades that `trade_live` has opened. An open one has no exit, close or profit."""
     # A batch stores its closed trades first, so for a moment a trade can be in both tables.
     waiting = store.table("live_open_trades").read()
     done = store.table("live_closed_trades").read()
@@ -51,6 +51,7 @@ def read_journal(store: Store) -> DataFrame:
 
 
 def pair_table(store: Store) -> Table:
+    """The trades that `pair_halves` has completed."""
     return store.table("paired_trades")
 
 
@@ -75,16 +76,19 @@ def pair_halves(entries: DataFrame, levels: DataFrame, store: Store) -> DataStre
         pair_table(store).append(pairs, label=label)
         waiting.replace(trades.filter(~complete), label=label)
 
-    both = as_half(entries, "entry").unionByName(as_half(levels, "levels"), allowMissingColumns=True)
+    both = as_half(entries, "entry").unionByName(
+        as_half(levels, "levels"), allowMissingColumns=True
+    )
     return for_each_batch(both, store, "pairing", pair)
 
 
 def totals_table(store: Store) -> Table:
+    """The latest figures of each run that `total_runs` has seen."""
     return store.table("run_totals", key=["run_id"])
 
 
 def total_runs(journal_rows: DataFrame, store: Store) -> DataStreamWriter:
-    """Upsert into `run_totals` the counts, exact sums and profit factor of each run that changes."""
+    """Upsert into `run_totals` the counts, exact sums and profit factor of each changed run."""
     sums = ("pips_gains", "pips_losses", "pips_utility")
     totals = (
         journal_rows.groupBy("run_id")
