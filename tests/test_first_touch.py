@@ -118,7 +118,7 @@ def test_many_trades_on_series_cut_into_many_slices(spark, as_if_large, id_order
 
 @pytest.mark.parametrize("id_order", ["in_order", "some_late", "newest_first"])
 def test_daily_trades_are_joined_without_python(spark, id_order):
-    candles = make_candles(id_order, per_day=80)
+    candles = make_candles(id_order, per_day=160)
     trades = make_trades(candles, 80)
     joined = join(spark, first_touch_daily, trades, candles)
     assert "Arrow" not in physical_plan(joined)
@@ -126,7 +126,7 @@ def test_daily_trades_are_joined_without_python(spark, id_order):
 
 
 def test_daily_trades_fall_back_to_sorting_when_summaries_rule_out_nothing(spark):
-    candles = make_candles("random", per_day=80, days=80)
+    candles = make_candles("random", per_day=160, days=80)
     trades = [(level, "A", 0, LONG_AGO, level, level) for level in range(500, 660)]
     joined = join(spark, first_touch_daily, trades, candles)
     assert "MapInArrow" in physical_plan(joined)

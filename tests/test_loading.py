@@ -1,6 +1,6 @@
 """Reading candle files and preparing their rows. All file contents are made up for the tests."""
 
-from datetime import datetime
+from datetime import datetime, time
 from decimal import Decimal
 
 import pytest
@@ -123,7 +123,7 @@ def test_merging_twice_changes_no_id_or_price_and_refused_loads_are_reported(spa
 
 def test_the_clustered_store_is_rebuilt_without_duplicates_and_skips_other_times(spark, store):
     times = ["2022-12-31 23:59", "2023-01-01 00:00", "2023-12-31 23:59", "2024-01-01 00:00"]
-    candles = frame(spark, "candles", [(n, "A", time, 1, 1, 1, 1) for n, time in enumerate(times)])
+    candles = frame(spark, "candles", [(n, "A", text, 1, 1, 1, 1) for n, text in enumerate(times)])
     for _ in range(2):
         history.write_clustered(candles, store)
     year = history.read_clustered(store, datetime(2023, 1, 1), datetime(2024, 1, 1))
@@ -133,3 +133,7 @@ def test_the_clustered_store_is_rebuilt_without_duplicates_and_skips_other_times
     scan = dict(line.split(": ", 1) for line in plan if "Filters: " in line)
     assert "2023" in scan["PartitionFilters"]
     assert "GreaterThanOrEqual(bar_time" in scan["PushedFilters"]
+
+    midnights = history.read_time_of_day(store, time(0, 0))
+    assert rows_of(midnights, "bar_id") == [(1,), (3,)]
+    assert "EqualTo(minute_of_day,0)" in physical_plan(midnights)

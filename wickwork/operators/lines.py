@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.trading import CANDLE_PRICE, PRICES, any_null
+from wickwork.operators.filters import filter_afterwards
 
 FILE_KEY = ("delivery_id", "symbol")
 FIELDS = ("date_text", "hour_text", *PRICES, "delete_flag")
@@ -72,9 +73,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a fault, with that fault as `reason`."""
-    # A filter would be pushed below the parsing, and split the line again for every check.
-    once_if_bad = F.explode(F.when(F.isnotnull("fault"), F.array("fault")))
-    return check_lines(lines).select(*lines.columns, once_if_bad.alias("reason"))
+    bad = filter_afterwards(check_lines(lines), F.isnotnull("fault"))
+    return bad.withColumnRenamed("fault", "reason")
 
 
 def file_report(parsed: DataFrame) -> DataFrame:

@@ -230,8 +230,9 @@ def _choose_cuts(
 
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
+    needed = per_partition * shuffle_partitions(spark)
     cuts = (
-        sample.rows.sample(min(1.0, per_partition * shuffle_partitions(spark) / sample.size), seed=1)
+        sample.rows.sample(min(1.0, needed / sample.size), seed=1)
         .groupBy(*keys)
         .agg(spaced.alias("_cuts"))
         .filter(F.size("_cuts") >= _SLICES_PER_PARTITION)

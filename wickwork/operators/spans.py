@@ -72,7 +72,7 @@ class Spans:
         overlaps = (F.col("last_time") >= entry) & (F.col("first_id") <= last)
         inside = (F.col("first_time") >= entry) & (F.col("last_id") <= last)
 
-        unsettled = _distinct_spread(trades, path).withColumn("parent", F.lit(0))
+        unsettled = self._spread(trades, path).withColumn("parent", F.lit(0))
         pieces = None
         for tier in (self.seasons, self.days, self.singles):
             met = unsettled.join(tier, [*self.series, "parent"]).filter(overlaps)
@@ -101,7 +101,7 @@ class Spans:
         sure_exit = F.when(_is_eligible("first_time", "first_id", since), extreme_that_reaches)
 
         unbounded = {"parent": F.lit(0), "closed_by": F.lit(None)}
-        searching = _distinct_spread(trades, band).withColumns(unbounded)
+        searching = self._spread(trades, band).withColumns(unbounded)
         for tier in (self.seasons, self.days):
             bounded = (
                 self._may_close(searching, tier, since)
@@ -147,6 +147,11 @@ class Spans:
             .agg(*(F.min_by(f"hit_{name}", "hit_position").alias(name) for name in columns))
         )
 
+    def _spread(self, trades: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The distinct rows over all tasks. They are few but costly, and Spark goes by bytes."""
+        tasks = shuffle_partitions(trades.sparkSession)
+        return trades.select(*columns).distinct().repartition(tasks, *self.series, "entry_time")
+
     def _may_close(self, bands: DataFrame, tier: DataFrame, since: str | None) -> DataFrame:
         """The spans that may hold a band's exit, given that its id is at most `closed_by`."""
         reaches = (F.col("bar_high") >= F.col("upper")) | (F.col("bar_low") <= F.col("lower"))
@@ -176,9 +181,3 @@ def _parents(spans: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def _rows_and_candles(spans: DataFrame) -> tuple[int, int]:
     return tuple(spans.agg(F.count("*"), F.zeroifnull(F.sum("candles"))).first())
-
-
-def _distinct_spread(trades: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Few rows that each cause much work. Spark would size their partitions by bytes alone."""
-    partitions = shuffle_partitions(trades.sparkSession)
-    return trades.select(*columns).distinct().repartition(partitions, *columns)

@@ -26,8 +26,8 @@ _EXIT_NAMES = {
     "bar_low": "exit_low",
 }
 
-# Measured break-even points between sorting the candles and joining them through their summaries.
-LEAST_CANDLES_PER_TRADE = 64
+# Roughly where joining the candles through their summaries stops being cheaper than sorting them.
+LEAST_CANDLES_PER_TRADE = 128
 MOST_PAIRS_PER_CANDLE = 16
 
 

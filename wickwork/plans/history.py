@@ -1,6 +1,6 @@
 """Reshaping a candle history: a store clustered by time, coarser timeframes and a tidy series."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,11 @@ TIMEFRAMES = {"5m": 5, "1h": 60, "1d": 1440}
 
 
 def write_clustered(candles: DataFrame, store: Store) -> None:
-    """Replace the table `clustered_candles`, laid out so that a time range reads little else.
+    """Replace the table `clustered_candles`, laid out for lookups by time and by time of day.
 
-    Years are folders. Files are sorted, equally full ranges of time, whichever symbol is busiest,
-    so Parquet statistics skip the rest of a year. `minute_of_day` is stored because a filter on it
-    reaches the scan, which one on `hour(bar_time)` does not.
+    Years are folders, and files are equally full ranges of time, whichever symbol is busiest. Each
+    file is sorted by `minute_of_day`, which is stored because a filter on it reaches the scan and
+    one on `hour(bar_time)` does not. Parquet statistics then skip other files, or other pages.
     """
     rows = candles.select(
         "bar_id",
@@ -37,9 +37,9 @@ def write_clustered(candles: DataFrame, store: Store) -> None:
         *PRICES,
         F.year("bar_time").alias("bar_year"),
     )
+    files = rows.repartitionByRange("bar_time", "bar_id")
     store.table("clustered_candles").replace(
-        rows.repartitionByRange("bar_time", "bar_id").sortWithinPartitions("bar_year", "bar_time"),
-        partition_by=["bar_year"],
+        files.sortWithinPartitions("bar_year", "minute_of_day"), partition_by=["bar_year"]
     )
 
 
@@ -50,6 +50,12 @@ def read_clustered(store: Store, start: datetime, end: datetime) -> DataFrame:
     return store.table("clustered_candles").read().filter(years & times).drop("bar_year")
 
 
+def read_time_of_day(store: Store, moment: time) -> DataFrame:
+    """The stored candles in that minute of every day."""
+    wanted = F.col("minute_of_day") == 60 * moment.hour + moment.minute
+    return store.table("clustered_candles").read().filter(wanted).drop("bar_year")
+
+
 def resample(candles: DataFrame, store: Store) -> DataFrame:
     """Replace the table `resampled_candles`, which has one folder for each of `TIMEFRAMES`."""
     finer, order = candles.withColumn("candle_count", F.lit(1)), candle_order()

@@ -1,12 +1,15 @@
 """Keeping a stored journal up to date as instalments of new candles arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.clock import wall_clock
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordered import numbered
 from wickwork.operators.trades import settle_daily, strategy_trades
-from wickwork.sources.scratch import checkpoint
+from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
 from wickwork.strategy import Strategy
 
@@ -36,12 +39,7 @@ def advance_journal(
     trades = checkpoint(opened)
     candles = new_candles
     if earlier_candles is not None:
-        first_entries = trades.groupBy("symbol").agg(F.min("entry_time").alias("first_entry"))
-        candles = candles.unionByName(
-            earlier_candles.join(lookup_table(first_entries), "symbol")
-            .filter(F.col("bar_time") >= F.col("first_entry"))
-            .drop("first_entry")
-        )
+        candles = materialize(new_candles.unionByName(_since_first_entry(earlier_candles, trades)))
     if table.exists():
         still_open = table.read().filter(F.isnull("closed_in"))
         trades = trades.unionByName(still_open.select(trades.columns))
@@ -59,7 +57,7 @@ def advance_journal(
 
 
 def split_by_load_order(candles: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each symbol's first `percent` of candles, rounded down, and the rest."""
+    """Each symbol's first `percent` (below 100) of candles, rounded down, and the rest."""
     sizes = lookup_table(candles.groupBy("symbol").agg(F.count("*").alias("size")))
     boundaries = (
         numbered(candles.select("symbol", "bar_id"), ["symbol"], ["bar_id"])
@@ -71,3 +69,15 @@ def split_by_load_order(candles: DataFrame, percent: int) -> tuple[DataFrame, Da
     marked = candles.join(lookup_table(boundaries), "symbol")
     is_early = F.col("bar_id") < F.col("boundary")
     return marked.filter(is_early).drop("boundary"), marked.filter(~is_early).drop("boundary")
+
+
+def _since_first_entry(candles: DataFrame, trades: DataFrame) -> DataFrame:
+    """The candles that any of the trades can see. The constant bound lets the scan skip files."""
+    earliest = trades.agg(F.min("entry_time")).first()[0] or datetime.max
+    first_entries = trades.groupBy("symbol").agg(F.min("entry_time").alias("first_entry"))
+    return (
+        candles.filter(F.col("bar_time") >= wall_clock(earliest))
+        .join(lookup_table(first_entries), "symbol")
+        .filter(F.col("bar_time") >= F.col("first_entry"))
+        .drop("first_entry")
+    )

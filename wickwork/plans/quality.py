@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import period_start
 from wickwork.functions.trading import PRICES
 from wickwork.operators.candles import MINUTE_KEY, minute_candles, newest_versions
+from wickwork.operators.filters import filter_afterwards
 from wickwork.operators.ordered import OrderedGroups, highest
 
 
@@ -47,25 +48,25 @@ def find_spikes(candles: DataFrame, reach: int = 5, percent: int = 5) -> DataFra
 
     For an even count, as at the ends of a series, the median is the lower middle close.
     """
+    lags = {f"close_{lag + reach}": lag for lag in range(-reach, reach + 1) if lag}
+    nearby = ["bar_close", *lags]
 
-    def neighbourhood(window: WindowSpec) -> dict[str, Column]:
-        others = [F.lag("bar_close", lag).over(window) for lag in range(-reach, reach + 1) if lag]
-        return {"closes": F.array("bar_close", *others)}
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag("bar_close", lag).over(window) for name, lag in lags.items()}
 
     def too_far_from(price: Column) -> Column:
         return F.abs(F.col("bar_close") - price) * 100 > F.abs(price) * percent
 
     closes = candles.select("bar_id", "symbol", "bar_time", "bar_close")
-    present = sum(F.get("closes", place).isNotNull().cast("int") for place in range(2 * reach + 1))
+    in_time_order = OrderedGroups.of(closes, ["symbol"], ["bar_time", "bar_id"])
     # A close that is near both extremes is near the median too, which spares most rows the sort.
-    suspect = too_far_from(F.array_min("closes")) | too_far_from(F.array_max("closes"))
-    median = F.when(suspect, F.get(F.sort_array("closes", asc=False), (present / 2).cast("int")))
-    return (
-        OrderedGroups.of(closes, ["symbol"], ["bar_time", "bar_id"])
-        .with_neighbours(reach, reach, neighbourhood)
-        .select(*closes.columns, median.alias("median_close"))
-        .filter(too_far_from(F.col("median_close")))
+    suspects = in_time_order.with_neighbours(reach, reach, neighbours).filter(
+        too_far_from(F.least(*nearby)) | too_far_from(F.greatest(*nearby))
     )
+    present = sum(F.isnotnull(name).cast("int") for name in nearby)
+    median = F.get(F.sort_array(F.array(*nearby), asc=False), (present / 2).cast("int"))
+    with_median = suspects.select(*closes.columns, median.alias("median_close"))
+    return filter_afterwards(with_median, too_far_from(F.col("median_close")))
 
 
 def reconcile_ticks(ticks: DataFrame, candles: DataFrame) -> DataFrame:
