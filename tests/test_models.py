@@ -42,6 +42,15 @@ def test_range_forecasts_beat_the_previous_range(spark, larger_data, store):
     assert report.model_path.startswith(store.path)
 
 
+def test_range_forecasts_hold_up_when_one_symbol_dwarfs_the_others(spark, small_data, store):
+    # Several symbols under one name have the gaps between their prices as their daily range.
+    merged = F.when(F.col("symbol") < "G", "MERGED").otherwise(F.col("symbol"))
+    candles = read_table(spark, small_data, "candles").withColumn("symbol", merged)
+    forecast_ranges(candles, FIRST_SCORED_DAY, store)
+    report = store.table("range_forecast_errors").read().first()
+    assert report.model_absolute_error < report.previous_range_absolute_error
+
+
 def test_range_forecasts_use_neither_their_own_day_nor_later_ones(awkward_candles, store):
     def forecasts(candles):
         days = forecast_ranges(candles, FIRST_SCORED_DAY, store).filter("bar_date <= '2023-11-22'")

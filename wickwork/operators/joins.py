@@ -10,7 +10,7 @@ from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.wickwork.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 500_000
+_DEFAULT_BROADCAST_ROWS = "500000"
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
 
     The rows are counted, unless they are already known to be `at_most` so many.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
     return F.broadcast(rows) if (rows.count() if at_most is None else at_most) <= limit else rows
 
 

@@ -8,19 +8,18 @@ Where the cuts fall never changes a result, and a table without large groups get
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.session import shuffle_partitions
-from wickwork.sources.scratch import checkpoint, materialize
+from wickwork.sources.scratch import checkpoint_few, materialize
 
 SLICE = "_slice"
 UNCUT = -1
 
 MIN_SLICE_ROWS_SETTING = "spark.wickwork.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 25_000
+_DEFAULT_MIN_SLICE_ROWS = "25000"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _RANGES_PER_JOIN = 16
@@ -28,7 +27,11 @@ _RANGES_PER_JOIN = 16
 
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate that can be computed per slice and then continued across slices."""
+    """A running aggregate that can be computed per slice and then continued across slices.
+
+    `over_window` aggregates `value` in order. `over_slice` gives the same for a whole slice without
+    sorting it, from `value` and the row's position. `combine` joins an earlier and a later result.
+    """
 
     value: Column
     over_window: Callable[[Column], Column]
@@ -56,6 +59,11 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
 
 
+def lowest(value: Column) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, lambda v, _: F.min(v), F.least)
+
+
 def latest(value: Column) -> Running:
     """The most recent non-null value."""
     return Running(
@@ -71,6 +79,7 @@ class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order`, with each row's slice in `sliced[SLICE]`.
 
     The slices of a large group count from 0 to at most `last_slice`; other rows have `UNCUT`.
+    `worthwhile_tasks` is about how many slices of the smallest size all the rows would fill.
     """
 
     sliced: DataFrame
@@ -92,14 +101,22 @@ class OrderedGroups:
         If `rows` is costly to compute, pass as `sized_like` a cheap table with about the same keys
         and order values, such as the input that it was derived from. `rows` is then computed once.
         """
-        sample = _Sample.of(rows if sized_like is None else sized_like, [*keys, *order])
-        cuts, last_slice = _choose_cuts(sample, keys, order)
-        if cuts is None:
-            sliced = rows.withColumn(SLICE, F.lit(UNCUT))
-        else:
-            rows = rows if sized_like is None else materialize(rows)
-            sliced = _assign_slices(rows, cuts, keys, order, last_slice)
-        return cls(sliced, keys, order, last_slice, sample.size // _SAMPLES_PER_SLICE + 1)
+        sized = rows if sized_like is None else sized_like
+        min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+        uncut = rows.withColumn(SLICE, F.lit(UNCUT))
+        if sized.offset(min_rows * _SLICES_PER_PARTITION).isEmpty():
+            return cls(uncut, keys, order, last_slice=0, worthwhile_tasks=1)
+
+        share = min(1.0, _SAMPLES_PER_SLICE / min_rows)
+        sample = checkpoint_few(sized.select(*keys, *order).sample(share, seed=0).dropna())
+        tasks = sample.count() // _SAMPLES_PER_SLICE + 1
+        cuts, last_slice = _choose_cuts(sample, keys, order, finest_slices=tasks)
+        if last_slice == 0:
+            return cls(uncut, keys, order, last_slice, tasks)
+        if sized_like is not None:
+            rows = materialize(rows)
+        sliced = _assign_slices(rows, cuts, keys, order, last_slice)
+        return cls(sliced, keys, order, last_slice, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -201,46 +218,27 @@ def numbered(
     return OrderedGroups.of(rows, keys, order, sized_like).running(id=row_count()).rows
 
 
-class _Sample(NamedTuple):
-    """Enough random rows to place the cuts of even the smallest slices."""
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, table: DataFrame, columns: Sequence[str]) -> "_Sample":
-        min_rows = table.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))
-        share = min(1.0, _SAMPLES_PER_SLICE / int(min_rows))
-        rows = checkpoint(table.select(*columns).sample(share, seed=0).dropna())
-        return cls(rows, rows.count())
-
-
 def _choose_cuts(
-    sample: _Sample, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], finest_slices: int
+) -> tuple[DataFrame, int]:
     """The sorted cut points of each large group, and the most that any group has.
 
     A group is large if it would fill a shuffle partition by itself. Slices grow with the table, so
     the cuts are bounded by the number of partitions and not by the data. They are fixed here, so
     that every branch of a plan, and every retried task, sees the same ones.
     """
-    spark, per_partition = sample.rows.sparkSession, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION
-    if sample.size <= per_partition:
-        return None, 0
-
+    spark = sample.sparkSession
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     spaced = F.filter(in_order, lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
-    needed = per_partition * shuffle_partitions(spark)
     cuts = (
-        sample.rows.sample(min(1.0, needed / sample.size), seed=1)
+        sample.sample(min(1.0, most_slices / finest_slices), seed=1)
         .groupBy(*keys)
         .agg(spaced.alias("_cuts"))
         .filter(F.size("_cuts") >= _SLICES_PER_PARTITION)
     )
     fixed = cuts.toArrow()
-    if fixed.num_rows == 0:
-        return None, 0
-    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
+    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]), default=0)
 
 
 def _assign_slices(

@@ -7,18 +7,22 @@ stays open, and the candles are joined by day, which spreads a busy series over
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import date_of
 from wickwork.operators.candles import BY_SYMBOL
 from wickwork.operators.joins import broadcast_if_small, lookup_table
+from wickwork.operators.ordered import OrderedGroups, highest, lowest, total
 from wickwork.operators.reach import first_reach
 from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import checkpoint
 
 _SEASON_DAYS = 128
+_GREATEST_ID = 2**63 - 1
+_PATH_TOTALS = ("candles", "bar_high", "bar_low")
 
 
 @dataclass(frozen=True)
@@ -73,14 +77,15 @@ class Spans:
         inside = (F.col("first_time") >= entry) & (F.col("last_id") <= last)
 
         unsettled = self._spread(trades, path).withColumn("parent", F.lit(0))
-        pieces = None
-        for tier in (self.seasons, self.days, self.singles):
+        pieces = []
+        for tier in (self.seasons, self.days):
             met = unsettled.join(tier, [*self.series, "parent"]).filter(overlaps)
-            settled = met.filter(inside).select(*path, "candles", "bar_high", "bar_low")
-            pieces = settled if pieces is None else pieces.unionByName(settled)
+            pieces.append(met.filter(inside))
             unsettled = met.filter(~inside).select(*path, F.col("span").alias("parent"))
+        pieces.append(self._partial_day_totals(checkpoint(unsettled), until))
 
-        totals = pieces.groupBy(*path).agg(
+        covered = reduce(DataFrame.union, (piece.select(*path, *_PATH_TOTALS) for piece in pieces))
+        totals = covered.groupBy(*path).agg(
             F.sum("candles").alias("path_candles"),
             F.max("bar_high").alias("path_high"),
             F.min("bar_low").alias("path_low"),
@@ -100,13 +105,14 @@ class Spans:
         )
         sure_exit = F.when(_is_eligible("first_time", "first_id", since), extreme_that_reaches)
 
-        unbounded = {"parent": F.lit(0), "closed_by": F.lit(None)}
+        unbounded = {"parent": F.lit(0), "closed_by": F.lit(_GREATEST_ID)}
         searching = self._spread(trades, band).withColumns(unbounded)
         for tier in (self.seasons, self.days):
             bounded = (
                 self._may_close(searching, tier, since)
                 .groupBy(*band, "parent")
                 .agg(F.min(F.least("closed_by", sure_exit)).alias("closed_by"))
+                .withColumn("closed_by", F.min("closed_by").over(Window.partitionBy(*band)))
             )
             found = self._may_close(bounded, tier, since).select(
                 *band, F.col("span").alias("parent"), "closed_by", "candles"
@@ -127,26 +133,51 @@ class Spans:
         )
 
     def exit_candles_by_sorting(self, days: ExitDays, columns: Sequence[str]) -> DataFrame:
-        """The same for `days` with a `since`, without forming pairs, however crowded a day is.
-
-        The part of a day that a band may use becomes a series of its own, searched in id order.
-        """
-        stretch = [*self.series, "parent", "from_time"]
-        midnight = F.date_from_unix_date("parent").cast("timestamp_ntz")
-        probes = days.rows.withColumn("from_time", F.greatest("entry_time", midnight))
-        points = (
-            self.singles.join(lookup_table(probes.select(*stretch).distinct()), stretch[:-1])
-            .filter(F.col("bar_time") >= F.col("from_time"))
-            .select(*stretch, *columns, "bar_id", "bar_high", "bar_low")
-            .toDF(*stretch, *columns, "position", "high", "low")
+        """The same for `days` with a `since`, without forming pairs, however crowded a day is."""
+        stretch, probes, candles = self._stretches(days.rows, until="closed_by")
+        points = candles.select(*stretch, *columns, "bar_id", "bar_high", "bar_low")
+        reached = first_reach(
+            probes,
+            points.toDF(*stretch, *columns, "position", "high", "low"),
+            stretch,
+            start=days.since,
+            upper=F.col("upper"),
+            lower=F.col("lower"),
+            rank_by=["position"],
+        )
+        firsts = [F.min_by(f"hit_{name}", "hit_position").alias(name) for name in columns]
+        return reached.groupBy(*days.band).agg(*firsts)
+
+    def _partial_day_totals(self, days: DataFrame, until: str) -> DataFrame:
+        """Add the totals of the part of each day that is on a path, read off running totals."""
+        stretch, ends, candles = self._stretches(days, until)
+        steps = candles.select(*stretch, F.col("bar_id").alias(until), *_PATH_TOTALS)
+        both = steps.unionByName(ends, allowMissingColumns=True).withColumn(
+            "is_end", F.isnotnull("entry_time")
         )
-        levels = {"upper": F.col("upper"), "lower": F.col("lower")}
         return (
-            first_reach(probes, points, stretch, start=days.since, rank_by=["position"], **levels)
-            .groupBy(*days.band)
-            .agg(*(F.min_by(f"hit_{name}", "hit_position").alias(name) for name in columns))
+            OrderedGroups.of(both, stretch, [until, "is_end"])
+            .running(
+                candles=total(F.col("candles")),
+                bar_high=highest(F.col("bar_high")),
+                bar_low=lowest(F.col("bar_low")),
+            )
+            .rows.filter("is_end")
         )
 
+    def _stretches(self, days: DataFrame, until: str) -> tuple[list[str], DataFrame, DataFrame]:
+        """A key for the part of a day that follows an entry, with `days` and candles under it.
+
+        Trades share these stretches, in which only ids still matter: there is mostly one for the
+        whole of a day and one from its entry minute on.
+        """
+        day = [*self.series, "parent"]
+        midnight = F.date_from_unix_date("parent").cast("timestamp_ntz")
+        days = days.withColumn("from_time", F.greatest("entry_time", midnight))
+        limits = lookup_table(days.groupBy(*day, "from_time").agg(F.max(until).alias("until_id")))
+        wanted = (F.col("bar_time") >= F.col("from_time")) & (F.col("bar_id") <= F.col("until_id"))
+        return [*day, "from_time"], days, self.singles.join(limits, day).filter(wanted)
+
     def _spread(self, trades: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The distinct rows over all tasks. They are few but costly, and Spark goes by bytes."""
         tasks = shuffle_partitions(trades.sparkSession)
@@ -155,7 +186,7 @@ class Spans:
     def _may_close(self, bands: DataFrame, tier: DataFrame, since: str | None) -> DataFrame:
         """The spans that may hold a band's exit, given that its id is at most `closed_by`."""
         reaches = (F.col("bar_high") >= F.col("upper")) | (F.col("bar_low") <= F.col("lower"))
-        soon_enough = F.isnull("closed_by") | (F.col("first_id") <= F.col("closed_by"))
+        soon_enough = F.col("first_id") <= F.col("closed_by")
         met = bands.join(tier, [*self.series, "parent"])
         return met.filter(_is_eligible("last_time", "last_id", since) & soon_enough & reaches)
 

@@ -9,7 +9,7 @@ from wickwork.functions.clock import is_at
 from wickwork.functions.trading import bracket_prices, nominal_profit
 from wickwork.operators.candles import BY_SYMBOL, trade_price_type
 from wickwork.operators.touch import first_touch, first_touch_daily
-from wickwork.sources.scratch import checkpoint
+from wickwork.sources.scratch import checkpoint_few
 from wickwork.strategy import Bracket, Strategy
 
 
@@ -71,7 +71,7 @@ def strategy_results(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every trade of a strategy on every series, with its exit and profit if it has one."""
-    trades = checkpoint(strategy_trades(candles, strategy, series))
+    trades = checkpoint_few(strategy_trades(candles, strategy, series))
     return with_profit(first_touch_daily(trades, candles, series, carry))
 
 

@@ -33,22 +33,22 @@ _PRIOR_TRADES = 200
 def forecast_ranges(candles: DataFrame, cutoff: date, store: Store) -> DataFrame:
     """Each symbol's daily price range from `cutoff` on, beside its forecast and the previous range.
 
-    A regression on logarithms of recent medians, so that a bad print does not spoil the next days.
-    With nothing to learn from, the forecast is the median of the last five ranges.
+    A symbol's usual range comes from recent medians, which a bad print does not spoil. A regression
+    learns by what factor a day departs from it, so one model fits symbols of any scale. With
+    nothing to learn from, the forecast is the usual range.
     """
     days = _range_examples(candles)
     is_early = F.col("bar_date") < cutoff
     training, later = days.filter(is_early), days.filter(~is_early)
 
-    path, forecast = None, F.col("last_week").cast("double")
+    path, forecast = None, F.col("usual_range") - _SMALLEST_RANGE
     if not training.isEmpty():
-        learner = LinearRegression(solver="normal", regParam=0.02)
+        learner = LinearRegression(solver="normal", regParam=0.005, weightCol="weight")
         model, path = _fit_and_reload(learner, training, store)
         later = model.transform(later)
-        forecast = F.greatest(F.exp("prediction") - _SMALLEST_RANGE, F.lit(0.0))
-    result = later.select(
-        "symbol", "bar_date", "actual_range", "previous_range", forecast.alias("predicted_range")
-    )
+        forecast = F.col("usual_range") * F.exp("prediction") - _SMALLEST_RANGE
+    predicted = F.greatest(forecast, F.lit(0.0)).alias("predicted_range")
+    result = later.select("symbol", "bar_date", "actual_range", "previous_range", predicted)
     errors = {
         "model_absolute_error": F.abs(F.col("predicted_range") - F.col("actual_range")),
         "previous_range_absolute_error": F.abs(F.col("previous_range") - F.col("actual_range")),
@@ -98,9 +98,18 @@ def _range_examples(candles: DataFrame) -> DataFrame:
         .withColumns(history)
         .filter(F.isnotnull("previous_range"))
     )
-    logs = [F.log(F.coalesce(name, "last_week") + _SMALLEST_RANGE) for name in history]
-    label = F.log(F.col("actual_range") + _SMALLEST_RANGE)
-    return days.withColumns({"features": _features(*logs, *_weekdays("bar_date")), "label": label})
+    medians = F.array("last_week", "last_month", F.coalesce("same_weekday", "last_week"))
+
+    def departure(name: str) -> Column:
+        return F.log((F.col(name) + _SMALLEST_RANGE) / F.col("usual_range"))
+
+    # With these weights, a squared error in the factor counts like an absolute error in pips.
+    label = departure("actual_range")
+    weight = F.col("usual_range") / F.greatest(F.abs(label), F.lit(0.02))
+    features = _features(*map(departure, history), *_weekdays("bar_date"))
+    return days.withColumn("usual_range", F.sort_array(medians)[1] + _SMALLEST_RANGE).withColumns(
+        {"features": features, "label": label, "weight": weight}
+    )
 
 
 def _win_examples(candles: DataFrame, strategy: Strategy) -> DataFrame:

@@ -9,7 +9,7 @@ from wickwork.functions.clock import wall_clock
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordered import numbered
 from wickwork.operators.trades import settle_daily, strategy_trades
-from wickwork.sources.scratch import checkpoint, materialize
+from wickwork.sources.scratch import checkpoint_few, materialize
 from wickwork.sources.store import Store, Table
 from wickwork.strategy import Strategy
 
@@ -36,7 +36,7 @@ def advance_journal(
     if table.has_label(label):
         return
     opened = strategy_trades(new_candles, strategy).withColumn("opened_in", F.lit(instalment))
-    trades = checkpoint(opened)
+    trades = checkpoint_few(opened)
     candles = new_candles
     if earlier_candles is not None:
         candles = materialize(new_candles.unionByName(_since_first_entry(earlier_candles, trades)))

@@ -91,7 +91,7 @@ def store_history(files: CheckedFiles, store: Store) -> int:
 def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Replace the table `quarantined_lines` with every numbered line that would fail a load."""
     bad = bad_lines(lines).select(*FILE_KEY, "line_no", "reason", "line_text")
-    return store.table("quarantined_lines").replace(bad)
+    return store.table("quarantined_lines").replace(bad.hint("rebalance"))
 
 
 def reload_symbols(lines: DataFrame, store: Store) -> DataFrame:

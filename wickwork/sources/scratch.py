@@ -59,6 +59,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_few(rows: DataFrame) -> DataFrame:
+    """`checkpoint` a small share of a large table, without a tiny file for each of its splits."""
+    return checkpoint(rows.hint("rebalance"))
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)

@@ -115,7 +115,9 @@ def _sessions_near(pieces: DataFrame, sessions: DataFrame, gap: Column) -> DataF
         (F.min("first_time") - gap).alias("since"), (F.max("last_time") + gap).alias("until")
     )
     is_near = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
-    near = sessions.join(lookup_table(reach), "symbol").filter(is_near).drop("since", "until")
+    # A constant bound as well, which lets the scan skip the files of long-finished sessions.
+    recent = sessions.filter(F.col("last_time") >= wall_clock(reach.agg(F.min("since")).first()[0]))
+    near = recent.join(lookup_table(reach), "symbol").filter(is_near).drop("since", "until")
     return checkpoint(near.withColumn("is_stored", F.lit(True)))
 
 
