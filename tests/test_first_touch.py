@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.building import frame, rows_of, settings
 from tests.comparing import physical_plan
 from wickwork.kernels.reach import answer_probes
-from wickwork.operators.touch import first_touch, first_touch_daily, first_touch_on_arrival
+from wickwork.operators.touch import first_touch, first_touch_daily, first_touch_since
 
 TRADES = (
     "trade int, symbol string, entry_bar_id long, entry_time timestamp_ntz, "
@@ -139,5 +140,5 @@ def test_live_trades_ignore_candles_that_came_before_them(spark, monkeypatch, id
     monkeypatch.setattr("wickwork.operators.touch.MOST_PAIRS_PER_CANDLE", most_pairs)
     candles = make_candles(id_order)
     trades = make_trades(candles, 200)
-    joined = join(spark, first_touch_on_arrival, trades, candles)
+    joined = join(spark, partial(first_touch_since, since="entry_bar_id"), trades, candles)
     assert exits(joined) == scan_exits(trades, candles, on_arrival=True)

@@ -52,6 +52,16 @@ def lower_level() -> Column:
     return F.least("tp_price", "sl_price")
 
 
+def exit_price(high: Column, low: Column) -> Column:
+    """The extreme of a trade's exit candle that reached a level. If both did, the high decides."""
+    return F.when(high >= upper_level(), high).otherwise(low)
+
+
+def reached_both_levels() -> Column:
+    """Whether a trade's exit candle is ambiguous, as it cannot show which level came first."""
+    return (F.col("exit_high") >= upper_level()) & (F.col("exit_low") <= lower_level())
+
+
 def pips_at(price: Column) -> Column:
     """What a trade would earn if it closed at exactly `price`."""
     move = price - F.col("open_price")

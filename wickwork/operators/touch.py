@@ -4,7 +4,7 @@ A trade has `entry_time`, `tp_price` and `sl_price`. Its exit is the candle of i
 lowest `bar_id` that is timed at or after entry and whose high reaches the greater level, or low the
 lesser. Touching a level counts, the entry candle may be the exit, and there is no time limit.
 
-Each form of the join adds `exit_bar_id`, `exit_time`, `exit_high`, `exit_low`, `close_price` and
+The joins to candles add `exit_bar_id`, `exit_time`, `exit_high`, `exit_low`, `close_price` and
 the candle columns named in `carry`; all are null for a trade that never exits.
 """
 
@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.trading import lower_level, upper_level
-from wickwork.operators.candles import BY_SYMBOL, trade_price_type
+from wickwork.functions.trading import exit_price, lower_level, upper_level
+from wickwork.operators.candles import BY_SYMBOL, trade_price_type, usable_ticks
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.reach import first_reach
 from wickwork.operators.spans import ExitDays, Spans
@@ -71,10 +71,10 @@ def first_touch_daily(
     return first_touch(trades, candles, series, carry)
 
 
-def first_touch_on_arrival(trades: DataFrame, candles: DataFrame) -> DataFrame:
-    """The join as a live trader meets it: no `bar_id` below `entry_bar_id` can close a trade."""
+def first_touch_since(trades: DataFrame, candles: DataFrame, since: str) -> DataFrame:
+    """The join for daily trades that no `bar_id` below their column `since` can close."""
     spans = Spans.of(candles)
-    days = spans.exit_days(_with_band(trades), since="entry_bar_id")
+    days = spans.exit_days(_with_band(trades), since)
     if days.pairs <= MOST_PAIRS_PER_CANDLE * spans.candle_count:
         exits = spans.exit_candles(days, list(_EXIT_NAMES))
     else:
@@ -82,6 +82,27 @@ def first_touch_on_arrival(trades: DataFrame, candles: DataFrame) -> DataFrame:
     return _with_exit_names(_join_on_band(trades, exits, days), candles)
 
 
+def first_tick_touch(
+    trades: DataFrame, ticks: DataFrame, series: Sequence[str] = BY_SYMBOL
+) -> DataFrame:
+    """Add `exit_tick_id`, `exit_time` and `close_price` of the first tick at or beyond a level.
+
+    Ticks go by time, then id. Copies of a tick cannot change which is first, so they are not worth
+    a shuffle to remove.
+    """
+    points = usable_ticks(ticks).select(*series, "tick_id", "tick_time", "price", "price")
+    reached = first_reach(
+        trades,
+        points.toDF(*series, "tick_id", "position", "high", "low"),
+        series,
+        start="entry_time",
+        upper=upper_level(),
+        lower=lower_level(),
+        rank_by=["position", "tick_id"],
+    )
+    return reached.drop("hit_low").toDF(*trades.columns, "exit_tick_id", "exit_time", "close_price")
+
+
 def candle_points(candles: DataFrame, keep: Sequence[str] = BY_SYMBOL) -> DataFrame:
     """Candles in the form that `first_reach` searches."""
     return candles.select(*keep, *_EXIT_NAMES).toDF(*keep, "bar_id", "position", "high", "low")
@@ -97,7 +118,5 @@ def _join_on_band(trades: DataFrame, exits: DataFrame, days: ExitDays) -> DataFr
 
 
 def _with_exit_names(joined: DataFrame, candles: DataFrame) -> DataFrame:
-    """A trade closes at the extreme that reached its level. If both did, the high decides."""
-    high, low = F.col("exit_high"), F.col("exit_low")
-    close_price = F.when(high >= upper_level(), high).otherwise(low).cast(trade_price_type(candles))
+    close_price = exit_price(F.col("exit_high"), F.col("exit_low")).cast(trade_price_type(candles))
     return joined.withColumnsRenamed(_EXIT_NAMES).withColumn("close_price", close_price)

@@ -1,17 +1,32 @@
 """Backtests whose trades end by another rule than a fixed bracket without a time limit."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import date_of, minute_of_day, wall_clock
-from wickwork.functions.trading import TRADE_PRICE, bracket_prices, pips_at
+from wickwork.functions.trading import (
+    TRADE_PRICE,
+    bracket_prices,
+    exit_price,
+    lower_level,
+    pips_at,
+    upper_level,
+)
 from wickwork.kernels.chain import take_in_turn
 from wickwork.operators.candles import last_candles
 from wickwork.operators.reach import first_reach
 from wickwork.operators.spans import Spans
-from wickwork.operators.trades import entries_at, settle_daily, strategy_results, with_bracket
+from wickwork.operators.touch import first_touch_since
+from wickwork.operators.trades import (
+    entries_at,
+    settle_daily,
+    strategy_results,
+    with_bracket,
+    with_profit,
+)
 from wickwork.sources.scratch import checkpoint
 from wickwork.strategy import Strategy
 
@@ -96,6 +111,38 @@ def sequential_trades(candles: DataFrame, strategy: Strategy) -> DataFrame:
     return taken.select("symbol", "id", *trade)
 
 
+def break_even_trades(candles: DataFrame, strategy: Strategy, trigger: int) -> DataFrame:
+    """Trades whose stop moves to their open once they have been `trigger` pips ahead.
+
+    The move applies from the next candle on, in id order. `trigger` must be positive and below the
+    take profit. `moved_at` is the time of the candle that moved the stop, if one did.
+    """
+    if not 0 < trigger < strategy.take_profit:
+        raise ValueError(f"trigger must lie between 0 and the take profit, not at {trigger}")
+    # The first candle to reach the trigger or the stop either closes the trade or moves its stop.
+    first_leg = strategy_results(candles, replace(strategy, take_profit=trigger))
+    first_leg = checkpoint(with_bracket(first_leg, strategy.bracket))
+    high, low = F.col("exit_high"), F.col("exit_low")
+    survives = F.coalesce((high < upper_level()) & (low > lower_level()), F.lit(False))
+
+    moved = first_leg.filter(survives).select(
+        "symbol",
+        "entry_bar_id",
+        "entry_time",
+        "type_order",
+        "open_price",
+        "tp_price",
+        F.col("open_price").alias("sl_price"),
+        F.col("exit_time").alias("moved_at"),
+        (F.col("exit_bar_id") + 1).alias("next_bar_id"),
+    )
+    unmoved = first_leg.filter(~survives).withColumn("close_price", exit_price(high, low))
+    second_leg = first_touch_since(moved, candles, since="next_bar_id")
+    return with_profit(second_leg.unionByName(unmoved, allowMissingColumns=True)).select(
+        "entry_bar_id", "symbol", "moved_at", "exit_time", F.col("utility_pips").cast(TRADE_PRICE)
+    )
+
+
 def trailing_stop_buys(candles: DataFrame, hour: int, minute: int, distance: int) -> DataFrame:
     """Buys without a target, whose stop stays `distance` below the highest price seen so far.
 

@@ -8,15 +8,12 @@ from wickwork.functions.trading import (
     TRADE_DIFFERENCE,
     TRADE_PRICE,
     any_null,
-    lower_level,
     nominal_profit,
     upper_level,
 )
-from wickwork.operators.candles import usable_ticks
 from wickwork.operators.joins import as_of_join
 from wickwork.operators.ordered import numbered
-from wickwork.operators.reach import first_reach
-from wickwork.operators.touch import first_touch
+from wickwork.operators.touch import first_tick_touch, first_touch
 from wickwork.operators.trades import closed, settle
 from wickwork.sources.scratch import materialize
 from wickwork.sources.store import Store, Table
@@ -58,32 +55,13 @@ def candle_exits(trades: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def exits_on_ticks(trades: DataFrame, ticks: DataFrame) -> DataFrame:
-    """For each trade with a time and both levels, the first tick in time that reaches a level.
-
-    Copies of a tick cannot change which is first, so they are not worth a shuffle to remove.
-    """
-    points = usable_ticks(ticks).select(
-        "symbol",
-        "tick_id",
-        F.col("tick_time").alias("position"),
-        F.col("price").alias("high"),
-        F.col("price").alias("low"),
-    )
-    reached = first_reach(
-        materialize(trades.select(*_BAND).dropna()),
-        points,
-        ["symbol"],
-        start="entry_time",
-        upper=upper_level(),
-        lower=lower_level(),
-        rank_by=["position", "tick_id"],
-    )
-    return reached.select(
+    """For each trade with a time and both levels, the first tick in time that reaches a level."""
+    return first_tick_touch(materialize(trades.select(*_BAND).dropna()), ticks).select(
         "trade_id",
-        F.col("hit_tick_id").alias("exit_tick_id"),
-        F.col("hit_position").alias("exit_time"),
-        F.col("hit_high").cast(TRADE_PRICE).alias("exit_price"),
-        _touched(F.col("hit_high")).alias("touched"),
+        "exit_tick_id",
+        "exit_time",
+        F.col("close_price").cast(TRADE_PRICE).alias("exit_price"),
+        _touched(F.col("close_price")).alias("touched"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import is_at
 from wickwork.functions.metrics import outcome_totals
-from wickwork.functions.trading import any_null, bracket_prices, lower_level, upper_level
+from wickwork.functions.trading import any_null, bracket_prices, reached_both_levels
 from wickwork.operators.joins import broadcast_if_small, lookup_table, report_grid
 from wickwork.operators.ordered import numbered
 from wickwork.operators.statistics import summarize
@@ -125,7 +125,7 @@ def ambiguity_bounds(results: DataFrame) -> DataFrame:
     A candle that reaches both levels does not show which came first. The backtest lets the upper
     one decide, which flatters buys and penalises sells.
     """
-    ambiguous = (F.col("exit_high") >= upper_level()) & (F.col("exit_low") <= lower_level())
+    ambiguous = reached_both_levels()
     gain = F.abs(F.col("tp_price") - F.col("open_price"))
     loss = F.abs(F.col("sl_price") - F.col("open_price"))
 

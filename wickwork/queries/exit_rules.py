@@ -48,6 +48,31 @@ FROM {sql.buys()} LEFT JOIN stopped USING (entry_bar_id)
 """
 
 
+def break_even_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose stop moves up to their open once they have been 5 pips ahead."""
+    candles = read_table(spark, data_dir, "candles")
+    return exit_rules.break_even_trades(candles, MORNING_BUY, trigger=5)
+
+
+BREAK_EVEN_EXITS_SQL = f"""
+WITH paths AS (
+    SELECT entry_bar_id, t.symbol, bar_id, bar_time,
+           first_value(if(bar_high >= open_price + 5, bar_time, NULL) IGNORE NULLS) OVER (
+               PARTITION BY entry_bar_id ORDER BY bar_id) AS ahead_at,
+           if(max(bar_high) OVER (PARTITION BY entry_bar_id ORDER BY bar_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              >= open_price + 5, 0, -5) AS stop,
+           CASE WHEN bar_high >= tp_price THEN 10
+                WHEN bar_low <= open_price + stop THEN stop END AS pips
+    FROM {sql.buys()} t JOIN candles c ON c.symbol = t.symbol AND bar_time >= entry_time)
+SELECT entry_bar_id, symbol, if(pips IS NULL OR stop = 0, ahead_at, NULL) AS moved_at,
+       if(pips IS NULL, NULL, bar_time) AS exit_time, pips::DECIMAL(7,2) AS utility_pips
+FROM paths
+QUALIFY row_number() OVER (PARTITION BY entry_bar_id
+                           ORDER BY if(pips IS NULL, NULL, bar_id) NULLS LAST, bar_id DESC) = 1
+"""
+
+
 def range_scaled_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades whose levels follow the last five daily ranges, so that all symbols are comparable."""
     return exit_rules.range_scaled_trades(read_table(spark, data_dir, "candles"), 9, 0, BUY)

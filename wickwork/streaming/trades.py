@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.functions.metrics import profit_totals, ratio
 from wickwork.functions.trading import PIP_TOTAL, TRADE_PRICE
-from wickwork.operators.touch import first_touch_on_arrival
+from wickwork.operators.touch import first_touch_since
 from wickwork.operators.trades import closed, strategy_trades, with_profit
 from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
@@ -26,7 +26,8 @@ def trade_live(candles: DataFrame, strategy: Strategy, store: Store) -> DataStre
         trades = strategy_trades(batch, strategy)
         if waiting.exists():
             trades = trades.unionByName(waiting.read())
-        settled = checkpoint(with_profit(first_touch_on_arrival(checkpoint(trades), batch)))
+        exits = first_touch_since(checkpoint(trades), batch, since="entry_bar_id")
+        settled = checkpoint(with_profit(exits))
         store.table("live_closed_trades").append(closed(settled), label=label)
         waiting.replace(settled.filter(F.isnull("exit_time")).select(trades.columns), label=label)
 
