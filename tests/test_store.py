@@ -63,6 +63,14 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     assert (stored.dtypes, stored.count()) == ([("key", "int"), ("value", "string")], 0)
 
 
+def test_rows_of_another_type_are_refused(spark, store):
+    table = store.table("t", key=["key"])
+    table.upsert(pairs(spark, (1, "a")))
+    with pytest.raises(ValueError, match="cannot take"):
+        table.upsert(frame(spark, "key int, value int", [(2, 5)]))
+    assert rows_of(table.read()) == [(1, "a")]
+
+
 def test_misuse_is_reported(spark, store):
     with pytest.raises(FileNotFoundError):
         store.table("t").read()

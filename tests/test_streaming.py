@@ -68,7 +68,8 @@ def test_files_are_ingested_once(store, tmp_path):
 
     ingested = candles.ingested_table(store).read()
     assert rows_of(ingested, "delivery_id", "id") == [(2, 1), (3, 1), (3, 2)]
-    assert rows_of(store.table("refused_files").read(), "delivery_id", "first_bad_line") == [(1, 2)]
+    refused = store.table("refused_deliveries").read()
+    assert rows_of(refused, "delivery_id", "first_bad_line") == [(1, 2)]
 
 
 def test_the_highest_row_of_a_minute_wins_in_any_order(store, feed):

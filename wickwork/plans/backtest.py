@@ -53,20 +53,20 @@ def run_backtest(
 def backtest_files(folder: str, strategy: Strategy, store: Store) -> Backtest:
     """Test a strategy on each file in a folder of deliveries, as a price history of its own.
 
-    Besides a run's four tables this replaces `candles` and `refused_files`, all or nothing.
+    Besides a run's four tables this replaces `file_candles` and `refused_files`, all or nothing.
     """
     files = prepare_files(read_deliveries(store.spark, folder))
     with store.replacing() as publish:
         publish("refused_files", files.refused)
-        candles = publish("candles", files.rows.withColumnRenamed("id", "bar_id"))
+        candles = publish("file_candles", files.rows.withColumnRenamed("id", "bar_id"))
         return _publish_backtest(publish, candles, strategy, [strategy.type_order], FILE_KEY)
 
 
 def backtest_ticks(ticks: DataFrame, strategy: Strategy, store: Store) -> Backtest:
-    """Test a strategy on the minute candles of a tick feed, which replace the table `candles`."""
+    """Test a strategy on the minute candles of a tick feed, which are stored as `feed_candles`."""
     in_time_order = minute_candles(ticks).withColumn("bar_id", minute_number("bar_time"))
     with store.replacing() as publish:
-        candles = publish("candles", in_time_order)
+        candles = publish("feed_candles", in_time_order)
         return _publish_backtest(publish, candles, strategy, [strategy.type_order], BY_SYMBOL)
 
 

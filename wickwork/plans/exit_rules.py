@@ -28,7 +28,7 @@ from wickwork.operators.trades import (
     with_profit,
 )
 from wickwork.sources.scratch import checkpoint
-from wickwork.strategy import Strategy
+from wickwork.strategy import Strategy, check_side
 
 
 def day_trades(candles: DataFrame, strategy: Strategy, closing_hour: int = 16) -> DataFrame:
@@ -63,6 +63,7 @@ def range_scaled_trades(
 
     Entries with fewer earlier dates, or without a positive stop distance, are skipped.
     """
+    check_side(side)
     recent = Window.partitionBy("symbol").orderBy("day").rowsBetween(-days, -1)
     half_mean = F.round(F.sum("range").over(recent) / (2 * days), 2).cast(TRADE_PRICE)
     distance = F.when(F.count("*").over(recent) == days, half_mean)
@@ -151,6 +152,7 @@ def trailing_stop_buys(candles: DataFrame, hour: int, minute: int, distance: int
     candle that is `distance` below either its open or an earlier high that the trade has seen, and
     the latter depends on the trade only through its entry time.
     """
+    # One search finds both: a fall gets a high of 1, which reaches every trade's upper level.
     columns = ["symbol", "bar_id", "bar_time", F.col("bar_low").alias("low")]
     lows = candles.select(*columns, F.col("bar_time").alias("position"), F.lit(0).alias("high"))
     falls = _falls(candles, distance, 60 * hour + minute).select(
@@ -168,7 +170,8 @@ def trailing_stop_buys(candles: DataFrame, hour: int, minute: int, distance: int
 
     peak = F.greatest("open_price", "path_high")
     stop_price = F.when(F.isnotnull("hit_bar_id"), peak - distance)
-    return Spans.of(candles).path_totals(checkpoint(stopped), "last_held_id").select(
+    held = Spans.of(candles).path_totals(checkpoint(stopped), until="last_held_id")
+    return held.select(
         "entry_bar_id",
         "symbol",
         F.col("hit_bar_id").alias("exit_bar_id"),

@@ -66,7 +66,7 @@ class Table:
         commits = self._current()
         if not commits:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(commits[-1].marker)))
+        schema = self._schema(commits[-1])
         rows = self._scan(commits, schema)
         if self.key and len(commits) > 1:
             changes = self._scan(commits[1:], schema)
@@ -94,13 +94,13 @@ class Table:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("a table with a key takes upsert, not append")
-        self._commit(rows, "more", (), label)
+        self._add(rows, label)
 
     def upsert(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Add or replace the given keys, which must not be null, writing only these rows."""
         if not self.key:
             raise ValueError("upsert needs a table with a key")
-        self._commit(rows, "more", (), label)
+        self._add(rows, label)
 
     def compact(self) -> None:
         """Fold all appends and upserts into one folder, so that reading is a plain scan again."""
@@ -118,6 +118,13 @@ class Table:
         staged = self._scan([commit], rows.schema).select(*rows.columns)
         return staged, lambda: self._mark(commit, rows.schema)
 
+    def _add(self, rows: DataFrame, label: str | None) -> None:
+        if commits := self._current():
+            stored, added = self._schema(commits[-1]).simpleString(), rows.schema.simpleString()
+            if stored != added:
+                raise ValueError(f"{self._folder.path} holds {stored} and cannot take {added}")
+        self._commit(rows, "more", (), label)
+
     def _commit(
         self, rows: DataFrame, kind: str, partition_by: Sequence[str], label: str | None
     ) -> None:
@@ -140,6 +147,9 @@ class Table:
     def _mark(self, commit: _Commit, schema: StructType) -> None:
         self._folder.write_text(commit.marker, schema.json())
 
+    def _schema(self, commit: _Commit) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read_text(commit.marker)))
+
     def _attempts(self) -> list[_Commit]:
         """Every write that was started, oldest first."""
         matches = filter(None, map(_COMMIT_FOLDER.fullmatch, self._folder.names()))

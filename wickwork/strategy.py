@@ -11,6 +11,12 @@ LOT_TYPE = "decimal(3,2)"
 LOT_LIMIT = 10
 
 
+def check_side(type_order: str) -> None:
+    """Raise unless a side is exactly 'buy' or 'sell'."""
+    if type_order not in SIDES:
+        raise ValueError(f"type_order must be 'buy' or 'sell', not {type_order!r}")
+
+
 def _reject_nulls(parameters: object) -> None:
     missing = [name for name, value in vars(parameters).items() if value is None]
     if missing:
@@ -31,8 +37,7 @@ class Bracket:
 
     def __post_init__(self) -> None:
         _reject_nulls(self)
-        if self.type_order not in SIDES:
-            raise ValueError(f"type_order must be 'buy' or 'sell', not {self.type_order!r}")
+        check_side(self.type_order)
         lot_size = Decimal(str(self.lot_size)).quantize(Decimal("0.01"), ROUND_HALF_UP)
         if abs(lot_size) >= LOT_LIMIT:
             raise ValueError(f"lot_size must be below {LOT_LIMIT}, not {self.lot_size}")

@@ -27,13 +27,13 @@ def ingested_table(store: Store) -> Table:
 def ingest_files(folder: str, store: Store) -> DataStreamWriter:
     """Append each valid file in a folder of deliveries to `ingested_candles`, exactly once.
 
-    The others are appended to `refused_files`. A file of several parts must be moved in as one
-    folder; a micro-batch takes all that has arrived, so that it never sees half a file.
+    The others are appended to `refused_deliveries`. A file of several parts must be moved in as
+    one folder; a micro-batch takes all that has arrived, so that it never sees half a file.
     """
 
     def ingest(lines: DataFrame, label: str) -> None:
         files = prepare_files(lines)
-        store.table("refused_files").append(files.refused, label=label)
+        store.table("refused_deliveries").append(files.refused, label=label)
         ingested_table(store).append(files.rows, label=label)
 
     ingested_table(store).create_if_missing(_INGESTED_SCHEMA)
