@@ -1,7 +1,7 @@
 """Scratch space on storage that every executor shares, so that losing one loses no data."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -45,10 +45,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table, from which readers can prune columns."""
-    spark = rows.sparkSession
+    return _stored_at(scratch_path(rows.sparkSession, "rows"), rows)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored_at(path, build())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,6 +68,11 @@ def checkpoint_few(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.hint("rebalance"))
 
 
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
