@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
@@ -128,4 +127,4 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     before, after = (sum(len((r.text or "").split()) for r in part) for part in (redacted, mixed))
     assert set(mixed) <= set(redacted) and max(ids(mixed)[n] for n in range(200)) == 2
     assert abs(after - 1.5 * before) <= 30_100
-    assert sum(piece.length for piece in packed) == sum(len(library_ids(r.text, 0)) for r in mixed) / 4
+    assert sum(len(p.ids) for p in packed) == sum(len(library_ids(r.text, 0)) for r in mixed)

@@ -37,7 +37,8 @@ def test_small_fingerprints_name_the_changed_paragraph_of_a_very_long_text(spark
     ]
     old, new = fingerprint(F.col("old")), fingerprint(F.col("new"))
     columns = old, new, compare_fingerprints(old, new), F.xxhash64(F.lit("paragraph 0"))
-    long, same, empty, unrelated = frame(spark, pairs, "old string, new string").select(*columns).collect()
+    versions = frame(spark, pairs, "old string, new string")
+    long, same, empty, unrelated = versions.select(*columns).collect()
     assert len(long[0]) == len(empty[0]) == 64 * DEFAULT_WIDTH
     assert tuple(long[2]) == ([long[3]], [], 19_999 / 20_000, DEFAULT_WIDTH)
     assert same[0] == same[1] != empty[0] == empty[1]

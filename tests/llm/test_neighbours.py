@@ -43,5 +43,6 @@ def test_the_search_equals_brute_force(spark, block_rows):
         query = usable[query_id]
         others = [(n, v) for n, v in usable.items() if n != query_id and len(v) == len(query)]
         nearest = sorted((math.dist(query, v), n) for n, v in others)[:10]
-        expected += [(query_id, r, n, pytest.approx(d, 1e-12)) for r, (d, n) in enumerate(nearest, 1)]
+        for rank, (distance, n) in enumerate(nearest, start=1):
+            expected.append((query_id, rank, n, pytest.approx(distance, 1e-12)))
     assert sorted(map(tuple, found)) == expected

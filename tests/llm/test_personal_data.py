@@ -58,8 +58,9 @@ def test_strict_matches_equal_the_plain_regular_expressions(spark):
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
-    texts = ["1 " * 200_000 + "1x", "a" * 400_000 + "@", "a@b" + ".c" * 200_000, "7" * 400_000 + "."]
-    texts += ["+1" + " " * 400_000, "ab:" * 100_000 + "1", "me@example.org, " * 20_000]
+    texts = ["1 " * 200_000 + "1x", "a" * 400_000 + "@", "a@b" + ".c" * 200_000]
+    texts += ["7" * 400_000 + ".", "+1" + " " * 400_000, "ab:" * 100_000 + "1"]
+    texts += ["me@example.org, " * 20_000]
     found = find_personal_data(frame(spark, enumerate(texts))).select("doc_id", F.size("spans"))
     assert [count for _, count in sorted(found.collect())] == [0, 0, 1, 0, 0, 0, 20_000]
 
@@ -95,7 +96,8 @@ def test_patterns_discover_identifiers_which_vouch_for_more_patterns(spark, phon
 def test_given_seeds_teach_a_new_kind_but_copies_teach_nothing(spark, as_if_large):
     texts = [f"staff badge EMP-10{n:02} was used" for n in range(10)]
     texts += ["ring me on +1 202 555 0100 today"] * 50 + ["ring me on 555-0199 today"]
-    seeds = frame(spark, [("badge", f"emp-10{n:02}") for n in range(8)], "kind string, value string")
+    known = [("badge", f"emp-10{n:02}") for n in range(8)]
+    seeds = frame(spark, known, "kind string, value string")
     result = find_personal_data(frame(spark, enumerate(texts)), seeds)
     assert discovered(result) == {("badge", f"EMP-10{n:02}"): 1 for n in range(10)}
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))

@@ -30,7 +30,8 @@ def test_seeds_give_unrelated_shuffles(spark):
 
 
 def test_shards_are_even_gapless_and_independent_of_the_layout(spark, tmp_path):
-    docs = with_clashes(frame(spark, [(n, "x") for n in range(200)] + [(7, "x")] * 100 + odd_rows()))
+    plain = [(n, "x") for n in range(200)] + [(7, "x")] * 100
+    docs = with_clashes(frame(spark, plain + odd_rows()))
     sharded = assign_shards(docs, 7)
     assert not re.search("Python|Arrow|Pandas", physical_plan(sharded))
     rows = sharded.collect()

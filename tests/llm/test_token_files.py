@@ -50,7 +50,8 @@ def test_a_corpus_makes_the_round_trip_in_id_order(spark, tmp_path):
         write_token_files(docs, str(folder), default_tokenizer(), 2, tokens_per_file=2000)
 
     read = read_token_files(spark, str(folder)).orderBy("start").collect()
-    assert Counter((r.doc_id, r.ids) for r in read) == Counter((n, library_ids(t, 2)) for n, t in rows)
+    expected = Counter((doc_id, library_ids(text, 2)) for doc_id, text in rows)
+    assert Counter((r.doc_id, r.ids) for r in read) == expected
     assert [r.doc_id for r in read] == [None, None, *sorted(n for n, _ in rows if n is not None)]
     assert [r.start for r in read] == [0, *accumulate(r.n_tokens for r in read[:-1])]
 

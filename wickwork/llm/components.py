@@ -13,9 +13,10 @@ from wickwork.sources.scratch import materialize
 def contract_components(links: DataFrame, links_per_task: int, depth: int = 0) -> DataFrame:
     """`node` and `component` for the ends `a` and `b` of links. Some member names a component.
 
-    Every node joins its neighbour with the least hash, or stays if its own is less. That shrinks the
-    graph by a constant factor, and is repeated until at most `links_per_task` links are left for one
-    task to finish (Łącki et al., "Connected Components at Scale via Local Contractions", 2018).
+    Every node joins its neighbour with the least hash, or stays if its own is less. That shrinks
+    the graph by a constant factor, and is repeated until at most `links_per_task` links are left
+    for one task to finish (Łącki et al., "Connected Components at Scale via Local Contractions",
+    2018).
     """
     links = materialize(links)
     if links.count() <= links_per_task:
@@ -44,7 +45,7 @@ def contract_components(links: DataFrame, links_per_task: int, depth: int = 0) -
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the groups of paired positions. `labels` holds the least position in each one's group."""
+    """Join the groups of paired positions. A label is the least position in its group."""
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))

@@ -1,8 +1,8 @@
 """Fixed-size fingerprints from which the paragraphs that two versions differ in can be recovered.
 
-A fingerprint is a `Sketch` of a text's distinct paragraphs. A paragraph is a line that is not blank,
-without the white space around it. So order and repetition do not count, and a null text has the
-fingerprint of an empty one.
+A fingerprint is a `Sketch` of a text's distinct paragraphs. A paragraph is a line that is not
+blank, without the white space around it. So order and repetition do not count, and a null text has
+the fingerprint of an empty one.
 
 A comparison is a struct of `removed` and `added` (paragraph digests), `likeness` (the shared part
 of all paragraphs, 1 if there are none) and the `width` of the sketches that gave it.
@@ -63,9 +63,9 @@ def compare_texts(old: Column, new: Column, width: int = DEFAULT_WIDTH) -> Colum
 def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """One row per `doc_id` of either corpus, with the fields of its comparison.
 
-    Only fingerprints are joined. Texts are fetched just for the documents that have changed too much
-    for that. A missing version counts as empty and rows without an id are left out. Of different
-    texts under one id, the one with the least hash stands for it.
+    Only fingerprints are joined. Texts are fetched just for the documents that have changed too
+    much for that. A missing version counts as empty and rows without an id are left out. Of
+    different texts under one id, the one with the least hash stands for it.
     """
     compared = materialize(
         _fingerprints(old, "old", width)

@@ -79,8 +79,8 @@ def fit(
 ) -> LinearModel:
     """Maximise the likelihood less `penalty / 2` times the squared weights.
 
-    `prior` lists the grades of imagined examples without features. It names every grade, which keeps
-    the thresholds finite when a grade has no real example.
+    `prior` lists the grades of imagined examples without features. It names every grade, which
+    keeps the thresholds finite when a grade has no real example.
     """
     nothing = np.zeros(0, np.int32)
     blocks = [*blocks, Examples(np.zeros(len(prior), np.int32), nothing, nothing, np.array(prior))]

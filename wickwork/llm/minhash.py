@@ -98,8 +98,8 @@ class MinHash:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that reach the match threshold.
 
-        Counting skips straight to the pair's own entries under each coordinate, and leaves a pair as
-        soon as the remaining coordinates can no longer carry it over the threshold.
+        Counting skips straight to the pair's own entries under each coordinate, and leaves a pair
+        as soon as the remaining coordinates can no longer carry it over the threshold.
         """
         spare = np.full(len(left), self.coordinates - self.min_collisions)
         for start in range(0, self.coordinates, _COORDINATES_AT_ONCE):

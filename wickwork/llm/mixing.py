@@ -5,8 +5,8 @@ without replacement: each document draws an exponential key divided by its quali
 documents are taken by ascending key until their sizes add up (Efraimidis and Spirakis, "Weighted
 random sampling with a reservoir", 2006).
 
-Only keys and sizes are sorted, in ranges that divide a large source. What comes of it is one cut-off
-key per source, so texts are not shuffled unless the sources are too many to broadcast.
+Only keys and sizes are sorted, in ranges that divide a large source. What comes of it is one
+cut-off key per source, so texts are not shuffled unless the sources are too many to broadcast.
 """
 
 from collections.abc import Sequence

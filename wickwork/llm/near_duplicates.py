@@ -2,8 +2,8 @@
 
 1. Documents with the same shingle set become one node.
 2. Each node is posted under every (coordinate, value) of its signature. Two nodes that collide in
-   at least T of K coordinates must meet in the K - T + 1 shortest lists of each, so only that prefix
-   of its postings is merged.
+   at least T of K coordinates must meet in the K - T + 1 shortest lists of each, so only that
+   prefix of its postings is merged.
 3. Collisions are counted within each list, skipping the other lists by direct lookups. Nodes that
    reach T form a neighbourhood under their most typical member. A list too long for one task is a
    neighbourhood as it stands.

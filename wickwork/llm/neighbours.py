@@ -42,9 +42,9 @@ def search_neighbours(
     """Each query's `k` nearest candidates: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`. The score is the Euclidean distance in double
-    precision, and ties go to the smaller id. A query never finds its own id, nor a vector of another
-    length. Rows without an id take no part, nor do vectors that are null, empty or zero or hold a
-    null or non-finite component. An id that is repeated stands once, for its least vector.
+    precision, and ties go to the smaller id. A query never finds its own id, nor a vector of
+    another length. Rows without an id take no part, nor do vectors that are null, empty or zero or
+    hold a null or non-finite component. An id that is repeated stands once, for its least vector.
     """
     query_blocks, candidate_blocks = (
         max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates)

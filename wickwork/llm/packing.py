@@ -44,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
 
 def packing_groups(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:
-    """How many groups to pack in. A document leaves at most one sequence open, whatever its size."""
+    """How many groups to pack in. A document of any size leaves at most one sequence open."""
     return max(1, math.ceil(docs.count() / documents_per_group))
 
 

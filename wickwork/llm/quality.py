@@ -63,8 +63,8 @@ def grade_documents(
 def hashed_tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text's words and marks, each with the square root of its share.
 
-    Three tokens in a row that have occurred before add a token of their own, as no single word shows
-    that a text repeats itself.
+    Three tokens in a row that have occurred before add a token of their own, as no single word
+    shows that a text repeats itself.
     """
     tokens = _TOKEN.findall(text)
     hashes = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))

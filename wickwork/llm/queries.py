@@ -34,7 +34,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as `kind:start:end`, and counts and a digest of strict finds."""
+    """Each document's personal data as `kind:start:end`, with strict finds counted and hashed."""
 
     def listed(spans: Column) -> Column:
         fields = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
