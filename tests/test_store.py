@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
+from wickwork import Store
+from wickwork.sources import store as store_module
 from wickwork.sources.filesystem import Folder
 from wickwork.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -58,6 +61,38 @@ def test_a_labelled_write_happens_once(spark, store):
     assert rows_of(table.read()) == [(1, "one"), (1, "two")]
 
 
+def after_retention(store, table, path):
+    """A copy of the store without the folders that the table offers for deletion."""
+    expired = shutil.ignore_patterns(*(Path(folder).name for folder in table.superseded()))
+    return Store(store.spark, shutil.copytree(store.path, path, ignore=expired))
+
+
+def test_labels_outlast_compaction_and_retention(spark, store, tmp_path):
+    table = store.table("t", key=["key"])
+    for label in ("one", "two"):
+        table.upsert(pairs(spark, (1, label)), label=label)
+        table.compact()
+    table = after_retention(store, table, tmp_path / "later").table("t", key=["key"])
+    table.upsert(pairs(spark, (1, "one")), label="one")
+    assert rows_of(table.read()) == [(1, "two")]
+
+
+def test_small_commits_are_folded_without_rewriting_the_bulk(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_COMMITS", 3)
+    table, expected = store.table("t", key=["key"]), {n: f"bulk {n}" for n in range(5000)}
+    table.upsert(pairs(spark, *expected.items()))
+    bulk = set(table.read().inputFiles())
+    for batch in range(8):
+        expected[batch % 3] = f"batch {batch}"
+        table.upsert(pairs(spark, (batch % 3, f"batch {batch}")), label=f"batch{batch}")
+
+    table = after_retention(store, table, tmp_path / "later").table("t", key=["key"])
+    table.upsert(pairs(spark, (0, "a repeat")), label="batch0")
+    assert rows_of(table.read()) == list(expected.items())
+    assert len(list((tmp_path / "later" / "t").glob("commit=*"))) <= 3
+    assert {Path(file).name for file in bulk} <= {Path(f).name for f in table.read().inputFiles()}
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     stored = store.table("t").replace(pairs(spark), partition_by=["key"])
     assert (stored.dtypes, stored.count()) == ([("key", "int"), ("value", "string")], 0)

@@ -1,5 +1,6 @@
 """Each stream is run, fed more, stopped in the middle of a batch, and resumed."""
 
+from functools import partial
 from itertools import count
 
 import pytest
@@ -40,8 +41,8 @@ def test_a_replay_never_goes_back(spark, store):
     def note(batch, _):
         ranges.append(tuple(batch.agg(F.min("id"), F.max("id") + 1).first()))
 
-    stream = replay_in_order(spark.range(1200).repartition(5), ["id"], min_batches=12)
-    catch_up(for_each_batch(stream, store, "ranges", note))
+    job = partial(for_each_batch, store=store, name="ranges", apply=note)
+    replay_in_order(spark.range(1200).repartition(5), ["id"], job, min_batches=12)
     starts, ends = zip(*ranges)
     assert len(ranges) == 12
     assert (*starts, 1200) == (0, *ends)
@@ -86,17 +87,29 @@ def test_the_highest_row_of_a_minute_wins_in_any_order(store, feed):
     assert rows_of(store.table("unreadable_rows").read(), "row_id") == [(7,), (8,)]
 
 
-def test_candles_take_repeats_once_and_set_late_ticks_aside(store, feed):
+@pytest.mark.parametrize("stopped", ["tick_candles", "tick_candles_seen_ticks"])
+def test_candles_take_repeats_once_and_set_late_ticks_aside(store, feed, stopped):
     first = tick(2, "02:30:30", 20, "02:30:31")
     catch_up(ticks.build_candles(feed("ticks", first), store))
     later = [first, tick(1, "02:30:10", 10, "02:40:10"), tick(3, "02:30:00", 99, "02:40:11")]
-    stop_and_resume(ticks.build_candles(feed("ticks", *later), store), "tick_candles")
+    stop_and_resume(ticks.build_candles(feed("ticks", *later), store), stopped)
 
     minute = at("2023-03-12 02:30")
     assert rows_of(ticks.read_candles(store)) == [("A", minute, 10, 20, 10, 20, 2, 2)]
     assert rows_of(store.table("late_ticks").read(), "tick_id") == [(3,)]
 
 
+def test_a_feed_that_lags_by_days_loses_no_tick_and_repeats_none(store, feed):
+    ahead = (9, "B", "2023-03-15 12:00", 7, 1, "2023-03-15 12:00")
+    behind, its_neighbour = tick(1, "09:00", 10, "09:00"), tick(2, "09:00:30", 20, "09:01")
+    for delivery in ([ahead], [behind], [ahead, behind, its_neighbour]):
+        stream = feed("ticks", *delivery)
+        for job in (ticks.build_candles, ticks.track_sessions):
+            catch_up(job(stream, store))
+    for read in (ticks.read_candles, ticks.read_sessions):
+        assert rows_of(read(store), "symbol", "tick_count") == [("A", 2), ("B", 1)]
+
+
 def test_a_late_tick_joins_two_sessions(store, feed):
     times = ["09:00", "09:10", "09:15:01"]
     on_time = [tick(number, time, number, time) for number, time in enumerate(times)]
@@ -125,6 +138,10 @@ def test_open_trades_survive_a_stop(store, feed):
     journal = trades.read_journal(store)
     assert rows_of(journal, "entry_bar_id", "utility_pips") == [(1, 10), (4, None)]
 
+    with pytest.raises(Exception, match="A goes back from bar_id 4 to 0"):
+        catch_up(deliver((0, "05 09:00", 200)))
+    assert rows_of(trades.read_journal(store)) == rows_of(journal)
+
 
 def test_either_half_of_a_trade_can_wait_through_a_stop(store, feed):
     def deliver(entries, levels):

@@ -1,5 +1,7 @@
 """Queries that feed an input table through a streaming job and return the table that it keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.queries import shared_sql as sql
@@ -11,9 +13,7 @@ from wickwork.streaming import candles, ticks, trades
 from wickwork.streaming.feeds import replay_in_order, stream_table
 from wickwork.streaming.runner import catch_up
 
-
-def _tick_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_in_order(read_table(spark, data_dir, "ticks"), ["received_at", "tick_id"])
+_ARRIVAL = ("received_at", "tick_id")
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ QUALIFY row_id = max(row_id) OVER same_minute
 def stream_candles_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute candles from a live tick feed, without the ticks that come over ten minutes late."""
     store = Store.temporary(spark)
-    catch_up(ticks.build_candles(_tick_feed(spark, data_dir), store))
+    feed = read_table(spark, data_dir, "ticks")
+    replay_in_order(feed, _ARRIVAL, partial(ticks.build_candles, store=store))
     return ticks.read_candles(store).drop("volume")
 
 
@@ -64,7 +65,8 @@ SELECT * EXCLUDE (volume) FROM ({sql.tick_candles("received_at <= tick_time + IN
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each symbol's feed is alive, with outages between them."""
     store = Store.temporary(spark)
-    catch_up(ticks.track_sessions(_tick_feed(spark, data_dir), store))
+    feed = read_table(spark, data_dir, "ticks")
+    replay_in_order(feed, _ARRIVAL, partial(ticks.track_sessions, store=store))
     return ticks.read_sessions(store)
 
 
@@ -84,9 +86,9 @@ GROUP BY symbol, outages
 
 def stream_backtest_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 09:00 buy run live on arriving candles, with its open and closed trades."""
-    feed = replay_in_order(read_table(spark, data_dir, "candles"), ["bar_id"])
     store = Store.temporary(spark)
-    catch_up(trades.trade_live(feed, MORNING_BUY, store))
+    job = partial(trades.trade_live, strategy=MORNING_BUY, store=store)
+    replay_in_order(read_table(spark, data_dir, "candles"), ["bar_id"], job)
     return trades.read_journal(store)
 
 

@@ -41,17 +41,21 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._entry(f"{name}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._entry(name)):
-            raise OSError(f"could not create {self.path_of(name)}")
+        self.rename(draft, name)
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._files.setTimes(self._entry(name), epoch_millis, -1)
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not create {self.path_of(new_name)}")
+
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and everything below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))

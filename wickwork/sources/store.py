@@ -3,8 +3,10 @@
 Spark's overwrite mode deletes the old files before it writes the new ones. Here every write goes
 to a new numbered folder instead, which counts only once a marker file appears in it:
 
-    journal/commit=0000000007-full/_schema.json
-    journal/commit=0000000008-more-batch41/_schema.json
+    journal/commit=0000000007-full/_schema.json           the whole table
+    journal/commit=0000000008-more-batch41/_schema.json   further rows, with a label
+    journal/commit=0000000024-since8/_schema.json         commits 8 to 23, folded into one
+    journal/commit=0000000025-joint-<run>/_schema.json    the whole table, once _runs/<run> exists
 
 Nothing is ever deleted; `Table.superseded` lists what a retention job may remove. A table takes
 one writer at a time.
@@ -15,16 +17,22 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickwork.operators.joins import lookup_table
 from wickwork.sources.filesystem import Folder
 from wickwork.sources.scratch import scratch_path
 
 _MARKER = "_schema.json"
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|more)(?:-(\w+))?")
+_RUNS = "_runs"
+_LABELS = "_labels"
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|joint|more|since\d+)(?:-(\w+))?")
+
+MOST_COMMITS = 16
 
 Publish = Callable[[str, DataFrame], DataFrame]
 
@@ -42,38 +50,39 @@ class _Commit(NamedTuple):
     def marker(self) -> str:
         return f"{self.name}/{_MARKER}"
 
+    @property
+    def since(self) -> int:
+        """The number of the oldest commit that this one stands for."""
+        if self.kind in ("full", "joint"):
+            return 0
+        return self.number if self.kind == "more" else int(self.kind.removeprefix("since"))
+
 
 class Table:
     """One stored table. With a `key`, newer rows replace all older rows that share their key.
 
     A write may carry a `label`, such as a micro-batch's number. Repeating a labelled write changes
-    nothing, which is what makes a retry safe.
+    nothing, which is what makes a retry safe. Labels outlast the folders that they came with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(self, store: "Store", name: str, key: Sequence[str] = ()) -> None:
         self.key = list(key)
-        self._folder = Folder(spark, path)
+        self._folder = Folder(store.spark, f"{store.path}/{name}")
+        self._runs = Folder(store.spark, f"{store.path}/{_RUNS}")
 
     def exists(self) -> bool:
-        return any(self._folder.has(commit.marker) for commit in self._attempts())
+        return any(map(self._counts, reversed(self._attempts())))
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
-        return any(self._folder.has(c.marker) for c in self._attempts() if c.label == label)
+        attempts = (commit for commit in self._attempts() if commit.label == label)
+        return any(map(self._counts, attempts)) or self._folder.has(f"{_LABELS}/{label}")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._current()
-        if not commits:
+        if not (commits := self._current()):
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        schema = self._schema(commits[-1])
-        rows = self._scan(commits, schema)
-        if self.key and len(commits) > 1:
-            changes = self._scan(commits[1:], schema)
-            newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            same_key = [rows[name] == newest[name] for name in self.key]
-            rows = rows.join(newest, [*same_key, rows["commit"] < newest["commit"]], "left_anti")
-        return rows.select(*schema.names)
+        return self._merged(commits)
 
     def create_if_missing(self, schema: str) -> None:
         """Make the table readable, as an empty one, before its first rows arrive."""
@@ -107,16 +116,16 @@ class Table:
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """Folders older than the last replacement, which new readers no longer use."""
+        """Folders that have been replaced, folded or abandoned, which new readers do not use."""
         current = self._current()
-        older = [c for c in self._attempts() if current and c.number < current[0].number]
-        return [self._folder.path_of(commit.name) for commit in older]
+        older = [c for c in self._attempts() if current and c.number < current[-1].number]
+        return [self._folder.path_of(commit.name) for commit in older if commit not in current]
 
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
-        """Write a replacement that stays invisible; return it and the call that publishes it."""
-        commit = self._write(rows, "full", (), None)
-        staged = self._scan([commit], rows.schema).select(*rows.columns)
-        return staged, lambda: self._mark(commit, rows.schema)
+    def stage(self, rows: DataFrame, run: str) -> DataFrame:
+        """Write a replacement that counts once `run` is marked, and return it as read back."""
+        commit = self._write(rows, "joint", (), run)
+        self._mark(commit, rows.schema)
+        return self._scan([commit], rows.schema).select(*rows.columns)
 
     def _add(self, rows: DataFrame, label: str | None) -> None:
         if commits := self._current():
@@ -124,6 +133,28 @@ class Table:
             if stored != added:
                 raise ValueError(f"{self._folder.path} holds {stored} and cannot take {added}")
         self._commit(rows, "more", (), label)
+        if len(self._current()) > MOST_COMMITS:
+            self._fold_newest()
+
+    def _fold_newest(self) -> None:
+        """Merge the newest commits, back to one that dwarfs them, so rows are seldom rewritten."""
+        commits = self._current()
+        sizes = [self._folder.size_of(commit.name) for commit in commits]
+        first = len(commits) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._commit(self._merged(commits[first:]), f"since{commits[first].since}", (), None)
+
+    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The changed keys are found first, so that the bulk need not be shuffled to drop them."""
+        schema = self._schema(commits[-1])
+        rows = self._scan(commits, schema)
+        if self.key and len(commits) > 1:
+            changes = self._scan(commits[1:], schema)
+            newest = lookup_table(changes.groupBy(*self.key).agg(F.max("commit").alias("commit")))
+            same_key = [rows[name] == newest[name] for name in self.key]
+            rows = rows.join(newest, [*same_key, rows["commit"] < newest["commit"]], "left_anti")
+        return rows.select(*schema.names)
 
     def _commit(
         self, rows: DataFrame, kind: str, partition_by: Sequence[str], label: str | None
@@ -145,8 +176,19 @@ class Table:
         return commit
 
     def _mark(self, commit: _Commit, schema: StructType) -> None:
+        for replaced in self._current() if commit.kind != "more" else ():
+            if replaced.label and replaced.kind != "joint":
+                self._remember(replaced.label)
         self._folder.write_text(commit.marker, schema.json())
 
+    def _remember(self, label: str) -> None:
+        if not self._folder.has(note := f"{_LABELS}/{label}"):
+            self._folder.write_text(note, "")
+
+    def _counts(self, commit: _Commit) -> bool:
+        is_published = commit.kind != "joint" or self._runs.has(commit.label)
+        return is_published and self._folder.has(commit.marker)
+
     def _schema(self, commit: _Commit) -> StructType:
         return StructType.fromJson(json.loads(self._folder.read_text(commit.marker)))
 
@@ -156,13 +198,11 @@ class Table:
         return [_Commit(int(match[1]), match[2], match[3]) for match in matches]
 
     def _current(self) -> list[_Commit]:
-        """The completed writes from the last replacement on, oldest first."""
+        """The completed writes that no later one stands for, oldest first."""
         commits = []
         for commit in reversed(self._attempts()):
-            if self._folder.has(commit.marker):
+            if (not commits or commit.number < commits[-1].since) and self._counts(commit):
                 commits.append(commit)
-                if commit.kind == "full":
-                    break
         return commits[::-1]
 
     def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
@@ -183,22 +223,15 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", key)
+        return Table(self, name, key)
 
     @contextmanager
     def replacing(self) -> Iterator[Publish]:
-        """Replace several tables, none of which changes unless the whole block succeeds.
+        """Replace several tables in one step, by a single marker, once the whole block succeeds.
 
         Yields `publish(name, rows)`, which writes the rows and returns them as read back, so each
         stage of a job builds on this run's tables and never on an earlier run's.
         """
-        pending = []
-
-        def publish(name: str, rows: DataFrame) -> DataFrame:
-            staged, commit = self.table(name).stage(rows)
-            pending.append(commit)
-            return staged
-
-        yield publish
-        for commit in pending:
-            commit()
+        run = uuid4().hex
+        yield lambda name, rows: self.table(name).stage(rows, run)
+        Folder(self.spark, f"{self.path}/{_RUNS}").write_text(run, "")

@@ -1,13 +1,16 @@
 """Input tables as streams, for backfills and for trying a live job on past data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.sources.datasets import SCHEMAS
 from wickwork.sources.filesystem import Folder
 from wickwork.sources.scratch import scratch_path
+from wickwork.streaming.runner import catch_up
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _ROWS_PER_FILE = 500_000
@@ -22,18 +25,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], min_batches: int = 2) -> DataFrame:
-    """`rows` as a stream in which no micro-batch goes back in `order`."""
+def replay_in_order(
+    rows: DataFrame,
+    order: Sequence[str],
+    job: Callable[[DataFrame], DataStreamWriter],
+    min_batches: int = 2,
+) -> None:
+    """Run a streaming job over `rows`, such that no micro-batch goes back in `order`.
+
+    A file source goes by file times, which object stores do not let us set. So each range of rows
+    is released to the stream only after the job has finished the one before it.
+    """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "replay"))
     cores, files = spark.sparkContext.defaultParallelism, ceil(rows.count() / _ROWS_PER_FILE)
-    files_per_batch = cores if files > 1 else 1
-    batches = max(min_batches, ceil(files / cores))
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder.path)
-
-    # File sources go by modification time, and files are named part-<number of their range>-...
+    if files:
+        files_per_batch = cores if files > 1 else 1
+        ranges = max(min_batches, ceil(files / cores)) * files_per_batch
+        batch = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_batch))
+        held = rows.repartitionByRange(ranges, *order).withColumn("held", batch)
+        held.write.partitionBy("held").parquet(folder.path)
+    else:
+        # One empty batch lets the job create its tables.
+        rows.write.parquet(folder.path_of("held=0"))
+
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
+    writer = job(reader.parquet(folder.path_of("released-*")))
     for name in folder.names():
-        if name.startswith("part-"):
-            folder.set_modified(name, 1000 * (int(name.split("-")[1]) + 1))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(folder.path)
+        if name.startswith("held="):
+            folder.rename(name, name.replace("held=", "released-"))
+            catch_up(writer)

@@ -1,12 +1,12 @@
-"""Streams over a live tick feed, which comes in `received_at` order with repeats and late ticks."""
+"""Streams over a live tick feed. Ticks may come in any order, however late, and more than once."""
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.functions.clock import minutes, period_start, seconds_between, wall_clock
+from wickwork.functions.clock import minute_number, minutes, period_start, wall_clock
 from wickwork.operators.candles import (
     MINUTE_KEY,
     finished,
@@ -20,9 +20,6 @@ from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
 from wickwork.streaming.runner import fold_minutes, for_each_batch
 
-# How long a tick is remembered. It exceeds the hour by which the wall clock goes back in autumn.
-_REPEAT_HORIZON = "2 hours"
-
 
 def build_candles(ticks: DataFrame, store: Store, late_minutes: int = 10) -> DataStreamWriter:
     """Keep the minute candles that `read_candles` returns current, the unfinished minute included.
@@ -32,15 +29,12 @@ def build_candles(ticks: DataFrame, store: Store, late_minutes: int = 10) -> Dat
     """
 
     def update(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
-        if batch.isEmpty() and _candle_table(store).exists():
-            return
         is_late = F.col("received_at") > F.col("tick_time") + minutes(late_minutes)
         store.table("late_ticks").append(batch.filter(is_late), label=label)
         partial = merge_unfinished(ticks_as_candles(batch.filter(~is_late)))
         fold_minutes(_candle_table(store), partial, merge_unfinished, label)
 
-    return for_each_batch(_each_tick_once(ticks), store, "tick_candles", update)
+    return _for_new_ticks(ticks, store, "tick_candles", update)
 
 
 def read_candles(store: Store) -> DataFrame:
@@ -60,12 +54,10 @@ def track_sessions(ticks: DataFrame, store: Store, gap_minutes: int = 5) -> Data
         table = _session_table(store)
         pieces = checkpoint(_bursts(batch, gap_minutes))
         if table.exists():
-            if pieces.isEmpty():
-                return
             pieces = pieces.unionByName(_sessions_near(pieces, read_sessions(store), gap))
         table.upsert(_merge_pieces(pieces, gap), label=label)
 
-    return for_each_batch(_each_tick_once(ticks), store, "sessions", update)
+    return _for_new_ticks(ticks, store, "sessions", update)
 
 
 def read_sessions(store: Store) -> DataFrame:
@@ -81,16 +73,30 @@ def _session_table(store: Store) -> Table:
     return store.table("feed_sessions", key=["symbol", "first_time"])
 
 
-def _each_tick_once(ticks: DataFrame) -> DataFrame:
-    # A watermark needs an instant, and a cast would depend on the session's time zone.
-    arrival = F.timestamp_seconds(seconds_between(wall_clock(datetime(1900, 1, 1)), "received_at"))
-    return (
-        usable_ticks(ticks)
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", _REPEAT_HORIZON)
-        .dropDuplicates(["tick_id", "arrival"])
-        .drop("arrival")
-    )
+def _for_new_ticks(
+    ticks: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """Like `for_each_batch`, but every usable tick reaches `apply` exactly once.
+
+    A watermark would drop the ticks of a feed that lags, so the ids seen are kept in a table.
+    Copies of a tick share their `received_at`, which limits the lookup to the files of the batch's
+    minutes.
+    """
+    arrival = minute_number("received_at").alias("arrival")
+
+    def update(batch: DataFrame, label: str) -> None:
+        seen = store.table(f"{name}_seen_ticks")
+        new = materialize(usable_ticks(batch).distinct())
+        if seen.exists():
+            minutes_of_batch = new.agg(F.min(arrival), F.max(arrival)).first()
+            earlier = seen.read().filter(F.col("arrival").between(*minutes_of_batch))
+            new = materialize(new.join(earlier, "tick_id", "left_anti"))
+            if new.isEmpty():
+                return
+        apply(new, label)
+        seen.append(new.select("tick_id", arrival), label=label)
+
+    return for_each_batch(ticks, store, name, update)
 
 
 def _bursts(ticks: DataFrame, gap_minutes: int) -> DataFrame:

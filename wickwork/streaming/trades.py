@@ -19,10 +19,14 @@ def trade_live(candles: DataFrame, strategy: Strategy, store: Store) -> DataStre
 
     Unlike in a backtest, a candle that arrived before an entry never closes it. Open trades wait in
     a table, and not in one task's state per symbol, so a busy symbol is spread over the cluster.
+    A batch that goes back in a symbol's ids stops the stream before it changes anything.
     """
 
     def advance(batch: DataFrame, label: str) -> None:
-        waiting = store.table("live_open_trades")
+        waiting, progress = store.table("live_open_trades"), store.table("live_last_ids")
+        if progress.has_label(label):
+            return
+        last_ids = _last_ids(batch, progress)
         trades = strategy_trades(batch, strategy)
         if waiting.exists():
             trades = trades.unionByName(waiting.read())
@@ -30,10 +34,22 @@ def trade_live(candles: DataFrame, strategy: Strategy, store: Store) -> DataStre
         settled = checkpoint(with_profit(exits))
         store.table("live_closed_trades").append(closed(settled), label=label)
         waiting.replace(settled.filter(F.isnull("exit_time")).select(trades.columns), label=label)
+        progress.replace(last_ids, label=label)
 
     return for_each_batch(candles, store, "live", advance)
 
 
+def _last_ids(batch: DataFrame, progress: Table) -> DataFrame:
+    """Each symbol's highest `bar_id` after this batch, which must lie wholly beyond the last."""
+    ids = batch.groupBy("symbol").agg(F.min("bar_id").alias("first"), F.max("bar_id").alias("last"))
+    if not progress.exists():
+        return ids.select("symbol", F.col("last").alias("bar_id"))
+    both = checkpoint(ids.join(progress.read(), "symbol", "full"))
+    if back := both.filter(F.col("first") <= F.col("bar_id")).first():
+        raise ValueError(f"{back.symbol} goes back from bar_id {back.bar_id} to {back.first}")
+    return both.select("symbol", F.greatest("last", "bar_id").alias("bar_id"))
+
+
 def read_journal(store: Store) -> DataFrame:
     """The trades that `trade_live` has opened. An open one has no exit, close or profit."""
     # A batch stores its closed trades first, so for a moment a trade can be in both tables.
