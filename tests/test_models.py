@@ -113,6 +113,14 @@ def test_day_clusters_are_the_best_of_all_possible_ones(spark, store):
     assert store.table("day_shape_centres").read().count() == 4
 
 
+@pytest.mark.parametrize("closes", [(101, 102, 500, 900), (101, 101, 500), (7,)])
+def test_day_clusters_tell_apart_days_however_close(spark, store, closes):
+    days = [(day, "A", f"2023-01-1{day}", 0, 1000, 0, close) for day, close in enumerate(closes)]
+    result = cluster_days(frame(spark, "candles", days), store)
+    pairs = set(rows_of(result, "close_position", "cluster_id"))
+    assert sorted(cluster for _, cluster in pairs) == list(range(len(set(closes))))
+
+
 def test_day_clusters_do_not_depend_on_partitioning(awkward_candles, store):
     once = rows_of(cluster_days(awkward_candles, store))
     assert once == rows_of(cluster_days(awkward_candles.repartition(7), store))
@@ -121,12 +129,18 @@ def test_day_clusters_do_not_depend_on_partitioning(awkward_candles, store):
 def test_the_search_keeps_its_budget_and_builds_on_its_best_trials(spark, awkward_data):
     candles, strategies = read_tables(spark, awkward_data, "candles", "strategies")
     trials, again = (
-        sorted(search_strategies(candles, strategies, budget=14, parents=2).collect())
+        sorted(search_strategies(candles, strategies, trials_per_generation=5, parents=2).collect())
         for _ in range(2)
     )
     assert trials == again
-    assert [trial.trial for trial in trials] == list(range(1, 15))
-    assert len({tuple(trial[name] for name in RULE) for trial in trials}) == 14
+    usable = strategies.dropna().filter(
+        "type_order IN ('buy', 'sell') AND take_profit > 0 AND stop_loss > 0 "
+        "AND start_hour BETWEEN 0 AND 23 AND start_minute BETWEEN 0 AND 59"
+    )
+    known, tried = set(rows_of(usable, *RULE)), [tuple(t[name] for name in RULE) for t in trials]
+    assert set(tried[: len(known)]) == known
+    assert [trial.trial for trial in trials] == list(range(1, len(known) + 11))
+    assert len(set(tried)) == len(tried)
 
     ranking = sorted(trials, key=lambda trial: -trial.net_pips)
     for generation in (2, 3):

@@ -11,14 +11,16 @@ from wickwork.sources.store import Store
 
 _POSITIONS = {"open_position": "first_open", "close_position": "last_close"}
 _CELLS_PER_AXIS = 100
+# The share of the squared distance that another pass over the days must be expected to save.
+_LEAST_GAIN = 1e-4
 
 
 def cluster_days(candles: DataFrame, store: Store, clusters: int = 4) -> DataFrame:
     """Each day that has a range, with its two positions and cluster. Replaces `day_shape_centres`.
 
-    Both positions lie between 0 and 1, so one pass reduces any number of days to a grid of about
-    10,000 weighted cells. Restarts on that grid, which guard against a poor local optimum, are then
-    nearly free, and no partitioning can change the outcome.
+    Restarts on a grid of about 10,000 weighted cells, which guard against a poor local optimum,
+    give the starting centres. K-means passes over all days finish them. Means are summed as
+    decimals, so no partitioning can change the outcome.
     """
     top, bottom = F.col("top"), F.col("bottom")
     positions = [
@@ -27,7 +29,8 @@ def cluster_days(candles: DataFrame, store: Store, clusters: int = 4) -> DataFra
     ]
     moving_days = daily_candles(candles).filter(top > bottom)
     days = materialize(moving_days.select("symbol", "bar_date", *positions))
-    clustered = days.withColumn("cluster_id", _nearest(_centres(days, clusters)))
+    centres = _settle(days, _starting_centres(days, clusters), clusters)
+    clustered = days.withColumn("cluster_id", _nearest(centres))
     store.table("day_shape_centres").replace(
         clustered.groupBy("cluster_id").agg(
             F.count("*").alias("days"), *(F.avg(name).alias(name) for name in _POSITIONS)
@@ -36,21 +39,57 @@ def cluster_days(candles: DataFrame, store: Store, clusters: int = 4) -> DataFra
     return clustered
 
 
-def _centres(days: DataFrame, clusters: int) -> np.ndarray:
-    exact_means = [F.avg(F.col(name).cast("decimal(10,9)")).cast("double") for name in _POSITIONS]
-    cells = (
-        days.groupBy(*(F.floor(F.col(name) * _CELLS_PER_AXIS) for name in _POSITIONS))
-        .agg(F.array(*exact_means, F.count("*")).alias("cell"))
-        .collect()
-    )
+def _starting_centres(days: DataFrame, clusters: int) -> np.ndarray:
+    extent = days.agg(F.greatest(*(F.max(name) - F.min(name) for name in _POSITIONS))).first()[0]
+    cell = [F.floor(F.col(name) * _CELLS_PER_AXIS / (extent or 1)) for name in _POSITIONS]
+    cells = days.groupBy(*cell).agg(F.array(*_means(), F.count("*")).alias("cell")).collect()
     grid = np.array(sorted(row["cell"] for row in cells)).reshape(-1, len(_POSITIONS) + 1)
     return best_centres(grid[:, :-1], grid[:, -1], clusters)
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _settle(days: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
+    """Move centres to their days' means. A missing cluster starts at the worst-fitted day."""
+    while len(centres):
+        distance = F.array_min(_squared_distances(centres))
+        groups = (
+            days.groupBy(_nearest(centres).alias("cluster"))
+            .agg(
+                F.count("*").alias("days"),
+                F.array(*_means()).alias("mean"),
+                F.sum(_exact(distance)).cast("double").alias("spread"),
+                F.max(F.array(distance, *_POSITIONS)).alias("farthest"),
+            )
+            .toArrow()
+            .sort_by("cluster")
+            .to_pydict()
+        )
+        means, (farthest, *outlier) = np.array(groups["mean"]), max(groups["farthest"])
+        gain = np.square(means - centres[groups["cluster"]]).sum(axis=1) @ groups["days"]
+        if len(means) < clusters and farthest > 0:
+            centres = np.vstack([centres[groups["cluster"]], outlier])
+        elif gain > _LEAST_GAIN * sum(groups["spread"]) > 0:
+            centres = means
+        else:
+            break
+    return centres
+
+
+def _means() -> list[Column]:
+    return [(F.sum(_exact(F.col(name))).cast("double") / F.count("*")) for name in _POSITIONS]
+
+
+def _exact(value: Column) -> Column:
+    return value.cast("decimal(25,24)")
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
     squared = [
         sum((F.col(name) - place) ** 2 for name, place in zip(_POSITIONS, centre))
         for centre in centres.tolist()
     ]
-    distances = F.array(*squared).cast("array<double>")
+    return F.array(*squared).cast("array<double>")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -2,22 +2,20 @@
 
 import random
 from collections.abc import Sequence
-from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.metrics import outcome_totals
+from wickwork.operators.ordered import numbered
 from wickwork.plans.sweeps import runnable, sweep_results
 from wickwork.sources.scratch import checkpoint
 from wickwork.strategy import MORNING_BUY, RULE, SIDES
 
-_TRIAL_SCHEMA = (
-    "trial int, generation int, parent_trial int, "
-    "start_hour int, start_minute int, type_order string, take_profit int, stop_loss int"
-)
+_TRIAL = ("trial", "generation", "parent_trial", *RULE)
+_RULE_SCHEMA = "start_hour int, start_minute int, type_order string, take_profit int, stop_loss int"
 _TOTALS = ["closed_trades", "win_trades", "net_pips"]
 _MINUTE_SHIFTS = (-120, -60, -30, 0, 0, 30, 60, 120)
 
@@ -34,47 +32,72 @@ def search_strategies(
     candles: DataFrame,
     known_strategies: DataFrame,
     *,
-    budget: int = 48,
-    generations: int = 3,
+    generations: int = 2,
+    trials_per_generation: int = 16,
     parents: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """One row per trial, with its net pips over all symbols; `is_best` marks the winner.
 
-    The first generation is drawn from `known_strategies`, and each later one varies the best
-    `parents` so far. A generation is one sweep over all candles, and no rule is tried twice. Only
-    the parents come back from the cluster. The same seed gives the same trials.
+    Every known rule with a real time and positive distances is scored first, so the winner is never
+    worse than one of them. Each of the further `generations` varies the best `parents` so far, in
+    one sweep over all candles. No rule is tried twice, and only the parents come back from the
+    cluster. The same seed gives the same trials.
     """
-    chance = random.Random(seed)
-    size = ceil(budget / generations)
-    starts = _starting_rules(known_strategies, size, seed)
-    proposed: dict[Rule, int | None] = dict.fromkeys(starts)
-    best = [(rule, None) for rule in starts]
-    trials = None
-    for generation, done in enumerate(range(0, budget, size), start=1):
-        while len(proposed) < min(done + size, budget):
-            rule, parent_trial = chance.choice(best)
-            proposed.setdefault(_vary(rule, chance, proposed), parent_trial)
+    spark, chance = candles.sparkSession, random.Random(seed)
+    trials = _score(_known_trials(known_strategies), candles)
+    for generation in range(2, generations + 2):
+        offspring = _offspring(_leaders(trials, parents), trials, trials_per_generation, chance)
         batch = [
-            {"trial": trial, "generation": generation, "parent_trial": parent, **rule._asdict()}
-            for trial, (rule, parent) in enumerate(proposed.items(), start=1)
-            if trial > done
+            dict(zip(_TRIAL, (trial, generation, parent, *rule)))
+            for trial, (rule, parent) in enumerate(offspring.items(), start=trials.count() + 1)
         ]
-        scored = _score(batch, candles)
-        trials = scored if trials is None else trials.union(scored)
-        leaders = trials.orderBy(F.desc("net_pips"), "trial").take(parents)
-        best = [(Rule(*(row[name] for name in RULE)), row["trial"]) for row in leaders]
-    return trials.withColumn("is_best", F.col("trial") == best[0][1])
+        schema = f"trial int, generation int, parent_trial int, {_RULE_SCHEMA}"
+        proposed = spark.createDataFrame(pa.Table.from_pylist(batch), schema)
+        trials = trials.union(_score(proposed, candles))
+    [(_, winner)] = _leaders(trials, 1)
+    return trials.withColumn("is_best", F.col("trial") == winner)
 
 
-def _starting_rules(strategies: DataFrame, count: int, seed: int) -> list[Rule]:
+def _known_trials(strategies: DataFrame) -> DataFrame:
     real_time = F.col("start_hour").between(0, 23) & F.col("start_minute").between(0, 59)
-    sensible = runnable(strategies).filter(real_time & (F.least("take_profit", "stop_loss") > 0))
-    drawn = sensible.select(*RULE).distinct().orderBy(F.xxhash64(*RULE, F.lit(seed))).take(count)
-    return [Rule(*row) for row in drawn] or [Rule(*(getattr(MORNING_BUY, name) for name in RULE))]
+    usable = runnable(strategies).filter(real_time & (F.least("take_profit", "stop_loss") > 0))
+    if usable.isEmpty():
+        default = Rule(*(getattr(MORNING_BUY, name) for name in RULE))
+        usable = _rule_table(strategies.sparkSession, [default])
+    rules = usable.select(*RULE).distinct().withColumn("generation", F.lit(1))
+    return (
+        numbered(rules, ["generation"], RULE)
+        .withColumns({"trial": F.col("id").cast("int"), "parent_trial": F.lit(None).cast("int")})
+        .select(*_TRIAL)
+    )
+
+
+def _leaders(trials: DataFrame, count: int) -> list[tuple[Rule, int]]:
+    best = trials.orderBy(F.desc("net_pips"), "trial").take(count)
+    return [(Rule(*(row[name] for name in RULE)), row["trial"]) for row in best]
+
+
+def _offspring(
+    leaders: Sequence[tuple[Rule, int]], trials: DataFrame, count: int, chance: random.Random
+) -> dict[Rule, int]:
+    """`count` untried rules with their parents' trials. The cluster says which have been tried."""
+    offspring, seen = {}, {rule for rule, _ in leaders}
+    while len(offspring) < count:
+        for parent, trial in chance.choices(leaders, k=count - len(offspring)):
+            seen.add(child := _vary(parent, chance, seen))
+            offspring[child] = trial
+        proposed = F.broadcast(_rule_table(trials.sparkSession, list(offspring)))
+        for tried in trials.join(proposed, list(RULE)).select(*RULE).collect():
+            del offspring[Rule(*tried)]
+    return offspring
+
+
+def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([r._asdict() for r in rules]), _RULE_SCHEMA)
 
 
-def _vary(rule: Rule, chance: random.Random, tried: dict[Rule, int | None]) -> Rule:
+def _vary(rule: Rule, chance: random.Random, tried: set[Rule]) -> Rule:
     """A rule near `rule`, straying further for as long as it lands on one already tried."""
 
     def stretch(pips: int) -> int:
@@ -87,8 +110,7 @@ def _vary(rule: Rule, chance: random.Random, tried: dict[Rule, int | None]) -> R
     return rule
 
 
-def _score(batch: Sequence[dict], candles: DataFrame) -> DataFrame:
-    trials = candles.sparkSession.createDataFrame(pa.Table.from_pylist(batch), _TRIAL_SCHEMA)
+def _score(trials: DataFrame, candles: DataFrame) -> DataFrame:
     strategies = trials.withColumns({"strategy_id": F.col("trial"), "lot_size": F.lit(1)})
     totals = (
         sweep_results(strategies, candles)
