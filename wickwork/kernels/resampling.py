@@ -5,21 +5,34 @@ import pandas as pd
 
 # Enough for a 5th percentile to lie between the true 2nd and 8th by eight standard errors.
 RESAMPLES = 4000
+_VALUES_PER_BLOCK = 256
 
 
-def resample_means(seeds: pd.Series, strata: pd.Series) -> pd.DataFrame:
+def resample_means(seeds: pd.Series, values: pd.Series, counts: pd.Series) -> pd.DataFrame:
     """Per run, two percentiles of its resampled mean profit and the chance that it is negative.
 
-    A run is a few strata of (trades, mean, variance) in cents. Drawing how often each stratum is
-    picked costs the same for ten trades as for a billion.
+    A run is a histogram of profits in cents. Drawing how often each value is picked costs the same
+    for ten trades as for a billion.
     """
     results = []
-    for seed, run in zip(seeds, strata):
-        weight, mean, variance = np.stack(run).T
-        trades = int(weight.sum())
-        chance = np.random.default_rng(int(seed) % 2**64)
-        picks = chance.multinomial(trades, weight / trades, RESAMPLES)
-        totals = picks @ mean + np.sqrt(picks @ variance) * chance.standard_normal(RESAMPLES)
-        low, high = np.quantile(totals, [0.05, 0.95], method="inverted_cdf") / (100 * trades)
+    for seed, cents, weights in zip(seeds, values, counts):
+        totals = _resampled_totals(cents, weights, np.random.default_rng(int(seed) % 2**64))
+        low, high = np.quantile(totals, [0.05, 0.95], method="inverted_cdf") / (100 * weights.sum())
         results.append((low, high, np.mean(totals < 0)))
     return pd.DataFrame(results, columns=["low_mean", "high_mean", "loss_chance"])
+
+
+def _resampled_totals(
+    values: np.ndarray, counts: np.ndarray, chance: np.random.Generator
+) -> np.ndarray:
+    """One multinomial draw per resample, made in blocks that each take their share of the picks."""
+    trades_left = counts.sum()
+    picks_left, totals = np.full(RESAMPLES, trades_left), np.zeros(RESAMPLES, np.int64)
+    for start in range(0, len(values), _VALUES_PER_BLOCK):
+        block = slice(start, start + _VALUES_PER_BLOCK)
+        trades = counts[block].sum()
+        picks = chance.binomial(picks_left, trades / trades_left)
+        totals += chance.multinomial(picks, counts[block] / trades) @ values[block]
+        picks_left -= picks
+        trades_left -= trades
+    return totals

@@ -1,31 +1,20 @@
 """Bootstrap confidence intervals, to tell a run's edge from luck."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.trading import PIP_TOTAL, cents
 from wickwork.kernels.resampling import resample_means
 from wickwork.session import shuffle_partitions
 
-_EXACT_VALUES_PER_END = 16
-
 
 def mean_profit_intervals(journals: DataFrame) -> DataFrame:
     """Per run, a 90% interval for the mean profit per trade, and the chance that it is negative.
 
-    Spark reduces each run to a histogram. The most extreme profits, which shape the interval and
-    for a fixed bracket are all there is, stay as they are. The others form strata that double in
-    size towards the middle and are drawn by mean and variance. The run's id seeds its draws.
+    Spark reduces each run to a histogram, whose length is bounded by the amounts that a profit can
+    take and not by the trades. Resamples are drawn from all of it, seeded by the run's id.
     """
-    run = Window.partitionBy("run_id")
-    from_low = F.row_number().over(run.orderBy("booked_pips"))
-    from_high = F.count("*").over(run) + 1 - from_low
-    depth = F.least(from_low, from_high)
-    band = F.when(depth <= _EXACT_VALUES_PER_END, depth).otherwise(F.pow(2, F.ceil(F.log2(depth))))
-
-    weight, value = F.col("count"), cents(F.col("booked_pips")).cast("decimal(18,0)")
-    trades, net, squares = F.sum(weight), F.sum(value * weight), F.sum(value * value * weight)
-    variance = (trades * squares - net * net).cast("double") / trades / trades
+    bar = F.struct(cents(F.col("booked_pips")).alias("cents"), "count")
     resample = F.pandas_udf(resample_means, "low_mean double, high_mean double, loss_chance double")
     return (
         journals.filter(F.isnotnull("booked_pips"))
@@ -33,19 +22,12 @@ def mean_profit_intervals(journals: DataFrame) -> DataFrame:
         .count()
         # The rows are few but costly, so they are spread out by count rather than by size.
         .repartition(shuffle_partitions(journals.sparkSession), "run_id")
-        .withColumn("stratum", F.when(from_low <= from_high, -band).otherwise(band))
-        .groupBy("run_id", "stratum")
-        .agg(
-            trades.alias("trades"),
-            net.alias("net"),
-            F.array(trades, net.cast("double") / trades, variance).alias("moments"),
-        )
         .groupBy("run_id")
         .agg(
-            F.sum("trades").alias("trades"),
-            (F.sum("net") / 100).cast(PIP_TOTAL).alias("net_pips"),
-            F.sort_array(F.collect_list("moments")).alias("strata"),
+            F.sum("count").alias("trades"),
+            F.sum(F.col("booked_pips") * F.col("count")).cast(PIP_TOTAL).alias("net_pips"),
+            F.sort_array(F.collect_list(bar)).alias("histogram"),
         )
-        .withColumn("interval", resample("run_id", "strata"))
+        .withColumn("interval", resample("run_id", "histogram.cents", "histogram.count"))
         .select("run_id", "trades", "net_pips", "interval.*")
     )
