@@ -1,5 +1,6 @@
 """Batch jobs that are stopped, repeated or continued."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -28,14 +29,24 @@ def test_a_stopped_sweep_resumes_without_repeating_finished_strategies(spark, ca
     with stop_before_write("finished_strategies", skip=1):
         sweeps.store_journals(strategies, candles, store, strategies_per_step=2)
 
-    # Different prices show which strategies the second run computes.
-    cheaper = candles.withColumn("bar_open", F.lit(99).cast("decimal(6,2)")).filter("bar_id < 3")
-    journals = sweeps.store_journals(strategies, cheaper, store, strategies_per_step=2)
-    assert rows_of(journals, "strategy_id", "open_price") == [(1, 100), (2, 100), (3, 99)]
+    finished = store.table("finished_strategies", key=["strategy_id"])
+    first_attempts = rows_of(finished.read())
+    journals = sweeps.store_journals(strategies, candles.repartition(2), store)
+    assert rows_of(journals, "strategy_id", "utility_pips") == [(1, 2), (2, 3), (3, 4)]
+    assert rows_of(finished.read())[:2] == first_attempts
     skipped = store.table("skipped_strategies").read()
     assert rows_of(skipped, "strategy_id", "reason") == [(4, "bad_side")]
 
 
+def test_a_sweep_runs_again_when_a_candle_is_added_or_corrected(spark, candles, store):
+    strategies = frame(spark, "strategies", [(1, 9, 0, "buy", 1, 5, 1)])
+    corrected = candles.withColumn("bar_open", F.lit(99).cast("decimal(6,2)"))
+    versions = {candles.filter("bar_id < 3"): [100], candles: [100, 111], corrected: [99, 99]}
+    for history, opens in versions.items():
+        journals = sweeps.store_journals(strategies, history, store)
+        assert rows_of(journals, "id", "open_price") == list(enumerate(opens, start=1))
+
+
 def test_one_journal_of_a_sweep_is_replaced_alone(spark, candles, store):
     def strategies(*take_profits):
         rows = [(number, 9, 0, "buy", pips, 5, 1) for number, pips in enumerate(take_profits)]
@@ -78,6 +89,8 @@ def test_an_instalment_closes_open_trades_and_can_be_repeated(spark, candles, st
     for _ in range(2):
         incremental.advance_journal(store, MORNING_BUY, 2, frame(spark, "candles", new), candles)
         assert rows_of(table.read(), *columns) == [(1, 1, 1, 10), (3, 1, 2, -5), (4, 2, 2, 10)]
+    with pytest.raises(ValueError, match="follows the rule"):
+        incremental.advance_journal(store, replace(MORNING_BUY, stop_loss=6), 3, candles)
 
 
 def test_a_backfill_changes_nothing_when_stopped_or_repeated(spark, awkward_data, store):

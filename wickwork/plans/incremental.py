@@ -11,7 +11,7 @@ from wickwork.operators.ordered import numbered
 from wickwork.operators.trades import settle_daily, strategy_trades
 from wickwork.sources.scratch import checkpoint_few, materialize
 from wickwork.sources.store import Store, Table
-from wickwork.strategy import Strategy
+from wickwork.strategy import RULE, Strategy
 
 
 def journal_table(store: Store) -> Table:
@@ -30,8 +30,10 @@ def advance_journal(
 
     New candles must have higher ids than the `earlier_candles` of their symbol, so they cannot
     change a closed trade. A new entry may still exit on an earlier candle if it was loaded late;
-    only the earlier candles timed at or after a new entry are searched for that.
+    only the earlier candles timed at or after a new entry are searched for that. A journal keeps
+    the strategy that it began with, and refuses any other.
     """
+    _hold_to(strategy, store)
     table, label = journal_table(store), f"instalment{instalment}"
     if table.has_label(label):
         return
@@ -71,6 +73,14 @@ def split_by_load_order(candles: DataFrame, percent: int) -> tuple[DataFrame, Da
     return marked.filter(is_early).drop("boundary"), marked.filter(~is_early).drop("boundary")
 
 
+def _hold_to(strategy: Strategy, store: Store) -> None:
+    table, rule = store.table("running_rule"), " ".join(str(getattr(strategy, n)) for n in RULE)
+    if not table.exists():
+        table.replace(store.spark.sql("SELECT ? AS rule", args=[rule]))
+    elif (held := table.read().first().rule) != rule:
+        raise ValueError(f"the journal in {store.path} follows the rule {held!r}, not {rule!r}")
+
+
 def _since_first_entry(candles: DataFrame, trades: DataFrame) -> DataFrame:
     """The candles that any of the trades can see. The constant bound lets the scan skip files."""
     earliest = trades.agg(F.min("entry_time")).first()[0] or datetime.max

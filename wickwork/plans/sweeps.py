@@ -57,19 +57,20 @@ def store_journals(
     """Bring the table `sweep_journals` up to date, and return the journals of `strategies`.
 
     Strategies run in steps, and a stopped sweep resumes after its last finished step. A strategy
-    whose rule has changed since then runs again.
+    runs again if its rule or any candle has changed since then.
     """
     _report_skipped(strategies, store)
     finished = store.table("finished_strategies", key=["strategy_id"])
-    wanted = _versioned(runnable(strategies))
+    wanted, history = _versioned(runnable(strategies)), _history_version(candles)
     while True:
         pending = wanted
         if finished.exists():
-            pending = wanted.join(finished.read(), _VERSION, "left_anti")
+            current = finished.read().filter(F.col("history") == history)
+            pending = wanted.join(current, _VERSION, "left_anti")
         step = checkpoint(pending.orderBy("strategy_id").limit(strategies_per_step))
         step_size = step.count()
         if step_size or not finished.exists():
-            replace_journals(step, candles, store)
+            _replace_journals(step, candles, history, store)
         if step_size < strategies_per_step:
             return read_journals(strategies, store)
 
@@ -80,11 +81,7 @@ def replace_journals(strategies: DataFrame, candles: DataFrame, store: Store) ->
     The new journals count once `finished_strategies` names their `attempt`. That also retires the
     old rows of a strategy that now has no trades.
     """
-    attempt = F.lit(uuid4().hex).alias("attempt")
-    store.table("sweep_journals").append(_journals(strategies, candles).select("*", attempt))
-    store.table("finished_strategies", key=["strategy_id"]).upsert(
-        _versioned(runnable(strategies)).select(*_VERSION, attempt)
-    )
+    _replace_journals(strategies, candles, _history_version(candles), store)
 
 
 def read_journals(strategies: DataFrame, store: Store) -> DataFrame:
@@ -141,6 +138,22 @@ def ambiguity_bounds(results: DataFrame) -> DataFrame:
     )
 
 
+def _replace_journals(
+    strategies: DataFrame, candles: DataFrame, history: str, store: Store
+) -> None:
+    attempt = F.lit(uuid4().hex).alias("attempt")
+    store.table("sweep_journals").append(_journals(strategies, candles).select("*", attempt))
+    store.table("finished_strategies", key=["strategy_id"]).upsert(
+        _versioned(runnable(strategies)).select(*_VERSION, F.lit(history).alias("history"), attempt)
+    )
+
+
+def _history_version(candles: DataFrame) -> str:
+    """A digest of all that a journal depends on, whatever the order or layout of the rows."""
+    row = F.xxhash64("symbol", "bar_id", "bar_time", "bar_open", "bar_high", "bar_low")
+    return candles.agg(F.concat_ws(":", F.count("*"), F.bit_xor(row))).first()[0]
+
+
 def _versioned(strategies: DataFrame) -> DataFrame:
     return strategies.withColumn("rule", F.concat_ws(" ", *RULE))
 
