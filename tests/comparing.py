@@ -2,14 +2,18 @@
 
 import io
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from tests.building import settings
 from wickwork.sources.datasets import SCHEMAS
 
 
@@ -51,3 +55,30 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """The plans of all that is written or checkpointed in the block, where most work is done."""
+    plans = []
+
+    def noting(method):
+        def noted(rows: DataFrame):
+            plans.append(physical_plan(rows))
+            return method(rows)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", noting(ClassicDataFrame.checkpoint))
+        patch.setattr(ClassicDataFrame, "write", property(noting(ClassicDataFrame.write.fget)))
+        yield plans
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the plan's first scan reads from its files."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = result.select("*")
+        planned.collect()
+    scan = planned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

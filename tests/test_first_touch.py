@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of, settings
 from tests.comparing import physical_plan
 from wickwork.kernels.reach import answer_probes
+from wickwork.operators import reach
 from wickwork.operators.touch import first_touch, first_touch_daily, first_touch_since
 
 TRADES = (
@@ -142,3 +144,24 @@ def test_live_trades_ignore_candles_that_came_before_them(spark, monkeypatch, id
     trades = make_trades(candles, 200)
     joined = join(spark, partial(first_touch_since, since="entry_bar_id"), trades, candles)
     assert exits(joined) == scan_exits(trades, candles, on_arrival=True)
+
+
+@pytest.mark.parametrize("slope", [1, -1])
+def test_a_trend_is_not_copied_to_every_earlier_slice(spark, as_if_large, monkeypatch, slope):
+    later_records, lent = reach._later_records, []
+
+    def counting(*arguments):
+        records = later_records(*arguments)
+        lent.append((arguments[-1] + 1, records.count()))
+        return records
+
+    monkeypatch.setattr(reach, "_later_records", counting)
+    steps, price = spark.range(20_000).withColumn("symbol", F.lit("A")), slope * F.col("id")
+    points = steps.withColumns({"position": F.col("id"), "high": price, "low": price}).drop("id")
+    levels = {"upper": price + 1500, "lower": price - 1500}
+    found = reach.first_reach(steps, points, ["symbol"], start="id", rank_by=["position"], **levels)
+
+    expected = [(step, step + 1500 if step < 18_500 else None) for step in range(20_000)]
+    assert rows_of(found, "id", "hit_position") == expected
+    [(slices, copies)] = lent
+    assert slices >= 28 and copies <= 2 * 20_000

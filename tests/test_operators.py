@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of, settings
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, stored_plans
 from wickwork.operators.components import connected_components
 from wickwork.operators.correlation import pairwise_correlation
 from wickwork.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small, report_grid
@@ -50,6 +50,14 @@ def test_running_aggregates_equal_a_plain_window(spark, skewed, as_if_large, par
     assert rows_of(result.running(peak=highest(F.col("sum")).before()).rows) == rows_of(expected)
 
 
+def test_each_running_aggregate_adds_one_pass(skewed, as_if_large):
+    groups = OrderedGroups.of(skewed, ["key"], ["time", "id"])
+    with stored_plans() as plans:
+        for name, source in zip("abc", ["value", "a", "b"]):
+            groups = groups.running(**{name: total(F.col(source))})
+    assert [plan.count(") Range") for plan in (*plans, physical_plan(groups.rows))] == [1] * 4
+
+
 def test_neighbours_are_seen_across_cuts(skewed, as_if_large):
     def neighbours(window):
         return {"back": F.lag("id", 32).over(window), "ahead": F.lead("id", 5).over(window)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.ordered import OrderedGroups, latest
-from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.wickwork.maxBroadcastRows"
@@ -63,10 +62,6 @@ def as_of_join(
 def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """One row for each cell of a report that must list every row key under every column key.
 
-    Row keys are dealt into lanes and column keys are offered to each lane, so the cells are made by
-    many tasks and neither side has to fit in memory.
+    Both sides are lists of keys, such as symbols and strategies, and the product is the report.
     """
-    lanes = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
-    offered = columns.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(offered, "_lane").drop("_lane")
+    return rows.crossJoin(broadcast_if_small(columns))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.session import shuffle_partitions
-from wickwork.sources.scratch import checkpoint_few, materialize
+from wickwork.sources.scratch import checkpoint, checkpoint_few, materialize
 
 SLICE = "_slice"
 UNCUT = -1
@@ -141,7 +141,11 @@ class OrderedGroups:
         return rows.repartition(tasks, *self.keys, SLICE)
 
     def running(self, **columns: Running) -> "OrderedGroups":
-        """Add running aggregates. Chained calls share one shuffle and one sort."""
+        """Add running aggregates.
+
+        Chained calls share one shuffle and one sort. If groups are cut, each call first makes one
+        pass over the large ones, for what their slices carry over.
+        """
         window, start = self.within_slice, Window.unboundedPreceding
         own = {
             name: run.over_window(run.value).over(window.rowsBetween(start, run.last_row))
@@ -194,7 +198,7 @@ class OrderedGroups:
             run.over_window(F.col(name)).over(earlier).alias(f"_earlier_{name}")
             for name, run in columns.items()
         ]
-        return F.broadcast(summaries.select(*self.keys, SLICE, *carried))
+        return F.broadcast(checkpoint(summaries.select(*self.keys, SLICE, *carried)))
 
     def _edge_rows(self, count: int, direction: Callable[[str], Column], step: int) -> DataFrame:
         """The `count` rows at one end of every slice, relabelled for the slice beside that end."""

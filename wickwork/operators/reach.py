@@ -7,16 +7,14 @@ agrees with position order. Large series are cut into slices, so none has to fit
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.kernels.reach import answer_probes
-from wickwork.operators.ordered import SLICE, OrderedGroups
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_UNLIMITED_BYTES = str(2**31 - 1)
+from wickwork.operators.ordered import SLICE, UNCUT, OrderedGroups
 
 
 def first_reach(
@@ -36,7 +34,6 @@ def first_reach(
     is the least by `rank_by`. Its columns are added as `hit_<name>`, null if there is none. Nulls
     satisfy no comparison. Prices travel as doubles, which is exact up to 15 significant digits.
     """
-    _batch_by_rows(points.sparkSession)
     levels = {"high": upper} if lower is None else {"high": upper, "low": lower}
     point_fields = [field for field in points.schema if field.name not in series]
     point_columns = [field.name for field in point_fields]
@@ -63,7 +60,8 @@ def first_reach(
     rows = groups.sliced.drop("_tie")
     if groups.is_cut:
         sliced_points = rows.filter("is_point").select(*points.columns, "is_point", SLICE)
-        later = _later_records(sliced_points, series, rank_by, groups.last_slice)
+        sliced_probes = rows.filter(~F.col("is_point")).select(*series, SLICE, *levels)
+        later = _later_records(sliced_points, sliced_probes, series, rank_by, groups.last_slice)
         rows = rows.unionByName(later, allowMissingColumns=True)
 
     probe_columns = [*series, "position", *carried.values()]
@@ -87,46 +85,73 @@ def first_reach(
     )
 
 
-def _batch_by_rows(spark: SparkSession) -> None:
-    """Limit Arrow batches by their row count alone, unless the user has chosen a size in bytes.
-
-    A limit in bytes makes Spark measure the batch after every row, which for these narrow rows
-    costs more than the search itself.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _UNLIMITED_BYTES)
-
-
 def _later_records(
-    points: DataFrame, series: Sequence[str], rank_by: Sequence[str], last_slice: int
+    points: DataFrame,
+    probes: DataFrame,
+    series: Sequence[str],
+    rank_by: Sequence[str],
+    last_slice: int,
 ) -> DataFrame:
-    """For each slice, the few points of later slices that could answer one of its probes.
+    """For each slice, the points of later slices that could answer one of its probes.
 
-    Sending every slice's records to every earlier slice would be quadratic. Slices are instead
-    merged into aligned blocks of 1, 2, 4, ... and each odd block sends its records to the block
-    before it, so a slice hears from all later ones through a logarithmic number of blocks.
+    Slices are merged into aligned blocks of 1, 2, 4, ... and each odd block sends its records to
+    the block before it, so a slice hears from all later ones through a logarithmic number of
+    blocks. On a trending series every point is a record, so a slice gets only those from its
+    nearest probe level up to the first beyond its farthest. The tables of levels are bounded by the
+    slices.
     """
-    size, block = F.col("_size"), F.col("_block")
-    sizes = F.lit([1 << bit for bit in range(last_slice.bit_length())])
-    in_blocks = (
-        _records(points.filter(F.col(SLICE) > 0), [*series, SLICE], rank_by)
-        .withColumn("_size", F.explode(sizes))
-        .withColumn("_block", F.floor(F.col(SLICE) / size).cast("int"))
-        .filter(block % 2 == 1)
-    )
+    sides = [side for side in ("high", "low") if side in probes.columns]
+    block = [*series, "_size", "_block"]
+
+    def in_odd_blocks(rows: DataFrame, ahead: int) -> DataFrame:
+        sizes = F.lit([1 << bit for bit in range(last_slice.bit_length())])
+        return (
+            rows.withColumn("_size", F.explode(sizes))
+            .withColumn("_block", F.floor(F.col(SLICE) / F.col("_size")) + ahead)
+            .filter(F.col("_block") % 2 == 1)
+        )
+
+    least, greatest = ({f"_{end}_{s}": _height(s) for s in sides} for end in ("least", "greatest"))
+    ends = [*(F.min(n).alias(n) for n in least), *(F.max(n).alias(n) for n in greatest)]
+    levels = probes.filter(F.col(SLICE) != UNCUT).withColumns(least | greatest)
+    slices = in_odd_blocks(levels.groupBy(*series, SLICE).agg(*ends), ahead=1)
+    blocks = slices.groupBy(*block).agg(*ends)
+
+    is_wanted = reduce(or_, map(_answers_a_level, sides))
+    of_slices = _records(points.filter(F.col(SLICE) > 0), [*series, SLICE], rank_by, sides)
+    offered = in_odd_blocks(of_slices, ahead=0).join(F.broadcast(blocks), block).filter(is_wanted)
     return (
-        _records(in_blocks, [*series, "_size", "_block"], rank_by)
-        .withColumn(SLICE, F.explode(F.sequence((block - 1) * size, block * size - 1)))
-        .drop("_size", "_block")
+        _records(offered.select(*points.columns, "_size", "_block"), block, rank_by, sides)
+        .drop(SLICE)
+        .join(F.broadcast(slices), block)
+        .filter(is_wanted)
+        .select(*points.columns)
     )
 
 
-def _records(points: DataFrame, group: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
+def _records(
+    points: DataFrame, group: Sequence[str], rank_by: Sequence[str], sides: Sequence[str]
+) -> DataFrame:
     """Points that set a new high or low in rank order. No other can be first to reach a level."""
     by_rank = Window.partitionBy(*group).orderBy(*rank_by)
     earlier = by_rank.rowsBetween(Window.unboundedPreceding, -1)
-    new_extreme = F.col("high") > F.max("high").over(earlier)
-    if "low" in points.columns:
-        new_extreme |= F.col("low") < F.min("low").over(earlier)
-    is_record = F.coalesce(new_extreme, F.lit(True))
-    return points.withColumn("_is_record", is_record).filter("_is_record").drop("_is_record")
+    beaten = {
+        f"_beaten_{side}": F.coalesce(F.max(_height(side)).over(earlier), F.lit(float("-inf")))
+        for side in sides
+    }
+    return points.withColumns(beaten).filter(reduce(or_, map(_is_record, sides)))
+
+
+def _height(side: str) -> Column:
+    """Lows are negated, so that both sides look for a height at or above a level."""
+    return F.col(side) if side == "high" else -F.col(side)
+
+
+def _is_record(side: str) -> Column:
+    return _height(side) > F.col(f"_beaten_{side}")
+
+
+def _answers_a_level(side: str) -> Column:
+    """A record is the first to reach the levels between the height that it beats and its own."""
+    least, greatest, beaten = (F.col(f"_{name}_{side}") for name in ("least", "greatest", "beaten"))
+    return _is_record(side) & (_height(side) >= least) & (beaten < greatest)

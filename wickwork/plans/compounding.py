@@ -18,6 +18,7 @@ from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.ordered import row_count, total
 from wickwork.plans.journals import in_trade_order
 from wickwork.sources.scratch import checkpoint
+from wickwork.sources.store import Store
 
 START_BALANCE = 10_000_00
 BALANCE_PER_STAKE = 1_000_00
@@ -28,8 +29,10 @@ _ACCOUNT = ("balance", "peak", "lowest", "staked", "pips_so_far")
 
 def compound(journals: DataFrame, chunk_trades: int = 100_000) -> DataFrame:
     """Each run's final, peak and lowest balance, and how many of its trades had a stake."""
-    chunks = checkpoint(_chunks(journals, chunk_trades))
-    summaries = chunks.filter(F.col("chunk") > 0).drop("pips")
+    # Each chunk number gets a folder, so that a pass reads only those that are due.
+    table = Store.temporary(journals.sparkSession).table("chunks")
+    chunks = table.replace(_chunks(journals, chunk_trades), partition_by=["chunk"])
+    summaries = checkpoint(chunks.filter(F.col("chunk") > 0).drop("pips"))
 
     start = F.lit(START_BALANCE)
     opening = _account(start, start, start, F.lit(0), F.lit(0))
@@ -41,9 +44,10 @@ def compound(journals: DataFrame, chunk_trades: int = 100_000) -> DataFrame:
         advanced = checkpoint(_pass_steady_chunks(replayed, summaries))
         finished.append(advanced.filter(F.isnull("chunk")))
         unfinished = advanced.filter(F.isnotnull("chunk"))
-        if not (runs := unfinished.count()):
+        if not (runs_at := dict(unfinished.groupBy("chunk").count().collect())):
             break
-        due = chunks.join(broadcast_if_small(unfinished, at_most=runs), ["run_id", "chunk"])
+        waiting = broadcast_if_small(unfinished, at_most=sum(runs_at.values()))
+        due = chunks.filter(F.col("chunk").isin(*runs_at)).join(waiting, ["run_id", "chunk"])
 
     def money(field: str) -> Column:
         return (F.col("account")[field].cast("decimal(20,0)") / 100).cast(PIP_TOTAL)

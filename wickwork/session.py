@@ -14,15 +14,26 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A limit in bytes makes Spark measure an Arrow batch after every row, which for candles costs more
+# than the exit search itself. The limit in rows is enough for them.
+_NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    *,
+    wide_rows: bool = False,
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, `spark-submit` decides where it runs."""
+    """Start or reuse a session. Without `master`, `spark-submit` decides where it runs.
+
+    Pass `wide_rows` if the session will hand texts or other large values to Python.
+    """
+    defaults = DEFAULT_SETTINGS if wide_rows else DEFAULT_SETTINGS | _NARROW_ROW_SETTINGS
     builder = SparkSession.builder.appName("wickwork")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
