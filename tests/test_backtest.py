@@ -62,7 +62,8 @@ def candles(spark, tmp_path_factory):
 
 
 def as_text(table):
-    return [" ".join(map(str, row)) for row in rows_of(table.drop("symbol", "type", "lot_size"))]
+    shown = table.drop("symbol", "type", "lot_size", "entry_id")
+    return [" ".join(map(str, row)) for row in rows_of(shown)]
 
 
 # id, entry time, open, take profit, stop loss, close, exit time, seconds, pips
@@ -188,3 +189,15 @@ def test_invalid_parameters_are_rejected(change):
 
 def test_lots_are_rounded_to_hundredths():
     assert Bracket("sell", 0, -3, 0.205).lot_size == Decimal("0.21")
+
+
+def test_a_fractional_distance_is_refused():
+    with pytest.raises(ValueError, match="whole number"):
+        Bracket("buy", 0.5, 5, 1)
+
+
+def test_a_lookup_from_python_leaves_the_sql_function_as_registered(spark, candles):
+    register_trade_exit(candles["open_before_closed"])
+    trade_exit(candles["varied"], at("2023-01-03 09:00"), Decimal(1810), Decimal(1795))
+    found = spark.sql("SELECT * FROM trade_exit(TIMESTAMP_NTZ '2023-01-03 09:00:00', 108, 0)")
+    assert rows_of(found, "close_price") == [(108,)]

@@ -9,11 +9,15 @@ CSV = """\
 
 
 def test_load_then_backtest_then_look_up_an_exit(store, tmp_path, capsys):
-    path = tmp_path / "gold.csv"
+    path = tmp_path / "inbox" / "delivery_id=1" / "symbol=GOLD" / "gold.csv"
+    path.parent.mkdir(parents=True)
     path.write_text(CSV)
     for command, shown in [
+        (["rebuild", store.path, str(tmp_path / "inbox")], "stored 2 candles"),
         (["load", store.path, str(path), "GOLD"], "loaded 2 candles of GOLD"),
         (["backtest", store.path, "9", "0", "buy", "10", "5", "0.2"], "100.00%"),
+        (["show", store.path, "journal"], "1810.25"),
+        (["show", store.path, "statistics"], "100.00%"),
         (["exit", store.path, "2023-01-03T09:00", "1795", "1810"], "1810.25"),
     ]:
         assert main(command) == 0
@@ -26,6 +30,7 @@ def test_errors_are_one_line_and_a_failing_status(store, tmp_path, capsys):
     for command, shown in [
         (["load", store.path, str(path), "GOLD"], "the first being line 1"),
         (["backtest", store.path, "9", "0", "buy", "10", "5", "0.2"], "no table"),
+        (["show", store.path, "journal"], "no table"),
         (["backtest", store.path, "9", "0", "buy", "10", "5", "10"], "lot_size"),
     ]:
         assert main(command) == 1

@@ -71,7 +71,7 @@ def test_lines_keep_their_order_across_parts_and_splits(spark, tmp_path):
         numbers = range(1000 * part + 1, 1000 * part + 1001)
         (tmp_path / f"part{part}.csv").write_text("".join(f"{number}\r\n" for number in numbers))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = number_lines(read_candle_file(spark, str(tmp_path), "A"))
+        lines, _ = number_lines(read_candle_file(spark, str(tmp_path), "A"))
     assert lines.filter(F.col("line_no").cast("string") == F.col("line_text")).count() == 12_000
 
 

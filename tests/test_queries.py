@@ -1,13 +1,17 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
+import re
+
 import pytest
 
-from tests.comparing import assert_same_result, physical_plan, run_sql
+from tests.comparing import assert_same_result, physical_plan, run_sql, stored_plans
 from wickwork.operators import touch
 from wickwork.queries.catalog import all_queries
 
 STATED = {name: query for name, query in all_queries().items() if query.sql}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# These report on every strategy for every symbol, so they pair the two lists of keys.
+GRIDS = ("sweep_statistics", "overfitting_probability")
 
 # One query for each way in which the join through day summaries is used.
 DAILY = (
@@ -16,7 +20,9 @@ DAILY = (
     "files_to_statistics",
     "gap_slippage",
     "incremental_journal",
+    "joined_history_backtest",
     "one_trade_at_a_time",
+    "opening_range_breakouts",
     "range_scaled_backtest",
     "restated_trades",
     "stream_backtest_journal",
@@ -28,11 +34,14 @@ DAILY = (
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_ordinary_tables(spark, small_data, name):
-    result = STATED[name].run(spark, small_data)
+    with stored_plans() as plans:
+        result = STATED[name].run(spark, small_data)
+    every_plan = "".join([*plans, physical_plan(result)])
     expected = run_sql(STATED[name].sql, small_data)
     assert expected.num_rows > 0
     assert_same_result(result, expected)
-    assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+    slow = re.findall(rf"^\(\d+\) ({'|'.join(SLOW_OPERATORS)})", every_plan, re.MULTILINE)
+    assert slow == (["BroadcastNestedLoopJoin"] if name in GRIDS else [])
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -1,12 +1,27 @@
 """Backtests of bracket strategies over candle histories, on Apache Spark."""
 
+from wickwork.operators.candles import candles_at, candles_between
 from wickwork.operators.statistics import summarize
 from wickwork.operators.touch import first_touch
-from wickwork.plans.backtest import Backtest, run_backtest
-from wickwork.plans.loading import LoadError, candle_table, prepare_files, store_history
+from wickwork.plans.backtest import (
+    Backtest,
+    open_backtest,
+    run_backtest,
+    store_entries,
+    store_journal,
+    store_levels,
+    store_statistics,
+)
+from wickwork.plans.loading import (
+    LoadError,
+    candle_table,
+    prepare_files,
+    rebuild_history,
+    store_history,
+)
 from wickwork.plans.lookup import register_trade_exit, trade_exit
 from wickwork.session import build_session
-from wickwork.sources.candle_files import read_candle_file
+from wickwork.sources.candle_files import read_candle_file, read_deliveries
 from wickwork.sources.store import Store
 from wickwork.strategy import Bracket, Strategy
 
@@ -18,12 +33,21 @@ __all__ = [
     "Strategy",
     "build_session",
     "candle_table",
+    "candles_at",
+    "candles_between",
     "first_touch",
+    "open_backtest",
     "prepare_files",
     "read_candle_file",
+    "read_deliveries",
+    "rebuild_history",
     "register_trade_exit",
     "run_backtest",
+    "store_entries",
     "store_history",
+    "store_journal",
+    "store_levels",
+    "store_statistics",
     "summarize",
     "trade_exit",
 ]

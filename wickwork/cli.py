@@ -1,4 +1,4 @@
-"""The command line: load a CSV file, backtest it, look up one exit, or run a ready-made query."""
+"""The command line: load CSV files, backtest them, show results, or run a ready-made query."""
 
 import argparse
 import sys
@@ -8,12 +8,12 @@ from decimal import Decimal
 
 from wickwork.functions.clock import FILE_ZONE, MARKET_ZONE
 from wickwork.functions.trading import CANDLE_PRICE
-from wickwork.plans.backtest import run_backtest
-from wickwork.plans.loading import candle_table, prepare_files, store_history
+from wickwork.plans.backtest import Backtest, open_backtest, run_backtest
+from wickwork.plans.loading import candle_table, prepare_files, rebuild_history, store_history
 from wickwork.plans.lookup import trade_exit
 from wickwork.queries.catalog import all_queries
 from wickwork.session import build_session
-from wickwork.sources.candle_files import read_candle_file
+from wickwork.sources.candle_files import read_candle_file, read_deliveries
 from wickwork.sources.store import Store
 from wickwork.strategy import PARAMETERS, SIDES, Strategy
 
@@ -32,15 +32,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(options: argparse.Namespace) -> None:
     """Replace a symbol's stored candles with those of a CSV file."""
     store = _store(options)
-    files = prepare_files(
-        read_candle_file(store.spark, options.csv, options.symbol),
-        price_type=options.price_type,
-        file_zone=options.file_zone,
-        market_zone=options.market_zone,
-    )
+    lines = read_candle_file(store.spark, options.csv, options.symbol)
+    files = prepare_files(lines, **_file_format(options))
     print(f"loaded {store_history(files, store)} candles of {options.symbol}")
 
 
+def _rebuild(options: argparse.Namespace) -> None:
+    """Replace all stored candles with the joined files of a folder of deliveries."""
+    store = _store(options)
+    lines = read_deliveries(store.spark, options.deliveries)
+    files = rebuild_history(lines, store, **_file_format(options))
+    print(f"stored {files.rows.count()} candles; refused files:")
+    files.refused.show(options.rows)
+
+
 def _backtest(options: argparse.Namespace) -> None:
     """Test a strategy on the stored candles, and show its statistics and journal."""
     strategy = Strategy(*(getattr(options, name) for name in PARAMETERS))
@@ -50,6 +55,13 @@ def _backtest(options: argparse.Namespace) -> None:
     result.journal.orderBy("symbol", "id").show(options.rows)
 
 
+def _show(options: argparse.Namespace) -> None:
+    """Show a table of the stored run, without running anything."""
+    table = getattr(open_backtest(build_session(options.master), options.store), options.table)
+    order = [name for name in ("symbol", "delivery_id", "type", "id") if name in table.columns]
+    table.orderBy(order or table.columns).show(options.rows)
+
+
 def _exit(options: argparse.Namespace) -> None:
     """Show where one trade would have exited on the stored candles."""
     candles = candle_table(_store(options)).read()
@@ -75,6 +87,10 @@ def _store(options: argparse.Namespace) -> Store:
     return Store(build_session(options.master), options.store)
 
 
+def _file_format(options: argparse.Namespace) -> dict[str, str]:
+    return {name: getattr(options, name) for name in ("price_type", "file_zone", "market_zone")}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickwork", description=__doc__)
     parser.add_argument("--master", help="where Spark runs; by default as spark-submit decides")
@@ -88,10 +104,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(name)
         return subparser
 
-    load = command(_load, "store", "csv", "symbol")
-    load.add_argument("--price-type", default=CANDLE_PRICE)
-    load.add_argument("--file-zone", default=FILE_ZONE)
-    load.add_argument("--market-zone", default=MARKET_ZONE)
+    loaders = command(_load, "store", "csv", "symbol"), command(_rebuild, "store", "deliveries")
+    for loader in loaders:
+        loader.add_argument("--price-type", default=CANDLE_PRICE)
+        loader.add_argument("--file-zone", default=FILE_ZONE)
+        loader.add_argument("--market-zone", default=MARKET_ZONE)
 
     backtest = command(_backtest, "store")
     backtest.add_argument("start_hour", type=int)
@@ -101,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     backtest.add_argument("stop_loss", type=int)
     backtest.add_argument("lot_size", type=_number)
 
+    command(_show, "store").add_argument("table", choices=Backtest._fields)
+
     exit_ = command(_exit, "store")
     exit_.add_argument("entry_time", type=datetime.fromisoformat)
     exit_.add_argument("level", type=_number, nargs=2)

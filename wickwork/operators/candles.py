@@ -1,12 +1,13 @@
 """Building candles from ticks and from finer candles, and picking among their versions."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wickwork.functions.clock import date_of, period_start
+from wickwork.functions.clock import date_of, is_at, minute_of_day, period_start, wall_clock
 from wickwork.functions.trading import PRICES
 
 BY_SYMBOL = ("symbol",)
@@ -24,6 +25,32 @@ def candle_order() -> Column:
     return F.struct("bar_time", "bar_id")
 
 
+def clustered_by_time(candles: DataFrame) -> DataFrame:
+    """Candles laid out for storing: files are equally full ranges of time, sorted by time of day.
+
+    `bar_date` and `minute_of_day` are added, because Parquet statistics skip files and pages for
+    filters on those, and not for ones on a time without a zone or on its hour.
+    """
+    lookups = {"bar_date": date_of("bar_time"), "minute_of_day": minute_of_day("bar_time")}
+    files = candles.repartitionByRange("bar_time", "bar_id").withColumns(lookups)
+    return files.sortWithinPartitions("minute_of_day", "symbol", "bar_id")
+
+
+def candles_between(candles: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The candles from `start` inclusive to `end` exclusive."""
+    if "bar_date" in candles.columns:
+        candles = candles.filter(F.col("bar_date").between(start.date(), end.date()))
+    time = F.col("bar_time")
+    return candles.filter((time >= wall_clock(start)) & (time < wall_clock(end)))
+
+
+def candles_at(candles: DataFrame, hour: int, minute: int) -> DataFrame:
+    """The candles in that minute of every day."""
+    if "minute_of_day" in candles.columns:
+        candles = candles.filter(F.col("minute_of_day") == 60 * hour + minute)
+    return candles.filter(is_at("bar_time", hour, minute))
+
+
 def newest_versions(candles: DataFrame, **values: Column) -> DataFrame:
     """Per symbol and `bar_time`, the given values of the candle with the highest `bar_id`."""
     newest = [F.max_by(value, "bar_id").alias(name) for name, value in values.items()]

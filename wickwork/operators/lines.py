@@ -79,15 +79,24 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def file_report(parsed: DataFrame) -> DataFrame:
     """One row per file: whether it loads, and its first bad line. One bad line fails a file."""
+    is_bad = F.col("is_bad")
+    return report_from_parts(
+        parsed.groupBy(*FILE_KEY, F.isnotnull("fault").alias("is_bad"))
+        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line"))
+        .withColumn("bad_lines", F.when(is_bad, F.col("line_count")).otherwise(0))
+        .withColumn("first_bad_line", F.when(is_bad, F.col("first_line")))
+    )
+
+
+def report_from_parts(parts: DataFrame) -> DataFrame:
+    """A `file_report` from the `line_count`, `bad_lines` and `first_bad_line` of parts of files."""
     is_good = F.col("bad_lines") == 0
     return (
-        parsed.groupBy(*FILE_KEY, F.isnotnull("fault").alias("is_bad"))
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
-        .groupBy(*FILE_KEY)
+        parts.groupBy(*FILE_KEY)
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum(F.when(F.col("is_bad"), F.col("lines")).otherwise(0)).alias("bad_lines"),
-            F.min(F.when(F.col("is_bad"), F.col("first_line"))).alias("first_bad_line"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("bad_lines").alias("bad_lines"),
+            F.min("first_bad_line").alias("first_bad_line"),
         )
         .select(
             *FILE_KEY,

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import is_at
 from wickwork.functions.trading import bracket_prices, nominal_profit
-from wickwork.operators.candles import BY_SYMBOL, trade_price_type
+from wickwork.operators.candles import BY_SYMBOL, candles_at, trade_price_type
 from wickwork.operators.touch import first_touch, first_touch_daily
 from wickwork.sources.scratch import checkpoint_few
 from wickwork.strategy import Bracket, Strategy
@@ -27,7 +26,7 @@ def entries_at(
     candles: DataFrame, hour: int, minute: int, keep: Sequence[str] = BY_SYMBOL
 ) -> DataFrame:
     """An entry for every candle at that time of day, repeated minutes included."""
-    return as_entries(candles.filter(is_at("bar_time", hour, minute)), keep)
+    return as_entries(candles_at(candles, hour, minute), keep)
 
 
 def with_bracket(entries: DataFrame, bracket: Bracket) -> DataFrame:
@@ -69,9 +68,13 @@ def strategy_results(
     strategy: Strategy,
     series: Sequence[str] = BY_SYMBOL,
     carry: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every trade of a strategy on every series, with its exit and profit if it has one."""
-    trades = checkpoint_few(strategy_trades(candles, strategy, series))
+    """Every trade of a strategy on every series, with its exit and profit if it has one.
+
+    `keep` names further columns to take from the entry candle, and `carry` from the exit candle.
+    """
+    trades = checkpoint_few(strategy_trades(candles, strategy, [*series, *keep]))
     return with_profit(first_touch_daily(trades, candles, series, carry))
 
 

@@ -1,21 +1,23 @@
-"""One strategy, end to end: entries, levels, journal and statistics."""
+"""One strategy's entries, levels, journal and statistics: in one run, or a stage at a time."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import minute_number, seconds_between
 from wickwork.operators.candles import BY_SYMBOL, minute_candles
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.lines import FILE_KEY
 from wickwork.operators.ordered import numbered
 from wickwork.operators.statistics import summarize
 from wickwork.operators.trades import closed, entries_at, settle_daily, with_bracket
 from wickwork.plans.loading import prepare_files
 from wickwork.sources.candle_files import read_deliveries
+from wickwork.sources.scratch import materialize
 from wickwork.sources.store import Publish, Store
 from wickwork.strategy import LOT_TYPE, SIDES, Bracket, Strategy
 
@@ -44,10 +46,8 @@ def run_backtest(
     """
     sides = SIDES if both_sides else [strategy.type_order]
     with store.replacing() as publish:
-        result = _publish_backtest(publish, candles, strategy, sides, series)
-    for name, table in result._asdict().items():
-        table.createOrReplaceTempView(name)
-    return result
+        result = _publish_backtest(publish, candles, strategy, sides, _series_of(candles, series))
+    return _with_views(result)
 
 
 def backtest_files(folder: str, strategy: Strategy, store: Store) -> Backtest:
@@ -59,7 +59,9 @@ def backtest_files(folder: str, strategy: Strategy, store: Store) -> Backtest:
     with store.replacing() as publish:
         publish("refused_files", files.refused)
         candles = publish("file_candles", files.rows.withColumnRenamed("id", "bar_id"))
-        return _publish_backtest(publish, candles, strategy, [strategy.type_order], FILE_KEY)
+        accepted = files.accepted.select(*FILE_KEY)
+        result = _publish_backtest(publish, candles, strategy, [strategy.type_order], accepted)
+    return _with_views(result)
 
 
 def backtest_ticks(ticks: DataFrame, strategy: Strategy, store: Store) -> Backtest:
@@ -67,17 +69,62 @@ def backtest_ticks(ticks: DataFrame, strategy: Strategy, store: Store) -> Backte
     in_time_order = minute_candles(ticks).withColumn("bar_id", minute_number("bar_time"))
     with store.replacing() as publish:
         candles = publish("feed_candles", in_time_order)
-        return _publish_backtest(publish, candles, strategy, [strategy.type_order], BY_SYMBOL)
+        symbols = _series_of(candles, BY_SYMBOL)
+        result = _publish_backtest(publish, candles, strategy, [strategy.type_order], symbols)
+    return _with_views(result)
+
+
+def open_backtest(spark: SparkSession, path: str) -> Backtest:
+    """The tables of the run stored at `path`, which SQL can then read under their names.
+
+    Nothing is computed or written. Raises `FileNotFoundError` if no run has finished there.
+    """
+    store = Store(spark, path)
+    return _with_views(Backtest(*(store.table(name).read() for name in Backtest._fields)))
 
 
 def store_entries(candles: DataFrame, hour: int, minute: int, store: Store) -> DataFrame:
-    """Replace the table `entries` alone."""
+    """The first stage: replace the table `entries` alone."""
     return store.table("entries").replace(entry_table(candles, hour, minute))
 
 
-def store_levels(entries: DataFrame, brackets: Sequence[Bracket], store: Store) -> DataFrame:
-    """Replace the table `levels` alone, with one row per entry and bracket."""
-    return store.table("levels").replace(_level_table(_trades(entries, brackets), BY_SYMBOL))
+def store_levels(brackets: Sequence[Bracket], store: Store) -> DataFrame:
+    """The second stage: replace the table `levels` alone, from the stored entries."""
+    return store.table("levels").replace(level_table(store.table("entries").read(), brackets))
+
+
+def store_journal(candles: DataFrame, store: Store) -> DataFrame:
+    """The third stage: replace the table `journal` alone, from the stored entries and levels."""
+    entries, levels = (store.table(name).read() for name in ("entries", "levels"))
+    series = _series_columns(entries)
+    trades = entries.join(levels.withColumnRenamed("type", "type_order"), [*series, "id"])
+    return store.table("journal").replace(_journal_table(materialize(trades), candles, series))
+
+
+def store_statistics(candles: DataFrame, store: Store) -> DataFrame:
+    """The last stage: replace the table `statistics` alone, from the stored journal.
+
+    Every series of `candles` gets a row for each side in the stored levels, even without a trade.
+    """
+    levels, journal = (store.table(name).read() for name in ("levels", "journal"))
+    sides = [side for side in SIDES if not levels.filter(F.col("type") == side).isEmpty()]
+    sides = sides or levels.schema["type"].metadata.get("sides", SIDES)
+    series = _series_of(candles, _series_columns(journal))
+    return store.table("statistics").replace(_statistics_table(journal, series, sides))
+
+
+def trace_entries(run: Backtest) -> DataFrame:
+    """Every entry with its levels, its journal row if it closed, and its series' statistics."""
+    series = _series_columns(run.entries)
+    exits = run.journal.select(
+        *series, "entry_id", "type", F.col("id").alias("journal_id"), "exit_time", "utility_pips"
+    )
+    return (
+        run.entries.join(run.levels, [*series, "id"])
+        .withColumnRenamed("id", "entry_id")
+        .join(exits, [*series, "entry_id", "type"], "left")
+        .join(broadcast_if_small(run.statistics), [*series, "type"], "left")
+    )
 
 
 def entry_table(
@@ -88,23 +135,47 @@ def entry_table(
     return entries.select(*series, "id", "entry_time", "open_price")
 
 
+def level_table(entries: DataFrame, brackets: Sequence[Bracket]) -> DataFrame:
+    """One row per entry and bracket. The schema names the sides, in case there is no entry."""
+    sides = {"sides": [bracket.type_order for bracket in brackets]}
+    side = F.col("type_order").alias("type", metadata=sides)
+    return _trades(entries, brackets).select(
+        *_series_columns(entries), "id", side, "tp_price", "sl_price", "lot_size"
+    )
+
+
 def _publish_backtest(
     publish: Publish,
     candles: DataFrame,
     strategy: Strategy,
     sides: Sequence[str],
-    series: Sequence[str],
+    series: DataFrame,
 ) -> Backtest:
     hour, minute = strategy.start_hour, strategy.start_minute
-    entries = publish("entries", entry_table(candles, hour, minute, series))
-    trades = _trades(entries, [replace(strategy.bracket, type_order=side) for side in sides])
-    levels = publish("levels", _level_table(trades, series))
-    journal = publish("journal", _journal_table(trades, candles, series))
-    groups = candles.select(*series).distinct().withColumn("type", F.explode(F.lit(list(sides))))
-    statistics = publish("statistics", summarize(journal, [*series, "type"], "id", groups=groups))
+    brackets = [replace(strategy.bracket, type_order=side) for side in sides]
+    entries = publish("entries", entry_table(candles, hour, minute, series.columns))
+    levels = publish("levels", level_table(entries, brackets))
+    trades = _trades(entries, brackets)
+    journal = publish("journal", _journal_table(trades, candles, series.columns))
+    statistics = publish("statistics", _statistics_table(journal, series, sides))
     return Backtest(entries, levels, journal, statistics)
 
 
+def _with_views(run: Backtest) -> Backtest:
+    for name, table in run._asdict().items():
+        table.createOrReplaceTempView(name)
+    return run
+
+
+def _series_of(candles: DataFrame, series: Sequence[str]) -> DataFrame:
+    return candles.select(*series).distinct()
+
+
+def _series_columns(table: DataFrame) -> list[str]:
+    """A run's tables start with the columns that name a series, and then `id`."""
+    return table.columns[: table.columns.index("id")]
+
+
 def _trades(entries: DataFrame, brackets: Sequence[Bracket]) -> DataFrame:
     def trades_with(bracket: Bracket) -> DataFrame:
         lot_size = F.lit(bracket.lot_size).cast(LOT_TYPE)
@@ -113,9 +184,9 @@ def _trades(entries: DataFrame, brackets: Sequence[Bracket]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(trades_with, brackets))
 
 
-def _level_table(trades: DataFrame, series: Sequence[str]) -> DataFrame:
-    side = F.col("type_order").alias("type")
-    return trades.select(*series, "id", side, "tp_price", "sl_price", "lot_size")
+def _statistics_table(journal: DataFrame, series: DataFrame, sides: Sequence[str]) -> DataFrame:
+    groups = series.withColumn("type", F.explode(F.lit(list(sides))))
+    return summarize(journal, groups.columns, "id", groups=groups)
 
 
 def _journal_table(trades: DataFrame, candles: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -137,4 +208,5 @@ def _journal_table(trades: DataFrame, candles: DataFrame, series: Sequence[str])
         "exit_time",
         seconds_between("entry_time", "exit_time").alias("duration_seconds"),
         F.col("utility_pips").cast(trades.schema["open_price"].dataType),
+        "entry_id",
     )

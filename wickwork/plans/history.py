@@ -5,16 +5,15 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import (
-    date_of,
-    minute_of_day,
-    minutes,
-    minutes_between,
-    period_start,
-    wall_clock,
-)
+from wickwork.functions.clock import date_of, minutes, minutes_between, period_start
 from wickwork.functions.trading import PRICES
-from wickwork.operators.candles import candle_order, roll_up
+from wickwork.operators.candles import (
+    candle_order,
+    candles_at,
+    candles_between,
+    clustered_by_time,
+    roll_up,
+)
 from wickwork.operators.ordered import OrderedGroups, highest, total
 from wickwork.sources.store import Store
 
@@ -25,19 +24,17 @@ TIMEFRAMES = {"5m": 5, "1h": 60, "1d": 1440}
 def write_clustered(candles: DataFrame, store: Store) -> None:
     """Replace the table `clustered_candles`, laid out for lookups by time and by time of day.
 
-    Years are folders, and files are equally full ranges of time, whichever symbol is busiest. Each
-    file is sorted by `minute_of_day`, which is stored because a filter on it reaches the scan and
-    one on `hour(bar_time)` does not. Parquet statistics then skip other files, or other pages.
+    Years are folders, which hold the files of `clustered_by_time`.
     """
-    rows = candles.select(
+    files = clustered_by_time(candles).select(
         "bar_id",
         "symbol",
         "bar_time",
-        minute_of_day("bar_time").alias("minute_of_day"),
+        "minute_of_day",
         *PRICES,
+        "bar_date",
         F.year("bar_time").alias("bar_year"),
     )
-    files = rows.repartitionByRange("bar_time", "bar_id")
     store.table("clustered_candles").replace(
         files.sortWithinPartitions("bar_year", "minute_of_day"), partition_by=["bar_year"]
     )
@@ -46,14 +43,14 @@ def write_clustered(candles: DataFrame, store: Store) -> None:
 def read_clustered(store: Store, start: datetime, end: datetime) -> DataFrame:
     """The stored candles from `start` inclusive to `end` exclusive."""
     years = F.col("bar_year").between(start.year, (end - timedelta(microseconds=1)).year)
-    times = (F.col("bar_time") >= wall_clock(start)) & (F.col("bar_time") < wall_clock(end))
-    return store.table("clustered_candles").read().filter(years & times).drop("bar_year")
+    stored = store.table("clustered_candles").read().filter(years)
+    return candles_between(stored, start, end).drop("bar_date", "bar_year")
 
 
 def read_time_of_day(store: Store, moment: time) -> DataFrame:
     """The stored candles in that minute of every day."""
-    wanted = F.col("minute_of_day") == 60 * moment.hour + moment.minute
-    return store.table("clustered_candles").read().filter(wanted).drop("bar_year")
+    stored = store.table("clustered_candles").read()
+    return candles_at(stored, moment.hour, moment.minute).drop("bar_date", "bar_year")
 
 
 def resample(candles: DataFrame, store: Store) -> DataFrame:

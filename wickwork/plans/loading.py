@@ -1,6 +1,5 @@
 """Loading candle files. A file loads whole or not at all, and never stops the other files."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import FILE_ZONE, MARKET_ZONE, market_time
 from wickwork.functions.trading import CANDLE_PRICE, PIP_TOTAL, PRICES, candle_range
+from wickwork.operators.candles import MINUTE_KEY, clustered_by_time
 from wickwork.operators.joins import broadcast_if_small, lookup_table
 from wickwork.operators.lines import (
     FIELDS,
@@ -16,13 +16,13 @@ from wickwork.operators.lines import (
     check_lines,
     file_report,
     parse_lines,
+    report_from_parts,
 )
+from wickwork.operators.ordered import numbered
 from wickwork.sources.candle_files import number_lines
-from wickwork.sources.scratch import checkpoint
+from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
 
-log = logging.getLogger(__name__)
-
 
 class LoadError(ValueError):
     """A file that had to load was refused."""
@@ -38,6 +38,10 @@ class CheckedFiles(NamedTuple):
     def refused(self) -> DataFrame:
         return self.report.filter(F.col("status") == "error")
 
+    @property
+    def accepted(self) -> DataFrame:
+        return self.report.filter(F.col("status") == "done")
+
 
 def load_files(lines: DataFrame, store: Store, price_type: str = CANDLE_PRICE) -> CheckedFiles:
     """Validate lines read from files, then replace the tables `loaded_rows` and `load_report`."""
@@ -45,7 +49,6 @@ def load_files(lines: DataFrame, store: Store, price_type: str = CANDLE_PRICE) -
     with store.replacing() as publish:
         rows = publish("loaded_rows", checked.rows.select(*FILE_KEY, "id", *FIELDS))
         report = publish("load_report", checked.report)
-    log.info("loaded %d rows", rows.count())
     return CheckedFiles(rows, report)
 
 
@@ -70,7 +73,7 @@ def prepare_files(
 
 
 def candle_table(store: Store) -> Table:
-    """The loaded history of each symbol, in which `bar_id` is a candle's line in its file."""
+    """The loaded history of each symbol, `clustered_by_time`. Ids count from 1 in each symbol."""
     return store.table("candles", key=["symbol"])
 
 
@@ -84,10 +87,40 @@ def store_history(files: CheckedFiles, store: Store) -> int:
             f"{bad.symbol}: {bad.bad_lines} of {bad.line_count} lines are bad, "
             f"the first being line {bad.first_bad_line}"
         )
-    candle_table(store).upsert(files.rows.withColumnRenamed("id", "bar_id"))
+    candle_table(store).upsert(clustered_by_time(files.rows.withColumnRenamed("id", "bar_id")))
     return files.report.agg(F.sum("rows_loaded")).first()[0] or 0
 
 
+def rebuild_history(
+    lines: DataFrame,
+    store: Store,
+    *,
+    price_type: str = CANDLE_PRICE,
+    file_zone: str = FILE_ZONE,
+    market_zone: str = MARKET_ZONE,
+) -> CheckedFiles:
+    """Join each symbol's overlapping files, and replace `candles` and `refused_files` in one step.
+
+    The last line of the latest delivery gives a minute's candle, and ids follow time. Both are
+    settled on the files' clock, which unlike the market's never repeats an hour.
+    """
+    files = prepare_files(lines, price_type=price_type, file_zone=file_zone, market_zone=file_zone)
+    newest = F.max(F.struct("delivery_id", "id", *PRICES, "pips")).alias("newest")
+    minutes = materialize(
+        files.rows.groupBy(*MINUTE_KEY).agg(newest).select(*MINUTE_KEY, "newest.*").drop("id")
+    )
+    on_market_clock = F.convert_timezone(F.lit(file_zone), F.lit(market_zone), "bar_time")
+    history = (
+        numbered(minutes, ["symbol"], ["bar_time"])
+        .withColumn("bar_time", on_market_clock)
+        .select(*files.rows.columns)
+        .withColumnRenamed("id", "bar_id")
+    )
+    with store.replacing() as publish:
+        publish("refused_files", files.refused)
+        return CheckedFiles(publish("candles", clustered_by_time(history)), files.report)
+
+
 def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Replace the table `quarantined_lines` with every numbered line that would fail a load."""
     bad = bad_lines(lines).select(*FILE_KEY, "line_no", "reason", "line_text")
@@ -130,11 +163,10 @@ def reload_symbols(lines: DataFrame, store: Store) -> DataFrame:
 
 
 def _check_files(parsed: DataFrame) -> CheckedFiles:
-    numbered = number_lines(parsed.drop("line_text"))
-    report = checkpoint(file_report(numbered))
-    refused = broadcast_if_small(report.filter(F.col("status") == "error").select(*FILE_KEY))
-    accepted = numbered.join(refused, list(FILE_KEY), "left_anti")
-    return CheckedFiles(accepted.withColumnRenamed("line_no", "id"), report)
+    lines, splits = number_lines(parsed.drop("line_text"), is_bad=F.isnotnull("fault"))
+    spoilt = broadcast_if_small(splits.filter(F.col("bad_lines") > 0).select(*FILE_KEY))
+    accepted = lines.join(spoilt, list(FILE_KEY), "left_anti")
+    return CheckedFiles(accepted.withColumnRenamed("line_no", "id"), report_from_parts(splits))
 
 
 def _newest_deliveries(files: DataFrame) -> DataFrame:

@@ -6,39 +6,56 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 # With constant arguments the whole condition reaches the scan, and the rest is one aggregation.
-_TRADE_EXIT_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION trade_exit(
-    entry_time TIMESTAMP_NTZ, one_level DECIMAL(18,8), other_level DECIMAL(18,8))
-RETURNS TABLE
-RETURN
+_FIRST_EXIT = """
     SELECT symbol,
            min_by(bar_time, bar_id) AS close_time,
            min_by(extreme, bar_id) AS close_price,
            min_by(seconds, bar_id) AS duration_seconds
     FROM (
         SELECT symbol, bar_id, bar_time,
-               if(bar_high >= greatest(one_level, other_level), bar_high, bar_low) AS extreme,
-               CAST(bar_time - entry_time AS BIGINT) AS seconds
-        FROM trade_exit_candles
-        WHERE bar_time >= entry_time
-          AND (bar_high >= greatest(one_level, other_level)
-               OR bar_low <= least(one_level, other_level)))
+               if(bar_high >= greatest({levels}), bar_high, bar_low) AS extreme,
+               CAST(bar_time - {entry_time} AS BIGINT) AS seconds
+        FROM {candles}
+        WHERE bar_time >= {entry_time} AND {bar_date} >= CAST({entry_time} AS DATE)
+          AND (bar_high >= greatest({levels}) OR bar_low <= least({levels})))
     GROUP BY symbol
 """
 
 
 def register_trade_exit(candles: DataFrame) -> None:
-    """Define the SQL table function `trade_exit(entry_time, one_level, other_level)`."""
+    """Define the SQL table function `trade_exit(entry_time, one_level, other_level)`.
+
+    It is meant for constant arguments. Joined laterally it compares every trade with every candle;
+    use `first_touch` for a table of trades.
+    """
     candles.createOrReplaceTempView("trade_exit_candles")
-    candles.sparkSession.sql(_TRADE_EXIT_FUNCTION)
+    query = _FIRST_EXIT.format(
+        candles="trade_exit_candles",
+        bar_date=_date_column(candles),
+        entry_time="entry_time",
+        levels="one_level, other_level",
+    )
+    candles.sparkSession.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION trade_exit("
+        "entry_time TIMESTAMP_NTZ, one_level DECIMAL(18,8), other_level DECIMAL(18,8)) "
+        f"RETURNS TABLE RETURN {query}"
+    )
 
 
 def trade_exit(
     candles: DataFrame, entry_time: datetime, one_level: Decimal, other_level: Decimal
 ) -> DataFrame:
     """Per symbol, the first candle from `entry_time` on that reaches either level, if any does."""
-    register_trade_exit(candles)
-    return candles.sparkSession.sql(
-        "SELECT * FROM trade_exit(CAST(? AS TIMESTAMP_NTZ), ?, ?)",
-        args=[entry_time.isoformat(), one_level, other_level],
+    query = _FIRST_EXIT.format(
+        candles="{candles}",
+        bar_date=_date_column(candles),
+        entry_time="CAST(:entry_time AS TIMESTAMP_NTZ)",
+        levels=":one, :other",
     )
+    arguments = {"entry_time": entry_time.isoformat(), "one": one_level, "other": other_level}
+    return candles.sparkSession.sql(query, arguments, candles=candles)
+
+
+def _date_column(candles: DataFrame) -> str:
+    """A stored date lets the scan skip earlier files."""
+    return "bar_date" if "bar_date" in candles.columns else "CAST(bar_time AS DATE)"

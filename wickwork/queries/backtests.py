@@ -12,7 +12,7 @@ from wickwork.plans import backtest, incremental, lookup, staging
 from wickwork.queries import shared_sql as sql
 from wickwork.sources.datasets import read_table, read_tables
 from wickwork.sources.store import Store
-from wickwork.strategy import MORNING_BUY, SIDES
+from wickwork.strategy import MORNING_BUY, SELL, SIDES
 
 _BOTH_SIDES = f"""(
     FROM {sql.buys()}
@@ -37,7 +37,7 @@ def bracket_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The take-profit and stop-loss price of every 09:00 entry, as a buy and as a sell."""
     entries = backtest.entry_table(read_table(spark, data_dir, "candles"), 9, 0)
     brackets = [replace(MORNING_BUY.bracket, type_order=side) for side in SIDES]
-    return backtest.store_levels(entries, brackets, Store.temporary(spark))
+    return Store.temporary(spark).table("levels").replace(backtest.level_table(entries, brackets))
 
 
 BRACKET_LEVELS_SQL = f"""
@@ -66,7 +66,8 @@ QUALIFY bar_id = min(bar_id) OVER (PARTITION BY symbol)
 def backtest_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade journal of the 09:00 buy on every symbol."""
     candles = read_table(spark, data_dir, "candles")
-    return backtest.run_backtest(candles, MORNING_BUY, Store.temporary(spark)).journal
+    run = backtest.run_backtest(candles, MORNING_BUY, Store.temporary(spark))
+    return run.journal.drop("entry_id")
 
 
 BACKTEST_JOURNAL_SQL = f"""
@@ -108,6 +109,69 @@ closed AS (FROM ({sql.exits(sql.buys("minutes"), "minutes")}) WHERE exit_time IS
 """
 
 
+def stage_by_stage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry traced through a run that was made in stages as a buy, then redone as a sell."""
+    candles, store = read_table(spark, data_dir, "candles"), Store.temporary(spark)
+    backtest.store_entries(candles, MORNING_BUY.start_hour, MORNING_BUY.start_minute, store)
+    for bracket in (MORNING_BUY.bracket, replace(MORNING_BUY.bracket, type_order=SELL)):
+        backtest.store_levels([bracket], store)
+        backtest.store_journal(candles, store)
+        backtest.store_statistics(candles, store)
+    return backtest.trace_entries(backtest.open_backtest(spark, store.path)).select(
+        *("symbol", "entry_id", "entry_time", "open_price", "type", "tp_price", "sl_price"),
+        *("journal_id", "exit_time", "utility_pips", "total_trades", "pips_utility"),
+    )
+
+
+STAGE_BY_STAGE_BACKTEST_SQL = f"""
+SELECT symbol, row_number() OVER in_order AS entry_id, entry_time, open_price, type_order AS type,
+       tp_price, sl_price,
+       if(exit_time IS NULL, NULL, count(exit_time) OVER in_order) AS journal_id,
+       exit_time, t.utility_pips::DECIMAL(7,2) AS utility_pips,
+       nullif(count(exit_time) OVER whole, 0) AS total_trades,
+       (sum(t.utility_pips) OVER whole)::BIGINT AS pips_utility
+FROM ({sql.exits(f"(FROM {_BOTH_SIDES} WHERE type_order = 'sell')")}) t
+WINDOW whole AS (PARTITION BY symbol), in_order AS (PARTITION BY symbol ORDER BY entry_bar_id)
+"""
+
+_RUN_REPORT = """
+SELECT :name AS run_name, symbol, total_trades, win_trades, pips_utility,
+       first_entry_time, last_exit_time
+FROM statistics
+LEFT JOIN (
+    SELECT symbol, min(entry_time) AS first_entry_time, max(exit_time) AS last_exit_time
+    FROM journal GROUP BY symbol) USING (symbol)
+"""
+
+
+def reopen_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a later session reports in SQL on two stored runs, one on candles and one on ticks."""
+    reports = Store.temporary(spark).table("run_reports")
+    for name, run in (("candles", backtest.run_backtest), ("ticks", backtest.backtest_ticks)):
+        store = Store.temporary(spark)
+        run(read_table(spark, data_dir, name), MORNING_BUY, store)
+        later = spark.newSession()
+        backtest.open_backtest(later, store.path)
+        reports.append(later.sql(_RUN_REPORT, {"name": name}))
+    return reports.read()
+
+
+REOPEN_SAVED_RUNS_SQL = f"""
+WITH minutes AS (SELECT *, epoch_us(bar_time) AS bar_id FROM ({sql.tick_candles()})),
+runs AS (
+    SELECT 'candles' AS run_name, symbol FROM candles UNION SELECT 'ticks', symbol FROM minutes),
+trades AS (
+    SELECT 'candles' AS run_name, * FROM ({sql.exits(sql.buys())})
+    UNION ALL
+    SELECT 'ticks', * FROM ({sql.exits(sql.buys("minutes"), "minutes")}))
+SELECT run_name, symbol, nullif(count(exit_time), 0) AS total_trades,
+       count(*) FILTER (utility_pips > 0) AS win_trades, sum(utility_pips)::BIGINT AS pips_utility,
+       min(entry_time) AS first_entry_time, max(exit_time) AS last_exit_time
+FROM runs LEFT JOIN (FROM trades WHERE exit_time IS NOT NULL) USING (run_name, symbol)
+GROUP BY run_name, symbol
+"""
+
+
 def incremental_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 09:00 buy's trades, after the first 90% of the candles and then the rest have arrived."""
     candles = read_table(spark, data_dir, "candles")

@@ -1,8 +1,10 @@
-"""Queries that test the 09:00 buy under other rules for ending a trade."""
+"""Queries that test the 09:00 buy under other rules for ending or starting a trade."""
+
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.plans import exit_rules
+from wickwork.plans import breakouts, exit_rules
 from wickwork.queries import shared_sql as sql
 from wickwork.sources.datasets import read_table
 from wickwork.strategy import BUY, MORNING_BUY
@@ -113,3 +115,37 @@ taken AS (
 SELECT symbol, id, entry_bar_id, entry_time, exit_time, utility_pips::DECIMAL(7,2) AS utility_pips
 FROM taken JOIN trades USING (entry_bar_id)
 """
+
+
+def opening_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trade in the direction of the first break of its 09:00 to 09:29 range."""
+    candles = read_table(spark, data_dir, "candles")
+    return breakouts.breakout_trades(candles, time(9), 30, take_profit=10, stop_loss=5)
+
+
+OPENING_RANGE_BREAKOUTS_SQL = f"""
+WITH dated AS (
+    SELECT *, bar_time::DATE AS trade_date, 60 * hour(bar_time) + minute(bar_time) AS day_minute
+    FROM candles),
+ranges AS (
+    SELECT symbol, trade_date, max(bar_high) AS range_high, min(bar_low) AS range_low
+    FROM dated WHERE day_minute BETWEEN 540 AND 569 GROUP BY symbol, trade_date),
+breaks AS (
+    SELECT symbol, trade_date, bar_time AS break_time,
+           if(bar_high >= range_high, 'buy', 'sell') AS type
+    FROM dated JOIN ranges USING (symbol, trade_date)
+    WHERE day_minute >= 570 AND (bar_high >= range_high OR bar_low <= range_low)
+    QUALIFY bar_id = min(bar_id) OVER (PARTITION BY symbol, trade_date)),
+entries AS (
+    SELECT symbol, trade_date, type AS type_order, bar_time AS entry_time,
+           bar_open::DECIMAL(7,2) AS open_price, bar_open + if(type = 'buy', 10, -10) AS tp_price,
+           bar_open + if(type = 'buy', -5, 5) AS sl_price
+    FROM dated JOIN breaks USING (symbol, trade_date)
+    WHERE bar_time > break_time
+    QUALIFY bar_id = min(bar_id) OVER (PARTITION BY symbol, trade_date))
+SELECT symbol, trade_date, range_high, range_low, break_time, type, entry_time, open_price,
+       exit_time, utility_pips::DECIMAL(7,2) AS utility_pips
+FROM ranges
+LEFT JOIN breaks USING (symbol, trade_date)
+LEFT JOIN ({sql.exits("entries")}) USING (symbol, trade_date)
+"""

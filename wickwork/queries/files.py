@@ -1,10 +1,13 @@
 """Queries on raw candle files, whose lines are the table `candle_lines`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickwork.functions.trading import TRADE_PRICE
 from wickwork.operators.lines import FILE_KEY, check_lines, file_report
+from wickwork.operators.trades import strategy_results
 from wickwork.plans.backtest import backtest_files
-from wickwork.plans.loading import load_files, quarantine_lines, reload_symbols
+from wickwork.plans.loading import load_files, quarantine_lines, rebuild_history, reload_symbols
 from wickwork.queries import shared_sql as sql
 from wickwork.sources.candle_files import read_deliveries, scratch_deliveries
 from wickwork.sources.datasets import read_table
@@ -99,3 +102,37 @@ closed AS (FROM trades WHERE exit_time IS NOT NULL)
 SELECT {", ".join(_FILE_RESULT)}
 FROM ({sql.statistics("closed", f"SELECT DISTINCT {_FILE} FROM prepared", _FILE, "entry_bar_id")})
 """
+
+
+def joined_history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 09:00 buy across file boundaries, on one history joined from each symbol's files."""
+    folder = scratch_deliveries(read_table(spark, data_dir, "candle_lines"))
+    history = rebuild_history(read_deliveries(spark, folder), Store.temporary(spark)).rows
+    return strategy_results(history, MORNING_BUY, keep=["delivery_id"]).select(
+        "symbol",
+        F.col("entry_bar_id").alias("id"),
+        "delivery_id",
+        "entry_time",
+        "open_price",
+        F.col("exit_bar_id").alias("exit_id"),
+        "exit_time",
+        F.col("utility_pips").cast(TRADE_PRICE),
+    )
+
+
+_FROM_ITSELF_ON = "c.symbol = t.symbol AND c.bar_id >= t.entry_bar_id"
+
+JOINED_HISTORY_BACKTEST_SQL = f"""
+WITH {sql.PREPARED_LINES},
+newest AS (
+    FROM (SELECT *, try_strptime(date_text || ' ' || hour_text, '%Y.%m.%d %H:%M') AS file_time
+          FROM prepared)
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, file_time ORDER BY delivery_id DESC, line_no DESC) = 1),
+history AS (
+    SELECT * REPLACE (row_number() OVER (PARTITION BY symbol ORDER BY file_time) AS bar_id)
+    FROM newest)
+SELECT symbol, entry_bar_id AS id, delivery_id, entry_time, open_price, exit_bar_id AS exit_id,
+       exit_time, utility_pips::DECIMAL(7,2) AS utility_pips
+FROM ({sql.exits(sql.buys("history", series=_FILE), "history", _FROM_ITSELF_ON)})
+"""

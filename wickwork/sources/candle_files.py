@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wickwork.operators.joins import lookup_table
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.lines import FILE_KEY
 from wickwork.sources.filesystem import Folder
-from wickwork.sources.scratch import materialize, scratch_path
+from wickwork.sources.scratch import checkpoint, materialize, scratch_path
 
 _SPLIT_KEY = (*FILE_KEY, "part", "split_start")
 
@@ -56,9 +56,11 @@ def read_candle_file(
     return _as_lines(text.withColumns(file_key))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, is_bad: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Add `line_no`, from 1 in each file, to lines that have not been filtered or shuffled.
 
+    Also returns the `line_count`, `bad_lines` and `first_bad_line` of each split of a file.
+
     A task reads each split of a part in order, so a line's number is its place in its split plus
     the lines of earlier splits. The places are stored first, as two scans may split files apart
     differently; any parsing that was applied to `lines` is thereby done only once as well.
@@ -66,17 +68,25 @@ def number_lines(lines: DataFrame) -> DataFrame:
     placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
     file = Window.partitionBy(*FILE_KEY)
     file_order = file.orderBy(_natural_order("part"), "part", "split_start")
-    lines_before = F.sum("lines").over(file_order) - F.col("lines")
-    shifts = (
+    lines_before = F.sum("line_count").over(file_order) - F.col("line_count")
+    bad_place = F.when(F.lit(False) if is_bad is None else is_bad, F.col("_place"))
+    splits = checkpoint(
         placed.groupBy(*_SPLIT_KEY)
-        .agg(F.count("*").alias("lines"), F.min("_place").alias("first_place"))
-        .select(*_SPLIT_KEY, (lines_before + 1 - F.col("first_place")).alias("_shift"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(bad_place).alias("bad_lines"),
+            F.min("_place").alias("first_place"),
+            F.min(bad_place).alias("first_bad_place"),
+        )
+        .withColumn("_shift", lines_before + 1 - F.col("first_place"))
+        .withColumn("first_bad_line", F.col("first_bad_place") + F.col("_shift"))
     )
-    return (
-        placed.join(lookup_table(shifts), list(_SPLIT_KEY))
+    numbered = (
+        placed.join(broadcast_if_small(splits.select(*_SPLIT_KEY, "_shift")), list(_SPLIT_KEY))
         .withColumn("line_no", F.col("_place") + F.col("_shift"))
         .drop("part", "split_start", "_place", "_shift")
     )
+    return numbered, splits
 
 
 def _natural_order(name: str) -> Column:

@@ -27,7 +27,7 @@ def _reject_nulls(parameters: object) -> None:
 class Bracket:
     """A side with a take-profit and a stop-loss distance in pips. One pip is 1.00 of price.
 
-    Zero and negative distances are allowed. The lot size never changes a result in pips.
+    Distances are whole, and may be zero or negative. The lot size never changes a result in pips.
     """
 
     type_order: str
@@ -38,6 +38,10 @@ class Bracket:
     def __post_init__(self) -> None:
         _reject_nulls(self)
         check_side(self.type_order)
+        for name in ("take_profit", "stop_loss"):
+            if (distance := getattr(self, name)) % 1:
+                raise ValueError(f"{name} must be a whole number of pips, not {distance}")
+            object.__setattr__(self, name, int(distance))
         lot_size = Decimal(str(self.lot_size)).quantize(Decimal("0.01"), ROUND_HALF_UP)
         if abs(lot_size) >= LOT_LIMIT:
             raise ValueError(f"lot_size must be below {LOT_LIMIT}, not {self.lot_size}")
