@@ -73,6 +73,22 @@ def test_files_are_ingested_once(store, tmp_path):
     assert rows_of(refused, "delivery_id", "first_bad_line") == [(1, 2)]
 
 
+def test_a_backlog_saves_progress_in_steps_that_split_no_file(store, tmp_path):
+    for number in (1, 2):
+        folder = tmp_path / "in box" / f"delivery_id={number}" / "symbol=A"
+        folder.mkdir(parents=True)
+        for part in ("1.csv", "2.csv"):
+            (folder / part).write_text("2023.07.03,08:00,1,4,2,3,0\n")
+
+    job = candles.ingest_files(str(tmp_path / "in box"), store, parts_per_batch=1)
+    with stop_before_write("ingested_candles", skip=1):
+        catch_up(job)
+    assert rows_of(candles.ingested_table(store).read(), "id") == [(1,), (2,)]
+    catch_up(job)
+    ingested = candles.ingested_table(store).read()
+    assert rows_of(ingested, "delivery_id", "id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_the_highest_row_of_a_minute_wins_in_any_order(store, feed):
     def deliver(*rows):
         staged = [(row, 1, "A", "2023.01.03", hour, *[row] * 4, False) for row, hour in rows]

@@ -4,9 +4,10 @@ A folder of deliveries holds `delivery_id=<id>/symbol=<URL-encoded symbol>/`. Th
 folder, in name order, make up one candle file, so a large file is written and read by many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.lines import FILE_KEY
@@ -42,9 +43,19 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _delivered_lines(spark.read, folder)
 
 
-def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines in a folder of deliveries, as they arrive."""
-    return _delivered_lines(spark.readStream, folder)
+def stream_arrivals(spark: SparkSession, folder: str, parts_per_batch: int) -> DataFrame:
+    """The `location` of the candle file that each arriving part belongs to. No line is read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    parts = reader.load(
+        folder, recursiveFileLookup=True, maxFilesPerTrigger=parts_per_batch, maxFileAge="36500d"
+    )
+    return parts.select(F.regexp_replace("path", "/[^/]*$", "").alias("location"))
+
+
+def read_arrivals(spark: SparkSession, folder: str, locations: Sequence[str]) -> DataFrame:
+    """The lines of the candle files at these locations in a folder of deliveries."""
+    return _delivered_lines(spark.read.option("basePath", folder), list(locations))
 
 
 def read_candle_file(
@@ -95,9 +106,9 @@ def _natural_order(name: str) -> Column:
     return F.regexp_replace(padded, r"\d*(\d{20})", "$1")
 
 
-def _delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _delivered_lines(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
     schema = "value string, delivery_id bigint, symbol string"
-    lines = _as_lines(reader.schema(schema).text(folder, lineSep="\n"))
+    lines = _as_lines(reader.schema(schema).text(paths, lineSep="\n"))
     return lines.withColumn("symbol", F.coalesce(F.url_decode("symbol"), F.lit("")))
 
 

@@ -8,8 +8,9 @@ from wickwork.functions.clock import market_time, names_real_time
 from wickwork.functions.trading import PRICES
 from wickwork.operators.candles import MINUTE_KEY
 from wickwork.plans.loading import prepare_files
-from wickwork.sources.candle_files import stream_deliveries
+from wickwork.sources.candle_files import read_arrivals, stream_arrivals
 from wickwork.sources.datasets import PRICE_FIELDS
+from wickwork.sources.scratch import checkpoint
 from wickwork.sources.store import Store, Table
 from wickwork.streaming.runner import fold_minutes, for_each_batch
 
@@ -24,20 +25,29 @@ def ingested_table(store: Store) -> Table:
     return store.table("ingested_candles")
 
 
-def ingest_files(folder: str, store: Store) -> DataStreamWriter:
+def ingest_files(folder: str, store: Store, parts_per_batch: int = 5000) -> DataStreamWriter:
     """Append each valid file in a folder of deliveries to `ingested_candles`, exactly once.
 
     The others are appended to `refused_deliveries`. A file of several parts must be moved in as
-    one folder; a micro-batch takes all that has arrived, so that it never sees half a file.
+    one folder. It is read whole by the first micro-batch that sees any of its parts, so a backlog
+    is worked off in steps that never split a file.
     """
 
-    def ingest(lines: DataFrame, label: str) -> None:
-        files = prepare_files(lines)
+    def ingest(arrivals: DataFrame, label: str) -> None:
+        handled, new = store.table("handled_deliveries"), arrivals.distinct()
+        if handled.exists():
+            new = new.join(handled.read(), "location", "left_anti")
+        new = checkpoint(new)
+        if not (locations := [row.location for row in new.collect()]):
+            return
+        files = prepare_files(read_arrivals(store.spark, folder, locations))
         store.table("refused_deliveries").append(files.refused, label=label)
         ingested_table(store).append(files.rows, label=label)
+        handled.append(new, label=label)
 
     ingested_table(store).create_if_missing(_INGESTED_SCHEMA)
-    return for_each_batch(stream_deliveries(store.spark, folder), store, "ingest", ingest)
+    arriving = stream_arrivals(store.spark, folder, parts_per_batch)
+    return for_each_batch(arriving, store, "ingest", ingest)
 
 
 def newest_table(store: Store) -> Table:
