@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import library_ids
@@ -10,6 +10,8 @@ from wickwork.llm.tokens import text_encoder
 
 TRICKY = [*" \n\x0b\x1c .,!'JIÉΣ1😀", "́", "̌", "̸", "'S", "'ll", "Word"]
 TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "x" * 60]
+LATIN = "".join(map(chr, range(256)))
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=3) | st.text(LATIN, max_size=5)
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -18,7 +20,8 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(vocabulary):
     encode = text_encoder(Path(path).read_text("utf-8"))
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=30).map("".join))
+    @example(" ".join(f"{c} A{c} {c}s a{c}{c}s" for c in LATIN))
+    @given(st.lists(FRAGMENTS, max_size=30).map("".join))
     def agrees(text):
         assert encode(text.encode()) + bytes(4) == library_ids(text, 0, path)
 

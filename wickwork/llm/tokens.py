@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -33,7 +34,8 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_CLOSING_MARKS = b".,;:!?"
+# Latin-1 letters, and then punctuation that can start neither a contraction nor an added token.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 
 _MEMO_WORDS = 650_000
 _LONGEST_MEMO_WORD = 48
@@ -65,7 +67,7 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> E
     value between tasks, and with it the encoder that it has built and warmed up.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
-    end = struct.pack("<I", end_id)
+    end = _packed([end_id])
 
     def encode(text: bytes) -> bytes:
         state = shared.value
@@ -81,17 +83,20 @@ def text_encoder(definition: str) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     if not _is_word_level(json.loads(definition)):
-        return encode
-    ids_of = _WordMemo(encode).__getitem__
+        return lambda text: _encode_whole(tokenizer, text)
+    ids_of = _WordMemo(tokenizer).__getitem__
     return lambda text: b"".join(map(ids_of, text.split()))
 
 
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _is_word_level(settings: dict) -> bool:
     added = [token["content"] for token in settings["added_tokens"]]
     return (
@@ -103,22 +108,28 @@ def _is_word_level(settings: dict) -> bool:
 
 
 class _WordMemo(dict):
-    """The ids of recent words. Capitalised and punctuated forms reuse those of the plain word."""
+    """The ids of recent words.
+
+    Capitalised and punctuated forms reuse those of the plain word. That goes straight to the
+    tokenizer's model, spelt in its symbols, as there is nothing in it to normalize or split.
+    """
 
-    def __init__(self, encode: Encode) -> None:
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._symbols = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+            for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        }
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > _LONGEST_MEMO_WORD:
-            return self._encode(word)
-        stem = word.rstrip(_CLOSING_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word != word.lower() and word.isascii() and b"<" not in word:
-            ids = self[word.lower()]
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+            ids = _encode_whole(self._tokenizer, word)
+        elif (stem := plain[1].lower().encode()) != word:
+            ids = self[stem] + self[plain[2].encode()]
         else:
-            ids = self._encode(word)
+            ids = _packed([t.id for t in self._model.tokenize(plain[1].translate(self._symbols))])
         if len(self) >= _MEMO_WORDS:
             self.clear()
-        self[word] = ids
+        if len(word) <= _LONGEST_MEMO_WORD:
+            self[word] = ids
         return ids
