@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
 from wickwork.llm.packing import BestFitBins, assemble_sequences, cut_pieces, pack_pieces
 from wickwork.llm.tokens import default_tokenizer
-from wickwork.sources.scratch import materialize
 
 
 @given(st.integers(1, 40).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c)))))
@@ -34,8 +33,9 @@ def test_sequences_hold_every_token_once_and_waste_little(spark):
     rows = [(n, prose(rng, rng.randint(1, 60))) for n in range(600)] + odd_rows()
     rows += [(700, "a " * (capacity - 1)), (701, "a " * capacity)]
     pieces = cut_pieces(with_clashes(frame(spark, rows)), default_tokenizer(), capacity, end_id=0)
-    packed = materialize(pack_pieces(pieces, capacity, groups))
+    packed = pack_pieces(pieces, capacity, groups)
     placed = packed.collect()
+    assert packed.filter("doc_id = 5").collect() == [p for p in placed if p.doc_id == 5]
 
     expected = Counter(
         (doc_id, start // capacity, start, ids[4 * start : 4 * (start + capacity)])

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wickwork.llm.rows import boxed, unboxed
 from wickwork.llm.tokens import ID_BYTES, tokenize
 
 DOCUMENTS_PER_GROUP = 32_768
 
+_PLACE = ("sequence_id", "offset")
+
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids, with `end_id` last, in pieces of `capacity`; the last may be shorter.
@@ -51,26 +53,22 @@ def packing_groups(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GRO
 def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, which leaves no gaps from 0.
 
-    Pieces of equal `length` are placed in the order of `doc_id` and `piece`. Other columns pass
-    through, so drop `ids` first if only the plan is wanted. A length outside 1 to `capacity` is an
-    error.
+    Pieces of equal `length` are placed in the order of `doc_id` and `piece`. Only lengths reach
+    Python, but all columns are shuffled, so drop `ids` first if just the plan is wanted. A length
+    outside 1 to `capacity` is an error.
     """
-    pieces = pieces.drop("sequence_id", "offset")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins, group = BestFitBins(capacity), TaskContext.get().partitionId()
-        for batch in batches:
-            placed = [bins.place(length) for length in batch["length"].to_pylist()]
+        for lengths in batches:
+            placed = list(map(bins.place, lengths.to_pylist()))
             numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            batch = batch.append_column("sequence_id", pa.array(numbers * groups + group))
-            yield batch.append_column("offset", pa.array(offsets))
+            yield pa.StructArray.from_arrays([numbers * groups + group, offsets], _PLACE)
 
-    added = StructType.fromDDL("sequence_id long, offset long")
-    return (
-        pieces.repartition(groups)
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-        .mapInArrow(place, StructType([*pieces.schema, *added]))
-    )
+    # A place depends on the pieces before it, so Spark must not move the call or drop the sort.
+    placement = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
+    ordered = pieces.repartition(groups).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+    return unboxed(boxed(ordered, place=placement("length")).select("*", "place.*"), *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
