@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
 from wickwork.llm.linear_models import Examples, fit, labelled_sample, penalised_loss
 from wickwork.llm.quality import grade_documents, train_quality
-from wickwork.llm.toxicity import drop_toxic, toxicity, train_toxicity
+from wickwork.llm.toxicity import drop_toxic, gram_buckets, toxicity, train_toxicity
 
 INSULTS = ["snorflehead", "grubwit", "zonkface"]
 
@@ -45,6 +45,13 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     assert labelled_sample(docs, every, "toxic", 2, max_examples=10).count() == 10
 
 
+def test_windows_over_a_long_text_give_each_n_gram_once():
+    text = prose(random.Random(0), 100).encode()
+    [whole], parts = gram_buckets(text), list(gram_buckets(text, window=5))
+    assert len(whole) == sum(len(text) + 3 - length for length in range(4, 8))
+    assert sorted(np.concatenate(parts)) == sorted(whole)
+
+
 def sprinkled(rng, extras, share):
     text = words(rng, rng.randint(60, 300))
     for place in rng.sample(range(len(text)), round(share * len(text))):

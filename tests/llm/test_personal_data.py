@@ -106,6 +106,7 @@ def test_given_seeds_teach_a_new_kind_but_copies_teach_nothing(spark, as_if_larg
 def test_redaction_changes_only_the_spans(spark):
     redactions = {
         "😀 a@example.org,b@example.org end": "😀 <EMAIL>,<EMAIL> end",
+        "\ufeffé me@example.org" * 50_000: "\ufeffé <EMAIL>" * 50_000,
         "+1.20.255.100 overlaps an address": "<PHONE> overlaps an address",
         "4111 1111 1111 1111 at 10.0.0.1": "<CARD> at <IP>",
         "4111 1111 1111 1112 at 10.0.0.256": "4111 1111 1111 1112 at 10.0.0.256",

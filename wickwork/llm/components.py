@@ -22,12 +22,11 @@ def contract_components(links: DataFrame, links_per_task: int, depth: int = 0) -
     if links.count() <= links_per_task:
         return materialize(links.coalesce(1).mapInArrow(_finish, "node long, component long"))
 
-    ends = F.array("a", "b")
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(depth), ends[i]), ends[i]) for i in (0, 1)))
+    ends = [F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("node")) for end in "ab"]
     parents = materialize(
-        links.select(F.explode(ends).alias("node"), first_end.alias("choice"))
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
         .groupBy("node")
-        .agg(F.min("choice")["col2"].alias("parent"))
+        .agg(F.min("choice")["node"].alias("parent"))
     )
     between = (
         links.join(parents.toDF("a", "of_a"), "a")

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwork.llm.spans import find_matches, let
+from wickwork.llm.rows import let
+from wickwork.llm.spans import find_matches
 
 # Quantifiers are possessive and matches start only where a run of their characters starts, or the
 # previous match ended. That keeps every pattern linear, and off the stack, on very long runs.

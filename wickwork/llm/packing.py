@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.rows import boxed, unboxed
+from wickwork.llm.rows import boxed, let, unboxed
 from wickwork.llm.tokens import ID_BYTES, tokenize
 
 DOCUMENTS_PER_GROUP = 32_768
@@ -29,12 +29,15 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`.
     A null or empty text is one piece that holds `end_id`. Each repeated row gives its own pieces.
     """
-    size = capacity * ID_BYTES
-    starts = F.sequence(F.lit(1), F.length("ids"), F.lit(size))
-    pieces = F.transform(starts, lambda start: F.substring("ids", start, F.lit(size)))
+    size = F.lit(capacity * ID_BYTES)
+
+    def pieces(ids: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(ids), size)
+        return F.transform(starts, lambda start: F.substring(ids, start, size))
+
     return (
         tokenize(docs, tokenizer_path, end_id)
-        .select("doc_id", F.posexplode(pieces).alias("piece", "ids"))
+        .select("doc_id", F.posexplode(let(F.col("ids"), pieces)).alias("piece", "ids"))
         .select(
             "doc_id",
             "piece",

@@ -23,8 +23,8 @@ from wickwork.llm.identifiers import (
     formatted_identifiers,
     may_hold_identifiers,
 )
-from wickwork.llm.rows import ROW, boxed, document_key, unboxed
-from wickwork.llm.spans import clear_of, let, replace_spans
+from wickwork.llm.rows import ROW, boxed, document_key, let, unboxed
+from wickwork.llm.spans import clear_of, replace_spans
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize
 

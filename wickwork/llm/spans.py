@@ -3,11 +3,14 @@
 A span is a struct with `start` and `end`, counted in code points from 0; the end is exclusive.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickwork.llm.rows import let
+
 _CONTEXT_CHARS = 48
 
 
@@ -63,19 +66,27 @@ def clear_of(spans: Column, taken: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
-    """The text with `label(span)` for each span. Overlapping spans get the first one's label."""
+    """The text with `label(span)` for each span. Overlapping spans get the first one's label.
+
+    The text is cut in UTF-32, where reaching a code point does not take a scan from the start.
+    """
+
+    def rewrite(wide: Column, ordered: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
-    def rewrite(ordered: Column, reach: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
-            kept = F.substring(text, reach[i] + 1, span["start"] - reach[i])
-            return F.when(span["start"] >= reach[i], F.concat(kept, span["label"]))
+            is_apart = span["start"] >= reach[i]
+            return F.when(is_apart, F.concat(between(reach[i], span["start"]), span["label"]))
 
-        rest = F.substr(text, F.element_at(reach, -1) + 1)
+        rest = between(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def replaced(ordered: Column) -> Column:
         covered = _scan(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
-        return let(covered, lambda reach: rewrite(ordered, reach))
+        encoded = F.encode(text, "UTF-32")
+        return let(covered, lambda reach: let(encoded, lambda wide: rewrite(wide, ordered, reach)))
 
     def labelled(span: Column) -> Column:
         return F.struct(*(span[n].alias(n) for n in ("start", "end")), label(span).alias("label"))
@@ -84,11 +95,6 @@ def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]
     return F.when(F.size(spans) > 0, let(in_order, replaced)).otherwise(text)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once; Spark would redo it for each array element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, by doubling strides in O(n log n)."""
 

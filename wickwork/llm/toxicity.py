@@ -6,6 +6,7 @@ weighs them (Wang and Manning, "Baselines and Bigrams", 2012). Scoring is one sc
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from wickwork.sources.scratch import materialize
 _SHORTEST_GRAM, _LONGEST_GRAM = 4, 7
 _BUCKET_BITS = 22
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_WINDOW_CHARS = 1 << 18
 _COUNTING_TASKS = 8
 # The log-likelihood by which an n-gram's counts must favour one class over chance.
 _MIN_EVIDENCE = 8.0
@@ -66,16 +68,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.filter(toxicity(F.col("text"), model) < threshold)
 
 
-def gram_buckets(text: bytes) -> np.ndarray:
-    """The hash bucket of every character n-gram, ignoring case and the kind of white space."""
+def gram_buckets(text: bytes, window: int = _WINDOW_CHARS) -> Iterator[np.ndarray]:
+    """The hash bucket of every character n-gram, ignoring case and the kind of white space.
+
+    They come in parts, for `window` starting places at a time.
+    """
     plain = " ".join(["", *text.decode(errors="replace").lower().split(), ""])
-    characters = np.frombuffer(plain.encode("utf-32-le"), "<u4").astype(np.uint64)
-    hashes, buckets = characters * _GOLDEN_RATIO, []
-    for length in range(2, _LONGEST_GRAM + 1):
-        hashes = (hashes[:-1] + characters[length - 1 :]) * _GOLDEN_RATIO
-        if length >= _SHORTEST_GRAM:
-            buckets.append(hashes >> (64 - _BUCKET_BITS))
-    return np.concatenate(buckets).view(np.int64)
+    for start in range(0, len(plain), window):
+        part = plain[start : start + window + _LONGEST_GRAM - 1].encode("utf-32-le")
+        characters = np.frombuffer(part, "<u4").astype(np.uint64)
+        hashes, buckets = characters * _GOLDEN_RATIO, []
+        for length in range(2, _LONGEST_GRAM + 1):
+            hashes = (hashes[:-1] + characters[length - 1 :]) * _GOLDEN_RATIO
+            if length >= _SHORTEST_GRAM:
+                buckets.append(hashes[:window] >> (64 - _BUCKET_BITS))
+        yield np.concatenate(buckets).view(np.int64)
 
 
 class _ScaledGrams:
@@ -91,8 +98,8 @@ class _ScaledGrams:
         return type(self), (self._buckets, self._ratios)
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        grams = gram_buckets(text)
-        telling, counts = np.unique(grams[self._is_telling[grams]], return_counts=True)
+        found = [grams[self._is_telling[grams]] for grams in gram_buckets(text)]
+        telling, counts = np.unique(np.concatenate(found), return_counts=True)
         columns = np.searchsorted(self._buckets, telling).astype(np.int32)
         rates = np.log1p(counts * 1000 / (len(text) + _PADDING_BYTES))
         return columns, (rates * self._ratios[columns]).astype(np.float32)
@@ -137,6 +144,6 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for part in slices(batch):
             for grade, text in zip(part["grade"].to_pylist(), part["text"].to_pylist()):
                 # An index that is repeated is incremented only once.
-                counts[grade][gram_buckets(text)] += 1
+                counts[grade][reduce(np.union1d, gram_buckets(text))] += 1
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
