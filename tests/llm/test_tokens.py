@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,8 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(vocabulary):
     @example(" ".join(f"{c} A{c} {c}s a{c}{c}s" for c in LATIN))
     @given(st.lists(FRAGMENTS, max_size=30).map("".join))
     def agrees(text):
-        assert encode(text.encode()) + bytes(4) == library_ids(text, 0, path)
+        texts = [text, "", text[::-1]]
+        encoded = [ids + bytes(4) for ids in encode(pa.array(texts)).to_pylist()]
+        assert encoded == [library_ids(each, 0, path) for each in texts]
 
     agrees()

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from wickwork.llm.ordering import with_totals_before
 from wickwork.llm.rows import slices, utf8
 from wickwork.llm.seekable import TokenReader, TokenWriter
-from wickwork.llm.tokens import Encode, document_encoder
+from wickwork.llm.tokens import document_encoder, encodable_text
 from wickwork.session import shuffle_partitions
 from wickwork.sources.filesystem import Folder
 from wickwork.sources.scratch import materialize
@@ -74,12 +74,12 @@ def write_token_files(
             F.col("doc_id").cast("long"),
             F.xxhash64(utf8("text")).alias("text_hash"),
             F.spark_partition_id().alias("split"),
-            utf8("text").alias("text"),
+            encodable_text(),
         )
         .repartitionByRange("doc_id", "text_hash", "split")
         .sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(
-            lambda batches: _write_range(batches, encode, layout),
+            lambda batches: _write_range(encode(batches), layout),
             "file string, n_tokens long, doc_ids array<long>",
         )
     )
@@ -111,14 +111,10 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
     )
 
 
-def _write_range(
-    batches: Iterator[pa.RecordBatch], encode: Encode, layout: _Layout
-) -> Iterator[pa.RecordBatch]:
+def _write_range(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
     """Write a task's sorted documents into as many files as they need, and describe each file."""
     documents = chain.from_iterable(
-        zip(part["doc_id"].to_pylist(), part["text"].to_pylist())
-        for batch in batches
-        for part in slices(batch)
+        zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()) for batch in batches
     )
     for number, first in enumerate(documents):
         name = f"part-{TaskContext.get().partitionId():07}-{number:07}-{uuid4().hex}.zst"
@@ -126,8 +122,8 @@ def _write_range(
         storage.create_dir(folder)
         with storage.open_output_stream(f"{folder}/{name}", None, _BUFFER_BYTES) as sink:
             writer = TokenWriter(sink, layout.id_width)
-            for doc_id, text in chain([first], documents):
-                writer.add(doc_id, np.frombuffer(encode(text), "<u4"))
+            for doc_id, ids in chain([first], documents):
+                writer.add(doc_id, np.frombuffer(ids, "<u4"))
                 if (
                     writer.n_tokens >= layout.tokens_per_file
                     or len(writer.doc_ids) >= layout.documents_per_file

@@ -2,21 +2,22 @@
 
 import json
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wickwork.llm.rows import slices, utf8
-
 ID_BYTES = 4
 
-Encode = Callable[[bytes], bytes]
+Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # The normalizers and pre-tokenizers of a lower-casing, word-level tokenizer. With these, no token
 # spans white space or the step from a letter to a punctuation mark.
@@ -34,9 +35,11 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters, and then punctuation that can start neither a contraction nor an added token.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+# A plain word is Latin-1 letters, and then marks that start no contraction and no added token.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*+,-./:;?'
 
+_BYTES_AT_ONCE = 1 << 22
 _MEMO_WORDS = 650_000
 _LONGEST_MEMO_WORD = 48
 
@@ -48,49 +51,58 @@ def default_tokenizer() -> str:
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """`doc_id` and `ids` of every row: its whole text, and then `end_id`."""
+    texts = docs.select(F.col("doc_id").cast("long"), encodable_text())
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
+    return texts.mapInArrow(encode, "doc_id long, ids binary")
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                ids = pa.array(map(encode, part["text"].to_pylist()), pa.binary())
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return texts.mapInArrow(encoded, "doc_id long, ids binary")
+def encodable_text() -> Column:
+    """The column `text` without nulls, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
 def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Encode:
-    """A function for tasks, from a text's UTF-8 bytes to its ids followed by `end_id`.
+    """A function for tasks, from batches of `doc_id` and `encodable_text` to `doc_id` and `ids`.
 
     The vocabulary file is broadcast, so executors need no copy. A Python worker keeps a broadcast
     value between tasks, and with it the encoder that it has built and warmed up.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
-    end = _packed([end_id])
 
-    def encode(text: bytes) -> bytes:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value
-        if "encode" not in state:
-            state["encode"] = text_encoder(state["definition"])
-        return state["encode"](text) + end
+        if "encoder" not in state:
+            state["encoder"] = text_encoder(state["definition"])
+        for batch in batches:
+            for part in _parts(batch):
+                ids = _concat(state["encoder"](part["text"].cast(pa.string())), _packed([end_id]))
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
     return encode
 
 
-def text_encoder(definition: str) -> Encode:
+def text_encoder(definition: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
     """Give exactly the tokenizer's ids; word by word where that is the same and much quicker."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_word_level(json.loads(definition)):
-        return lambda text: _encode_whole(tokenizer, text)
-    ids_of = _WordMemo(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    if _is_word_level(json.loads(definition)):
+        return _WordMemo(tokenizer).encode
+    return lambda texts: pa.array([_encode(tokenizer, t) for t in texts.to_pylist()], pa.binary())
+
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BYTES_AT_ONCE
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+def _concat(first: pa.BinaryArray, second: pa.BinaryArray | bytes) -> pa.BinaryArray:
+    return pc.binary_join_element_wise(first, second, b"")
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -108,26 +120,35 @@ def _is_word_level(settings: dict) -> bool:
 
 
 class _WordMemo(dict):
-    """The ids of recent words.
-
-    Capitalised and punctuated forms reuse those of the plain word. That goes straight to the
-    tokenizer's model, spelt in its symbols, as there is nothing in it to normalize or split.
-    """
+    """The ids of recent words."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._symbols = {
-            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
-            for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
-        }
-
-    def __missing__(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
-            ids = _encode_whole(self._tokenizer, word)
-        elif (stem := plain[1].lower().encode()) != word:
-            ids = self[stem] + self[plain[2].encode()]
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._symbols = {ord(letter): spell(letter.lower())[0][0] for letter in _LETTERS}
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """Look up each distinct word once; a plain one as its lower-case letters and its marks."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        marks = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        ids = _concat(self._look_up(heads), self._look_up(pc.if_else(is_plain, marks, "")))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
+
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        coded = words.dictionary_encode()
+        ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def __missing__(self, word: str) -> bytes:
+        if word.strip(_LETTERS):
+            ids = _encode(self._tokenizer, word)
         else:
-            ids = _packed([t.id for t in self._model.tokenize(plain[1].translate(self._symbols))])
+            # There is nothing to normalize or split, so the word goes straight to the model.
+            ids = _packed([t.id for t in self._model.tokenize(word.translate(self._symbols))])
         if len(self) >= _MEMO_WORDS:
             self.clear()
         if len(word) <= _LONGEST_MEMO_WORD:
