@@ -62,7 +62,8 @@ def first_touch_daily(
     comparisons are counted first, and `first_touch` takes over if there are too many, as when
     minutes are repeated often or ids are far from time order.
     """
-    if trades.count() * LEAST_CANDLES_PER_TRADE <= candles.count():
+    trade_count, candle_count = _row_counts(trades, candles)
+    if trade_count * LEAST_CANDLES_PER_TRADE <= candle_count:
         spans = Spans.of(candles, series)
         days = spans.exit_days(_with_band(trades))
         if days.pairs <= MOST_PAIRS_PER_CANDLE * spans.candle_count:
@@ -108,6 +109,12 @@ def candle_points(candles: DataFrame, keep: Sequence[str] = BY_SYMBOL) -> DataFr
     return candles.select(*keep, *_EXIT_NAMES).toDF(*keep, "bar_id", "position", "high", "low")
 
 
+def _row_counts(one: DataFrame, other: DataFrame) -> tuple[int, int]:
+    """Both tables' sizes from a single query."""
+    both = one.select(F.lit(True).alias("in_one")).union(other.select(F.lit(False)))
+    return both.agg(F.count_if("in_one"), F.count_if(~F.col("in_one"))).first()
+
+
 def _with_band(trades: DataFrame) -> DataFrame:
     return trades.withColumns({"upper": upper_level(), "lower": lower_level()})
 

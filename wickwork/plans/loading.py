@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import FILE_ZONE, MARKET_ZONE, market_time
 from wickwork.functions.trading import CANDLE_PRICE, PIP_TOTAL, PRICES, candle_range
 from wickwork.operators.candles import MINUTE_KEY, clustered_by_time
-from wickwork.operators.joins import broadcast_if_small, lookup_table
+from wickwork.operators.joins import lookup_table
 from wickwork.operators.lines import (
     FIELDS,
     FILE_KEY,
@@ -164,8 +164,7 @@ def reload_symbols(lines: DataFrame, store: Store) -> DataFrame:
 
 def _check_files(parsed: DataFrame) -> CheckedFiles:
     lines, splits = number_lines(parsed.drop("line_text"), is_bad=F.isnotnull("fault"))
-    spoilt = broadcast_if_small(splits.filter(F.col("bad_lines") > 0).select(*FILE_KEY))
-    accepted = lines.join(spoilt, list(FILE_KEY), "left_anti")
+    accepted = lines.filter("in_good_file")
     return CheckedFiles(accepted.withColumnRenamed("line_no", "id"), report_from_parts(splits))
 
 

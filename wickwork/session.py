@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A backtest runs more distinct stages than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sizing a table reads its first rows, which by default takes jobs of 1, 4, 16, ... tasks.
+    "spark.sql.limit.initialNumPartitions": "32",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

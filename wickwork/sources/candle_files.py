@@ -70,7 +70,8 @@ def read_candle_file(
 def number_lines(lines: DataFrame, is_bad: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Add `line_no`, from 1 in each file, to lines that have not been filtered or shuffled.
 
-    Also returns the `line_count`, `bad_lines` and `first_bad_line` of each split of a file.
+    Each line also gets `in_good_file`. The second result holds the `line_count`, `bad_lines` and
+    `first_bad_line` of each split of a file.
 
     A task reads each split of a part in order, so a line's number is its place in its split plus
     the lines of earlier splits. The places are stored first, as two scans may split files apart
@@ -91,9 +92,11 @@ def number_lines(lines: DataFrame, is_bad: Column | None = None) -> tuple[DataFr
         )
         .withColumn("_shift", lines_before + 1 - F.col("first_place"))
         .withColumn("first_bad_line", F.col("first_bad_place") + F.col("_shift"))
+        .withColumn("in_good_file", F.sum("bad_lines").over(file) == 0)
     )
+    shifts = broadcast_if_small(splits.select(*_SPLIT_KEY, "_shift", "in_good_file"))
     numbered = (
-        placed.join(broadcast_if_small(splits.select(*_SPLIT_KEY, "_shift")), list(_SPLIT_KEY))
+        placed.join(shifts, list(_SPLIT_KEY))
         .withColumn("line_no", F.col("_place") + F.col("_shift"))
         .drop("part", "split_start", "_place", "_shift")
     )
