@@ -16,6 +16,7 @@ from wickwork.llm.queries import (
     SEQUENCE_TOKENS,
     SOURCE_WEIGHTS,
     TRAINING_MIX,
+    limit_batches,
     read_corpus_table,
 )
 from wickwork.llm.tokens import default_tokenizer
@@ -37,6 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Texts without words are duplicates of nothing.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -61,6 +63,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every copy of a document is packed, and a null text as the end token alone.
     """
+    limit_batches(spark)
     pieces = cut_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, SEQUENCE_END_ID)
     packed = pack_pieces(pieces, SEQUENCE_TOKENS, packing_groups(docs))
     return packed.withColumn("ids_crc32", F.crc32("ids"))

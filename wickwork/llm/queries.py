@@ -27,9 +27,22 @@ SEQUENCE_END_ID = 0
 SOURCE_WEIGHTS = (5, 2, 1)
 TRAINING_MIX = Mix(budget=1.5, max_epochs=2)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session has chosen a limit of its own.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default of 64 MB take
+    more memory than any operator here.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet`, which may be a file or a folder of files."""
+    """Begin a job: `limit_batches`, and read `<name>.parquet`, a file or a folder of files."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

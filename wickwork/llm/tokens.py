@@ -77,6 +77,7 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> E
             for part in _parts(batch):
                 ids = _concat(state["encoder"](part["text"].cast(pa.string())), _packed([end_id]))
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+        pa.default_memory_pool().release_unused()
 
     return encode
 

@@ -109,6 +109,8 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     counts = materialize(
         sample.repartition(_COUNTING_TASKS)
         .mapInArrow(_count_examples, "bucket int, clean int, toxic int")
+        # Each task has summed its counts already, so a partial aggregation would only fill memory.
+        .repartition("bucket")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
