@@ -1,14 +1,18 @@
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import frame, odd_rows, with_clashes
+from tests.llm.corpus import frame, odd_rows, prose, with_clashes
 from wickwork.llm.fingerprints import (
     DEFAULT_WIDTH,
     compare_fingerprints,
     compare_versions,
     fingerprint,
+    list_paragraphs,
     paragraph_digests,
+    split_paragraphs,
 )
 from wickwork.llm.sketch import Sketch
 
@@ -58,3 +62,27 @@ def test_versions_of_a_corpus_differ_as_their_sets_of_paragraphs_do(spark):
         likeness = len(a & b) / len(a | b) if a | b else 1
         assert (row.removed, row.added, row.likeness) == (sorted(a - b), sorted(b - a), likeness)
     assert {DEFAULT_WIDTH, 4 * DEFAULT_WIDTH} <= {row.width for row in rows}
+
+
+@given(st.lists(st.sampled_from(["word", "é" * 150, ". ", "?\t ", "...", " ", "\n", "\r\n"])))
+def test_dividing_lines_loses_no_word_and_leaves_short_ones_whole(fragments):
+    text = "".join(fragments).encode()
+    parts = list(split_paragraphs(text))
+    assert b" ".join(parts).split() == text.split()
+    assert all(part and part == part.strip() for part in parts)
+    lines = map(bytes.strip, text.split(b"\n"))
+    assert {line for line in lines if 0 < len(line) <= 400} <= set(parts)
+
+
+def test_an_insertion_into_a_text_without_line_breaks_is_pinned_down(spark):
+    rng = random.Random(3)
+    sentences = [prose(rng, rng.randint(4, 20)) + "." for _ in range(500)]
+    old = frame(spark, [(1, " ".join(sentences)), *odd_rows()])
+    sentences.insert(100, "This one is new.")
+    new = with_clashes(frame(spark, [(1, " ".join(sentences)), *odd_rows()]))
+
+    [change] = compare_versions(old, new).filter("likeness < 1").collect()
+    assert change.likeness > 0.97 and change.width == DEFAULT_WIDTH
+    found = list_paragraphs(new).filter(F.col("digest").isin(change.added)).collect()
+    passage = " ".join(row.paragraph for row in found)
+    assert "This one is new." in passage and len(passage) < 1000

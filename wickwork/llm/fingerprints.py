@@ -2,15 +2,19 @@
 
 A fingerprint is a `Sketch` of a text's distinct paragraphs. A paragraph is a line that is not
 blank, without the white space around it. So order and repetition do not count, and a null text has
-the fingerprint of an empty one.
+the fingerprint of an empty one. Long lines are divided further, or one edit would leave nothing in
+common between two versions of a text without line breaks.
 
 A comparison is a struct of `removed` and `added` (paragraph digests), `likeness` (the shared part
 of all paragraphs, 1 if there are none) and the `width` of the sketches that gave it.
 """
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh3_64_intdigest, xxh64_digest
 
 from wickwork.llm.rows import document_key, per_row, utf8
 from wickwork.llm.sketch import Sketch
@@ -20,16 +24,45 @@ from wickwork.sources.scratch import materialize
 # Cells per row. A sketch usually recovers up to about 1.5 differing paragraphs for each.
 DEFAULT_WIDTH = 8
 
+_LONGEST_WHOLE_LINE = 400
+_USUAL_PART_BYTES = 200
+_SENTENCE_END = re.compile(rb"[.!?]\s+")
 _SPARK_HASH_SEED = 42
 _COMPARISON = "removed array<long>, added array<long>, likeness double, width int"
 
 Comparison = tuple[list[int], list[int], float, int]
 
 
+def split_paragraphs(text: bytes) -> Iterator[bytes]:
+    """A text's lines, with those of over 400 bytes in parts of whole sentences.
+
+    A sentence's own hash decides whether a part ends with it, so an edit moves no other cut.
+    """
+    for line in filter(None, map(bytes.strip, text.split(b"\n"))):
+        part = sentence = 0
+        for mark in _SENTENCE_END.finditer(line) if len(line) > _LONGEST_WHOLE_LINE else ():
+            end = mark.start() + 1
+            if xxh3_64_intdigest(line[sentence:end]) % _USUAL_PART_BYTES < end - sentence:
+                yield line[part:end]
+                part = mark.end()
+            sentence = mark.end()
+        yield line[part:]
+
+
 def paragraph_digests(text: bytes) -> set[int]:
-    """The digests equal Spark's `xxhash64` of the paragraphs, so a join can look them up."""
-    paragraphs = filter(None, map(bytes.strip, text.split(b"\n")))
-    return {int.from_bytes(xxh64_digest(p, _SPARK_HASH_SEED), signed=True) for p in paragraphs}
+    """The digests equal Spark's `xxhash64` of the paragraphs."""
+    digests = (xxh64_digest(paragraph, _SPARK_HASH_SEED) for paragraph in split_paragraphs(text))
+    return {int.from_bytes(digest, signed=True) for digest in digests}
+
+
+def list_paragraphs(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `paragraph` and `digest` of each paragraph, to look up what a comparison names.
+
+    A null or blank text gives no row, and a repeated paragraph one for each time.
+    """
+    parts = per_row(lambda raw: list(split_paragraphs(raw)), "array<binary>", utf8("text"))
+    listed = docs.select("doc_id", F.explode(parts.cast("array<string>")).alias("paragraph"))
+    return listed.withColumn("digest", F.xxhash64("paragraph"))
 
 
 def fingerprint(text: Column, width: int = DEFAULT_WIDTH) -> Column:
