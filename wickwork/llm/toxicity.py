@@ -24,7 +24,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW_CHARS = 1 << 18
 _COUNTING_TASKS = 8
 # The log-likelihood by which an n-gram's counts must favour one class over chance.
-_MIN_EVIDENCE = 8.0
+_MIN_EVIDENCE = 6.0
 _SMOOTHING = 2.0
 # N-grams are counted per thousand bytes, as if every text had this many more harmless ones.
 _PADDING_BYTES = 200
