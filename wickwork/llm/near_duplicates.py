@@ -60,10 +60,24 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
-    """One unchanged row of each component, with its least id, even if that row is repeated."""
-    kept = _keepers(docs, minhash, sizes).filter(F.col("key") == F.col("keeper"))
-    distinct = boxed(docs, key=document_key()).dropDuplicates(["key"])
-    return unboxed(distinct.join(kept.select("key").distinct(), "key", "left_semi"))
+    """One unchanged row of each component, with its least id, even if that row is repeated.
+
+    Only the keys that lose a row are joined to the texts. Those are not shuffled unless such keys
+    are too many to broadcast, and only repeated rows are ever aggregated.
+    """
+    losing = materialize(
+        _keepers(docs, minhash, sizes)
+        .groupBy("key", (F.col("key") == F.col("keeper")).alias("kept"))
+        .count()
+        .filter("NOT kept OR count > 1")
+    )
+    n_losing, n_repeated = losing.agg(F.count("*"), F.count_if("kept")).first()
+    rows = boxed(docs, key=document_key())
+    kept = rows.join(broadcast_if_small(losing.select("key"), n_losing), "key", "left_anti")
+    if n_repeated:
+        repeated = broadcast_if_small(losing.filter("kept").select("key"), n_repeated)
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return unboxed(kept)
 
 
 def _keepers(docs: DataFrame, minhash: MinHash, sizes: TaskSizes) -> DataFrame:
