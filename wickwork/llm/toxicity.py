@@ -23,6 +23,7 @@ _BUCKET_BITS = 22
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _WINDOW_CHARS = 1 << 18
 _COUNTING_TASKS = 8
+_BUCKETS_AT_ONCE = 1 << 16
 # The log-likelihood by which an n-gram's counts must favour one class over chance.
 _MIN_EVIDENCE = 6.0
 _SMOOTHING = 2.0
@@ -147,5 +148,7 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for grade, text in zip(part["grade"].to_pylist(), part["text"].to_pylist()):
                 # An index that is repeated is incremented only once.
                 counts[grade][reduce(np.union1d, gram_buckets(text))] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    for first in range(0, 1 << _BUCKET_BITS, _BUCKETS_AT_ONCE):
+        seen = first + np.flatnonzero(counts[:, first : first + _BUCKETS_AT_ONCE].any(axis=0))
+        clean, toxic = counts.take(seen, axis=1)
+        yield pa.record_batch({"bucket": seen.astype(np.int32), "clean": clean, "toxic": toxic})
