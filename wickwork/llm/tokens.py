@@ -39,7 +39,7 @@ _WORD_PRE_TOKENIZERS = [
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '!"#$%&()*+,-./:;?'
 
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 21
 _MEMO_WORDS = 650_000
 _LONGEST_MEMO_WORD = 48
 
