@@ -52,3 +52,9 @@ def test_sequences_hold_every_token_once_and_waste_little(spark):
     short = [p for p in placed if p.length < capacity]
     fewest = math.ceil(sum(p.length for p in short) / capacity)
     assert len({p.sequence_id for p in short}) <= 1.05 * fewest + groups
+
+
+def test_places_stay_the_same_when_one_task_packs_several_groups(spark):
+    rows = [(n, 0, 1 + n % 8) for n in range(100)]
+    packed = pack_pieces(frame(spark, rows, "doc_id long, piece int, length long"), 8, groups=3)
+    assert sorted(packed.coalesce(1).collect()) == sorted(packed.collect())

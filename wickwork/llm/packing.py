@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,17 +60,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
     outside 1 to `capacity` is an error.
     """
 
-    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bins, group = BestFitBins(capacity), TaskContext.get().partitionId()
-        for lengths in batches:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        bins = BestFitBins(capacity)
+        for group, lengths in batches:
             placed = list(map(bins.place, lengths.to_pylist()))
             numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            yield pa.StructArray.from_arrays([numbers * groups + group, offsets], _PLACE)
+            yield pa.StructArray.from_arrays([numbers * groups + group.to_numpy(), offsets], _PLACE)
 
     # A place depends on the pieces before it, so Spark must not move the call or drop the sort.
     placement = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
     ordered = pieces.repartition(groups).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    return unboxed(boxed(ordered, place=placement("length")).select("*", "place.*"), *_PLACE)
+    # A group is a partition. The task's number will not do, as a `coalesce` gives it several.
+    grouped = boxed(ordered, group=F.spark_partition_id(), length=F.col("length"))
+    placed = grouped.withColumn("place", placement("group", "length"))
+    return unboxed(placed.select("*", "place.*"), *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
