@@ -8,7 +8,12 @@ import pytest
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
 from wickwork.llm.components import contract_components
 from wickwork.llm.minhash import MinHash
-from wickwork.llm.near_duplicates import TaskSizes, drop_near_duplicates, group_near_duplicates
+from wickwork.llm.near_duplicates import (
+    TaskSizes,
+    drop_near_duplicates,
+    group_near_duplicates,
+    without_loners,
+)
 
 
 def shingles_of(text, width):
@@ -81,6 +86,20 @@ def test_one_unchanged_row_of_each_group_stays(spark, corpus):
     assert set(kept) <= set(docs.collect())
 
 
+def test_pages_of_one_template_are_set_aside_unless_they_could_link(spark):
+    def page(own, count):
+        return [*range(80), *range(1000 * own, 1000 * own + count)]
+
+    # Pages 1 and 2 share exactly 80 of 100 shingles, and 3 and 4 their filling as well.
+    pages = {1: page(1, 10), 2: page(2, 10), 3: page(3, 40), 4: page(3, 41)}
+    pages |= {n: page(n, 11 + n % 30) for n in range(5, 200)}
+    sets = frame(spark, pages.items(), "node long, shingles array<long>")
+    members = [(0, n, len(own), False) for n, own in pages.items()] + [(-1, 9, 100, False)]
+    checked = frame(spark, members, "leader long, node long, n_shingles long, linked boolean")
+    left = without_loners(checked, sets, MinHash(), TaskSizes(block_members=10)).collect()
+    assert sorted(row[:2] for row in left) == [(-1, 9), (0, 1), (0, 2), (0, 3), (0, 4)]
+
+
 def test_contraction_alone_finds_the_components(spark):
     links = [(n, n + 1) for n in range(12)] + [(20, n) for n in range(21, 30)] + [(31, 30)] * 2
     named = dict(contract_components(frame(spark, links, "a long, b long"), 0).collect())

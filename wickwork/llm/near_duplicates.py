@@ -8,8 +8,11 @@
    reach T form a neighbourhood under their most typical member. A list too long for one task is a
    neighbourhood as it stands.
 4. Every member is compared with its leader on the full sets. That settles a group of close copies
-   in linear time. Members that fail are compared with the rest of the neighbourhood, in tiles.
-5. The confirmed links are contracted into components.
+   in linear time.
+5. Where many members fail, their private shingles are counted, and those with too many to resemble
+   anyone are set aside. That settles pages made from one template, again in linear time. The other
+   members that failed are compared with the rest of the neighbourhood, in tiles.
+6. The confirmed links are contracted into components.
 
 No step lists the pairs of a group, and no candidate is cut off. Aggregates are stored before they
 are joined back, which lets Spark split the partitions of very frequent keys.
@@ -27,6 +30,8 @@ from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize, materialize_alone
 
 _SUMMARY = "n_shingles long, digest binary, signature array<long>, marks binary"
+# Up to this many blocks of loose members, comparing them costs less than counting their shingles.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,12 @@ class TaskSizes:
     block_shingles: int = 500_000
     links: int = 500_000
 
+    def blocks(self, chosen: Column) -> Column:
+        """An aggregate: how many blocks the `chosen` members of a neighbourhood fill."""
+        by_count = F.count_if(chosen) / self.block_members
+        by_size = F.sum(F.when(chosen, F.col("n_shingles"))) / self.block_shingles
+        return F.ceil(F.greatest(by_count, by_size))
+
 
 def group_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), sizes: TaskSizes = TaskSizes()
@@ -103,7 +114,8 @@ def _keepers(docs: DataFrame, minhash: MinHash, sizes: TaskSizes) -> DataFrame:
         sets = materialize(_full_sets(texts, nodes, members, minhash))
         checked = materialize(_compared_with_leaders(members, sets, minhash))
         to_leaders = checked.filter("linked").select("leader", "node")
-        links = _links_among_members(checked, sets, minhash, sizes).union(to_leaders)
+        hopeful = without_loners(checked, sets, minhash, sizes)
+        links = _links_among_members(hopeful, sets, minhash, sizes).union(to_leaders)
         keepers = materialize(_least_keys(nodes, contract_components(links, sizes.links)))
         return rows.join(keepers, "digest", "left").select(
             "key", "n_shingles", F.coalesce("keeper", "key").alias("keeper")
@@ -181,6 +193,38 @@ def _compared_with_leaders(members: DataFrame, sets: DataFrame, minhash: MinHash
     )
 
 
+def without_loners(
+    checked: DataFrame, sets: DataFrame, minhash: MinHash, sizes: TaskSizes
+) -> DataFrame:
+    """Leave out the members of crowded neighbourhoods that provably resemble no other member.
+
+    `checked` has `leader`, `node`, `n_shingles` and `linked`; `sets` has `node` and `shingles`. A
+    member shares at most the shingles that are not private to it, with a partner no smaller than
+    the smallest member. If even that falls short, no comparison can link it.
+    """
+    crowds = materialize(
+        checked.groupBy("leader")
+        .agg(sizes.blocks(~F.col("linked")).alias("loose"), F.min("n_shingles").alias("smallest"))
+        .filter(F.col("loose") > _FEW_BLOCKS)
+    )
+    if crowds.isEmpty():
+        return checked
+    members = checked.join(crowds, "leader")
+    private = materialize(
+        members.join(sets, "node")
+        .select("leader", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        .filter("owners = 1")
+        .groupBy("leader", "node")
+        .agg(F.count("*").alias("private"))
+    )
+    shared = F.col("n_shingles") - F.col("private")
+    at_best = minhash.are_similar(shared, F.col("n_shingles") + F.greatest(shared, "smallest"))
+    loners = members.join(private, ["leader", "node"]).filter(~at_best)
+    return materialize(checked.join(loners, ["leader", "node"], "left_anti"))
+
+
 def _links_among_members(
     checked: DataFrame, sets: DataFrame, minhash: MinHash, sizes: TaskSizes
 ) -> DataFrame:
@@ -190,15 +234,13 @@ def _links_among_members(
     meets itself and every later block in a tile of its own.
     """
     linked = F.col("linked")
-
-    def blocks(chosen: Column) -> Column:
-        by_count = F.count_if(chosen) / sizes.block_members
-        by_size = F.sum(F.when(chosen, F.col("n_shingles"))) / sizes.block_shingles
-        return F.ceil(F.greatest(by_count, by_size))
-
     layouts = materialize(
         checked.groupBy("leader")
-        .agg(blocks(~linked).alias("loose"), blocks(linked).alias("tied"), F.count("*").alias("n"))
+        .agg(
+            sizes.blocks(~linked).alias("loose"),
+            sizes.blocks(linked).alias("tied"),
+            F.count("*").alias("n"),
+        )
         .filter("loose > 0 AND n > 1")
     )
     loose, tied, block, other = map(F.col, ("loose", "tied", "block", "other"))
