@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import frame, with_clashes
-from wickwork.llm.neighbours import distance_bounds, quantise, search_neighbours
+from wickwork.llm.neighbours import distance_bounds, quantise, rows_per_block, search_neighbours
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -46,3 +46,22 @@ def test_the_search_equals_brute_force(spark, block_rows):
         for rank, (distance, n) in enumerate(nearest, start=1):
             expected.append((query_id, rank, n, pytest.approx(distance, 1e-12)))
     assert sorted(map(tuple, found)) == expected
+
+
+def test_a_tile_of_many_strips_equals_brute_force(spark):
+    points = np.random.default_rng(6).normal(size=(7000, 6)).astype(np.float32)
+    points[::3] = points[0]
+    vectors = frame(spark, enumerate(points.tolist()), "vec_id long, embedding array<float>")
+    found = search_neighbours(vectors.filter("vec_id % 25 = 0"), vectors, 4, block_rows=7000)
+
+    exact, expected = points.astype(np.float64), []
+    for query_id in range(0, 7000, 25):
+        order = np.argsort(np.linalg.norm(exact - exact[query_id], axis=1), stable=True)
+        expected += [(query_id, *hit) for hit in enumerate(order[order != query_id][:4], start=1)]
+    assert sorted(row[:3] for row in found.collect()) == expected
+
+
+def test_blocks_grow_with_the_input_until_they_fill_a_task():
+    sizes = [rows_per_block(n // 100, n, 64, tasks=1000) for n in (0, 10**7, 10**8, 10**10)]
+    assert sizes[0] < sizes[1] < sizes[2] == sizes[3] == 2**24 // 64
+    assert rows_per_block(10**8, 10**10, 4096, tasks=1000) == 4096

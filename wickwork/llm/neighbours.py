@@ -6,13 +6,14 @@ rounding errors. Only pairs whose lower bound could still make the top k are mea
 vectors, and a heap per query merges the tiles. The bounds are strict, so no neighbour is missed.
 
 Blocks are drawn by id, so a crowd of equal vectors makes no tile larger, and a tile returns at most
-k rows per query. The work is that of all queries times all candidates.
+k rows per query. The work is that of all queries times all candidates. Each block is shuffled once
+per block of the other side, so blocks grow with the input as far as a task's memory allows.
 """
 
 import heapq
 import math
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,9 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.session import shuffle_partitions
+
 _TILE = ("query_block", "candidate_block", "dimensions")
 _CODE_LIMIT = 127
-_BOUNDS_AT_ONCE = 1 << 20
+_MOST_BLOCK_COMPONENTS = 1 << 24
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 2048
 _RESULTS_AT_ONCE = 10_000
 # Of a vector's norm: covers the cancellation in |a|² + |b|² - 2ab in double precision.
 _ROUNDING_SLACK = 1e-6
@@ -37,7 +41,7 @@ _RANKED = pa.schema(
 
 
 def search_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows: int = 8192
+    queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows: int | None = None
 ) -> DataFrame:
     """Each query's `k` nearest candidates: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -45,14 +49,20 @@ def search_neighbours(
     precision, and ties go to the smaller id. A query never finds its own id, nor a vector of
     another length. Rows without an id take no part, nor do vectors that are null, empty or zero or
     hold a null or non-finite component. An id that is repeated stands once, for its least vector.
+
+    `block_rows` overrides `rows_per_block`; it shapes the plan and never the result.
     """
-    query_blocks, candidate_blocks = (
-        max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates)
-    )
+    if k < 1:
+        raise ValueError(f"at least one neighbour must be asked for, not {k}")
+    n_queries, dimensions = queries.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    counts = n_queries, candidates.count()
+    tasks = shuffle_partitions(queries.sparkSession)
+    block_rows = block_rows or rows_per_block(*counts, dimensions or 1, tasks)
+    query_blocks, candidate_blocks = (max(1, math.ceil(n / block_rows)) for n in counts)
     left = _usable(queries).withColumns(
         {"query_block": _own_block(query_blocks), "candidate_block": _each(candidate_blocks)}
     )
-    right = _usable(candidates).withColumns(
+    right = _usable(candidates.filter(F.array_size("embedding") <= dimensions)).withColumns(
         {"query_block": _each(query_blocks), "candidate_block": _own_block(candidate_blocks)}
     )
     return (
@@ -71,6 +81,12 @@ def search_neighbours(
     )
 
 
+def rows_per_block(queries: int, candidates: int, dimensions: int, tasks: int) -> int:
+    """The largest blocks that still give each task a tile, and hold at most 64 MB of floats."""
+    one_tile_each = max(_CANDIDATES_AT_ONCE, math.isqrt(queries * candidates // tasks))
+    return max(1, min(one_tile_each, _MOST_BLOCK_COMPONENTS // dimensions))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     return (
@@ -121,34 +137,49 @@ def distance_bounds(left: Quantised, right: Quantised) -> tuple[np.ndarray, np.n
     return estimates - margins, estimates + margins
 
 
+class _Strip(NamedTuple):
+    """As many vectors of a block as are multiplied at once, both as given and quantised."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    quantised: Quantised
+
+
+def _strips(block: pa.Table, rows: int) -> Iterator[_Strip]:
+    for batch in block.to_batches(rows):
+        vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+        yield _Strip(batch["vec_id"].to_numpy(), vectors, quantise(vectors.astype(np.float64)))
+
+
 def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     if not len(asked) or not len(offered):
         return _FOUND.empty_table()
-    (query_ids, queries), (ids, vectors) = _as_matrix(asked), _as_matrix(offered)
-    scores, neighbours = [], []
-    # The query itself may be among the nearest, so one more place is kept open.
-    for query_id, query, rows in zip(query_ids, queries, _survivors(queries, vectors, k + 1)):
-        rows = rows[ids[rows] != query_id]
-        distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-        nearest = np.lexsort((ids[rows], distances))[:k]
-        scores.append(distances[nearest])
-        neighbours.append(ids[rows[nearest]])
-    return pa.table([query_ids, scores, neighbours], schema=_FOUND)
-
-
-def _survivors(queries: np.ndarray, vectors: np.ndarray, places: int) -> Iterator[np.ndarray]:
-    """For each query, the rows of `vectors` that are not certainly beaten by `places` others."""
-    codes = quantise(vectors)
-    last, step = min(places, len(vectors)) - 1, max(1, _BOUNDS_AT_ONCE // len(vectors))
-    for start in range(0, len(queries), step):
-        lower, upper = distance_bounds(quantise(queries[start : start + step]), codes)
-        beaten = lower > np.partition(upper, last, axis=1)[:, [last]]
-        yield from map(np.flatnonzero, ~beaten)
-
-
-def _as_matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = block["embedding"].combine_chunks().flatten().to_numpy()
-    return block["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(block), -1)
+    candidates = list(_strips(offered, _CANDIDATES_AT_ONCE))
+    return pa.Table.from_batches(
+        [_nearest(queries, candidates, k) for queries in _strips(asked, _QUERIES_AT_ONCE)]
+    )
+
+
+def _nearest(queries: _Strip, candidates: list[_Strip], k: int) -> pa.RecordBatch:
+    """A query's `reach` is a distance within which it has k neighbours; each strip tightens it."""
+    best, reach = [[] for _ in queries.ids], np.full(len(queries.ids), np.inf)
+    exact = queries.vectors.astype(np.float64)
+    for ids, vectors, quantised in candidates:
+        lower, upper = distance_bounds(queries.quantised, quantised)
+        if len(ids) > k and np.isinf(reach).any():
+            # The query itself may be among the nearest, so one more place is kept open.
+            reach = np.fmin(reach, np.partition(upper, k, axis=1)[:, k])
+        survives = ~(lower > reach[:, None])
+        for query in np.flatnonzero(survives.any(axis=1)):
+            rows = np.flatnonzero(survives[query] & (ids != queries.ids[query]))
+            distances = np.sqrt(np.square(vectors[rows] - exact[query]).sum(axis=1))
+            nearest = np.lexsort((ids[rows], distances))[:k]
+            found = zip(distances[nearest].tolist(), ids[rows[nearest]].tolist())
+            best[query] = list(islice(heapq.merge(best[query], found), k))
+            if len(best[query]) == k:
+                reach[query] = best[query][-1][0]
+    scores, neighbours = ([[pair[field] for pair in own] for own in best] for field in (0, 1))
+    return pa.record_batch([queries.ids, scores, neighbours], schema=_FOUND)
 
 
 def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
