@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns that they were given, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from wickwork.llm.queries import (
 )
 from wickwork.llm.tokens import default_tokenizer
 from wickwork.llm.toxicity import drop_toxic, train_toxicity
-from wickwork.sources.scratch import materialize_alone
+from wickwork.session import build_session
+from wickwork.sources.scratch import materialize_alone, scratch_scope
+from wickwork.sources.store import Store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +88,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_alone(spark, lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> Store:
+    """Like `run`, but keep every result, and return the store that has them under the stage names.
+
+    A job that was stopped goes on after its last finished stage. The store is a subfolder of
+    `output` named by a digest of the input, so changed documents or labels start afresh.
+    """
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    store = Store(spark, f"{output}/input-{_digest(docs)}-{_digest(labels)}")
+    for name, stage in STAGES:
+        table = store.table(name)
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
+    return store
+
+
+def _digest(rows: DataFrame) -> str:
+    """Depends on every value and on how often a row occurs, but not on order or layout."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    return f"{int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64:016x}"
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where results are kept; give the same folder to resume")
+    arguments = parser.parse_args()
+    store = run_resumably(build_session(wide_rows=True), arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        print(f"{store.path}/{name}: {store.table(name).read().count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

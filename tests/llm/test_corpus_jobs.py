@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from tests.building import stop_before_write
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_personal_data import plain_spans
@@ -128,3 +129,27 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(redacted) and max(ids(mixed)[n] for n in range(200)) == 2
     assert abs(after - 1.5 * before) <= 30_100
     assert sum(len(p.ids) for p in packed) == sum(len(library_ids(r.text, 0)) for r in mixed)
+
+
+def test_a_stopped_pipeline_resumes_but_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, folder):
+            ran.append(doc_id)
+            return docs.filter(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def kept(name, ids, labels=()):
+        documents = [(n, None, None, None, None) for n in ids]
+        folder = write_tables(spark, tmp_path / name, documents=documents, labels=labels)
+        store = corpus_pipeline.run_resumably(spark, folder, str(tmp_path / "output"))
+        return sorted(row.doc_id for row in store.table("without_2").read().collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    with stop_before_write("without_2"):
+        kept("stopped", [1, 2, 3])
+    assert (kept("reordered", [3, 2, 1]), ran) == ([3], [1, 2, 2])
+    assert (kept("repeated", [1, 2, 3, 3, 3]), ran[3:]) == ([3, 3, 3], [1, 2])
+    assert (kept("labelled", [1, 2, 3], labels=[(1, 0, 0)]), ran[5:]) == ([3], [1, 2])
