@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -6,8 +7,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import library_ids
-from wickwork.llm.tokens import text_encoder
+from tests.llm.corpus import library_ids, prose
+from wickwork.llm.tokens import default_tokenizer, text_encoder
 
 TRICKY = [*" \n\x0b\x1c .,!'JIÉΣ1😀", "́", "̌", "̸", "'S", "'ll", "Word"]
 TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>", "x" * 60]
@@ -29,3 +30,10 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(vocabulary):
         assert encoded == [library_ids(each, 0, path) for each in texts]
 
     agrees()
+
+
+def test_ids_stay_right_while_the_memo_fills_and_is_emptied():
+    encode = text_encoder(Path(default_tokenizer()).read_text("utf-8"), memo_bytes=20_000)
+    rng = random.Random(1)
+    for text in [*(prose(rng, 300) for _ in range(20)), "x" * 30_000, "", "one more"]:
+        assert encode(pa.array([text]))[0].as_py() + bytes(4) == library_ids(text, 0)

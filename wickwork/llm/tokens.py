@@ -40,8 +40,9 @@ _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x10
 _MARKS = '!"#$%&()*+,-./:;?'
 
 _BYTES_AT_ONCE = 1 << 21
-_MEMO_WORDS = 650_000
-_LONGEST_MEMO_WORD = 48
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_MEMO_BYTES = 1 << 25
+_MEMO_CHUNKS = 256
 
 
 def default_tokenizer() -> str:
@@ -76,19 +77,21 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> E
         for batch in batches:
             for part in _parts(batch):
                 ids = _concat(state["encoder"](part["text"].cast(pa.string())), _packed([end_id]))
+                pa.default_memory_pool().release_unused()
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
-        pa.default_memory_pool().release_unused()
 
     return encode
 
 
-def text_encoder(definition: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
+def text_encoder(
+    definition: str, memo_bytes: int = _MEMO_BYTES
+) -> Callable[[pa.StringArray], pa.BinaryArray]:
     """Give exactly the tokenizer's ids; word by word where that is the same and much quicker."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _is_word_level(json.loads(definition)):
-        return _WordMemo(tokenizer).encode
+        return _WordMemo(tokenizer, memo_bytes).encode
     return lambda texts: pa.array([_encode(tokenizer, t) for t in texts.to_pylist()], pa.binary())
 
 
@@ -120,11 +123,12 @@ def _is_word_level(settings: dict) -> bool:
     )
 
 
-class _WordMemo(dict):
-    """The ids of recent words."""
+class _WordMemo:
+    """The ids of recent words, in an Arrow table: a dict of them takes several times the memory."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int) -> None:
         self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._known, self._max_bytes = _MEMO.empty_table(), max_bytes
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self._symbols = {ord(letter): spell(letter.lower())[0][0] for letter in _LETTERS}
 
@@ -136,22 +140,30 @@ class _WordMemo(dict):
         marks = pc.utf8_ltrim(words, _LETTERS)
         is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
         heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
-        ids = _concat(self._look_up(heads), self._look_up(pc.if_else(is_plain, marks, "")))
+        both = self._look_up(pa.concat_arrays([heads, pc.if_else(is_plain, marks, "")]))
+        ids = _concat(both[: len(words)], both[len(words) :])
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
 
     def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The memo is scanned for the wanted words, so it needs no hash table of its own."""
         coded = words.dictionary_encode()
-        ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-        return pa.array(ids, pa.binary()).take(coded.indices)
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        recalled = self._known["ids"].filter(places.is_valid())
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        ids = pa.concat_arrays([*recalled.chunks, self._learn(coded.dictionary.take(new))])
+        return ids.take(np.argsort(np.concatenate([old, new]))).take(coded.indices)
+
+    def _learn(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids = pa.array(list(map(self._ids_of, words.to_numpy(zero_copy_only=False))), pa.binary())
+        known = pa.concat_tables([self._known, pa.table([words, ids], schema=_MEMO)])
+        if known.get_total_buffer_size() > self._max_bytes:
+            known = _MEMO.empty_table()
+        self._known = known.combine_chunks() if known["ids"].num_chunks > _MEMO_CHUNKS else known
+        return ids
 
-    def __missing__(self, word: str) -> bytes:
+    def _ids_of(self, word: str) -> bytes:
         if word.strip(_LETTERS):
-            ids = _encode(self._tokenizer, word)
-        else:
-            # There is nothing to normalize or split, so the word goes straight to the model.
-            ids = _packed([t.id for t in self._model.tokenize(word.translate(self._symbols))])
-        if len(self) >= _MEMO_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_MEMO_WORD:
-            self[word] = ids
-        return ids
+            return _encode(self._tokenizer, word)
+        # There is nothing to normalize or split, so the word goes straight to the model.
+        return _packed([t.id for t in self._model.tokenize(word.translate(self._symbols))])
