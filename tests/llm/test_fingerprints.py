@@ -9,6 +9,7 @@ from wickwork.llm.fingerprints import (
     DEFAULT_WIDTH,
     compare_fingerprints,
     compare_versions,
+    compare_with_each,
     fingerprint,
     list_paragraphs,
     paragraph_digests,
@@ -50,6 +51,17 @@ def test_small_fingerprints_name_the_changed_paragraph_of_a_very_long_text(spark
     assert unrelated[2] is None
 
 
+def test_one_text_is_compared_with_several_at_the_width_that_each_needs(spark):
+    texts = paragraphs(range(100)), paragraphs(range(99)), paragraphs(range(50, 200)), None
+    versions = frame(spark, [texts], "a string, b string, c string, d string")
+    text, *others = columns = list(map(F.col, versions.columns))
+    together = compare_with_each(text, others)
+    found, *apart = versions.select(together, *map(fingerprint, columns)).first()
+    assert found.fingerprints == apart
+    assert [c.likeness for c in found.comparisons] == [0.99, 0.25, 0]
+    assert [c.width > DEFAULT_WIDTH for c in found.comparisons] == [False, True, True]
+
+
 def test_versions_of_a_corpus_differ_as_their_sets_of_paragraphs_do(spark):
     old = {n: paragraphs(range(300)) for n in range(0, 400, 5)} | {-1: paragraphs(range(50))}
     new = {n: paragraphs(range(n, 300 + n // 2)) for n in range(0, 400, 5)} | {-2: "new", -3: None}

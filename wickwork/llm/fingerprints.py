@@ -10,7 +10,7 @@ of all paragraphs, 1 if there are none) and the `width` of the sketches that gav
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +67,7 @@ def list_paragraphs(docs: DataFrame) -> DataFrame:
 
 def fingerprint(text: Column, width: int = DEFAULT_WIDTH) -> Column:
     """A string of `64 * width` characters, whatever the length of the text."""
-    return per_row(
-        lambda raw: Sketch.of(paragraph_digests(raw), width).to_text(), "string", utf8(text)
-    )
+    return per_row(lambda raw: _Sketches(raw)[width].to_text(), "string", utf8(text))
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
@@ -83,14 +81,22 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
 
 def compare_texts(old: Column, new: Column, width: int = DEFAULT_WIDTH) -> Column:
     """Compare two texts' fingerprints, at twice the width each time that peeling gets stuck."""
+    return compare_with_each(old, [new], width)["comparisons"][0]
+
+
+def compare_with_each(text: Column, others: Sequence[Column], width: int = DEFAULT_WIDTH) -> Column:
+    """`compare_texts` with several other versions, dividing and hashing each text only once.
+
+    Gives the `fingerprints` of the text and then of the others, and their `comparisons` with it.
+    """
 
-    def compare(*texts: bytes) -> Comparison:
-        versions, tried = list(map(paragraph_digests, texts)), width
-        while not (result := _compare(*(Sketch.of(digests, tried) for digests in versions))):
-            tried *= 2
-        return result
+    def compare(*texts: bytes) -> tuple[list[str], list[Comparison]]:
+        old, *new = versions = list(map(_Sketches, texts))
+        fingerprints = [version[width].to_text() for version in versions]
+        return fingerprints, [old.compared_with(version, width) for version in new]
 
-    return per_row(compare, _COMPARISON, utf8(old), utf8(new))
+    result_type = f"fingerprints array<string>, comparisons array<struct<{_COMPARISON}>>"
+    return per_row(compare, result_type, *map(utf8, [text, *others]))
 
 
 def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -117,6 +123,21 @@ def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH)
     return peeled.union(retried).select("doc_id", "comparison.*")
 
 
+class _Sketches(dict[int, Sketch]):
+    """One text's sketches by width, each made when it is first needed."""
+
+    def __init__(self, text: bytes) -> None:
+        self._digests = paragraph_digests(text)
+
+    def __missing__(self, width: int) -> Sketch:
+        return self.setdefault(width, Sketch.of(self._digests, width))
+
+    def compared_with(self, new: "_Sketches", width: int) -> Comparison:
+        while not (comparison := _compare(self[width], new[width])):
+            width *= 2
+        return comparison
+
+
 def _compare(old: Sketch, new: Sketch) -> Comparison | None:
     if (difference := old.difference(new)) is None:
         return None

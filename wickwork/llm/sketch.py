@@ -9,6 +9,7 @@ import base64
 import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from operator import sub, xor
 
 from xxhash import xxh3_128_digest
@@ -29,10 +30,14 @@ class Sketch:
     def of(cls, digests: Iterable[int], width: int) -> "Sketch":
         """A table of distinct signed digests, with `width` cells in each row."""
         cells = _ROWS * width
-        sketch = cls([0] * cells, [0] * cells, [0] * cells)
+        counts, sums, checks = [0] * cells, [0] * cells, [0] * cells
         for digest in digests:
-            sketch._add(digest, 1, *_hashes(digest, width))
-        return sketch
+            check, own_cells = _hashes(digest, width)
+            for cell in own_cells:
+                counts[cell] += 1
+                sums[cell] ^= digest
+                checks[cell] ^= check
+        return cls(counts, sums, checks)
 
     @classmethod
     def from_text(cls, text: str) -> "Sketch":
@@ -89,9 +94,15 @@ class Sketch:
 
 def _hashes(digest: int, width: int) -> tuple[int, tuple[int, ...]]:
     """A digest's check value, and its cell in each row."""
-    check, a, b, c = struct.unpack("<4I", xxh3_128_digest(struct.pack("<q", digest)))
+    check, a, b, c = _scrambled(digest)
     return check, (a % width, width + b % width, 2 * width + c % width)
 
 
+@lru_cache(maxsize=1 << 12)
+def _scrambled(digest: int) -> tuple[int, int, int, int]:
+    """Cached, as a digest comes up in each version, at each width and again when it is peeled."""
+    return struct.unpack("<4I", xxh3_128_digest(struct.pack("<q", digest)))
+
+
 def _layout(cells: int) -> str:
     return f"<{cells}i{cells}q{cells}I"
