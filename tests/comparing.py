@@ -2,9 +2,11 @@
 
 import io
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -14,16 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tests.building import settings
-from wickwork.sources.datasets import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -31,7 +30,7 @@ def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
 
-    inexact = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
+    inexact = [column.name for column in expected.schema if pa.types.is_floating(column.type)]
     got, wanted = (Counter(_rows(table.drop_columns(inexact))) for table in (actual, expected))
     unexpected, missing = list(got - wanted), list(wanted - got)
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
@@ -44,7 +43,7 @@ def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+    return [(column.name, str(column.type)) for column in table.schema]
 
 
 def _rows(table: pa.Table) -> zip:
@@ -58,13 +57,12 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def stored_plans() -> Iterator[list[str]]:
-    """The plans of all that is written or checkpointed in the block, where most work is done."""
-    plans = []
+def _noting_stored(note: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Call `note` with all that the block writes or checkpoints, where most work is done."""
 
     def noting(method):
         def noted(rows: DataFrame):
-            plans.append(physical_plan(rows))
+            note(rows)
             return method(rows)
 
         return noted
@@ -72,9 +70,61 @@ def stored_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ClassicDataFrame, "checkpoint", noting(ClassicDataFrame.checkpoint))
         patch.setattr(ClassicDataFrame, "write", property(noting(ClassicDataFrame.write.fget)))
+        yield
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """The plans of all that is written or checkpointed in the block."""
+    plans = []
+    with _noting_stored(lambda rows: plans.append(physical_plan(rows))):
         yield plans
 
 
+class Scan(NamedTuple):
+    folder: str
+    files: int
+    rows: int
+
+
+@dataclass
+class Work:
+    """What Spark's own metrics say about the plans that were measured."""
+
+    scans: list[Scan] = field(default_factory=list)
+    shuffled_rows: int = 0
+
+    def measure(self, rows: DataFrame) -> None:
+        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            plan = rows.select("*")._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+        self._add(plan)
+
+    def scans_of(self, table: str) -> list[Scan]:
+        return [scan for scan in self.scans if f"/{table}/" in scan.folder]
+
+    def _add(self, node) -> None:
+        def metric(name: str) -> int:
+            return node.metrics().apply(name).value()
+
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            self.shuffled_rows += metric("shuffleRecordsWritten")
+        elif kind == "FileSourceScanExec":
+            folder = node.relation().location().rootPaths().head().toString()
+            self.scans.append(Scan(folder, metric("numFiles"), metric("numOutputRows")))
+        for place in range(node.children().size()):
+            self._add(node.children().apply(place))
+
+
+@contextmanager
+def measured_work() -> Iterator[Work]:
+    """The scans and shuffles of all that is written or checkpointed in the block."""
+    work = Work()
+    with _noting_stored(work.measure):
+        yield work
+
+
 def scanned_rows(result: DataFrame) -> int:
     """How many rows the plan's first scan reads from its files."""
     with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -12,10 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of, settings
-from tests.comparing import physical_plan
+from tests.comparing import measured_work, physical_plan
 from wickwork.kernels.reach import answer_probes
 from wickwork.operators import reach
+from wickwork.operators.joins import BROADCAST_ROWS_SETTING
+from wickwork.operators.ordered import MIN_SLICE_ROWS_SETTING
 from wickwork.operators.touch import first_touch, first_touch_daily, first_touch_since
+from wickwork.sources.scratch import materialize
 
 TRADES = (
     "trade int, symbol string, entry_bar_id long, entry_time timestamp_ntz, "
@@ -112,7 +116,9 @@ def exits(joined):
 
 
 @pytest.mark.parametrize("id_order", ID_ORDERS)
-def test_many_trades_on_series_cut_into_many_slices(spark, as_if_large, id_order):
+@pytest.mark.parametrize("few", [0, 10**6])
+def test_many_trades_on_series_cut_into_many_slices(spark, as_if_large, monkeypatch, id_order, few):
+    monkeypatch.setattr(reach, "SUMMARIES_PER_PARTITION", few)
     candles = make_candles(id_order)
     trades = make_trades(candles, 900)
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
@@ -146,22 +152,75 @@ def test_live_trades_ignore_candles_that_came_before_them(spark, monkeypatch, id
     assert exits(joined) == scan_exits(trades, candles, on_arrival=True)
 
 
+STEPS, AHEAD = 60_000, 300
+RANKS = {
+    "in_order": lambda step: step,
+    "newest_first": lambda step: -step,
+    "scattered": lambda step: step * 7919 % 60_013,
+    # Every slice of a trend is all records, and has some of them in every range of ranks.
+    "interleaved": lambda step: step % 1000 * 1000 + step,
+}
+
+
+def search_a_trend(spark, slices, slope, ranks, target, broadcast_rows=0):
+    """Every step asks for the price of the step `target`. Gives the hits and the rows shuffled."""
+    steps, step = spark.range(STEPS).withColumn("symbol", F.lit("A")), F.col("id")
+    price, distance = slope * step, target - step
+    prices = {"position": step, "rank": RANKS[ranks](step), "high": price, "low": price}
+    levels = {"upper": price + distance, "lower": price - distance}
+    sizes = {
+        "spark.sql.shuffle.partitions": str(slices // 4),
+        MIN_SLICE_ROWS_SETTING: "900",
+        BROADCAST_ROWS_SETTING: str(broadcast_rows),
+    }
+    with settings(spark, sizes), measured_work() as work:
+        points = steps.withColumns(prices).drop("id")
+        found = reach.first_reach(steps, points, ["symbol"], start="id", rank_by=["rank"], **levels)
+        hits = materialize(found).toArrow().sort_by("id")["hit_rank"].to_pylist()
+    return hits, work.shuffled_rows
+
+
+def least_ranks_from(ranks):
+    """For each step, the least rank from there on, by a scan from the end."""
+    backwards = range(STEPS - 1, -1, -1)
+    return dict(zip(backwards, accumulate(map(RANKS[ranks], backwards), min)))
+
+
+@pytest.mark.parametrize(
+    ("slices", "ranks"),
+    [(32, "in_order"), (128, "in_order"), (128, "newest_first"), (128, "scattered")],
+)
 @pytest.mark.parametrize("slope", [1, -1])
-def test_a_trend_is_not_copied_to_every_earlier_slice(spark, as_if_large, monkeypatch, slope):
-    later_records, lent = reach._later_records, []
-
-    def counting(*arguments):
-        records = later_records(*arguments)
-        lent.append((arguments[-1] + 1, records.count()))
-        return records
-
-    monkeypatch.setattr(reach, "_later_records", counting)
-    steps, price = spark.range(20_000).withColumn("symbol", F.lit("A")), slope * F.col("id")
-    points = steps.withColumns({"position": F.col("id"), "high": price, "low": price}).drop("id")
-    levels = {"upper": price + 1500, "lower": price - 1500}
-    found = reach.first_reach(steps, points, ["symbol"], start="id", rank_by=["position"], **levels)
-
-    expected = [(step, step + 1500 if step < 18_500 else None) for step in range(20_000)]
-    assert rows_of(found, "id", "hit_position") == expected
-    [(slices, copies)] = lent
-    assert slices >= 28 and copies <= 2 * 20_000
+def test_a_trend_is_not_copied_to_every_earlier_slice(spark, slope, slices, ranks):
+    # One level in a hundred is never reached, and one only by the very last point.
+    far = {0: 10**9, 1: STEPS - 1}
+    step = F.col("id")
+    target = F.when(step % 100 == 0, far[0]).when(step % 100 == 1, far[1]).otherwise(step + AHEAD)
+    hits, shuffled = search_a_trend(spark, slices, slope, ranks, target)
+
+    least = least_ranks_from(ranks)
+    assert hits == [least.get(far.get(n % 100, n + AHEAD)) for n in range(STEPS)]
+    probes_and_points = 2 * STEPS
+    assert probes_and_points <= shuffled <= 2 * probes_and_points
+
+
+def test_probes_that_all_end_at_one_point_are_dealt_to_many_tasks(spark, monkeypatch):
+    run, group_sizes = reach._Search.run, []
+
+    def counting(search, rows, *arguments, **options):
+        group_sizes.extend(row["count"] for row in rows.groupBy(*search.keys).count().collect())
+        return run(search, rows, *arguments, **options)
+
+    monkeypatch.setattr(reach._Search, "run", counting)
+    hits, shuffled = search_a_trend(spark, 128, 1, "in_order", F.lit(STEPS - 1))
+    assert hits == [STEPS - 1] * STEPS
+    assert max(group_sizes) <= STEPS / 8 and shuffled <= 4 * STEPS
+
+
+@pytest.mark.parametrize(("broadcast_rows", "moves"), [(STEPS // 4, 2), (0, 3)])
+def test_probes_move_once_more_only_if_no_summary_can_be_broadcast(spark, broadcast_rows, moves):
+    target = F.col("id") + 5000
+    hits, shuffled = search_a_trend(spark, 128, -1, "interleaved", target, broadcast_rows)
+    least = least_ranks_from("interleaved")
+    assert hits == [least.get(n + 5000) for n in range(STEPS)]
+    assert moves - 1 < shuffled / (2 * STEPS) <= moves

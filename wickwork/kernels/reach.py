@@ -24,40 +24,64 @@ def answer_probes(
     probe_columns: Sequence[str],
     point_columns: Sequence[str],
     chunk_rows: int = CHUNK_ROWS,
+    with_records: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the columns of each probe with `hit`, the point that answers it."""
+    """Yield the columns of each probe with `hit`, the point that answers it.
 
-    def answer(held: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        rows = pa.concat_batches(held)
-        probes, hits, records = _search(rows, group_by, rank_by)
+    `with_records`, each group's records are yielded too, with themselves as their `hit`.
+    """
+
+    def paired(rows: pa.RecordBatch, probes: np.ndarray, hits: np.ndarray) -> pa.RecordBatch:
         hit = rows.select(point_columns).to_struct_array().take(pa.array(hits, mask=hits < 0))
-        return rows.select(probe_columns).take(probes).append_column("hit", hit), rows.take(records)
+        return rows.select(probe_columns).take(probes).append_column("hit", hit)
+
+    batches, held = iter(batches), []
+    while fresh := _gather(batches, chunk_rows + sum(map(len, held))):
+        rows = pa.concat_batches(held + fresh)
+        probes, hits, final_records, last_records = _search(rows, group_by, rank_by)
+        yield paired(rows, probes, hits)
+        if with_records:
+            yield paired(rows, final_records, final_records)
+        held = [rows.take(last_records)]
+    for records in held if with_records else ():
+        yield paired(records, np.arange(len(records)), np.arange(len(records)))
+
+
+def answer_from(
+    points: pa.Table, batches: Iterable[pa.RecordBatch], group_by: Sequence[str], **columns
+) -> Iterator[pa.RecordBatch]:
+    """`answer_probes` for batches of probes alone, in any order, from a table of all points."""
+    order = [(name, "descending") for name in (*group_by, "position", "is_point")]
+    batches = iter(batches)
+    while probes := _gather(batches, CHUNK_ROWS + len(points)):
+        rows = pa.Table.from_batches(probes + points.cast(probes[0].schema).to_batches())
+        yield from answer_probes(rows.sort_by(order).to_batches(), group_by, **columns)
+
 
-    held, wanted_rows = [], chunk_rows
-    for batch in batches:
-        held.append(batch)
-        if sum(part.num_rows for part in held) >= wanted_rows:
-            answers, records = answer(held)
-            yield answers
-            held, wanted_rows = [records], chunk_rows + 2 * records.num_rows
-    if any(part.num_rows for part in held):
-        yield answer(held)[0]
+def _gather(batches: Iterator[pa.RecordBatch], wanted_rows: int) -> list[pa.RecordBatch]:
+    """The next batches that are not empty, until they hold enough rows or none is left."""
+    gathered = []
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        if (wanted_rows := wanted_rows - len(batch)) <= 0:
+            break
+    return gathered
 
 
 def _search(
     rows: pa.RecordBatch, group_by: Sequence[str], rank_by: Sequence[str]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of the probes, of their hits (-1 for none) and of the last group's records."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers: probes, their hits (-1 for none), earlier groups' records, and the last's."""
     is_point = rows["is_point"].to_numpy(zero_copy_only=False)
     points, probes = np.flatnonzero(is_point), np.flatnonzero(~is_point)
-    points = points[np.lexsort([rows[name].take(points).to_numpy() for name in reversed(rank_by)])]
     group = _group_numbers(rows, group_by)
-    last_group = points[group[points] == group[-1]]
+    ranks = [rows[name].take(points).to_numpy() for name in reversed(rank_by)]
+    points = points[np.lexsort([*ranks, group[points]])]
     # Points with no probe between them are seen by the same probes, and form one stretch.
     stretch = np.cumsum(np.diff(is_point.astype(np.int8), prepend=0) < 0)
 
     best = np.full(len(probes), len(points))
-    is_record = np.zeros(len(last_group), dtype=bool)
+    is_record = np.zeros(len(points), dtype=bool)
     for name in _SIGNS.keys() & rows.column_names:
         price = _SIGNS[name] * rows[name].to_numpy(zero_copy_only=False)
         price = np.where(np.isnan(price), np.where(is_point, -np.inf, np.inf), price)
@@ -65,8 +89,10 @@ def _search(
         height = np.unique(price, return_inverse=True)[1] + group * rows.num_rows
         first = first_reaching(stretch[points], height[points], stretch[probes], height[probes])
         best = np.minimum(best, first)
-        is_record |= _rises(height[last_group])
-    return probes, np.append(points, -1)[best], last_group[is_record]
+        is_record |= _rises(height[points])
+    records = points[is_record]
+    in_last_group = group[records] == group[-1]
+    return probes, np.append(points, -1)[best], records[~in_last_group], records[in_last_group]
 
 
 def first_reaching(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.operators.ordered import OrderedGroups, latest
@@ -12,12 +12,17 @@ BROADCAST_ROWS_SETTING = "spark.wickwork.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = "500000"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows of a narrow table that the session lets us send to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Broadcast a narrow table if it has few rows; otherwise joins shuffle it as usual.
 
     The rows are counted, unless they are already known to be `at_most` so many.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+    limit = broadcast_limit(rows.sparkSession)
     return F.broadcast(rows) if (rows.count() if at_most is None else at_most) <= limit else rows
 
 

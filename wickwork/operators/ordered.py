@@ -9,7 +9,7 @@ Where the cuts fall never changes a result, and a table without large groups get
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.session import shuffle_partitions
@@ -25,6 +25,11 @@ _SAMPLES_PER_SLICE = 32
 _RANGES_PER_JOIN = 16
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that the session thinks worth a slice of their own."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+
+
 @dataclass(frozen=True)
 class Running:
     """A running aggregate that can be computed per slice and then continued across slices.
@@ -102,7 +107,7 @@ class OrderedGroups:
         and order values, such as the input that it was derived from. `rows` is then computed once.
         """
         sized = rows if sized_like is None else sized_like
-        min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+        min_rows = min_slice_rows(rows.sparkSession)
         uncut = rows.withColumn(SLICE, F.lit(UNCUT))
         if sized.offset(min_rows * _SLICES_PER_PARTITION).isEmpty():
             return cls(uncut, keys, order, last_slice=0, worthwhile_tasks=1)

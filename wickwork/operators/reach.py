@@ -1,20 +1,44 @@
 """A forward join with a price condition, which Spark has no operator for.
 
 Written as a plain join, "the first later point that reaches this level" compares every probe with
-every point of its series. Here probes and points are shuffled together once, sorted, and answered
-in one pass at logarithmic cost each, however far away the answer lies and whether or not rank order
-agrees with position order. Large series are cut into slices, so none has to fit in one task.
+every point of its series. Here probes and points are shuffled together, sorted, and answered in one
+pass at logarithmic cost each, however far away the answer lies and whether or not rank order agrees
+with position order.
+
+A large series is cut into slices by position, so that it need not fit in one task:
+
+1. Each slice answers its own probes and reports its *records*, the points that set a new high or
+   low in rank order. No other point can be the first to answer a probe of an earlier slice.
+2. A probe stays open if later slices reach its level and hold a lower rank than its answer.
+3. The records are cut into *bands* by rank. A *cell* holds the extremes of one slice in one band,
+   so the cells tell exactly which band is the first to answer a probe.
+4. Each open probe is sent to that one band. If the records are few, they are broadcast instead.
+
+So a row is shuffled about twice at most, whatever the prices, the levels and the order of ranks.
+Only if even the cells are too many to broadcast are the open probes shuffled to them as well.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wickwork.kernels.reach import answer_from, answer_probes
+from wickwork.operators.joins import broadcast_limit
+from wickwork.operators.ordered import SLICE, UNCUT, OrderedGroups, min_slice_rows
+from wickwork.session import shuffle_partitions
+from wickwork.sources.scratch import checkpoint, materialize
 
-from wickwork.kernels.reach import answer_probes
-from wickwork.operators.ordered import SLICE, UNCUT, OrderedGroups
+# Like the cuts themselves, a table of so many rows per shuffle partition may always be broadcast.
+SUMMARIES_PER_PARTITION = 64
+
+_BAND, _SHARE = "_band", "_share"
+_PROBES_PER_COPIED_POINT = 4
+_EXTREMES = {"high": F.max, "low": F.min}
 
 
 def first_reach(
@@ -36,7 +60,6 @@ def first_reach(
     """
     levels = {"high": upper} if lower is None else {"high": upper, "low": lower}
     point_fields = [field for field in points.schema if field.name not in series]
-    point_columns = [field.name for field in point_fields]
     carried = {name: f"_probe_{name}" for name in probes.columns if name not in (*series, start)}
 
     point_rows = points.filter(F.isnotnull("position")).withColumns(
@@ -56,27 +79,18 @@ def first_reach(
     )
     both = point_rows.unionByName(probe_rows, allowMissingColumns=True)
     groups = OrderedGroups.of(both, series, ["position", "is_point", "_tie"])
+    rows = groups.partitioned(groups.sliced.drop("_tie"))
 
-    rows = groups.sliced.drop("_tie")
+    search = _Search(list(series), list(rank_by), list(levels), [f.name for f in point_fields])
+    asked = [*series, "position", *carried.values()]
     if groups.is_cut:
-        sliced_points = rows.filter("is_point").select(*points.columns, "is_point", SLICE)
-        sliced_probes = rows.filter(~F.col("is_point")).select(*series, SLICE, *levels)
-        later = _later_records(sliced_points, sliced_probes, series, rank_by, groups.last_slice)
-        rows = rows.unionByName(later, allowMissingColumns=True)
-
-    probe_columns = [*series, "position", *carried.values()]
-    search = partial(
-        answer_probes,
-        group_by=[*series, SLICE],
-        rank_by=list(rank_by),
-        probe_columns=probe_columns,
-        point_columns=point_columns,
-    )
-    schema = rows.select(*probe_columns, F.struct(*point_columns).alias("hit")).schema.toNullable()
+        local = search.per(SLICE).run(rows, [*asked, *levels, SLICE, "is_point"], with_records=True)
+        is_needed = ~F.col("is_point") | (F.col(SLICE) > 0)
+        answered = _across_slices(materialize(local.filter(is_needed)), search)
+    else:
+        answered = search.run(rows, asked)
     return (
-        groups.partitioned(rows)
-        .sortWithinPartitions(*series, SLICE, F.desc_nulls_first("position"), F.desc("is_point"))
-        .mapInArrow(search, schema)
+        answered.select(*asked, "hit")
         .toDF(*series, start, *carried, "hit")
         .select(
             *probes.columns,
@@ -85,73 +99,140 @@ def first_reach(
     )
 
 
-def _later_records(
-    points: DataFrame,
-    probes: DataFrame,
-    series: Sequence[str],
-    rank_by: Sequence[str],
-    last_slice: int,
-) -> DataFrame:
-    """For each slice, the points of later slices that could answer one of its probes.
+@dataclass(frozen=True)
+class _Search:
+    """Ways to give each probe its `hit`: a struct of the `point_columns` of its answer."""
 
-    Slices are merged into aligned blocks of 1, 2, 4, ... and each odd block sends its records to
-    the block before it, so a slice hears from all later ones through a logarithmic number of
-    blocks. On a trending series every point is a record, so a slice gets only those from its
-    nearest probe level up to the first beyond its farthest. The tables of levels are bounded by the
-    slices.
-    """
-    sides = [side for side in ("high", "low") if side in probes.columns]
-    block = [*series, "_size", "_block"]
-
-    def in_odd_blocks(rows: DataFrame, ahead: int) -> DataFrame:
-        sizes = F.lit([1 << bit for bit in range(last_slice.bit_length())])
-        return (
-            rows.withColumn("_size", F.explode(sizes))
-            .withColumn("_block", F.floor(F.col(SLICE) / F.col("_size")) + ahead)
-            .filter(F.col("_block") % 2 == 1)
+    keys: list[str]
+    rank_by: list[str]
+    sides: list[str]
+    point_columns: list[str]
+
+    def per(self, key: str) -> "_Search":
+        return replace(self, keys=[*self.keys, key])
+
+    def rank_of(self, point: str) -> Column:
+        """Null for a missing point."""
+        return F.when(F.isnotnull(point), F.struct(*(f"{point}.{name}" for name in self.rank_by)))
+
+    def run(self, rows: DataFrame, kept: list[str], with_records: bool = False) -> DataFrame:
+        """For probes and points in one table, in which each key lies in one partition."""
+        answer = partial(answer_probes, **self._columns(kept), with_records=with_records)
+        order = *self.keys, F.desc_nulls_first("position"), F.desc("is_point")
+        return rows.sortWithinPartitions(*order).mapInArrow(answer, self._schema(rows, kept))
+
+    def in_place(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """For points that `_are_few`. The probes are not shuffled."""
+        rows, columns = _together(probes, points), self._columns(probes.columns)
+        shared = rows.sparkSession.sparkContext.broadcast(rows.filter("is_point").toArrow())
+        return rows.filter(~F.col("is_point")).mapInArrow(
+            lambda batches: answer_from(shared.value, batches, **columns),
+            self._schema(rows, probes.columns),
         )
 
-    least, greatest = ({f"_{end}_{s}": _height(s) for s in sides} for end in ("least", "greatest"))
-    ends = [*(F.min(n).alias(n) for n in least), *(F.max(n).alias(n) for n in greatest)]
-    levels = probes.filter(F.col(SLICE) != UNCUT).withColumns(least | greatest)
-    slices = in_odd_blocks(levels.groupBy(*series, SLICE).agg(*ends), ahead=1)
-    blocks = slices.groupBy(*block).agg(*ends)
+    def in_shares(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """For at most a few keys per slice, each with no more points than one task can hold.
+
+        A single spike may answer most probes. So the probes of a crowded key are dealt into shares,
+        and each share gets a copy of the key's points. Both tables are read twice.
+        """
+        rows, is_point = _together(probes, points), F.col("is_point")
+        least_rows = F.greatest(F.count_if(is_point), F.lit(min_slice_rows(rows.sparkSession)))
+        needed = F.ceil(F.count_if(~is_point) / (_PROBES_PER_COPIED_POINT * least_rows))
+        counts = checkpoint(rows.groupBy(*self.keys).agg(needed.alias("_shares")))
+
+        shares = F.col("_shares")
+        own = F.array(F.pmod(F.xxhash64(*probes.columns), shares))
+        dealt = F.when(is_point, F.sequence(F.lit(0), shares - 1)).otherwise(own)
+        shuffled = (
+            rows.join(F.broadcast(counts.filter(shares > 0)), self.keys)
+            .select(*rows.columns, F.explode(dealt).alias(_SHARE))
+            .repartition(*self.keys, _SHARE)
+        )
+        return self.per(_SHARE).run(shuffled, probes.columns)
+
+    def _columns(self, kept: list[str]) -> dict[str, list[str]]:
+        return {
+            "group_by": self.keys,
+            "rank_by": self.rank_by,
+            "probe_columns": kept,
+            "point_columns": self.point_columns,
+        }
 
-    is_wanted = reduce(or_, map(_answers_a_level, sides))
-    of_slices = _records(points.filter(F.col(SLICE) > 0), [*series, SLICE], rank_by, sides)
-    offered = in_odd_blocks(of_slices, ahead=0).join(F.broadcast(blocks), block).filter(is_wanted)
-    return (
-        _records(offered.select(*points.columns, "_size", "_block"), block, rank_by, sides)
-        .drop(SLICE)
-        .join(F.broadcast(slices), block)
-        .filter(is_wanted)
-        .select(*points.columns)
+    def _schema(self, rows: DataFrame, kept: list[str]) -> StructType:
+        return rows.select(*kept, F.struct(*self.point_columns).alias("hit")).schema.toNullable()
+
+
+def _across_slices(local: DataFrame, search: _Search) -> DataFrame:
+    """The probes of `local`, whose `hit` from their own slice gives way to any better later one."""
+    settled, still_open = _split_off_open(local, search)
+    if still_open.isEmpty():
+        return settled
+    probes = still_open.withColumnRenamed("hit", "_own")
+    records = local.filter("is_point").select(*search.keys, SLICE, "hit.*")
+    if _are_few(records):
+        found = search.in_place(probes, records)
+    else:
+        by_rank = OrderedGroups.of(
+            records.withColumnRenamed(SLICE, "_home"), search.keys, search.rank_by
+        )
+        banded = by_rank.sliced.withColumnRenamed(SLICE, _BAND).withColumnRenamed("_home", SLICE)
+        found = search.per(_BAND).in_shares(materialize(_routed(probes, banded, search)), banded)
+
+    keeps_own = F.isnull("hit") | (search.rank_of("_own") <= search.rank_of("hit"))
+    best = F.when(keeps_own, F.col("_own")).otherwise(F.col("hit"))
+    return settled.unionByName(found.withColumn("hit", best).select(settled.columns))
+
+
+def _split_off_open(local: DataFrame, search: _Search) -> tuple[DataFrame, DataFrame]:
+    """The probes that no later slice can answer better, and the rest, by one row for each slice."""
+    slice_key = [*search.keys, SLICE]
+    last_first = Window.partitionBy(*search.keys).orderBy(F.desc(SLICE))
+    later_slices = last_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def of_later_records(best, value: Column) -> Column:
+        return best(best(F.when(F.col("is_point"), value))).over(later_slices)
+
+    outlook = F.struct(
+        of_later_records(F.min, search.rank_of("hit")).alias("rank"),
+        *(of_later_records(_EXTREMES[side], F.col(side)).alias(side) for side in search.sides),
     )
+    outlooks = local.filter(F.col(SLICE) != UNCUT).groupBy(*slice_key).agg(outlook.alias("_later"))
+    probes = local.filter(~F.col("is_point")).drop("is_point")
+    judged = probes.join(F.broadcast(checkpoint(outlooks)), slice_key, "left")
 
+    later = F.col("_later")
+    reaches = {"high": later["high"] >= F.col("high"), "low": later["low"] <= F.col("low")}
+    is_open = (
+        F.isnotnull("position")
+        & reduce(or_, (reaches[side] for side in search.sides))
+        & (F.isnull("hit") | (later["rank"] < search.rank_of("hit")))
+    ).eqNullSafe(True)
+    return judged.filter(~is_open).drop("_later"), judged.filter(is_open).drop("_later")
 
-def _records(
-    points: DataFrame, group: Sequence[str], rank_by: Sequence[str], sides: Sequence[str]
-) -> DataFrame:
-    """Points that set a new high or low in rank order. No other can be first to reach a level."""
-    by_rank = Window.partitionBy(*group).orderBy(*rank_by)
-    earlier = by_rank.rowsBetween(Window.unboundedPreceding, -1)
-    beaten = {
-        f"_beaten_{side}": F.coalesce(F.max(_height(side)).over(earlier), F.lit(float("-inf")))
-        for side in sides
-    }
-    return points.withColumns(beaten).filter(reduce(or_, map(_is_record, sides)))
 
+def _routed(probes: DataFrame, records: DataFrame, search: _Search) -> DataFrame:
+    """Add the first band in which a later slice reaches a probe's level.
 
-def _height(side: str) -> Column:
-    """Lows are negated, so that both sides look for a height at or above a level."""
-    return F.col(side) if side == "high" else -F.col(side)
+    That is the same search again, with cells as the points, slices as positions and bands as ranks.
+    There are about two cells per slice, unless prices trend with ranks that ignore positions.
+    """
+    extremes = [_EXTREMES[side](side).alias(side) for side in search.sides]
+    cell = *search.keys, _BAND, F.col(SLICE).alias("position")
+    cells = checkpoint(records.groupBy(*cell).agg(*extremes))
+    asking = probes.withColumns({"_start": F.col("position"), "position": F.col(SLICE) + 1})
+    by_band = replace(search, rank_by=[_BAND], point_columns=[_BAND])
+    found = (by_band.in_place if _are_few(cells) else by_band.in_shares)(asking, cells)
+    return found.withColumn("position", F.col("_start")).select(*probes.columns, f"hit.{_BAND}")
 
 
-def _is_record(side: str) -> Column:
-    return _height(side) > F.col(f"_beaten_{side}")
+def _are_few(points: DataFrame) -> bool:
+    spark = points.sparkSession
+    limit = max(broadcast_limit(spark), SUMMARIES_PER_PARTITION * shuffle_partitions(spark))
+    return points.count() <= limit
 
 
-def _answers_a_level(side: str) -> Column:
-    """A record is the first to reach the levels between the height that it beats and its own."""
-    least, greatest, beaten = (F.col(f"_{name}_{side}") for name in ("least", "greatest", "beaten"))
-    return _is_record(side) & (_height(side) >= least) & (beaten < greatest)
+def _together(probes: DataFrame, points: DataFrame) -> DataFrame:
+    return probes.withColumn("is_point", F.lit(False)).unionByName(
+        points.withColumn("is_point", F.lit(True)), allowMissingColumns=True
+    )
