@@ -1,14 +1,16 @@
 import os
 from collections.abc import Iterator
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.building import settings
+from tests.building import settings, write_table
 from wickwork import Store, build_session
 from wickwork.operators.joins import BROADCAST_ROWS_SETTING
 from wickwork.operators.ordered import MIN_SLICE_ROWS_SETTING
+from wickwork.streaming.feeds import stream_table
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +54,15 @@ def as_if_large(spark) -> Iterator[None]:
     """Treat small tables like large ones: groups are cut and no broadcast is asked for."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: "1", BROADCAST_ROWS_SETTING: "0"}):
         yield
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """`feed(table, *rows)` adds a file to an input table and returns the table as a stream."""
+    numbers = count()
+
+    def add(table, *rows):
+        write_table(tmp_path / f"{table}.parquet" / f"{next(numbers)}.parquet", table, rows)
+        return stream_table(spark, str(tmp_path), table)
+
+    return add

@@ -1,30 +1,17 @@
 """Each stream is run, fed more, stopped in the middle of a batch, and resumed."""
 
 from functools import partial
-from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, rows_of, stop_before_write, write_table
+from tests.building import at, rows_of, stop_before_write
 from wickwork.strategy import MORNING_BUY
 from wickwork.streaming import candles, ticks, trades
-from wickwork.streaming.feeds import replay_in_order, stream_table
+from wickwork.streaming.feeds import replay_in_order
 from wickwork.streaming.runner import catch_up, for_each_batch
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
-    """`feed(table, *rows)` adds a file to an input table and returns the table as a stream."""
-    numbers = count()
-
-    def add(table, *rows):
-        write_table(tmp_path / f"{table}.parquet" / f"{next(numbers)}.parquet", table, rows)
-        return stream_table(spark, str(tmp_path), table)
-
-    return add
-
-
 def stop_and_resume(job, table):
     with stop_before_write(table):
         catch_up(job)

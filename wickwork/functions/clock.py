@@ -62,6 +62,16 @@ def minute_number(time: Column | str) -> Column:
     return minutes_between(wall_clock(datetime.min), time)
 
 
+def time_of_minute(number: int) -> Column:
+    """The start of the minute that has this `minute_number`."""
+    return wall_clock(datetime.min) + minutes(number)
+
+
+def month_number(time: Column | str) -> Column:
+    """The wall-clock month, such as 202307."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole wall-clock seconds from `start` to `end`, closed market hours included."""
     return (_column(end) - _column(start)).cast("long")

@@ -36,12 +36,18 @@ def clustered_by_time(candles: DataFrame) -> DataFrame:
     return files.sortWithinPartitions("minute_of_day", "symbol", "bar_id")
 
 
+def candles_since(candles: DataFrame, start: datetime) -> DataFrame:
+    """The candles from `start` on. Of a history `clustered_by_time`, no earlier file is read."""
+    if "bar_date" in candles.columns:
+        candles = candles.filter(F.col("bar_date") >= start.date())
+    return candles.filter(F.col("bar_time") >= wall_clock(start))
+
+
 def candles_between(candles: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The candles from `start` inclusive to `end` exclusive."""
     if "bar_date" in candles.columns:
-        candles = candles.filter(F.col("bar_date").between(start.date(), end.date()))
-    time = F.col("bar_time")
-    return candles.filter((time >= wall_clock(start)) & (time < wall_clock(end)))
+        candles = candles.filter(F.col("bar_date") <= end.date())
+    return candles_since(candles, start).filter(F.col("bar_time") < wall_clock(end))
 
 
 def candles_at(candles: DataFrame, hour: int, minute: int) -> DataFrame:

@@ -1,11 +1,10 @@
 """Keeping a stored journal up to date as instalments of new candles arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import wall_clock
+from wickwork.functions.trading import PRICES
+from wickwork.operators.candles import candles_since
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordered import numbered
 from wickwork.operators.trades import settle_daily, strategy_trades
@@ -13,6 +12,8 @@ from wickwork.sources.scratch import checkpoint_few, materialize
 from wickwork.sources.store import Store, Table
 from wickwork.strategy import RULE, Strategy
 
+_CANDLE = ("bar_id", "symbol", "bar_time", *PRICES)
+
 
 def journal_table(store: Store) -> Table:
     """All trades so far, open ones included, with the instalments that opened and closed them."""
@@ -30,8 +31,9 @@ def advance_journal(
 
     New candles must have higher ids than the `earlier_candles` of their symbol, so they cannot
     change a closed trade. A new entry may still exit on an earlier candle if it was loaded late;
-    only the earlier candles timed at or after a new entry are searched for that. A journal keeps
-    the strategy that it began with, and refuses any other.
+    only the earlier candles timed at or after a new entry are searched for that, and of a stored
+    history that is `clustered_by_time` only those are read. A journal keeps the strategy that it
+    began with, and refuses any other.
     """
     _hold_to(strategy, store)
     table, label = journal_table(store), f"instalment{instalment}"
@@ -41,7 +43,8 @@ def advance_journal(
     trades = checkpoint_few(opened)
     candles = new_candles
     if earlier_candles is not None:
-        candles = materialize(new_candles.unionByName(_since_first_entry(earlier_candles, trades)))
+        recent = _since_first_entry(earlier_candles, trades)
+        candles = materialize(new_candles.select(*_CANDLE).union(recent.select(*_CANDLE)))
     if table.exists():
         still_open = table.read().filter(F.isnull("closed_in"))
         trades = trades.unionByName(still_open.select(trades.columns))
@@ -82,12 +85,9 @@ def _hold_to(strategy: Strategy, store: Store) -> None:
 
 
 def _since_first_entry(candles: DataFrame, trades: DataFrame) -> DataFrame:
-    """The candles that any of the trades can see. The constant bound lets the scan skip files."""
-    earliest = trades.agg(F.min("entry_time")).first()[0] or datetime.max
+    """The candles that any of the trades can see."""
+    if (earliest := trades.agg(F.min("entry_time")).first()[0]) is None:
+        return candles.limit(0)
     first_entries = trades.groupBy("symbol").agg(F.min("entry_time").alias("first_entry"))
-    return (
-        candles.filter(F.col("bar_time") >= wall_clock(earliest))
-        .join(lookup_table(first_entries), "symbol")
-        .filter(F.col("bar_time") >= F.col("first_entry"))
-        .drop("first_entry")
-    )
+    recent = candles_since(candles, earliest).join(lookup_table(first_entries), "symbol")
+    return recent.filter(F.col("bar_time") >= F.col("first_entry"))

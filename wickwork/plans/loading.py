@@ -21,7 +21,7 @@ from wickwork.operators.lines import (
 from wickwork.operators.ordered import numbered
 from wickwork.sources.candle_files import number_lines
 from wickwork.sources.scratch import checkpoint, materialize
-from wickwork.sources.store import Store, Table
+from wickwork.sources.store import Layout, Store, Table
 
 
 class LoadError(ValueError):
@@ -74,7 +74,7 @@ def prepare_files(
 
 def candle_table(store: Store) -> Table:
     """The loaded history of each symbol, `clustered_by_time`. Ids count from 1 in each symbol."""
-    return store.table("candles", key=["symbol"])
+    return store.table("candles", key=["symbol"], layout=Layout(clustered_by_time))
 
 
 def store_history(files: CheckedFiles, store: Store) -> int:
@@ -87,7 +87,7 @@ def store_history(files: CheckedFiles, store: Store) -> int:
             f"{bad.symbol}: {bad.bad_lines} of {bad.line_count} lines are bad, "
             f"the first being line {bad.first_bad_line}"
         )
-    candle_table(store).upsert(clustered_by_time(files.rows.withColumnRenamed("id", "bar_id")))
+    candle_table(store).upsert(files.rows.withColumnRenamed("id", "bar_id"))
     return files.report.agg(F.sum("rows_loaded")).first()[0] or 0
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.trading import TRADE_PRICE
 from wickwork.plans import backtest, incremental, lookup, staging
+from wickwork.plans.loading import candle_table
 from wickwork.queries import shared_sql as sql
 from wickwork.sources.datasets import read_table, read_tables
 from wickwork.sources.store import Store
@@ -177,8 +178,9 @@ def incremental_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     candles = read_table(spark, data_dir, "candles")
     first, second = incremental.split_by_load_order(candles, percent=90)
     store = Store.temporary(spark)
-    incremental.advance_journal(store, MORNING_BUY, 1, first)
-    incremental.advance_journal(store, MORNING_BUY, 2, second, earlier_candles=first)
+    history = candle_table(store).replace(first)
+    incremental.advance_journal(store, MORNING_BUY, 1, history)
+    incremental.advance_journal(store, MORNING_BUY, 2, second, earlier_candles=history)
     journal = incremental.journal_table(store).read()
     profit = F.col("utility_pips").cast(TRADE_PRICE)
     return journal.select(

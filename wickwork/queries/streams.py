@@ -36,7 +36,7 @@ def stream_candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every minute, while loads and corrections stream in."""
     store = Store.temporary(spark)
     catch_up(candles.upsert_staged(stream_table(spark, data_dir, "staged_candles"), store))
-    return candles.newest_table(store).read()
+    return candles.read_newest(store)
 
 
 STREAM_CANDLE_UPSERT_SQL = f"""

@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,13 @@ MOST_COMMITS = 16
 Publish = Callable[[str, DataFrame], DataFrame]
 
 
+class Layout(NamedTuple):
+    """How a table's rows are dealt into files and folders, also when its commits are folded."""
+
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    partition_by: Sequence[str] = ()
+
+
 class _Commit(NamedTuple):
     number: int
     kind: str
@@ -65,8 +72,9 @@ class Table:
     nothing, which is what makes a retry safe. Labels outlast the folders that they came with.
     """
 
-    def __init__(self, store: "Store", name: str, key: Sequence[str] = ()) -> None:
+    def __init__(self, store: "Store", name: str, key: Sequence[str], layout: Layout) -> None:
         self.key = list(key)
+        self._layout = layout
         self._folder = Folder(store.spark, f"{store.path}/{name}")
         self._runs = Folder(store.spark, f"{store.path}/{_RUNS}")
 
@@ -78,11 +86,15 @@ class Table:
         attempts = (commit for commit in self._attempts() if commit.label == label)
         return any(map(self._counts, attempts)) or self._folder.has(f"{_LABELS}/{label}")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        Unlike a later filter, `where` also narrows the search for replaced rows. So if a row meets
+        it, every newer version of that row must meet it too.
+        """
         if not (commits := self._current()):
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        return self._merged(commits)
+        return self._merged(commits, where)
 
     def create_if_missing(self, schema: str) -> None:
         """Make the table readable, as an empty one, before its first rows arrive."""
@@ -96,7 +108,7 @@ class Table:
 
         A table that is written with `partition_by` can only be replaced, not added to.
         """
-        self._commit(rows, "full", partition_by, label)
+        self._commit(self._layout.arrange(rows), "full", partition_by, label)
         return self.read()
 
     def append(self, rows: DataFrame, *, label: str | None = None) -> None:
@@ -128,6 +140,7 @@ class Table:
         return self._scan([commit], rows.schema).select(*rows.columns)
 
     def _add(self, rows: DataFrame, label: str | None) -> None:
+        rows = self._layout.arrange(rows)
         if commits := self._current():
             stored, added = self._schema(commits[-1]).simpleString(), rows.schema.simpleString()
             if stored != added:
@@ -143,14 +156,15 @@ class Table:
         first = len(commits) - 2
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        self._commit(self._merged(commits[first:]), f"since{commits[first].since}", (), None)
+        folded = self._layout.arrange(self._merged(commits[first:]))
+        self._commit(folded, f"since{commits[first].since}", (), None)
 
-    def _merged(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[_Commit], where: Column | None = None) -> DataFrame:
         """The changed keys are found first, so that the bulk need not be shuffled to drop them."""
-        schema = self._schema(commits[-1])
-        rows = self._scan(commits, schema)
+        schema, wanted = self._schema(commits[-1]), F.lit(True) if where is None else where
+        rows = self._scan(commits, schema).filter(wanted)
         if self.key and len(commits) > 1:
-            changes = self._scan(commits[1:], schema)
+            changes = self._scan(commits[1:], schema).filter(wanted)
             newest = lookup_table(changes.groupBy(*self.key).agg(F.max("commit").alias("commit")))
             same_key = [rows[name] == newest[name] for name in self.key]
             rows = rows.join(newest, [*same_key, rows["commit"] < newest["commit"]], "left_anti")
@@ -165,8 +179,8 @@ class Table:
     def _write(
         self, rows: DataFrame, kind: str, partition_by: Sequence[str], label: str | None
     ) -> _Commit:
-        commit = self._next_commit(kind, label)
-        rows.write.partitionBy(*partition_by).parquet(self._folder.path_of(commit.name))
+        commit, folders = self._next_commit(kind, label), partition_by or self._layout.partition_by
+        rows.write.partitionBy(*folders).parquet(self._folder.path_of(commit.name))
         return commit
 
     def _next_commit(self, kind: str, label: str | None) -> _Commit:
@@ -206,7 +220,8 @@ class Table:
         return commits[::-1]
 
     def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        reader = self._folder.spark.read.schema(schema).option("basePath", self._folder.path)
+        with_commit = StructType(list(schema)).add("commit", "string")
+        reader = self._folder.spark.read.schema(with_commit).option("basePath", self._folder.path)
         return reader.parquet(*(self._folder.path_of(commit.name) for commit in commits))
 
 
@@ -222,8 +237,8 @@ class Store:
         """An empty store in scratch space, for results that need not outlive the application."""
         return cls(spark, scratch_path(spark, "store"))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self, name, key)
+    def table(self, name: str, key: Sequence[str] = (), layout: Layout = Layout()) -> Table:
+        return Table(self, name, key, layout)
 
     @contextmanager
     def replacing(self) -> Iterator[Publish]:

@@ -12,7 +12,7 @@ from wickwork.sources.candle_files import read_arrivals, stream_arrivals
 from wickwork.sources.datasets import PRICE_FIELDS
 from wickwork.sources.scratch import checkpoint
 from wickwork.sources.store import Store, Table
-from wickwork.streaming.runner import fold_minutes, for_each_batch
+from wickwork.streaming.runner import MINUTES, fold_minutes, for_each_batch, minute_table
 
 _INGESTED_SCHEMA = (
     "delivery_id bigint, symbol string, id bigint, bar_time timestamp_ntz, "
@@ -52,7 +52,12 @@ def ingest_files(folder: str, store: Store, parts_per_batch: int = 5000) -> Data
 
 def newest_table(store: Store) -> Table:
     """The newest version of each minute that `upsert_staged` has seen, and how many there were."""
-    return store.table("newest_candles", key=MINUTE_KEY)
+    return minute_table(store, "newest_candles")
+
+
+def read_newest(store: Store) -> DataFrame:
+    """The rows of `newest_table`, without the columns that only serve lookups."""
+    return MINUTES.read(newest_table(store))
 
 
 def upsert_staged(staged: DataFrame, store: Store) -> DataStreamWriter:

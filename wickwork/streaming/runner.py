@@ -9,12 +9,14 @@ nothing left to write.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.functions.clock import wall_clock
+from wickwork.operators.candles import MINUTE_KEY
 from wickwork.sources.scratch import checkpoint, scratch_scope
 from wickwork.sources.store import Store, Table
+from wickwork.sources.timeline import Timeline
+
+MINUTES = Timeline("bar_time")
 
 
 def for_each_batch(
@@ -38,6 +40,11 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def minute_table(store: Store, name: str) -> Table:
+    """A table with one row per symbol and minute, laid out for `fold_minutes`."""
+    return store.table(name, key=MINUTE_KEY, layout=MINUTES.layout)
+
+
 def fold_minutes(
     table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str
 ) -> None:
@@ -48,10 +55,6 @@ def fold_minutes(
     """
     if table.exists():
         partial = checkpoint(partial)
-        times = F.col("bar_time")
-        earliest, latest = partial.agg(F.min(times), F.max(times)).first()
-        if earliest is None:
-            return
-        nearby = table.read().filter(times.between(wall_clock(earliest), wall_clock(latest)))
+        nearby = MINUTES.read_near(table, partial)
         partial = merge(partial.unionByName(nearby.join(partial, table.key, "left_semi")))
     table.upsert(partial, label=label)

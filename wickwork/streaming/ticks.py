@@ -6,19 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.functions.clock import minute_number, minutes, period_start, wall_clock
-from wickwork.operators.candles import (
-    MINUTE_KEY,
-    finished,
-    merge_unfinished,
-    ticks_as_candles,
-    usable_ticks,
-)
+from wickwork.functions.clock import minutes, period_start
+from wickwork.operators.candles import finished, merge_unfinished, ticks_as_candles, usable_ticks
 from wickwork.operators.joins import lookup_table
 from wickwork.operators.ordered import OrderedGroups, highest
 from wickwork.sources.scratch import checkpoint, materialize
 from wickwork.sources.store import Store, Table
-from wickwork.streaming.runner import fold_minutes, for_each_batch
+from wickwork.sources.timeline import Timeline
+from wickwork.streaming.runner import fold_minutes, for_each_batch, minute_table
+
+_SESSIONS = Timeline("first_time", "last_time")
+_ARRIVALS = Timeline("received_at")
 
 
 def build_candles(ticks: DataFrame, store: Store, late_minutes: int = 10) -> DataStreamWriter:
@@ -54,7 +52,8 @@ def track_sessions(ticks: DataFrame, store: Store, gap_minutes: int = 5) -> Data
         table = _session_table(store)
         pieces = checkpoint(_bursts(batch, gap_minutes))
         if table.exists():
-            pieces = pieces.unionByName(_sessions_near(pieces, read_sessions(store), gap))
+            stored = _not_absorbed(_SESSIONS.read_near(table, pieces, gap_minutes))
+            pieces = pieces.unionByName(_sessions_near(pieces, stored, gap))
         table.upsert(_merge_pieces(pieces, gap), label=label)
 
     return _for_new_ticks(ticks, store, "sessions", update)
@@ -62,15 +61,19 @@ def track_sessions(ticks: DataFrame, store: Store, gap_minutes: int = 5) -> Data
 
 def read_sessions(store: Store) -> DataFrame:
     """The sessions that `track_sessions` has stored so far."""
-    return _session_table(store).read().filter(F.col("tick_count") > 0)
+    return _not_absorbed(_SESSIONS.read(_session_table(store)))
+
+
+def _not_absorbed(sessions: DataFrame) -> DataFrame:
+    return sessions.filter(F.col("tick_count") > 0)
 
 
 def _candle_table(store: Store) -> Table:
-    return store.table("tick_candles", key=MINUTE_KEY)
+    return minute_table(store, "tick_candles")
 
 
 def _session_table(store: Store) -> Table:
-    return store.table("feed_sessions", key=["symbol", "first_time"])
+    return store.table("feed_sessions", key=["symbol", "first_time"], layout=_SESSIONS.layout)
 
 
 def _for_new_ticks(
@@ -82,19 +85,16 @@ def _for_new_ticks(
     Copies of a tick share their `received_at`, which limits the lookup to the files of the batch's
     minutes.
     """
-    arrival = minute_number("received_at").alias("arrival")
 
     def update(batch: DataFrame, label: str) -> None:
-        seen = store.table(f"{name}_seen_ticks")
+        seen = store.table(f"{name}_seen_ticks", layout=_ARRIVALS.layout)
         new = materialize(usable_ticks(batch).distinct())
         if seen.exists():
-            minutes_of_batch = new.agg(F.min(arrival), F.max(arrival)).first()
-            earlier = seen.read().filter(F.col("arrival").between(*minutes_of_batch))
-            new = materialize(new.join(earlier, "tick_id", "left_anti"))
+            new = materialize(new.join(_ARRIVALS.read_near(seen, new), "tick_id", "left_anti"))
             if new.isEmpty():
                 return
         apply(new, label)
-        seen.append(new.select("tick_id", arrival), label=label)
+        seen.append(new.select("tick_id", "received_at"), label=label)
 
     return for_each_batch(ticks, store, name, update)
 
@@ -121,14 +121,16 @@ def _sessions_near(pieces: DataFrame, sessions: DataFrame, gap: Column) -> DataF
         (F.min("first_time") - gap).alias("since"), (F.max("last_time") + gap).alias("until")
     )
     is_near = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
-    # A constant bound as well, which lets the scan skip the files of long-finished sessions.
-    recent = sessions.filter(F.col("last_time") >= wall_clock(reach.agg(F.min("since")).first()[0]))
-    near = recent.join(lookup_table(reach), "symbol").filter(is_near).drop("since", "until")
+    near = sessions.join(lookup_table(reach), "symbol").filter(is_near).drop("since", "until")
     return checkpoint(near.withColumn("is_stored", F.lit(True)))
 
 
 def _merge_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
-    """Sessions from overlapping pieces. A stored session that an earlier one absorbs is emptied."""
+    """Sessions from overlapping pieces.
+
+    A stored session that an earlier one absorbs is emptied. It keeps its times, so that a lookup
+    which finds the old version finds the emptied one as well.
+    """
     start, session = F.col("first_time"), F.col("session_start")
     opens_session = F.coalesce(start > F.col("covered_until") + gap, F.lit(True))
     absorbed = F.col("is_stored") & (start != session)
@@ -144,7 +146,7 @@ def _merge_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
         .rows.withColumn("row_key", F.explode(rows_to_write))
         .groupBy("symbol", F.col("row_key").alias("first_time"))
         .agg(
-            F.max(if_member("last_time")).alias("last_time"),
+            F.max("last_time").alias("last_time"),
             F.zeroifnull(F.sum(if_member("tick_count"))).alias("tick_count"),
             F.max(if_member("high_price")).alias("high_price"),
             F.min(if_member("low_price")).alias("low_price"),
