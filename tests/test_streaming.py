@@ -76,6 +76,29 @@ def test_a_backlog_saves_progress_in_steps_that_split_no_file(store, tmp_path):
     assert rows_of(ingested, "delivery_id", "id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("stopped", ["handled_parts", "refused_deliveries"])
+def test_a_late_part_is_refused_once(store, tmp_path, stopped):
+    folder, line = tmp_path / "inbox/delivery_id=1/symbol=A", "2023.07.03,08:00,1,4,2,3,0\n"
+    folder.mkdir(parents=True)
+    (folder / "part[1].csv").write_text(line)
+    job = candles.ingest_files(str(tmp_path / "inbox"), store)
+
+    # One part arrives while the first batch is interrupted, and another when it is long done.
+    with stop_before_write("ingested_candles"):
+        catch_up(job)
+    (folder / "second.csv").write_text(line * 2)
+    catch_up(job)
+    (folder / "third.csv").write_text(line * 3)
+    stop_and_resume(job, stopped)
+
+    assert rows_of(candles.ingested_table(store).read(), "delivery_id", "id") == [(1, 1)]
+    refused = store.table("refused_deliveries").read()
+    assert rows_of(refused, "symbol", "status", "late_part", "line_count") == [
+        ("A", "late", "second.csv", 2),
+        ("A", "late", "third.csv", 3),
+    ]
+
+
 def test_the_highest_row_of_a_minute_wins_in_any_order(store, feed):
     def deliver(*rows):
         staged = [(row, 1, "A", "2023.01.03", hour, *[row] * 4, False) for row, hour in rows]

@@ -4,6 +4,7 @@ A folder of deliveries holds `delivery_id=<id>/symbol=<URL-encoded symbol>/`. Th
 folder, in name order, make up one candle file, so a large file is written and read by many tasks.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -43,19 +44,25 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _delivered_lines(spark.read, folder)
 
 
-def stream_arrivals(spark: SparkSession, folder: str, parts_per_batch: int) -> DataFrame:
-    """The `location` of the candle file that each arriving part belongs to. No line is read."""
+def stream_parts(spark: SparkSession, folder: str, parts_per_batch: int) -> DataFrame:
+    """The `path` of each arriving part, and the `location` of its candle file. No line is read."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema)
     parts = reader.load(
         folder, recursiveFileLookup=True, maxFilesPerTrigger=parts_per_batch, maxFileAge="36500d"
     )
-    return parts.select(F.regexp_replace("path", "/[^/]*$", "").alias("location"))
+    return _located(parts)
 
 
-def read_arrivals(spark: SparkSession, folder: str, locations: Sequence[str]) -> DataFrame:
-    """The lines of the candle files at these locations in a folder of deliveries."""
-    return _delivered_lines(spark.read.option("basePath", folder), list(locations))
+def list_parts(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Like `stream_parts`, for all parts that are now at these locations."""
+    reader = spark.read.format("binaryFile")
+    return _located(reader.load(_literally(locations), recursiveFileLookup=True))
+
+
+def read_parts(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """The lines of just these parts in a folder of deliveries."""
+    return _delivered_lines(spark.read.option("basePath", folder), _literally(paths))
 
 
 def read_candle_file(
@@ -103,6 +110,15 @@ def number_lines(lines: DataFrame, is_bad: Column | None = None) -> tuple[DataFr
     return numbered, splits
 
 
+def _located(parts: DataFrame) -> DataFrame:
+    return parts.select("path", F.regexp_replace("path", "/[^/]*$", "").alias("location"))
+
+
+def _literally(paths: Sequence[str]) -> list[str]:
+    """Spark would take brackets and the like in a name for a pattern."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+
+
 def _natural_order(name: str) -> Column:
     """A sort key in which runs of digits are equally long, so that part 9 precedes part 10."""
     padded = F.regexp_replace(name, r"\d+", "0" * 20 + "$0")

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from wickwork.functions.clock import market_time, names_real_time
 from wickwork.functions.trading import PRICES
 from wickwork.operators.candles import MINUTE_KEY
+from wickwork.operators.lines import FILE_KEY
 from wickwork.plans.loading import prepare_files
-from wickwork.sources.candle_files import read_arrivals, stream_arrivals
+from wickwork.sources.candle_files import list_parts, read_parts, stream_parts
 from wickwork.sources.datasets import PRICE_FIELDS
 from wickwork.sources.scratch import checkpoint
 from wickwork.sources.store import Store, Table
@@ -28,26 +29,64 @@ def ingested_table(store: Store) -> Table:
 def ingest_files(folder: str, store: Store, parts_per_batch: int = 5000) -> DataStreamWriter:
     """Append each valid file in a folder of deliveries to `ingested_candles`, exactly once.
 
-    The others are appended to `refused_deliveries`. A file of several parts must be moved in as
-    one folder. It is read whole by the first micro-batch that sees any of its parts, so a backlog
-    is worked off in steps that never split a file.
+    The others are appended to `refused_deliveries`. A file of several parts is taken as it stands
+    by the first micro-batch that sees any of them, so a backlog is worked off in steps that never
+    split a file. A part that arrives after that is refused with the status `late`, and named as
+    `late_part`; deliver the whole file again under a new id.
     """
+    spark, refused = store.spark, store.table("refused_deliveries")
 
     def ingest(arrivals: DataFrame, label: str) -> None:
-        handled, new = store.table("handled_deliveries"), arrivals.distinct()
-        if handled.exists():
-            new = new.join(handled.read(), "location", "left_anti")
-        new = checkpoint(new)
-        if not (locations := [row.location for row in new.collect()]):
-            return
-        files = prepare_files(read_arrivals(store.spark, folder, locations))
-        store.table("refused_deliveries").append(files.refused, label=label)
-        ingested_table(store).append(files.rows, label=label)
-        handled.append(new, label=label)
+        claimed = _claim_parts(arrivals, store.table("handled_parts"), label).collect()
+        if on_time := [part.path for part in claimed if not part.is_late]:
+            files = prepare_files(read_parts(spark, folder, on_time))
+            no_part = F.lit(None).cast("string")
+            refused.append(files.refused.withColumn("late_part", no_part), label=label)
+            ingested_table(store).append(files.rows, label=label)
+        if late := [part.path for part in claimed if part.is_late]:
+            refused.append(_late_report(read_parts(spark, folder, late)), label=f"{label}_late")
 
     ingested_table(store).create_if_missing(_INGESTED_SCHEMA)
-    arriving = stream_arrivals(store.spark, folder, parts_per_batch)
-    return for_each_batch(arriving, store, "ingest", ingest)
+    return for_each_batch(stream_parts(spark, folder, parts_per_batch), store, "ingest", ingest)
+
+
+def _claim_parts(arrivals: DataFrame, handled: Table, label: str) -> DataFrame:
+    """The parts that a micro-batch answers for: all those of new files, and new ones of old files.
+
+    They are recorded before any is read, so a repeat of the batch takes the same ones even if more
+    have arrived meanwhile.
+    """
+    if not handled.has_label(label):
+        parts, new = arrivals.limit(0).withColumn("is_late", F.lit(True)), arrivals
+        if handled.exists():
+            earlier = handled.read()
+            unseen = checkpoint(arrivals.join(earlier, "path", "left_anti"))
+            late = unseen.join(earlier, "location", "left_semi")
+            parts = late.select("path", "location", F.lit(True).alias("is_late"))
+            new = unseen.join(earlier, "location", "left_anti")
+        if locations := [row.location for row in new.select("location").distinct().collect()]:
+            present = list_parts(arrivals.sparkSession, locations)
+            parts = parts.union(present.withColumn("is_late", F.lit(False)))
+        handled.append(parts.withColumn("batch", F.lit(label)).hint("rebalance"), label=label)
+    return handled.read(F.col("batch") == label)
+
+
+def _late_report(lines: DataFrame) -> DataFrame:
+    """One row per part, with the columns of a `file_report`."""
+    zero = F.lit(0).cast("long")
+    return (
+        lines.groupBy(*FILE_KEY, "part")
+        .count()
+        .select(
+            *FILE_KEY,
+            F.lit("late").alias("status"),
+            F.col("count").alias("line_count"),
+            zero.alias("bad_lines"),
+            F.lit(None).cast("long").alias("first_bad_line"),
+            zero.alias("rows_loaded"),
+            F.col("part").alias("late_part"),
+        )
+    )
 
 
 def newest_table(store: Store) -> Table:
