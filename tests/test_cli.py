@@ -19,6 +19,10 @@ def test_load_then_backtest_then_look_up_an_exit(store, tmp_path, capsys):
         (["show", store.path, "journal"], "1810.25"),
         (["show", store.path, "statistics"], "100.00%"),
         (["exit", store.path, "2023-01-03T09:00", "1795", "1810"], "1810.25"),
+        (["indicators", store.path, "--ema-span", "3"], "1804.75"),
+        (["crossover", store.path, "1", "2"], "GOLD"),
+        (["export", store.path, str(tmp_path / "out")], "export-000001"),
+        (["rebuild", store.path, str(tmp_path / "out" / "export-000001")], "stored 2 candles"),
     ]:
         assert main(command) == 0
         assert shown in capsys.readouterr().out

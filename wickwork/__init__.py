@@ -12,6 +12,9 @@ from wickwork.plans.backtest import (
     store_levels,
     store_statistics,
 )
+from wickwork.plans.crossovers import run_crossover
+from wickwork.plans.export import current_export, export_history
+from wickwork.plans.indicators import store_indicators
 from wickwork.plans.loading import (
     LoadError,
     candle_table,
@@ -35,6 +38,8 @@ __all__ = [
     "candle_table",
     "candles_at",
     "candles_between",
+    "current_export",
+    "export_history",
     "first_touch",
     "open_backtest",
     "prepare_files",
@@ -43,8 +48,10 @@ __all__ = [
     "rebuild_history",
     "register_trade_exit",
     "run_backtest",
+    "run_crossover",
     "store_entries",
     "store_history",
+    "store_indicators",
     "store_journal",
     "store_levels",
     "store_statistics",

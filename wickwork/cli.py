@@ -1,4 +1,4 @@
-"""The command line: load CSV files, backtest them, show results, or run a ready-made query."""
+"""The command line: load or export CSV files, backtest, show results, or run a query."""
 
 import argparse
 import sys
@@ -9,6 +9,9 @@ from decimal import Decimal
 from wickwork.functions.clock import FILE_ZONE, MARKET_ZONE
 from wickwork.functions.trading import CANDLE_PRICE
 from wickwork.plans.backtest import Backtest, open_backtest, run_backtest
+from wickwork.plans.crossovers import run_crossover
+from wickwork.plans.export import export_history
+from wickwork.plans.indicators import store_indicators
 from wickwork.plans.loading import candle_table, prepare_files, rebuild_history, store_history
 from wickwork.plans.lookup import trade_exit
 from wickwork.queries.catalog import all_queries
@@ -46,6 +49,21 @@ def _rebuild(options: argparse.Namespace) -> None:
     files.refused.show(options.rows)
 
 
+def _export(options: argparse.Namespace) -> None:
+    """Write the stored candles as yearly CSV files, in place of the target's last export."""
+    candles = candle_table(_store(options)).read()
+    zones = {"file_zone": options.file_zone, "market_zone": options.market_zone}
+    print(export_history(candles, options.target, **zones))
+
+
+def _indicators(options: argparse.Namespace) -> None:
+    """Store trend, volatility and momentum for every minute of the stored candles."""
+    store = _store(options)
+    lengths = {name: getattr(options, name) for name in ("ema_span", "atr_period", "rsi_period")}
+    stored = store_indicators(candle_table(store).read(), store, **lengths)
+    stored.orderBy("bar_time", "symbol", ascending=[False, True]).show(options.rows)
+
+
 def _backtest(options: argparse.Namespace) -> None:
     """Test a strategy on the stored candles, and show its statistics and journal."""
     strategy = Strategy(*(getattr(options, name) for name in PARAMETERS))
@@ -55,6 +73,14 @@ def _backtest(options: argparse.Namespace) -> None:
     result.journal.orderBy("symbol", "id").show(options.rows)
 
 
+def _crossover(options: argparse.Namespace) -> None:
+    """Test reversing where two moving averages cross, and show the statistics and journal."""
+    store = _store(options)
+    result = run_crossover(candle_table(store).read(), options.fast, options.slow, store)
+    result.statistics.orderBy("symbol").show(options.rows)
+    result.journal.orderBy("symbol", "id").show(options.rows)
+
+
 def _show(options: argparse.Namespace) -> None:
     """Show a table of the stored run, without running anything."""
     table = getattr(open_backtest(build_session(options.master), options.store), options.table)
@@ -107,8 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     loaders = command(_load, "store", "csv", "symbol"), command(_rebuild, "store", "deliveries")
     for loader in loaders:
         loader.add_argument("--price-type", default=CANDLE_PRICE)
-        loader.add_argument("--file-zone", default=FILE_ZONE)
-        loader.add_argument("--market-zone", default=MARKET_ZONE)
+    for with_files in (*loaders, command(_export, "store", "target")):
+        with_files.add_argument("--file-zone", default=FILE_ZONE)
+        with_files.add_argument("--market-zone", default=MARKET_ZONE)
+
+    indicators = command(_indicators, "store")
+    indicators.add_argument("--ema-span", type=int, default=200)
+    indicators.add_argument("--atr-period", type=int, default=14)
+    indicators.add_argument("--rsi-period", type=int, default=14)
 
     backtest = command(_backtest, "store")
     backtest.add_argument("start_hour", type=int)
@@ -118,6 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     backtest.add_argument("stop_loss", type=int)
     backtest.add_argument("lot_size", type=_number)
 
+    crossover = command(_crossover, "store")
+    crossover.add_argument("fast", type=int)
+    crossover.add_argument("slow", type=int)
+
     command(_show, "store").add_argument("table", choices=Backtest._fields)
 
     exit_ = command(_exit, "store")

@@ -97,3 +97,12 @@ def market_time(
 ) -> Column:
     """`file_time` on the market's clock."""
     return F.convert_timezone(F.lit(file_zone), F.lit(market_zone), file_time(date_text, hour_text))
+
+
+def file_fields(
+    time: Column | str, file_zone: str = FILE_ZONE, market_zone: str = MARKET_ZONE
+) -> tuple[Column, Column]:
+    """The zero-padded date and hour fields that `market_time` reads as the minute of `time`."""
+    text = F.convert_timezone(F.lit(market_zone), F.lit(file_zone), time).cast("string")
+    date_text = F.replace(F.substring(text, 1, 10), F.lit("-"), F.lit("."))
+    return date_text.alias("date_text"), F.substring(text, 12, 5).alias("hour_text")

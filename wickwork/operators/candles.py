@@ -63,6 +63,16 @@ def newest_versions(candles: DataFrame, **values: Column) -> DataFrame:
     return candles.groupBy(*MINUTE_KEY).agg(*newest)
 
 
+def newest_minutes(candles: DataFrame) -> DataFrame:
+    """Per symbol and wall-clock minute, the candle with the highest `bar_id`, at its own time."""
+    newest = [F.max_by(name, "bar_id").alias(name) for name in ("bar_time", *PRICES)]
+    return (
+        candles.groupBy("symbol", period_start("bar_time").alias("_minute"))
+        .agg(F.max("bar_id").alias("bar_id"), *newest)
+        .drop("_minute")
+    )
+
+
 def last_candles(candles: DataFrame, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
     """Per group, the time (`last_time`) and close (`last_price`) of its latest candle."""
     return candles.groupBy(*keys).agg(

@@ -4,9 +4,10 @@ from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.plans import breakouts, exit_rules
+from wickwork.plans import breakouts, crossovers, exit_rules
 from wickwork.queries import shared_sql as sql
 from wickwork.sources.datasets import read_table
+from wickwork.sources.store import Store
 from wickwork.strategy import BUY, MORNING_BUY
 
 
@@ -149,3 +150,27 @@ FROM ranges
 LEFT JOIN breaks USING (symbol, trade_date)
 LEFT JOIN ({sql.exits("entries")}) USING (symbol, trade_date)
 """
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that reverse whenever the means of the last 20 and 50 closes cross."""
+    candles = read_table(spark, data_dir, "candles")
+    return crossovers.run_crossover(candles, 20, 50, Store.temporary(spark)).journal
+
+
+CROSSOVER_BACKTEST_SQL = f"""
+WITH {sql.NUMBERED_MINUTES},
+signals AS (
+    SELECT symbol, n, lead(bar_time) OVER w AS entry_time,
+           (lead(bar_open) OVER w)::DECIMAL(7,2) AS open_price,
+           sign(50 * sum(bar_close) OVER (w ROWS 19 PRECEDING)
+                - 20 * sum(bar_close) OVER (w ROWS 49 PRECEDING)) AS side
+    FROM minutes WINDOW w AS (PARTITION BY symbol ORDER BY n)),
+crossings AS (
+    FROM signals WHERE n >= 50 AND side != 0
+    QUALIFY side != lag(side) OVER (PARTITION BY symbol ORDER BY n))
+SELECT symbol, row_number() OVER w AS id, if(side > 0, 'buy', 'sell') AS type, entry_time,
+       open_price, lead(entry_time) OVER w AS exit_time, lead(open_price) OVER w AS close_price,
+       (side * (close_price - open_price))::DECIMAL(7,2) AS utility_pips
+FROM crossings WHERE entry_time IS NOT NULL WINDOW w AS (PARTITION BY symbol ORDER BY n)
+"""

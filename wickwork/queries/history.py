@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.operators.candles import minute_candles
-from wickwork.plans import history, quality, staging
+from wickwork.plans import export, history, indicators, quality, staging
 from wickwork.queries import shared_sql as sql
 from wickwork.sources.datasets import read_table, read_tables
+from wickwork.sources.scratch import scratch_path
 from wickwork.sources.store import Store
 
 _PRICES = "bar_open, bar_high, bar_low, bar_close"
@@ -179,3 +180,53 @@ SELECT symbol, bar_time, if(bar_id IS NULL, 'no_candle', 'outside_range') AS pro
 FROM ({sql.tick_candles()}) t LEFT JOIN minutes m USING (symbol, bar_time)
 WHERE bar_id IS NULL OR t.bar_high > m.bar_high OR t.bar_low < m.bar_low
 """
+
+
+def export_candle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as yearly CSV files that the loader reads, line by line as read back."""
+    target = scratch_path(spark, "export")
+    export.export_history(read_table(spark, data_dir, "candles"), target)
+    return export.exported_lines(spark, target)
+
+
+# It is summer if New York's clock shows this time when the files' clock is an hour behind it.
+EXPORT_CANDLE_FILES_SQL = f"""
+WITH timed AS (
+    SELECT *, timezone('America/New_York', timezone('UTC', bar_time + INTERVAL 4 HOUR)) = bar_time
+                  AS in_summer
+    FROM candles)
+SELECT symbol, year(bar_time)::INTEGER AS bar_year,
+       row_number() OVER (PARTITION BY symbol, bar_year ORDER BY bar_id) AS line_no,
+       concat_ws(',', strftime(bar_time - to_hours(in_summer::INTEGER), '%Y.%m.%d,%H:%M'),
+                 {_PRICES}, 0) AS line_text
+FROM timed
+"""
+
+
+def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's 200-minute moving average and 14-minute true range and relative strength."""
+    candles = read_table(spark, data_dir, "candles")
+    return indicators.store_indicators(candles, Store.temporary(spark))
+
+
+CANDLE_INDICATORS_SQL = f"""
+WITH RECURSIVE {sql.NUMBERED_MINUTES},
+steps AS MATERIALIZED (
+    SELECT *, lag(bar_close) OVER (PARTITION BY symbol ORDER BY n) AS previous,
+           (bar_close - previous)::DOUBLE AS change,
+           greatest(abs(bar_high - bar_low), abs(bar_high - previous),
+                    abs(bar_low - previous))::DOUBLE AS true_range
+    FROM minutes),
+smoothed AS (
+    SELECT symbol, n, bar_close::DOUBLE AS ema, true_range AS atr,
+           NULL::DOUBLE AS gain, NULL::DOUBLE AS loss
+    FROM steps WHERE n = 1
+    UNION ALL
+    SELECT s.symbol, s.n, (2 * bar_close::DOUBLE + 199 * ema) / 201, (true_range + 13 * atr) / 14,
+           coalesce((greatest(change, 0) + 13 * gain) / 14, greatest(change, 0)),
+           coalesce((greatest(-change, 0) + 13 * loss) / 14, greatest(-change, 0))
+    FROM smoothed p JOIN steps s ON s.symbol = p.symbol AND s.n = p.n + 1)
+SELECT bar_id, symbol, bar_time, ema, atr,
+       if(gain + loss >= 1e-9, 100 * gain / (gain + loss), NULL) AS rsi
+FROM smoothed JOIN steps USING (symbol, n)
+"""

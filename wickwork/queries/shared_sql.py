@@ -136,3 +136,10 @@ def tick_candles(where: str = "true") -> str:
            last(price ORDER BY tick_time, tick_id) AS bar_close,
            count(*) AS tick_count, coalesce(sum(quantity), 0)::BIGINT AS volume
     FROM {USABLE_TICKS} WHERE {where} GROUP BY ALL"""
+
+# The newest candle of each minute, with its place `n` in the symbol's time order.
+NUMBERED_MINUTES = """
+minutes AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_time) AS n
+    FROM (FROM candles QUALIFY bar_id = max(bar_id) OVER (
+              PARTITION BY symbol, date_trunc('minute', bar_time))))"""
