@@ -17,7 +17,10 @@ from wickwork.llm.tokens import default_tokenizer
 DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own working columns.
-CLASHING = "row key node size quality copies spans tails position _range ids length start".split()
+CLASHING = """
+    row key node size quality copies spans tails position _range ids length start
+    cuts order failed text_hash stretch items count
+""".split()
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa".split()
 
@@ -29,7 +32,8 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({name: F.lit("theirs") for name in CLASHING})
+    own = docs.columns
+    return docs.withColumns({name: F.lit("theirs") for name in CLASHING if name not in own})
 
 
 def words(rng: random.Random, count: int) -> list[str]:

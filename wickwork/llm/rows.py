@@ -1,8 +1,11 @@
 """Carrying a caller's rows through an operator, and handing their texts to Python."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise, starmap
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -11,6 +14,7 @@ from pyspark.sql.types import DataType
 ROW = "row"
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 19
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -49,6 +53,25 @@ def slices[T: (pa.Array, pa.RecordBatch)](batch: T) -> Iterator[T]:
     return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
+def byte_slices(texts: pa.Array) -> Iterator[slice]:
+    """Ranges of rows with little text each, so that arrays with an entry per byte stay small."""
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+    return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]))
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, and where each text starts and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def spread(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each count in turn: 2, 0, 3 gives 0, 1, 0, 1, 2."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def per_row(function: Callable, result_type: str, *columns: Column) -> Column:
     """`function` of each row's `columns`, which reach Python in Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
