@@ -23,7 +23,7 @@ def find_matches(text: Column, pattern: str) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
-            _scan(steps, lambda a, b: a + b),
+            scan(steps, lambda a, b: a + b),
             lambda end, i: F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
@@ -54,7 +54,7 @@ def clear_of(spans: Column, taken: Column) -> Column:
         def if_clear(index: Column, reach: Column) -> Column:
             return F.when(F.get(own, index)["start"] >= reach, F.get(own, index))
 
-        reaches = _scan(events["reach"], F.greatest)
+        reaches = scan(events["reach"], F.greatest)
         return F.filter(F.zip_with(events["index"], reaches, if_clear), lambda s: s.isNotNull())
 
     def checked(own: Column) -> Column:
@@ -84,7 +84,7 @@ def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def replaced(ordered: Column) -> Column:
-        covered = _scan(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
+        covered = scan(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
         encoded = F.encode(text, "UTF-32")
         return let(covered, lambda reach: let(encoded, lambda wide: rewrite(wide, ordered, reach)))
 
@@ -95,7 +95,7 @@ def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]
     return F.when(F.size(spans) > 0, let(in_order, replaced)).otherwise(text)
 
 
-def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, by doubling strides in O(n log n)."""
 
     def stride(partial: Column, power: Column) -> Column:
