@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from tests.building import stop_before_write
+from tests.comparing import assert_same_result, run_sql
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_personal_data import plain_spans
@@ -20,9 +21,16 @@ from wickwork.sources.scratch import materialize
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<float>",
 }
+STATED = {
+    queries.infilled_documents: queries.INFILLED_DOCUMENTS_SQL,
+    queries.benchmark_contamination: queries.BENCHMARK_CONTAMINATION_SQL,
+    queries.filter_interactions: queries.FILTER_INTERACTIONS_SQL,
+}
 JOBS = [
+    *STATED,
     queries.personal_data_spans,
     queries.packed_sequences,
     queries.nearest_neighbours,
@@ -62,6 +70,26 @@ def test_empty_tables_give_an_empty_result(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
 
 
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    rows = [*odd_rows(), (1, "one"), (2, "a <M> b\n"), (3, "One\r\n\n#two two two TWO"), (4, "")]
+    rows.remove(max(rows, key=lambda row: len(row[1] or "")))
+    return write_tables(
+        spark,
+        tmp_path_factory.mktemp("odd"),
+        documents=[(*row, ["en", "", None][n % 3], None, None) for n, row in enumerate(rows)],
+        labels=[(1, 1, 1), (3, 0, None), (9004, 1, 0), (9007, None, 1), (77, 1, 1)],
+        benchmark=[(10, "ONE"), (9, "one!"), (9, "one two"), (None, "comes twice"), (1, None)],
+    )
+
+
+@pytest.mark.parametrize("job", STATED)
+@pytest.mark.parametrize("tables", ["small_data", "odd_tables"])
+def test_a_job_equals_its_sql(spark, request, job, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_result(job(spark, folder), run_sql(STATED[job], folder))
+
+
 def test_personal_data_is_counted_and_digested(spark, small_data, texts):
     rows = queries.personal_data_spans(spark, small_data).collect()
     assert len(rows) == len(texts)

@@ -1,13 +1,18 @@
-"""Ready-made corpus jobs on a folder that holds `documents`, `labels` and `embeddings`.
+"""Ready-made jobs on a folder that holds `documents`, `labels`, `benchmark` and `embeddings`.
 
 Each applies one operator to a whole table and reports on every row, with digests in place of bulky
 outputs so that two runs are cheap to compare.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.llm.decontamination import Winnowing, find_contamination
+from wickwork.llm.filter_audit import TableFilter, audit_orders, count_failures
 from wickwork.llm.identifiers import FORMATS
+from wickwork.llm.infill import Infill, fill_in_middle, restore
 from wickwork.llm.minhash import MinHash
 from wickwork.llm.mixing import Mix, cyclic_weights, plan_mix, prose_quality, word_count
 from wickwork.llm.near_duplicates import group_near_duplicates
@@ -150,6 +155,136 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines for fill-in-the-middle, and restored from that output."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(docs, Infill(unit="line", seed=7)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+INFILLED_DOCUMENTS_SQL = r"""
+WITH cut AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256(concat('7:', doc_id)), 8 * i + 1, 8))::BIGINT
+            FOR i IN range(4)] AS h,
+           list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS ends
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)),
+parts AS (
+    SELECT *, coalesce(array_to_string(lines[1:ends[1]], ''), '') AS prefix,
+           coalesce(array_to_string(lines[ends[1] + 1:ends[2]], ''), '') AS middle,
+           coalesce(array_to_string(lines[ends[2] + 1:], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+                        ELSE text END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts
+"""
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten words of a benchmark item, or all of a shorter one."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return find_contamination(docs, items, Winnowing(window_words=10)).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+_FOLDED_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, {_FOLDED_WORDS} AS words FROM documents),
+windows AS MATERIALIZED (
+    SELECT item_id, width, unnest([words[i + 1:i + width] FOR i IN range(len(words) - width + 1)])
+               AS phrase
+    FROM (SELECT item_id, {_FOLDED_WORDS} AS words, least(len(words), 10) AS width FROM benchmark)
+    WHERE width > 0),
+phrases AS (
+    SELECT number, unnest(range(len(words) - width + 1)) AS place,
+           unnest([words[i + 1:i + width] FOR i IN range(len(words) - width + 1)]) AS phrase
+    FROM texts, (SELECT DISTINCT width FROM windows)),
+hits AS (
+    SELECT number, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
+    FROM phrases JOIN windows USING (phrase))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT number, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (number)
+GROUP BY number, doc_id, n_words
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five cleaning filters remove at each step of each of their 120 orders.
+
+    A text fails A if it is short, B if it has few distinct words, C if it has many capitals, D if
+    it holds a symbol, and E if it repeats the text of a smaller id.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)).cast("long") < F.size(words),
+        "C": 100 * capitals > 3 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": TableFilter.REPEATED_TEXT,
+    }
+    classes = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    counts = count_failures(docs, filters, F.coalesce("lang", F.lit("")), classes)
+    audit = audit_orders(counts, list(filters)).drop("filter")
+    return audit.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+    WHERE NOT contains(filter_order, letter)),
+judged AS (
+    SELECT coalesce(lang, '') AS part, quality, toxic, concat(
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', ''),
+               if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM (SELECT doc_id, lang, coalesce(text, '') AS whole,
+                 regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    LEFT JOIN labels USING (doc_id)),
+steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           [n FOR n IN range(1, 6) IF contains(failed, filter_order[n])][1] AS removed_at
+    FROM judged, orders, range(1, 6) AS t(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INTEGER AS step,
+       count(*) FILTER (removed_at IS NULL OR removed_at > step) AS kept,
+       count(*) FILTER (removed_at = step) AS removed,
+       count(*) FILTER (fails AND removed_at < step) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+       count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps GROUP BY part, filter_order, steps.step, letter
+"""
+
+
 def _held_out() -> Column:
     """A fixed fifth of the ids. A row without an id has no label to hold out."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
