@@ -103,6 +103,45 @@ def test_given_seeds_teach_a_new_kind_but_copies_teach_nothing(spark, as_if_larg
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
+def test_a_long_chain_of_contexts_is_followed_to_its_end(spark):
+    numbers = [[f"+1 202 555 01{n:02}" for n in range(12)]]
+    numbers += [[f"55{link}-01{n:02}" for n in range(12)] for link in range(5)]
+    texts = [
+        f"by {context} {number} please"
+        for link, context in enumerate(["phone", "fax", "pager", "telex", "mobile"])
+        for number in numbers[link] + numbers[link + 1]
+    ]
+    found = discovered(find_personal_data(frame(spark, enumerate(texts))))
+    assert set(found) == {("phone", number) for link in numbers[1:] for number in link}
+    assert found.total() == len(texts) - 12
+
+
+def test_every_seed_is_redacted_or_refused(spark):
+    known = [("staff", "E1234"), ("name", "Ann Example"), ("name", "Bo"), ("road", "Example Road")]
+    known += [("phone", "(020) 555-0100"), (None, "Zoë"), ("name", None), ("name", "Bo")]
+    redactions = {
+        "😀 e1234 is ANN\nExample, not E12345": "😀 <STAFF> is <NAME>, not E12345",
+        "Bo, Bob and zoë": "<NAME>, Bob and <IDENTIFIER>",
+        "Ann Example Road": "<NAME>",
+        "bo@example.org or (020) 555-0100": "<EMAIL> or <PHONE>",
+    }
+    rows, schema = [*enumerate(redactions), *odd_rows()], "kind string, value string"
+    docs, seeds = frame(spark, rows), frame(spark, known, schema)
+    redacted = Counter(map(tuple, redact_personal_data(docs, seeds).collect()))
+    assert redacted == Counter((doc_id, redactions.get(text, text)) for doc_id, text in rows)
+    with pytest.raises(ValueError, match="no letter or digit"):
+        find_personal_data(docs, frame(spark, [("name", "?!")], schema))
+
+
+def test_short_codes_are_discovered_and_contexts_are_whole_words(spark):
+    # The two contexts differ only some sixty characters before the code.
+    badge, room = (f"{word}{'x' * 40} {'-' * 20}" for word in ("badge", "room"))
+    texts = [f"{badge} E{n} used" for n in range(10)] + [f"{room} R1 used"]
+    seeds = frame(spark, [("badge", f"E{n}") for n in range(8)], "kind string, value string")
+    result = find_personal_data(frame(spark, enumerate(texts)), seeds)
+    assert discovered(result) == {("badge", f"E{n}"): 1 for n in range(10)}
+
+
 def test_redaction_changes_only_the_spans(spark):
     redactions = {
         "😀 a@example.org,b@example.org end": "😀 <EMAIL>,<EMAIL> end",

@@ -21,7 +21,6 @@ _DIGIT_GROUP = r"[0-9]++(?![\p{L}@_])"
 _NUMBER = rf"[+(]{{0,2}}{_DIGIT_GROUP}(?:(?:[\x20.-]|\)\x20?|\x20?\(){_DIGIT_GROUP})*+"
 _CODE = r"(?=[\p{L}._%+-]*+[0-9@])[\p{L}0-9]++(?:[._%+@-][\p{L}0-9]++)*+"
 _CANDIDATE = rf"(?<![\p{{L}}0-9._%+@-])(?:{_HEX_GROUPS}|{_NUMBER}|{_CODE})"
-_SHORTEST_CANDIDATE = 6
 
 
 class Format(NamedTuple):
@@ -82,10 +81,9 @@ def formatted_identifiers(text: Column) -> Column:
 
 
 def candidate_identifiers(text: Column) -> Column:
-    """Numbers, addresses and codes that might identify someone. Their `kind` is null."""
+    """Numbers, addresses and codes of any length that might identify someone; `kind` is null."""
     matches = find_matches(text, _CANDIDATE)
-    long_enough = F.filter(matches, lambda m: m["end"] - m["start"] >= _SHORTEST_CANDIDATE)
-    return F.transform(long_enough, lambda m: m.withField("kind", F.lit(None).cast("string")))
+    return F.transform(matches, lambda match: match.withField("kind", F.lit(None).cast("string")))
 
 
 def may_hold_identifiers(text: Column) -> Column:

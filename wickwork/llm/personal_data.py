@@ -3,8 +3,8 @@
 Strictly formatted e-mail addresses, IP addresses, card and phone numbers are the seeds. The words
 around them become patterns, such as `call me _`. A pattern is trusted as far as the identifiers
 seen in it are known and of one kind, and an identifier as far as trusted patterns hold it. Each
-pass over that graph adds identifiers, which vouch for further patterns in the next (Agichtein and
-Gravano, "Snowball", 2000).
+pass over that graph adds identifiers, which vouch for further patterns in the next, until none is
+new (Agichtein and Gravano, "Snowball", 2000).
 
 Everything is a built-in Spark expression. Texts are scanned twice; only mentions are shuffled, and
 texts too if the discoveries are too many to broadcast. Frequent patterns and identifiers are
@@ -12,6 +12,7 @@ aggregated before each shuffle, and joined only to stored tables, where Spark ca
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,14 @@ from wickwork.llm.identifiers import (
     may_hold_identifiers,
 )
 from wickwork.llm.rows import ROW, boxed, document_key, let, unboxed
-from wickwork.llm.spans import clear_of, replace_spans
+from wickwork.llm.spans import clear_of, find_matches, replace_spans, scan
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize
 
+_LETTERS = r"\p{L}\p{N}"
+_WORD = f"[{_LETTERS}]++"
+_UNNAMED_KIND = "identifier"
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -36,9 +41,10 @@ class Bootstrap:
     A pattern's confidence in a kind is the summed confidence of its identifiers of that kind, over
     the number of its identifiers plus `doubt`. An unknown one counts as `unknown_weight` of one.
     An identifier's confidence is the chance that at least one of its trusted patterns is right.
+    The search goes on until a pass finds nothing new, unless `passes` says to stop earlier.
     """
 
-    passes: int = 3
+    passes: int | None = None
     min_pattern_confidence: float = 0.6
     min_instance_confidence: float = 0.85
     unknown_weight: float = 0.25
@@ -51,12 +57,18 @@ def find_personal_data(
     """Add `spans`: structs of `kind`, `start`, `end` and `discovered`, by kind and then by start.
 
     Strict matches are always listed, also where kinds overlap. A discovered identifier is listed
-    wherever it stands clear of them, whatever its context there. `seeds` may name further known
-    identifiers of any kind, as rows of `kind` and `value`. Case is ignored, and an identifier with
-    equal claims to two kinds takes the later name.
-
-    Null and empty texts have no spans. Every row is returned, and repeating a row or a passage adds
-    no evidence.
+    wherever it stands clear of them, whatever its context there. Discovery considers numbers,
+    addresses and codes with a digit. Case is ignored, and an identifier with equal claims to two
+    kinds takes the later name.
+
+    `seeds` may name further known identifiers of any form, such as names, as rows of `kind` and
+    `value`. Each is listed wherever its words follow one another, unless another span covers it.
+    A null kind is "identifier" and a null value is ignored. A value without any letter or digit
+    could never be found, and is refused.
+
+    Null and empty texts have no spans, and very long ones are searched whole. Every row is
+    returned, so an empty table stays empty, and repeating a row or a passage adds no evidence. A
+    column named `spans` is replaced, and all others are kept.
     """
     return unboxed(_with_spans(docs, seeds, settings), "spans")
 
@@ -66,7 +78,8 @@ def redact_personal_data(
 ) -> DataFrame:
     """The same rows and columns, with a tag such as `<EMAIL>` in `text` for each span found.
 
-    A text without personal data, or a null one, stays as it is.
+    A text without personal data, or a null one, stays as it is. No column is added, so none can
+    clash; otherwise odd rows fare as in `find_personal_data`.
     """
     redacted = replace_spans(
         F.col(ROW)["text"], F.col("spans"), lambda s: F.format_string("<%s>", F.upper(s["kind"]))
@@ -76,18 +89,24 @@ def redact_personal_data(
 
 
 def _with_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
+    seeds = None if seeds is None else _checked(seeds)
     mentions = materialize(_mentions(docs))
-    known = _bootstrap(mentions, seeds, settings)
-    discoveries = materialize(
+    found = (
         mentions.filter(F.isnull("kind"))
         .select("key", "instance", "start", "end")
-        .join(known, "instance")
-        .select("key", _span(F.struct("kind", "start", "end"), discovered=True).alias("span"))
+        .join(_bootstrap(mentions, seeds, settings), "instance")
+        .select("key", "kind", "start", "end")
     )
+    if seeds is not None:
+        found = found.unionByName(_seed_mentions(docs, seeds))
+    span = _span(F.struct("kind", "start", "end"), discovered=True)
+    discoveries = materialize(found.select("key", span.alias("span")))
     by_document = discoveries.groupBy("key").agg(F.collect_set("span").alias("discoveries"))
 
     strict = F.transform(formatted_identifiers(F.col("text")), lambda m: _span(m, discovered=False))
     every = F.concat("strict", F.coalesce("discoveries", F.array()))
+    if seeds is not None:
+        every = _without_covered(every)
     return (
         boxed(docs, key=document_key(), strict=strict)
         .join(broadcast_if_small(by_document, at_most=discoveries.count()), "key", "left")
@@ -105,6 +124,61 @@ def _span(match: Column, discovered: bool) -> Column:
     )
 
 
+def _without_covered(spans: Column) -> Column:
+    """Drop the discovered ones of these `_span`s that lie wholly within another."""
+
+    def outermost_first(item: Column) -> Column:
+        span = item["span"]
+        order = {"start": span["start"], "length": -span["end"], "loose": span["discovered"]}
+        return F.struct(*(key.alias(name) for name, key in order.items()), item.alias("item"))
+
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        def stays(item: Column, index: Column) -> Column:
+            reaches_further = item["span"]["end"] > F.zeroifnull(F.get(reach, index - 1))
+            return reaches_further | ~item["span"]["discovered"]
+
+        return F.filter(ordered, stays)
+
+    def swept(ordered: Column) -> Column:
+        return let(scan(ordered["span"]["end"], F.greatest), lambda r: uncovered(ordered, r))
+
+    return let(F.sort_array(F.transform(spans, outermost_first))["item"], swept)
+
+
+def _checked(seeds: DataFrame) -> DataFrame:
+    """The usable seeds, each with its `words`."""
+    kind = F.coalesce("kind", F.lit(_UNNAMED_KIND)).alias("kind")
+    given = seeds.dropna(subset="value").select(kind, "value", _words("value").alias("words"))
+    given = materialize(given)
+    if wordless := given.filter(F.size("words") == 0).first():
+        raise ValueError(f"the seed {wordless.value!r} has no letter or digit to be found by")
+    return given
+
+
+def _seed_mentions(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Join every run of words that is as long as some seed to the seeds."""
+    lengths = [row[0] for row in seeds.select(F.size("words")).distinct().collect()]
+    phrases = seeds.groupBy(F.lower(F.array_join("words", " ")).alias("phrase"))
+
+    def runs(words: Column, length: Column) -> Column:
+        def run(last: Column, first: Column) -> Column:
+            own = F.transform(F.sequence(first, first + length - 1), lambda n: words[n]["value"])
+            edges = words[first]["start"].alias("start"), last["end"].alias("end")
+            return F.struct(F.lower(F.array_join(own, " ")).alias("phrase"), *edges)
+
+        return F.transform(F.slice(words, length, F.size(words)), run)
+
+    def all_runs(words: Column) -> Column:
+        return F.flatten(F.transform(F.lit(lengths or [1]), lambda length: runs(words, length)))
+
+    every_run = F.inline(let(find_matches(F.col("text"), _WORD), all_runs))
+    return (
+        docs.select(document_key().alias("key"), every_run)
+        .join(broadcast_if_small(phrases.agg(F.max("kind").alias("kind"))), "phrase")
+        .drop("phrase")
+    )
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every strict match with its kind, every other candidate without, and their patterns."""
     text = F.col("text")
@@ -115,13 +189,19 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return (
         docs.filter(may_hold_identifiers(text))
         .select(document_key().alias("key"), F.inline(matches))
-        .withColumns({"before": _words("before"), "after": _words("after")})
+        .withColumn("before", _words(F.lower(F.reverse(_opening(F.reverse("before"), 2)))))
+        .withColumn("after", _words(F.lower(_opening(F.col("after"), 1))))
         .select("key", "kind", "start", "end", F.lower("value").alias("instance"), _patterns())
     )
 
 
-def _words(context: str) -> Column:
-    return F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _opening(text: Column, words: int) -> Column:
+    """A text up to the end of its first few words, however long or far apart they are."""
+    return F.regexp_extract(text, "^" + f"[^{_LETTERS}]*+[{_LETTERS}]*+" * words, 0)
 
 
 def _patterns() -> Column:
@@ -148,13 +228,13 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
     edges = materialize(
         mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     )
-    for _ in range(settings.passes):
+    for _ in count() if settings.passes is None else range(settings.passes):
         trusted = materialize(_trusted_patterns(edges, known, settings))
         extracted = _extracted_instances(edges, trusted, settings)
         found = materialize(extracted.join(known, "instance", "left_anti"))
         if found.isEmpty():
             break
-        known = known.unionByName(found)
+        known = materialize(known.unionByName(found))
     return known
 
 

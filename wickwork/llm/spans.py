@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.rows import let
 
-_CONTEXT_CHARS = 48
-
 
 def find_matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as spans with a `value`.
 
-    Each also has a little of the text `before` and `after` it, up to the neighbouring match.
+    Each also has the text `before` and `after` it, up to the neighbouring match.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -28,8 +26,8 @@ def find_matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                gaps[i].alias("before"),
+                gaps[i + 1].alias("after"),
             ),
         )
 
