@@ -1,19 +1,22 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
 from wickwork.llm.components import contract_components
+from wickwork.llm.crowds import TaskSizes, deal_tiles, link_crowds
 from wickwork.llm.minhash import MinHash
-from wickwork.llm.near_duplicates import (
-    TaskSizes,
-    drop_near_duplicates,
-    group_near_duplicates,
-    without_loners,
-)
+from wickwork.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from wickwork.llm.tiles import RankedSets
+
+WORD_PAIRS = MinHash(shingle_words=2)
 
 
 def shingles_of(text, width):
@@ -86,6 +89,16 @@ def test_one_unchanged_row_of_each_group_stays(spark, corpus):
     assert set(kept) <= set(docs.collect())
 
 
+def one_crowd(spark, pages):
+    """The members and the sets of a crowd in which nothing is linked yet."""
+    members = [(0, node, node, len(own)) for node, own in pages.items()]
+    sets = [(node, list(own), bytes(64)) for node, own in pages.items()]
+    return (
+        frame(spark, members, "crowd long, node long, clan long, n_shingles long"),
+        frame(spark, sets, "node long, shingles array<long>, marks binary"),
+    )
+
+
 def test_pages_of_one_template_are_set_aside_unless_they_could_link(spark):
     def page(own, count):
         return [*range(80), *range(1000 * own, 1000 * own + count)]
@@ -93,11 +106,64 @@ def test_pages_of_one_template_are_set_aside_unless_they_could_link(spark):
     # Pages 1 and 2 share exactly 80 of 100 shingles, and 3 and 4 their filling as well.
     pages = {1: page(1, 10), 2: page(2, 10), 3: page(3, 40), 4: page(3, 41)}
     pages |= {n: page(n, 11 + n % 30) for n in range(5, 200)}
-    sets = frame(spark, pages.items(), "node long, shingles array<long>")
-    members = [(0, n, len(own), False) for n, own in pages.items()] + [(-1, 9, 100, False)]
-    checked = frame(spark, members, "leader long, node long, n_shingles long, linked boolean")
-    left = without_loners(checked, sets, MinHash(), TaskSizes(block_members=10)).collect()
-    assert sorted(row[:2] for row in left) == [(-1, 9), (0, 1), (0, 2), (0, 3), (0, 4)]
+    left = deal_tiles(*one_crowd(spark, pages), MinHash(), TaskSizes(block_members=10)).collect()
+    assert sorted(row.node for row in left) == [1, 2, 3, 4]
+
+
+def template_pages(count, vocabulary=50):
+    """Sets of a 100-word template with 25 words from a small vocabulary, so none is private."""
+    rng = random.Random(15)
+    template, fillers = words(rng, 100), [f"filler{n}" for n in range(vocabulary)]
+    pages = (" ".join(template + rng.choices(fillers, k=25)) for _ in range(count))
+    return [WORD_PAIRS.shingles(page.encode()).tolist() for page in pages]
+
+
+def pairs_tried(pages):
+    """How many pairs meet in a list, and how many of those are compared on their full sets."""
+    sets = RankedSets(pa.array(sorted(pages, key=len)), WORD_PAIRS)
+    return np.sum([(len(pairs[0]), len(sets.close(*pairs)[0])) for pairs in sets.candidates()], 0)
+
+
+def test_twice_the_pages_of_a_template_cost_about_twice_the_comparisons():
+    pages = template_pages(8000)
+    assert pairs_tried(pages)[0] <= 2.5**3 * pairs_tried(pages[:1000])[0]
+
+
+@pytest.mark.parametrize("vocabulary", [30, 50, 100])
+def test_few_pages_of_a_template_meet_and_hardly_any_are_compared_in_full(vocabulary):
+    met, compared = pairs_tried(template_pages(8000, vocabulary))
+    assert met < 0.1 * math.comb(8000, 2) and compared < 80
+
+
+@given(st.integers(0, 999), st.integers(3, 400), st.integers(1, 24), st.sampled_from([0.5, 0.8, 1]))
+@settings(deadline=None, max_examples=60)
+def test_a_tile_proposes_every_similar_pair(seed, vocabulary, most, similarity):
+    rng, minhash = random.Random(seed), MinHash(similarity=similarity)
+
+    def some(count):
+        return set(rng.choices(range(vocabulary), k=count))
+
+    sets = [some(rng.randint(1, most)) for _ in range(200)]
+    sets += [own - some(3) | some(rng.randint(1, 3)) for own in rng.choices(sets, k=150)]
+    sets.sort(key=len)
+    ranked = RankedSets(pa.array(map(list, sets), pa.list_(pa.int64())), minhash)
+    close = {pair for pairs in ranked.candidates() for pair in zip(*ranked.close(*pairs))}
+    assert {pair for pair in close if ranked.are_similar(*pair)} == {
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= similarity
+    }
+
+
+def test_a_crowd_of_many_blocks_is_divided_and_loses_no_link(spark):
+    pages = dict(enumerate(template_pages(2400)))
+    planted = {(n, -n) for n in range(1, 2400, 100)}
+    pages |= {copy: pages[n][13:] + list(range(13 * n, 13 * n + 12)) for n, copy in planted}
+    crowd, sizes = one_crowd(spark, pages), TaskSizes(block_members=24)
+    blocks = len(pages) / sizes.block_members
+    assert deal_tiles(*crowd, WORD_PAIRS, sizes).count() < len(pages) * blocks / 3
+    links = link_crowds(*crowd, WORD_PAIRS, sizes).collect()
+    assert {(max(link), min(link)) for link in links} == planted
 
 
 def test_contraction_alone_finds_the_components(spark):

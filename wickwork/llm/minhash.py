@@ -9,6 +9,8 @@ from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from wickwork.llm.components import merge_labels
@@ -58,6 +60,18 @@ class MinHash:
         numerator, denominator = self._ratio
         return shared * denominator >= (sizes - shared) * numerator
 
+    def least_shared(self, size, smallest):
+        """How many shingles a set must share with a similar one that has at least `smallest`.
+
+        Like `are_similar`, this takes arrays or columns.
+        """
+        numerator, denominator = self._ratio
+        with_smallest = numerator * (size + smallest) / (numerator + denominator)
+        with_any = numerator * size / denominator
+        if isinstance(size, Column):
+            return F.ceil(F.greatest(with_smallest, with_any))
+        return np.ceil(np.maximum(with_smallest, with_any)).astype(np.int64)
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted, distinct 64-bit hashes of a text's shingles.
 
@@ -117,54 +131,28 @@ def merge_lists(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator
     """
     for batch in batches:
         members = batch["members"].flatten()
-        nodes, marks = members.field("node").to_numpy(), _mark_rows(members.field("marks"))
+        nodes, marks = members.field("node").to_numpy(), mark_rows(members.field("marks"))
         lengths = batch["members"].value_lengths().to_numpy()
         list_ends = np.repeat(np.cumsum(lengths), lengths)
-        labels, probes = np.arange(len(nodes)), np.arange(len(nodes))
-        for gap in count(1):
-            probes = probes[probes + gap < list_ends[probes]]
-            if not len(probes):
-                break
-            apart = probes[labels[probes] != labels[probes + gap]]
-            merge_labels(labels, *minhash.colliding(marks, apart, apart + gap))
+        labels = np.arange(len(nodes))
+        for left, right in pairs_by_gap(np.arange(len(nodes)), list_ends):
+            apart = labels[left] != labels[right]
+            merge_labels(labels, *minhash.colliding(marks, left[apart], right[apart]))
         followers = labels != np.arange(len(nodes))
         yield pa.record_batch({"leader": nodes[labels[followers]], "node": nodes[followers]})
 
 
-def link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """Links that connect all similar pairs of a `probe` and a `partner`: fewer than the rows.
+def pairs_by_gap(
+    probes: np.ndarray, list_ends: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each probe with the later places of its list: the next ones, then those after, and so on."""
+    for gap in count(1):
+        probes = probes[probes + gap < list_ends[probes]]
+        if not len(probes):
+            return
+        yield probes, probes + gap
 
-    Rows that are `linked` are connected from the start.
-    """
-    nodes, linked = tile["node"].to_numpy(), tile["linked"].to_numpy()
-    marks, sets = _mark_rows(tile["marks"]), tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    common = _common_shingles(sets)
-    n_common = np.array([len(shingles) for shingles in common])
-
-    labels, links = np.where(linked, -1, np.arange(len(nodes))), []
-    partners = tile["partner"].to_numpy().copy()
-    for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        partners[probe] = False
-        possible = minhash.are_similar(np.minimum(n_common, n_common[probe]), sizes + sizes[probe])
-        others = np.flatnonzero(partners & possible & (labels != labels[probe]))
-        for other in minhash.colliding(marks, np.full(len(others), probe), others)[1]:
-            if labels[other] != labels[probe]:
-                shared = len(np.intersect1d(common[probe], common[other], assume_unique=True))
-                if minhash.are_similar(shared, sizes[probe] + sizes[other]):
-                    links.append((nodes[probe], nodes[other]))
-                    labels[labels == labels[other]] = labels[probe]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
-
-
-def _common_shingles(sets: pa.ListArray) -> list[np.ndarray]:
-    """Each set without the shingles that no other has, which cannot add to an intersection."""
-    values = sets.flatten().to_numpy()
-    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
-    places = np.flatnonzero(counts[which] > 1)
-    ends = np.cumsum(sets.value_lengths().to_numpy())
-    return np.split(values[places], np.searchsorted(places, ends[:-1]))
-
-
-def _mark_rows(marks: pa.Array | pa.ChunkedArray) -> np.ndarray:
+
+def mark_rows(marks: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The marks of several signatures as a matrix."""
     return np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)

@@ -9,45 +9,26 @@
    neighbourhood as it stands.
 4. Every member is compared with its leader on the full sets. That settles a group of close copies
    in linear time.
-5. Where many members fail, their private shingles are counted, and those with too many to resemble
-   anyone are set aside. That settles pages made from one template, again in linear time. The other
-   members that failed are compared with the rest of the neighbourhood, in tiles.
+5. Neighbourhoods that this leaves in several parts are merged into crowds where they overlap, so
+   that no pair comes up twice. Each crowd is joined exactly on its members' rarest shingles, which
+   settles pages made from one template in nearly linear time.
 6. The confirmed links are contracted into components.
 
 No step lists the pairs of a group, and no candidate is cut off. Aggregates are stored before they
 are joined back, which lets Spark split the partitions of very frequent keys.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.components import contract_components
-from wickwork.llm.minhash import MinHash, link_tile, merge_lists
+from wickwork.llm.crowds import TaskSizes, link_crowds
+from wickwork.llm.minhash import MinHash, merge_lists
 from wickwork.llm.rows import boxed, document_key, per_row, unboxed, utf8
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize, materialize_alone
 
 _SUMMARY = "n_shingles long, digest binary, signature array<long>, marks binary"
-# Up to this many blocks of loose members, comparing them costs less than counting their shingles.
-_FEW_BLOCKS = 4
-
-
-@dataclass(frozen=True)
-class TaskSizes:
-    """How much one task holds at once. These shape the plan and never drop a candidate."""
-
-    list_members: int = 512
-    block_members: int = 1024
-    block_shingles: int = 500_000
-    links: int = 500_000
-
-    def blocks(self, chosen: Column) -> Column:
-        """An aggregate: how many blocks the `chosen` members of a neighbourhood fill."""
-        by_count = F.count_if(chosen) / self.block_members
-        by_size = F.sum(F.when(chosen, F.col("n_shingles"))) / self.block_shingles
-        return F.ceil(F.greatest(by_count, by_size))
 
 
 def group_near_duplicates(
@@ -58,7 +39,8 @@ def group_near_duplicates(
     The component is the least id that chains of near duplicates reach, and a row is kept if that is
     its own id. A text that is null or has no words is linked with nothing. Rows without an id link
     like any other, but give a component its id only if all its rows lack one. Repeated rows get the
-    same answer.
+    same answer, very long texts are shingled whole, and an empty table gives no row. Other columns
+    are ignored, whatever their names.
     """
     return _keepers(docs, minhash, sizes).select(
         "key.doc_id",
@@ -74,7 +56,8 @@ def drop_near_duplicates(
     """One unchanged row of each component, with its least id, even if that row is repeated.
 
     Only the keys that lose a row are joined to the texts. Those are not shuffled unless such keys
-    are too many to broadcast, and only repeated rows are ever aggregated.
+    are too many to broadcast, and only repeated rows are ever aggregated. No column is added, so
+    none can clash; otherwise odd rows fare as in `group_near_duplicates`.
     """
     losing = materialize(
         _keepers(docs, minhash, sizes)
@@ -113,9 +96,9 @@ def _keepers(docs: DataFrame, minhash: MinHash, sizes: TaskSizes) -> DataFrame:
         members = materialize(_neighbourhoods(postings, minhash, sizes))
         sets = materialize(_full_sets(texts, nodes, members, minhash))
         checked = materialize(_compared_with_leaders(members, sets, minhash))
-        to_leaders = checked.filter("linked").select("leader", "node")
-        hopeful = without_loners(checked, sets, minhash, sizes)
-        links = _links_among_members(hopeful, sets, minhash, sizes).union(to_leaders)
+        to_leaders = checked.filter("linked").select("leader", "node").toDF("a", "b")
+        crowds = _crowds(checked, contract_components(to_leaders, sizes.links), sizes)
+        links = link_crowds(crowds, sets, minhash, sizes).union(to_leaders)
         keepers = materialize(_least_keys(nodes, contract_components(links, sizes.links)))
         return rows.join(keepers, "digest", "left").select(
             "key", "n_shingles", F.coalesce("keeper", "key").alias("keeper")
@@ -193,75 +176,18 @@ def _compared_with_leaders(members: DataFrame, sets: DataFrame, minhash: MinHash
     )
 
 
-def without_loners(
-    checked: DataFrame, sets: DataFrame, minhash: MinHash, sizes: TaskSizes
-) -> DataFrame:
-    """Leave out the members of crowded neighbourhoods that provably resemble no other member.
-
-    `checked` has `leader`, `node`, `n_shingles` and `linked`; `sets` has `node` and `shingles`. A
-    member shares at most the shingles that are not private to it, with a partner no smaller than
-    the smallest member. If even that falls short, no comparison can link it.
-    """
-    crowds = materialize(
-        checked.groupBy("leader")
-        .agg(sizes.blocks(~F.col("linked")).alias("loose"), F.min("n_shingles").alias("smallest"))
-        .filter(F.col("loose") > _FEW_BLOCKS)
-    )
-    if crowds.isEmpty():
-        return checked
-    members = checked.join(crowds, "leader")
-    private = materialize(
-        members.join(sets, "node")
-        .select("leader", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("leader", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        .filter("owners = 1")
-        .groupBy("leader", "node")
-        .agg(F.count("*").alias("private"))
-    )
-    shared = F.col("n_shingles") - F.col("private")
-    at_best = minhash.are_similar(shared, F.col("n_shingles") + F.greatest(shared, "smallest"))
-    loners = members.join(private, ["leader", "node"]).filter(~at_best)
-    return materialize(checked.join(loners, ["leader", "node"], "left_anti"))
-
-
-def _links_among_members(
-    checked: DataFrame, sets: DataFrame, minhash: MinHash, sizes: TaskSizes
-) -> DataFrame:
-    """Compare the members that are not linked to their leader with all its other members.
-
-    Loose members fill a neighbourhood's first blocks and linked ones the rest. Each loose block
-    meets itself and every later block in a tile of its own.
-    """
-    linked = F.col("linked")
-    layouts = materialize(
-        checked.groupBy("leader")
-        .agg(
-            sizes.blocks(~linked).alias("loose"),
-            sizes.blocks(linked).alias("tied"),
-            F.count("*").alias("n"),
-        )
-        .filter("loose > 0 AND n > 1")
-    )
-    loose, tied, block, other = map(F.col, ("loose", "tied", "block", "other"))
-    spread = F.xxhash64("node")
-    own_block = F.when(linked, loose + F.pmod(spread, tied)).otherwise(F.pmod(spread, loose))
-    blocks_met = F.sequence(F.lit(0), F.when(linked, loose).otherwise(loose + tied) - 1)
-    return (
-        checked.join(layouts, "leader")
-        .join(sets, "node")
-        .withColumns({"block": own_block, "other": F.explode(blocks_met)})
-        .select(
-            "leader",
-            F.least(block, other).alias("probe_block"),
-            F.greatest(block, other).alias("partner_block"),
-            (block <= other).alias("probe"),
-            (block >= other).alias("partner"),
-            *("node", "linked", "marks", "shingles"),
+def _crowds(checked: DataFrame, clans: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """`crowd`, `node`, `clan` and `n_shingles` of the members of neighbourhoods with two clans."""
+    members = materialize(
+        checked.join(clans, "node", "left").select(
+            "leader", "node", "n_shingles", F.coalesce("component", "node").alias("clan")
         )
-        .groupBy("leader", "probe_block", "partner_block")
-        .applyInArrow(lambda tile: link_tile(tile, minhash), "a long, b long")
     )
+    is_mixed = (F.min("clan") != F.max("clan")).alias("is_mixed")
+    mixed = materialize(members.groupBy("leader").agg(is_mixed).filter("is_mixed"))
+    unsettled = members.join(mixed, "leader", "left_semi")
+    crowds = contract_components(unsettled.select("leader", "node").toDF("a", "b"), sizes.links)
+    return unsettled.drop("leader").distinct().join(crowds.toDF("node", "crowd"), "node")
 
 
 def _least_keys(nodes: DataFrame, components: DataFrame) -> DataFrame:
