@@ -1,6 +1,10 @@
 import random
+import re
 
-from hypothesis import given
+import pyarrow as pa
+import pytest
+import xxhash
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,10 +16,9 @@ from wickwork.llm.fingerprints import (
     compare_with_each,
     fingerprint,
     list_paragraphs,
-    paragraph_digests,
     split_paragraphs,
 )
-from wickwork.llm.sketch import Sketch
+from wickwork.llm.sketch import Sketches
 
 DIGESTS = st.sets(st.integers(-(2**63), 2**63 - 1), max_size=40)
 
@@ -24,13 +27,47 @@ def paragraphs(numbers):
     return "\n".join(f"paragraph {n}" for n in numbers)
 
 
-@given(DIGESTS, DIGESTS, DIGESTS)
-def test_peeling_is_right_or_admits_failure_until_the_table_is_wide_enough(shared, old, new):
-    old, new, width = old | shared, new | shared, 1
-    while not (found := Sketch.of(old, width).difference(Sketch.of(new, width))):
-        width *= 2
-    assert found == (sorted(old - new), sorted(new - old))
-    assert Sketch.from_text(Sketch.of(old, width).to_text()) == Sketch.of(old, width)
+def plain_paragraphs(text):
+    for line in filter(None, map(bytes.strip, (text or "").encode().split(b"\n"))):
+        start = 0
+        for sentence in re.finditer(rb"(?=\S).*?(?:[.!?](?=\s)|\Z)", line, re.DOTALL):
+            if sentence.end() == len(line) or sum(sentence[0]) % 200 < len(sentence[0]):
+                yield line[start : sentence.end()].strip()
+                start = sentence.end()
+
+
+def plain_digests(text):
+    digests = (xxhash.xxh64_digest(paragraph, 42) for paragraph in plain_paragraphs(text))
+    return {int.from_bytes(digest, signed=True) for digest in digests}
+
+
+def sketches(sets, width):
+    return Sketches.of(pa.array(map(list, sets), pa.list_(pa.int64())), width)
+
+
+@given(st.lists(st.tuples(DIGESTS, DIGESTS, DIGESTS), min_size=1, max_size=4))
+@settings(deadline=None)
+def test_peeling_is_right_or_admits_failure_until_the_table_is_wide_enough(cases):
+    old, new = ([case[0] | case[side] for case in cases] for side in (1, 2))
+    expected = [(sorted(a - b), sorted(b - a)) for a, b in zip(old, new)]
+    for width in (1, 4, 16, 64, 4096):
+        removed, added, peeled = sketches(old, width).difference(sketches(new, width))
+        found = zip(removed.to_pylist(), added.to_pylist())
+        assert all(one == other for one, other, done in zip(found, expected, peeled) if done)
+    assert peeled.all()
+    stored = sketches(old, 5)
+    assert (Sketches.from_texts(stored.to_texts().to_pylist()).cells == stored.cells).all()
+
+
+def test_each_pair_of_fingerprints_has_its_own_width_or_none(spark):
+    narrow, wide = (sketches([{1, 2}, {2}], width).to_texts().to_pylist() for width in (2, 16))
+    pairs = [wide, narrow[::-1], (None, wide[0]), wide[::-1], (narrow[0], wide[0])]
+    compared = compare_fingerprints(F.col("old"), F.col("new"))
+    found = frame(spark, pairs[:4], "old string, new string").coalesce(1).select(compared).collect()
+    expected = [([1], [], 0.5, 16), ([], [1], 0.5, 2), None, ([], [1], 0.5, 16)]
+    assert [row[0] and tuple(row[0]) for row in found] == expected
+    with pytest.raises(Exception, match="do not subtract"):
+        frame(spark, pairs, "old string, new string").select(compared).collect()
 
 
 def test_small_fingerprints_name_the_changed_paragraph_of_a_very_long_text(spark):
@@ -70,20 +107,32 @@ def test_versions_of_a_corpus_differ_as_their_sets_of_paragraphs_do(spark):
 
     assert sorted(row.doc_id for row in rows) == sorted({*old, *new, *dict(odd_rows())} - {None})
     for row in rows:
-        a, b = (paragraph_digests((side.get(row.doc_id) or "").encode()) for side in (old, new))
+        a, b = (plain_digests(side.get(row.doc_id)) for side in (old, new))
         likeness = len(a & b) / len(a | b) if a | b else 1
         assert (row.removed, row.added, row.likeness) == (sorted(a - b), sorted(b - a), likeness)
     assert {DEFAULT_WIDTH, 4 * DEFAULT_WIDTH} <= {row.width for row in rows}
 
 
-@given(st.lists(st.sampled_from(["word", "é" * 150, ". ", "?\t ", "...", " ", "\n", "\r\n"])))
-def test_dividing_lines_loses_no_word_and_leaves_short_ones_whole(fragments):
-    text = "".join(fragments).encode()
-    parts = list(split_paragraphs(text))
-    assert b" ".join(parts).split() == text.split()
+FRAGMENTS = st.sampled_from(["word", "é" * 50, ". ", "?\t ", "...", " ", "\n", "\r\n"])
+
+
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
+def test_a_batch_is_divided_like_each_text_alone_and_loses_no_word(texts):
+    owners, parts = split_paragraphs(pa.array(texts, pa.binary()))
+    expected = [(n, part) for n, text in enumerate(texts) for part in plain_paragraphs(text)]
+    assert list(zip(owners, parts)) == expected
+    assert b" ".join(parts).split() == " ".join(texts).encode().split()
     assert all(part and part == part.strip() for part in parts)
-    lines = map(bytes.strip, text.split(b"\n"))
-    assert {line for line in lines if 0 < len(line) <= 400} <= set(parts)
+
+
+def test_a_growing_line_keeps_its_earlier_cuts_at_every_length():
+    rng = random.Random(4)
+    line = " ".join(prose(rng, rng.randint(4, 12)) + "." for _ in range(25)).encode()
+    _, whole = split_paragraphs(pa.array([line]))
+    assert len(line) > 1000 and len(whole[0]) < 390
+    for length in range(1, len(line)):
+        _, (*finished, last) = split_paragraphs(pa.array([line[:length]]))
+        assert finished == whole[: len(finished)] and whole[len(finished)].startswith(last)
 
 
 def test_an_insertion_into_a_text_without_line_breaks_is_pinned_down(spark):

@@ -1,58 +1,62 @@
 """Fixed-size fingerprints from which the paragraphs that two versions differ in can be recovered.
 
-A fingerprint is a `Sketch` of a text's distinct paragraphs. A paragraph is a line that is not
-blank, without the white space around it. So order and repetition do not count, and a null text has
-the fingerprint of an empty one. Long lines are divided further, or one edit would leave nothing in
-common between two versions of a text without line breaks.
+A fingerprint is a sketch of a text's distinct paragraphs. So order and repetition do not count, and
+a null text has the fingerprint of an empty one. A paragraph has no white space around it. It ends
+with its line, or with a sentence whose bytes sum, modulo 200, to less than their number. That cuts
+about every 200 bytes, by the same rule in lines of any length, and an edit moves no other cut.
 
 A comparison is a struct of `removed` and `added` (paragraph digests), `likeness` (the shared part
 of all paragraphs, 1 if there are none) and the `width` of the sketches that gave it.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh64_digest
+from xxhash import xxh64_intdigest
 
-from wickwork.llm.rows import document_key, per_row, utf8
-from wickwork.llm.sketch import Sketch
+from wickwork.llm.rows import document_key, flat_bytes, grouped, per_slice
+from wickwork.llm.sketch import Sketches
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize
 
 # Cells per row. A sketch usually recovers up to about 1.5 differing paragraphs for each.
 DEFAULT_WIDTH = 8
 
-_LONGEST_WHOLE_LINE = 400
-_USUAL_PART_BYTES = 200
-_SENTENCE_END = re.compile(rb"[.!?]\s+")
+_USUAL_PARAGRAPH_BYTES = 200
 _SPARK_HASH_SEED = 42
 _COMPARISON = "removed array<long>, added array<long>, likeness double, width int"
 
-Comparison = tuple[list[int], list[int], float, int]
 
+def split_paragraphs(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    """The paragraphs of all texts in order, after the number of the text that each is from."""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b"\n"))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    word_starts, word_ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
 
-def split_paragraphs(text: bytes) -> Iterator[bytes]:
-    """A text's lines, with those of over 400 bytes in parts of whole sentences.
+    ends_line = np.zeros(len(word_ends) + 1, bool)
+    ends_line[np.searchsorted(word_starts, np.flatnonzero(data == ord("\n")))] = True
+    lasts = np.flatnonzero(ends_line[1:] | np.isin(data[word_ends - 1], list(b".!?")))
+    starts, ends = word_starts[np.r_[0, lasts + 1][:-1]], word_ends[lasts]
 
-    A sentence's own hash decides whether a part ends with it, so an edit moves no other cut.
-    """
-    for line in filter(None, map(bytes.strip, text.split(b"\n"))):
-        part = sentence = 0
-        for mark in _SENTENCE_END.finditer(line) if len(line) > _LONGEST_WHOLE_LINE else ():
-            end = mark.start() + 1
-            if xxh3_64_intdigest(line[sentence:end]) % _USUAL_PART_BYTES < end - sentence:
-                yield line[part:end]
-                part = mark.end()
-            sentence = mark.end()
-        yield line[part:]
+    sums = np.add.reduceat(data, np.column_stack([starts, ends]).ravel(), dtype=np.int64)[::2]
+    cuts = np.flatnonzero(ends_line[lasts + 1] | (sums % _USUAL_PARAGRAPH_BYTES < ends - starts))
+    starts, ends, raw = starts[np.r_[0, cuts + 1][:-1]], ends[cuts], data.tobytes()
+    paragraphs = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.searchsorted(offsets, starts, "right") - 1, paragraphs
 
 
-def paragraph_digests(text: bytes) -> set[int]:
-    """The digests equal Spark's `xxhash64` of the paragraphs."""
-    digests = (xxh64_digest(paragraph, _SPARK_HASH_SEED) for paragraph in split_paragraphs(text))
-    return {int.from_bytes(digest, signed=True) for digest in digests}
+def paragraph_digests(texts: pa.Array) -> pa.ListArray:
+    """Each text's distinct digests, which equal Spark's `xxhash64` of its paragraphs."""
+    owners, paragraphs = split_paragraphs(texts)
+    hashes = (xxh64_intdigest(paragraph, _SPARK_HASH_SEED) for paragraph in paragraphs)
+    found = np.stack([np.fromiter(hashes, np.uint64, len(paragraphs)).view(np.int64), owners])
+    found = found[:, np.lexsort(found)]
+    digests, owners = found[:, np.diff(found, prepend=-1).any(axis=0)]
+    return grouped(owners, digests, len(texts))
 
 
 def list_paragraphs(docs: DataFrame) -> DataFrame:
@@ -60,23 +64,39 @@ def list_paragraphs(docs: DataFrame) -> DataFrame:
 
     A null or blank text gives no row, and a repeated paragraph one for each time.
     """
-    parts = per_row(lambda raw: list(split_paragraphs(raw)), "array<binary>", utf8("text"))
+
+    def split(texts: pa.Array) -> pa.Array:
+        owners, paragraphs = split_paragraphs(texts)
+        return grouped(owners, pa.array(paragraphs, pa.binary()), len(texts))
+
+    parts = per_slice(split, "array<binary>", F.col("text"))
     listed = docs.select("doc_id", F.explode(parts.cast("array<string>")).alias("paragraph"))
     return listed.withColumn("digest", F.xxhash64("paragraph"))
 
 
 def fingerprint(text: Column, width: int = DEFAULT_WIDTH) -> Column:
-    """A string of `64 * width` characters, whatever the length of the text."""
-    return per_row(lambda raw: _Sketches(raw)[width].to_text(), "string", utf8(text))
+    """A string of `64 * width` characters that covers the whole text, however long."""
+    return per_slice(lambda t: Sketches.of(paragraph_digests(t), width).to_texts(), "string", text)
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
-    """Compare without the texts. Null if they differ in too many paragraphs, or one is null."""
+    """Compare without the texts. Null if they differ in too many paragraphs, or one is null.
 
-    def compare(before: str | None, after: str | None) -> Comparison | None:
-        return before and after and _compare(Sketch.from_text(before), Sketch.from_text(after))
+    Fingerprints of different widths cannot be compared with each other, which is an error.
+    """
+
+    def compare(*sides: pa.Array) -> pa.Array:
+        lengths = np.stack([pc.binary_length(side).to_numpy() for side in sides], axis=1)
+        kinds = [np.flatnonzero((lengths == own).all(1)) for own in np.unique(lengths, axis=0)]
+        found = [
+            _compare(*(Sketches.from_texts(side.take(rows).to_pylist()) for side in sides))
+            for rows in kinds
+        ]
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(kinds)))
 
-    return per_row(compare, _COMPARISON, old, new)
+    are_given = old.isNotNull() & new.isNotNull()
+    sides = (F.when(are_given, side).otherwise(_empty_fingerprint(1)) for side in (old, new))
+    return F.when(are_given, per_slice(compare, _COMPARISON, *sides))
 
 
 def compare_texts(old: Column, new: Column, width: int = DEFAULT_WIDTH) -> Column:
@@ -90,13 +110,15 @@ def compare_with_each(text: Column, others: Sequence[Column], width: int = DEFAU
     Gives the `fingerprints` of the text and then of the others, and their `comparisons` with it.
     """
 
-    def compare(*texts: bytes) -> tuple[list[str], list[Comparison]]:
-        old, *new = versions = list(map(_Sketches, texts))
-        fingerprints = [version[width].to_text() for version in versions]
-        return fingerprints, [old.compared_with(version, width) for version in new]
+    def compare(*texts: pa.Array) -> pa.Array:
+        old, *new = versions = list(map(paragraph_digests, texts))
+        fingerprints = [Sketches.of(version, width).to_texts() for version in versions]
+        comparisons = [_compare_until_peeled(old, version, width) for version in new]
+        fields = _side_by_side(fingerprints), _side_by_side(comparisons)
+        return pa.StructArray.from_arrays(fields, ["fingerprints", "comparisons"])
 
     result_type = f"fingerprints array<string>, comparisons array<struct<{_COMPARISON}>>"
-    return per_row(compare, result_type, *map(utf8, [text, *others]))
+    return per_slice(compare, result_type, text, *others)
 
 
 def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -104,12 +126,13 @@ def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH)
 
     Only fingerprints are joined. Texts are fetched just for the documents that have changed too
     much for that. A missing version counts as empty and rows without an id are left out. Of
-    different texts under one id, the one with the least hash stands for it.
+    different texts under one id, the one with the least hash stands for it, so repeated rows count
+    once. Two empty tables give no row, and other columns are ignored, whatever their names.
     """
     compared = materialize(
         _fingerprints(old, "old", width)
         .join(_fingerprints(new, "new", width), "doc_id", "full")
-        .fillna(Sketch.of((), width).to_text(), ["old", "new"])
+        .fillna(_empty_fingerprint(width), ["old", "new"])
         .withColumn("comparison", compare_fingerprints(F.col("old"), F.col("new")))
         .drop("old", "new")
     )
@@ -123,27 +146,35 @@ def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH)
     return peeled.union(retried).select("doc_id", "comparison.*")
 
 
-class _Sketches(dict[int, Sketch]):
-    """One text's sketches by width, each made when it is first needed."""
+def _empty_fingerprint(width: int) -> str:
+    return Sketches.of(pa.array([[]], pa.list_(pa.int64())), width).to_texts()[0].as_py()
+
 
-    def __init__(self, text: bytes) -> None:
-        self._digests = paragraph_digests(text)
+def _compare_until_peeled(old: pa.ListArray, new: pa.ListArray, width: int) -> pa.StructArray:
+    found = _compare(Sketches.of(old, width), Sketches.of(new, width))
+    if not found.null_count:
+        return found
+    stuck, rows = found.is_null().to_numpy(zero_copy_only=False), np.arange(len(found))
+    retried = _compare_until_peeled(old.filter(stuck), new.filter(stuck), 2 * width)
+    rows[stuck] = len(found) + np.arange(len(retried))
+    return pa.concat_arrays([found, retried]).take(rows)
 
-    def __missing__(self, width: int) -> Sketch:
-        return self.setdefault(width, Sketch.of(self._digests, width))
 
-    def compared_with(self, new: "_Sketches", width: int) -> Comparison:
-        while not (comparison := _compare(self[width], new[width])):
-            width *= 2
-        return comparison
+def _compare(old: Sketches, new: Sketches) -> pa.StructArray:
+    removed, added, peeled = old.difference(new)
+    shared = old.sizes - removed.value_lengths().to_numpy()
+    union = old.sizes + added.value_lengths().to_numpy()
+    likeness = np.divide(shared, union, out=np.ones(len(union)), where=union > 0)
+    fields = removed, added, likeness, np.full(len(union), old.width, np.int32)
+    names = "removed", "added", "likeness", "width"
+    return pa.StructArray.from_arrays(fields, names, mask=pa.array(~peeled))
 
 
-def _compare(old: Sketch, new: Sketch) -> Comparison | None:
-    if (difference := old.difference(new)) is None:
-        return None
-    removed, added = difference
-    union = old.size + len(added)
-    return removed, added, (old.size - len(removed)) / union if union else 1.0, old.width
+def _side_by_side(columns: Sequence[pa.Array]) -> pa.ListArray:
+    """Per row, a list of its values in these columns."""
+    rows = len(columns[0])
+    row, column = np.divmod(np.arange(rows * len(columns)), len(columns))
+    return grouped(row, pa.concat_arrays(columns).take(column * rows + row), rows)
 
 
 def _fingerprints(docs: DataFrame, side: str, width: int) -> DataFrame:

@@ -53,10 +53,10 @@ def slices[T: (pa.Array, pa.RecordBatch)](batch: T) -> Iterator[T]:
     return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def byte_slices(texts: pa.Array) -> Iterator[slice]:
+def byte_slices(*texts: pa.Array) -> Iterator[slice]:
     """Ranges of rows with little text each, so that arrays with an entry per byte stay small."""
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
-    return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]))
+    numbers = np.cumsum(sum(pc.binary_length(t).to_numpy() for t in texts)) // _BYTES_AT_ONCE
+    return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(numbers)]))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +72,21 @@ def spread(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def grouped(owners: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
+    """One list for each of `count` owners, from values in ascending order of their owners."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
+
+
+def per_slice(function: Callable[..., pa.Array], result_type: str, *texts: Column) -> Column:
+    """`function` of the arrays of these texts, in `byte_slices`. A null text is empty."""
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        parts = ([array[rows] for array in arrays] for rows in byte_slices(*arrays))
+        return pa.concat_arrays([function(*part) for part in parts])
+
+    return F.arrow_udf(apply, result_type)(*map(utf8, texts))
+
+
 def per_row(function: Callable, result_type: str, *columns: Column) -> Column:
     """`function` of each row's `columns`, which reach Python in Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

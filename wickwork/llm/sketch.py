@@ -1,4 +1,4 @@
-"""An invertible Bloom lookup table of 64-bit digests.
+"""Invertible Bloom lookup tables of 64-bit digests, built and peeled for many sets at once.
 
 Each digest is added to one cell in each of three rows. Subtracting two tables cancels the digests
 that they share, however many. If few enough remain, some cell holds exactly one, and removing that
@@ -6,103 +6,105 @@ digest from its other cells frees the next (Eppstein et al., "What's the Differe
 """
 
 import base64
-import struct
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from operator import sub, xor
+from typing import NamedTuple
 
-from xxhash import xxh3_128_digest
+import numpy as np
+import pyarrow as pa
+
+from wickwork.llm.rows import grouped
 
 _ROWS = 3
-_CELL_BYTES = 16
+_CELL = np.dtype([("digest", "<i8"), ("count", "<i4"), ("check", "<u4")])
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Differences(NamedTuple):
+    """Per pair of tables, the sorted digests of each side alone; complete only where `peeled`."""
+
+    only_here: pa.ListArray
+    only_there: pa.ListArray
+    peeled: np.ndarray
 
 
-@dataclass
-class Sketch:
-    """Per cell: how many digests it holds, their XOR, and the XOR of their check values."""
+@dataclass(frozen=True)
+class Sketches:
+    """`cells` by table, row and column: a count of digests, their XOR, and that of their checks."""
 
-    counts: list[int]
-    digests: list[int]
-    checks: list[int]
+    cells: np.ndarray
 
     @classmethod
-    def of(cls, digests: Iterable[int], width: int) -> "Sketch":
-        """A table of distinct signed digests, with `width` cells in each row."""
-        cells = _ROWS * width
-        counts, sums, checks = [0] * cells, [0] * cells, [0] * cells
-        for digest in digests:
-            check, own_cells = _hashes(digest, width)
-            for cell in own_cells:
-                counts[cell] += 1
-                sums[cell] ^= digest
-                checks[cell] ^= check
-        return cls(counts, sums, checks)
+    def of(cls, sets: pa.ListArray, width: int) -> "Sketches":
+        """One table for each list of distinct digests, with `width` cells in each row."""
+        sketches = cls(np.zeros((len(sets), _ROWS, width), _CELL))
+        tables = np.repeat(np.arange(len(sets)), sets.value_lengths())
+        sketches._add(tables, sets.flatten().to_numpy(), np.ones(len(tables), np.int32))
+        return sketches
 
     @classmethod
-    def from_text(cls, text: str) -> "Sketch":
-        raw = base64.b64decode(text)
-        cells = len(raw) // _CELL_BYTES
-        values = list(struct.unpack(_layout(cells), raw))
-        return cls(values[:cells], values[cells : 2 * cells], values[2 * cells :])
+    def from_texts(cls, texts: Sequence[str]) -> "Sketches":
+        """The inverse of `to_texts`, for at least one text. All must be of one length."""
+        raw = b"".join(map(base64.b64decode, texts))
+        return cls(np.frombuffer(raw, _CELL).reshape(len(texts), _ROWS, -1))
 
-    def to_text(self) -> str:
-        raw = struct.pack(_layout(len(self.counts)), *self.counts, *self.digests, *self.checks)
-        return base64.b64encode(raw).decode()
+    def to_texts(self) -> pa.StringArray:
+        return pa.array([base64.b64encode(table.tobytes()) for table in self.cells], pa.string())
 
     @property
     def width(self) -> int:
-        return len(self.counts) // _ROWS
+        return self.cells.shape[2]
 
     @property
-    def size(self) -> int:
-        """How many digests were added."""
-        return sum(self.counts[: self.width])
+    def sizes(self) -> np.ndarray:
+        """How many digests each table holds."""
+        return self.cells["count"][:, 0].sum(axis=1)
 
-    def difference(self, other: "Sketch") -> tuple[list[int], list[int]] | None:
-        """The digests only here and those only there; None if the tables are too small to tell."""
+    def difference(self, other: "Sketches") -> Differences:
+        """Subtract table by table, and peel as far as each is wide enough."""
         if self.width != other.width:
             raise ValueError(f"sketches of widths {self.width} and {other.width} do not subtract")
-        return Sketch(
-            list(map(sub, self.counts, other.counts)),
-            list(map(xor, self.digests, other.digests)),
-            list(map(xor, self.checks, other.checks)),
-        )._peel()
-
-    def _peel(self) -> tuple[list[int], list[int]] | None:
-        found = {1: set(), -1: set()}
-        pending, width = list(range(len(self.counts))), self.width
-        while pending:
-            cell = pending.pop()
-            sign, digest = self.counts[cell], self.digests[cell]
-            if sign in found and digest not in found[sign]:
-                check, cells = _hashes(digest, width)
-                if check == self.checks[cell] and cell in cells:
-                    found[sign].add(digest)
-                    self._add(digest, -sign, check, cells)
-                    pending += cells
-        if any(self.counts) or any(self.digests) or any(self.checks):
-            return None
-        return sorted(found[1]), sorted(found[-1])
-
-    def _add(self, digest: int, sign: int, check: int, cells: tuple[int, ...]) -> None:
-        for cell in cells:
-            self.counts[cell] += sign
-            self.digests[cell] ^= digest
-            self.checks[cell] ^= check
-
-
-def _hashes(digest: int, width: int) -> tuple[int, tuple[int, ...]]:
-    """A digest's check value, and its cell in each row."""
-    check, a, b, c = _scrambled(digest)
-    return check, (a % width, width + b % width, 2 * width + c % width)
-
-
-@lru_cache(maxsize=1 << 12)
-def _scrambled(digest: int) -> tuple[int, int, int, int]:
-    """Cached, as a digest comes up in each version, at each width and again when it is peeled."""
-    return struct.unpack("<4I", xxh3_128_digest(struct.pack("<q", digest)))
-
-
-def _layout(cells: int) -> str:
-    return f"<{cells}i{cells}q{cells}I"
+        rest = Sketches(self.cells.copy())
+        rest.cells["count"] -= other.cells["count"]
+        for name in ("digest", "check"):
+            rest.cells[name] ^= other.cells[name]
+        found = rest._peel()
+        tables, digests, signs = found[:, np.lexsort(found[1::-1])]
+        sides = (grouped(tables[signs == s], digests[signs == s], len(self.cells)) for s in (1, -1))
+        return Differences(*sides, ~rest.cells.view(np.uint64).any(axis=(1, 2)))
+
+    def _peel(self) -> np.ndarray:
+        """Take out every digest that comes to lie alone, and list their tables, values and signs.
+
+        The cells of one row hold different digests, so they are emptied together. Each digest frees
+        a cell for good, which bounds the sweeps.
+        """
+        found, active = [np.zeros((3, 0), np.int64)], np.arange(len(self.cells))
+        for _ in range(_ROWS * self.width):
+            for row in range(_ROWS):
+                places, columns = np.nonzero(np.abs(self.cells["count"][active, row]) == 1)
+                cells = self.cells[active[places], row, columns]
+                checks, own_columns = self._hashes(cells["digest"])
+                alone = (checks == cells["check"]) & (own_columns[row] == columns)
+                tables, cells = active[places[alone]], cells[alone]
+                self._add(tables, cells["digest"], -cells["count"])
+                found.append(np.stack([tables, cells["digest"], cells["count"]]))
+            if not len(active := np.unique(np.hstack(found[-_ROWS:])[0])):
+                break
+        return np.hstack(found)
+
+    def _add(self, tables: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
+        (checks, columns), cells = self._hashes(digests), self.cells.reshape(-1)
+        for row in range(_ROWS):
+            places = (tables * _ROWS + row) * self.width + columns[row]
+            np.add.at(cells["count"], places, signs)
+            np.bitwise_xor.at(cells["digest"], places, digests)
+            np.bitwise_xor.at(cells["check"], places, checks)
+
+    def _hashes(self, digests: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each digest's check value, and its column in each row."""
+        state, draws = digests.view(np.uint64), []
+        for _ in range(_ROWS + 1):
+            state = ((state ^ (state >> 32)) + 1) * _GOLDEN_RATIO
+            draws.append((state >> 32).astype(np.uint32))
+        return draws.pop(), [draw % self.width for draw in draws]
