@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
+from wickwork.llm import linear_models
 from wickwork.llm.linear_models import Examples, fit, labelled_sample, penalised_loss
 from wickwork.llm.quality import grade_documents, train_quality
 from wickwork.llm.toxicity import drop_toxic, gram_buckets, toxicity, train_toxicity
@@ -35,6 +36,25 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     np.testing.assert_allclose(np.r_[model], weights + thresholds, atol=0.08)
 
 
+def test_a_fit_that_does_not_converge_says_so(monkeypatch):
+    values, grades = np.array([[1.0, 0.0], [0.0, 9.0], [1.0, 1.0]]), np.array([0, 1, 1])
+    with pytest.raises(ArithmeticError, match="not finite"), np.errstate(invalid="ignore"):
+        fit([dense_examples(values * np.nan, grades)], 2, prior=range(2), penalty=0.01)
+    monkeypatch.setattr(linear_models, "MOST_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="not converged in 2 steps"):
+        fit([dense_examples(values, grades)], 2, prior=range(2), penalty=0.01)
+
+
+def test_no_telling_n_gram_is_cut_off(spark):
+    rant = prose(random.Random(5), 1500)
+    rows = [(n, rant if n % 2 else "z" + rant.replace(" ", "z")[::-1], n % 2) for n in range(60)]
+    examples = frame(spark, rows, "doc_id long, text string, toxic int")
+    [toxic], [clean] = (gram_buckets(text.encode()) for _, text, _ in rows[1::-1])
+    telling = np.setxor1d(toxic, clean)
+    assert len(telling) > 20_000
+    np.testing.assert_array_equal(train_toxicity(examples, examples).buckets, telling)
+
+
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = frame(spark, [(n, "text") for n in range(50)] + [(1, "another"), (None, "x"), (2, None)])
     odd = [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (99, 1)]

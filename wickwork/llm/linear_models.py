@@ -20,9 +20,9 @@ Features = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _BLOCK_ROWS = 2048
-_MAX_STEPS = 100
+MOST_STEPS = 10_000
 _REMEMBERED_STEPS = 6
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-8
 
 
 class LinearModel(NamedTuple):
@@ -80,7 +80,8 @@ def fit(
     """Maximise the likelihood less `penalty / 2` times the squared weights.
 
     `prior` lists the grades of imagined examples without features. It names every grade, which
-    keeps the thresholds finite when a grade has no real example.
+    keeps the thresholds finite when a grade has no real example. A fit that does not converge
+    raises `ArithmeticError`.
     """
     nothing = np.zeros(0, np.int32)
     blocks = [*blocks, Examples(np.zeros(len(prior), np.int32), nothing, nothing, np.array(prior))]
@@ -141,17 +142,19 @@ def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
     """L-BFGS with a backtracking line search."""
     history = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
-    for _ in range(_MAX_STEPS):
+    for _ in range(MOST_STEPS):
+        if not np.isfinite(gradient).all():
+            raise ArithmeticError("the fit cannot converge, as some feature is not finite")
         step = -_inverse_curvature_times(gradient, history)
         while not (trial := objective(point + step))[0] <= loss + 1e-4 * (gradient @ step):
             step /= 2
         gain, change = loss - trial[0], trial[1] - gradient
         point, (loss, gradient) = point + step, trial
         if gain <= _TOLERANCE * loss:
-            break
+            return point
         if step @ change > 0:
             history.append((step, change, step @ change))
-    return point
+    raise ArithmeticError(f"the fit has not converged in {MOST_STEPS} steps; raise the penalty")
 
 
 def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray:

@@ -40,32 +40,35 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = 20_000,
-    max_features: int = 8192,
-    penalty: float = 1.0,
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` documents.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and an id with both labels
     is toxic. Without examples of both classes every text gets the same score; with none, a third.
+    Every n-gram that tells the classes apart is a feature; only the 2**22 hash buckets bound them.
     """
     sample = labelled_sample(docs, labels, "toxic", grades=2, max_examples=max_examples)
-    buckets, ratios = _log_count_ratios(sample, max_features)
+    buckets, ratios = _log_count_ratios(sample)
     features = _ScaledGrams(buckets, ratios)
     linear = fit_sample(sample, features, len(buckets), prior=(0, 0, 1), penalty=penalty)
     return ToxicityModel(buckets, ratios, linear)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. A null or empty one has no n-gram against it."""
+    """The probability that a whole text is toxic, however long it is.
+
+    A null or empty one has no n-gram against it. Equal texts get equal scores.
+    """
     return tail_probabilities(text, _ScaledGrams(model.buckets, model.ratios), model.linear)[0]
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose text scores below `threshold`, unchanged."""
+    """The rows whose text scores below `threshold`, unchanged; a score equal to it is dropped.
+
+    Repeated rows stay or go together, and an empty table stays empty. No column is added, so none
+    can clash.
+    """
     return docs.filter(toxicity(F.col("text"), model) < threshold)
 
 
@@ -106,7 +109,7 @@ class _ScaledGrams:
         return columns, (rates * self._ratios[columns]).astype(np.float32)
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counts = materialize(
         sample.repartition(_COUNTING_TASKS)
         .mapInArrow(_count_examples, "bucket int, clean int, toxic int")
@@ -129,10 +132,7 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         return F.log(F.col(name) / shares[name] + _SMOOTHING)
 
     chosen = (
-        counts.withColumn("evidence", surprise("clean") + surprise("toxic"))
-        .filter(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(max_features)
+        counts.filter(surprise("clean") + surprise("toxic") >= _MIN_EVIDENCE)
         .select("bucket", (log_rate("toxic") - log_rate("clean")).alias("ratio"))
         .toArrow()
         .sort_by("bucket")
