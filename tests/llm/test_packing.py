@@ -5,9 +5,16 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
-from wickwork.llm.packing import BestFitBins, assemble_sequences, cut_pieces, pack_pieces
+from wickwork.llm.packing import (
+    BestFitBins,
+    assemble_sequences,
+    cut_epochs,
+    cut_pieces,
+    pack_pieces,
+)
 from wickwork.llm.tokens import default_tokenizer
 
 
@@ -58,3 +65,29 @@ def test_places_stay_the_same_when_one_task_packs_several_groups(spark):
     rows = [(n, 0, 1 + n % 8) for n in range(100)]
     packed = pack_pieces(frame(spark, rows, "doc_id long, piece int, length long"), 8, groups=3)
     assert sorted(packed.coalesce(1).collect()) == sorted(packed.collect())
+
+
+def test_groups_and_places_do_not_depend_on_the_layout(spark):
+    rng, schema = random.Random(3), "doc_id long, piece int, length long, ids binary, offset int"
+    rows = [(rng.choice([n, None]), 0, rng.randint(1, 64), b"%d" % n, -1) for n in range(2000)]
+    layouts = frame(spark, rows, schema), frame(spark, rows[::-1], schema).repartition(7)
+    one, other = (pack_pieces(pieces, 64, groups=5).collect() for pieces in layouts)
+    assert set(one) == set(other) and min(row.offset for row in one) == 0
+    assert max(Counter(row.sequence_id % 5 for row in one).values()) < 600
+
+
+def test_copies_of_a_document_are_epochs_that_share_no_sequence(spark):
+    rng = random.Random(4)
+    distinct = [(n, prose(rng, rng.randint(1, 30))) for n in range(200)]
+    docs = with_clashes(frame(spark, distinct * 2 + distinct[:3] * 20 + odd_rows()))
+    pieces = cut_epochs(docs, default_tokenizer(), 64, end_id=0)
+    packed = pack_pieces(pieces, 64, 2, F.col("epoch")).collect()
+    plain = cut_pieces(docs, default_tokenizer(), 64, end_id=0).collect()
+    assert Counter(row[:5] for row in packed) == Counter(map(tuple, plain))
+
+    keys = Counter((row.doc_id, row.epoch, row.piece) for row in packed)
+    assert {key[0] for key, count in keys.items() if count > 1} == {9008, None}
+    assert {epoch for doc_id, epoch, _ in keys if doc_id == 2} == set(range(22))
+    sequences = {row.sequence_id for row in packed}
+    assert len({(row.sequence_id, row.epoch) for row in packed}) == len(sequences)
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)

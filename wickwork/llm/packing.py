@@ -1,6 +1,6 @@
 """Packing documents into training sequences by best-fit decreasing.
 
-Only documents longer than a sequence are cut. The pieces are dealt evenly into groups, and each
+Only documents longer than a sequence are cut. The pieces are dealt by hash into groups, and each
 group is packed longest piece first, every piece into the open sequence that it fills most tightly
 (Ding et al., "Fewer Truncations Improve Language Modeling", 2024). Groups are alike in their mix
 of lengths, so together they need hardly more sequences than one packing of everything would.
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.rows import boxed, let, unboxed
+from wickwork.llm.rows import ROW, boxed, let, unboxed
 from wickwork.llm.tokens import ID_BYTES, tokenize
 
 DOCUMENTS_PER_GROUP = 32_768
@@ -26,25 +26,22 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """Each document's ids, with `end_id` last, in pieces of `capacity`; the last may be shorter.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`.
-    A null or empty text is one piece that holds `end_id`. Each repeated row gives its own pieces.
+    A null or empty text is one piece that holds `end_id`, and a very long one as many as it needs.
+    Each repeated row gives its own pieces, an empty table none, and other columns are ignored.
     """
-    size = F.lit(capacity * ID_BYTES)
+    return _cut(tokenize(docs, tokenizer_path, end_id), capacity)
 
-    def pieces(ids: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(ids), size)
-        return F.transform(starts, lambda start: F.substring(ids, start, size))
 
-    return (
-        tokenize(docs, tokenizer_path, end_id)
-        .select("doc_id", F.posexplode(let(F.col("ids"), pieces)).alias("piece", "ids"))
-        .select(
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * capacity).alias("start"),
-            (F.length("ids") / ID_BYTES).cast("long").alias("length"),
-            "ids",
-        )
-    )
+def cut_epochs(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+    """`cut_pieces` for a mix that repeats documents: `epoch` counts each one's copies from 0.
+
+    Copies are rows with the same id, or none, and the same text. They are counted before the texts
+    are shuffled, and tokenized once. If ids name texts, `doc_id`, `epoch` and `piece` are a key.
+    """
+    counted = docs.groupBy("doc_id", "text").agg(F.count("*").cast("int").alias("copies"))
+    pieces = _cut(tokenize(counted, tokenizer_path, end_id, keep=["copies"]), capacity)
+    epochs = F.sequence(F.lit(0), F.col("copies") - 1)
+    return pieces.withColumn("epoch", F.explode(epochs)).drop("copies")
 
 
 def packing_groups(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:
@@ -52,27 +49,43 @@ def packing_groups(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GRO
     return max(1, math.ceil(docs.count() / documents_per_group))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, groups: int, epoch: Column | None = None
+) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, which leaves no gaps from 0.
 
-    Pieces of equal `length` are placed in the order of `doc_id` and `piece`. Only lengths reach
-    Python, but all columns are shuffled, so drop `ids` first if just the plan is wanted. A length
-    outside 1 to `capacity` is an error.
+    Pieces that differ in the integer `epoch` never share a sequence, so a model cannot just copy
+    one from the other. Pieces of equal `length` are placed in the order of `doc_id` (nulls first),
+    `piece` and `ids`, so the result does not depend on how the input is laid out.
+
+    Only lengths reach Python, but all columns are shuffled, so drop `ids` first if just the plan is
+    wanted. A length outside 1 to `capacity` is an error, and an empty table stays empty. The added
+    columns replace any of the same name, and all others are kept.
     """
 
-    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        bins = BestFitBins(capacity)
-        for group, lengths in batches:
-            placed = list(map(bins.place, lengths.to_pylist()))
+    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        bins, current = None, (None, None)
+        for group, epochs, lengths in batches:
+            placed = []
+            for *packing, length in zip(*(c.to_pylist() for c in (group, epochs, lengths))):
+                if packing != current:
+                    first_number = bins.next_number if packing[0] == current[0] else 0
+                    bins, current = BestFitBins(capacity, first_number), packing
+                placed.append(bins.place(length))
             numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
             yield pa.StructArray.from_arrays([numbers * groups + group.to_numpy(), offsets], _PLACE)
 
+    epoch = F.lit(0) if epoch is None else epoch
+    group = F.pmod(F.xxhash64("doc_id", "piece", "length", epoch), groups).cast("int")
+    ties = [F.col(ROW)[name] for name in ("doc_id", "piece", "ids") if name in pieces.columns]
+    ordered = (
+        boxed(pieces, group=group, epoch=epoch, length=F.col("length"))
+        .repartitionById(groups, "group")
+        .sortWithinPartitions("group", "epoch", F.desc("length"), *ties)
+    )
     # A place depends on the pieces before it, so Spark must not move the call or drop the sort.
     placement = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
-    ordered = pieces.repartition(groups).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    # A group is a partition. The task's number will not do, as a `coalesce` gives it several.
-    grouped = boxed(ordered, group=F.spark_partition_id(), length=F.col("length"))
-    placed = grouped.withColumn("place", placement("group", "length"))
+    placed = ordered.withColumn("place", placement("group", "epoch", "length"))
     return unboxed(placed.select("*", "place.*"), *_PLACE)
 
 
@@ -91,6 +104,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cut(tokenized: DataFrame, capacity: int) -> DataFrame:
+    size, kept = F.lit(capacity * ID_BYTES), tokenized.drop("ids").columns
+
+    def pieces(ids: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(ids), size)
+        return F.transform(starts, lambda start: F.substring(ids, start, size))
+
+    each = tokenized.select(*kept, F.posexplode(let(F.col("ids"), pieces)).alias("piece", "ids"))
+    return each.select(
+        *kept,
+        "piece",
+        (F.col("piece").cast("long") * capacity).alias("start"),
+        (F.length("ids") / ID_BYTES).cast("long").alias("length"),
+        "ids",
+    )
+
+
 class BestFitBins:
     """Open bins under a segment tree over remaining capacities, for placing in O(log capacity).
 
@@ -98,12 +128,12 @@ class BestFitBins:
     holds the greatest room below it.
     """
 
-    def __init__(self, capacity: int) -> None:
+    def __init__(self, capacity: int, first_number: int = 0) -> None:
         self._capacity = capacity
         self._first_leaf = 1 << capacity.bit_length()
         self._tree = [0] * (2 * self._first_leaf)
         self._bins_with_room: list[list[int]] = [[] for _ in range(capacity)]
-        self._opened = 0
+        self.next_number = first_number
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item in the tightest bin that fits it, or a new one. Returns bin and offset."""
@@ -114,8 +144,8 @@ class BestFitBins:
             number = self._bins_with_room[room].pop()
             self._refresh(room)
         else:
-            room, number = self._capacity, self._opened
-            self._opened += 1
+            room, number = self._capacity, self.next_number
+            self.next_number += 1
         if room > length:
             self._bins_with_room[room - length].append(number)
             self._refresh(room - length)

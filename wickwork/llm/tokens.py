@@ -3,7 +3,7 @@
 import json
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
@@ -50,11 +50,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """`doc_id` and `ids` of every row: its whole text, and then `end_id`."""
-    texts = docs.select(F.col("doc_id").cast("long"), encodable_text())
-    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+def tokenize(
+    docs: DataFrame, tokenizer_path: str, end_id: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`doc_id`, the columns to `keep` and `ids` of every row: its whole text, and then `end_id`."""
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, encodable_text())
+    encode = document_encoder(docs.sparkSession, tokenizer_path, end_id, keep)
+    return texts.mapInArrow(encode, texts.drop("text").schema.add("ids", "binary"))
 
 
 def encodable_text() -> Column:
@@ -62,7 +64,9 @@ def encodable_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
-def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Encode:
+def document_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int, keep: Sequence[str] = ()
+) -> Encode:
     """A function for tasks, from batches of `doc_id` and `encodable_text` to `doc_id` and `ids`.
 
     The vocabulary file is broadcast, so executors need no copy. A Python worker keeps a broadcast
@@ -78,7 +82,7 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> E
             for part in _parts(batch):
                 ids = _concat(state["encoder"](part["text"].cast(pa.string())), _packed([end_id]))
                 pa.default_memory_pool().release_unused()
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+                yield part.select(["doc_id", *keep]).append_column("ids", ids)
 
     return encode
 
