@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import settings
 from tests.llm.corpus import frame, odd_rows, with_clashes
-from wickwork.llm.mixing import (
-    Mix,
-    cyclic_weights,
-    mix_sources,
-    plan_mix,
-    prose_quality,
-    word_count,
-)
+from wickwork.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix, word_count
 
 MEASURED = "doc_id long, source string, n long, q double"
 WEIGHTS = "source string, weight double"
@@ -70,7 +63,7 @@ def test_the_chance_of_being_left_out_falls_exponentially_with_quality(spark):
 
 def test_full_epochs_repeat_odd_rows_unchanged(spark):
     docs = with_clashes(frame(spark, odd_rows())).withColumn("source", F.lit(None).cast("string"))
-    size, quality = word_count(F.col("text")), prose_quality(F.col("text"))
+    size, quality = word_count(F.col("text")), F.length("text")
     mixed = mix_sources(docs, cyclic_weights(docs, [1]), Mix(9, 2), size=size, quality=quality)
     with_words = [row for row in docs.collect() if (row.text or "").strip()]
     assert Counter(mixed.collect()) == Counter(with_words * 2)

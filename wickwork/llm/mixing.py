@@ -21,7 +21,6 @@ from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOL = r"[!#$%&*+<=>@\\^_`{|}~]"
 _LEAST_QUALITY = 1e-12
 
 
@@ -39,11 +38,6 @@ def word_count(text: Column) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long")
 
 
-def prose_quality(text: Column) -> Column:
-    """A weight for corpora without ratings: 1 for plain prose, a half at one symbol in twenty."""
-    return 1 / (1 + 20 * F.try_divide(F.regexp_count(text, F.lit(_SYMBOL)), F.length(text)))
-
-
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`, repeating `cycle` over the sources by code point, with null last."""
     sources = with_row_numbers(docs.select("source").distinct(), [F.asc_nulls_last("source")])
@@ -62,7 +56,10 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gives nothing, nor does a
     row without a positive size. A row without a positive quality is drawn last. Rows that agree in
-    source, id, size and quality all count, and are drawn together as one document.
+    source, id, size and quality all count, and are drawn together as one document. Texts matter
+    only through `size` and `quality`, however long they are; store those first if they are costly,
+    as they are computed twice. An empty table stays empty. The added columns replace any of the
+    same name, and all others are kept.
     """
     planned = _with_copies(docs, weights, mix, size, quality)
     return unboxed(planned, "size", "source_size", "target", "copies")

@@ -8,7 +8,7 @@ nearer to 3 than to 5, and one model serves any cut-off. Grading is one scan wit
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -46,11 +46,11 @@ def grade_documents(
     """Add `expected_grade`, the `tail_probability` of `min_grade` or better, and `kept`.
 
     A row is kept if that is at least `min_probability`. A null or empty text has no tokens, so the
-    thresholds alone grade it.
+    thresholds alone grade it, and a very long one is read whole. Equal texts get equal grades, so
+    repeated rows stay or go together. An empty table stays empty. The added columns replace any of
+    the same name, and all others are kept.
     """
-    if not 1 <= min_grade <= len(model.thresholds):
-        raise ValueError(f"min_grade must lie in 1 to {len(model.thresholds)}, not {min_grade}")
-    tail = F.col("tails")[min_grade - 1]
+    tail = F.col("tails")[_tail_index(model, min_grade)]
     results = {
         "expected_grade": sum(F.col("tails")[grade] for grade in range(len(model.thresholds))),
         "tail_probability": tail,
@@ -60,6 +60,14 @@ def grade_documents(
     return unboxed(graded.withColumns(results), *results)
 
 
+def quality_weight(text: Column, model: LinearModel, min_grade: int) -> Column:
+    """The probability of `min_grade` or better, as a weight to sample by.
+
+    It is rounded to six places, so that a machine's last bits do not change what is drawn.
+    """
+    return F.round(tail_probabilities(text, hashed_tokens, model)[_tail_index(model, min_grade)], 6)
+
+
 def hashed_tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text's words and marks, each with the square root of its share.
 
@@ -73,3 +81,9 @@ def hashed_tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     every = np.concatenate([(hashes % _BUCKETS).astype(np.int32), repeats])
     buckets, counts = np.unique(every, return_counts=True)
     return buckets, np.sqrt(counts / max(1, len(every))).astype(np.float32)
+
+
+def _tail_index(model: LinearModel, min_grade: int) -> int:
+    if not 1 <= min_grade <= len(model.thresholds):
+        raise ValueError(f"min_grade must lie in 1 to {len(model.thresholds)}, not {min_grade}")
+    return min_grade - 1

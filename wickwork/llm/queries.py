@@ -13,13 +13,14 @@ from wickwork.llm.decontamination import Winnowing, find_contamination
 from wickwork.llm.filter_audit import TableFilter, audit_orders, count_failures
 from wickwork.llm.identifiers import FORMATS
 from wickwork.llm.infill import Infill, fill_in_middle, restore
+from wickwork.llm.linear_models import LinearModel
 from wickwork.llm.minhash import MinHash
-from wickwork.llm.mixing import Mix, cyclic_weights, plan_mix, prose_quality, word_count
+from wickwork.llm.mixing import Mix, cyclic_weights, plan_mix, word_count
 from wickwork.llm.near_duplicates import group_near_duplicates
 from wickwork.llm.neighbours import search_neighbours
 from wickwork.llm.packing import cut_pieces, pack_pieces, packing_groups
 from wickwork.llm.personal_data import find_personal_data
-from wickwork.llm.quality import grade_documents, train_quality
+from wickwork.llm.quality import grade_documents, quality_weight, train_quality
 from wickwork.llm.rows import utf8
 from wickwork.llm.sharding import assign_shards
 from wickwork.llm.token_files import read_token_files, write_token_files
@@ -30,6 +31,7 @@ from wickwork.sources.scratch import materialize, scratch_path
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END_ID = 0
 SOURCE_WEIGHTS = (5, 2, 1)
+SOUND_GRADE = 1
 TRAINING_MIX = Mix(budget=1.5, max_epochs=2)
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -51,6 +53,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    """Learn the grades 0 for junk, 1 for sound but toxic prose and 2 for clean prose.
+
+    The held-out fifth of the labels is not learnt, so it can measure any job that uses the model.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    return train_quality(docs, labels.filter(~_held_out()).withColumn("grade", grade), grades=3)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as `kind:start:end`, with strict finds counted and hashed."""
 
@@ -101,15 +113,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's grade: 0 for junk, 1 for sound but toxic prose and 2 for clean prose.
-
-    A document is kept if it is probably not junk. The held-out fifth of the labels is not learnt.
-    """
+    """Every document's grade by the `quality_model`. It is kept if it is probably not junk."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
-    labels = read_corpus_table(spark, data_dir, "labels").filter(~_held_out())
-    model = train_quality(docs, labels.withColumn("grade", grade), grades=3)
-    graded = grade_documents(docs, model, min_grade=1)
+    graded = grade_documents(docs, quality_model(spark, data_dir), min_grade=SOUND_GRADE)
     return graded.drop("text").withColumn("held_out", _held_out())
 
 
@@ -132,19 +138,25 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of 150% takes, with no source over two epochs."""
+    """How many words of each document a mix of 150% takes, with no source over two epochs.
+
+    A part of an epoch prefers the documents that the `quality_model` thinks likelier to be sound.
+    """
+    model = quality_model(spark, data_dir)
     measured = materialize(
         read_corpus_table(spark, data_dir, "documents").select(
             "doc_id",
             "source",
             word_count(F.col("text")).alias("size"),
-            prose_quality(F.col("text")).alias("quality"),
+            quality_weight(F.col("text"), model, SOUND_GRADE).alias("quality"),
         )
     )
     weights = cyclic_weights(measured, SOURCE_WEIGHTS)
     plan = plan_mix(measured, weights, TRAINING_MIX, size=F.col("size"), quality=F.col("quality"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return plan.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "copies", "quality"
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

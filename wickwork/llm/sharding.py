@@ -78,6 +78,9 @@ def assign_shards(
     Rows are numbered in `order`, by default of `doc_id` (nulls first) and a hash of the text. Rows
     that tie get consecutive numbers in any order. Nothing else depends on how the input is laid
     out. `Permutation(rows, seed).backward(slot * shards + shard)` gives a row's number back.
+
+    Null, empty and very long texts are rows like any other, and so is each repeat of a row. An
+    empty table stays empty. The added columns replace any of the same name; all others are kept.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
