@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given, and an empty table stays empty.
+tables. All but the last return the columns that they were given, whatever those are named. Every
+stage reads whole texts, however long, and an empty table stays empty.
 """
 
 import argparse
@@ -9,29 +10,34 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm.mixing import cyclic_weights, mix_sources, prose_quality, word_count
+from wickwork.llm.mixing import cyclic_weights, mix_sources, word_count
 from wickwork.llm.near_duplicates import drop_near_duplicates
-from wickwork.llm.packing import cut_pieces, pack_pieces, packing_groups
+from wickwork.llm.packing import cut_epochs, pack_pieces, packing_groups
 from wickwork.llm.personal_data import redact_personal_data
+from wickwork.llm.quality import quality_weight
 from wickwork.llm.queries import (
     SEQUENCE_END_ID,
     SEQUENCE_TOKENS,
+    SOUND_GRADE,
     SOURCE_WEIGHTS,
     TRAINING_MIX,
     limit_batches,
+    quality_model,
     read_corpus_table,
 )
+from wickwork.llm.rows import boxed, unboxed
 from wickwork.llm.tokens import default_tokenizer
 from wickwork.llm.toxicity import drop_toxic, train_toxicity
 from wickwork.session import build_session
-from wickwork.sources.scratch import materialize_alone, scratch_scope
+from wickwork.sources.scratch import materialize, materialize_alone, scratch_scope
 from wickwork.sources.store import Store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that has learnt from the folder's labelled documents.
 
-    Each row is judged by its text alone, and a null text as an empty one.
+    Each row is judged by its text alone, and a null text as an empty one. So repeated rows stay or
+    go together. A score of exactly one half counts as toxic.
     """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, train_toxicity(examples, labels))
@@ -47,29 +53,42 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount `n_chars`. Every row stays; so does a null text."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags, and recount `n_chars` if there is such a column.
+
+    Every row stays, repeated ones with the same result, and a null text stays null.
+    """
+    redacted = redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and omit documents until the sources weigh 5, 2, 1, ... in 150% of the words.
+    """Leave out junk, then repeat and omit documents until the sources weigh 5, 2, 1, ...
 
-    Copies keep their id. Null is the last source, and texts without words are left out.
+    A quality model learns from the folder's labels. What it thinks likelier junk than not goes; the
+    mix has 150% of the remaining words, and prefers documents by the model's confidence. Copies
+    keep their id, and repeated rows are drawn together. Null is the last source, and texts without
+    words are left out.
     """
-    weights, text = cyclic_weights(docs, SOURCE_WEIGHTS), F.col("text")
-    return mix_sources(
-        docs, weights, TRAINING_MIX, size=word_count(text), quality=prose_quality(text)
-    )
+    text = F.col("text")
+    quality = quality_weight(text, quality_model(spark, sf_dir), SOUND_GRADE)
+    keys = {name: F.col(name) for name in ("doc_id", "source")}
+    measured = materialize(boxed(docs, **keys, size=word_count(text), quality=quality))
+    weights, sound = cyclic_weights(measured, SOURCE_WEIGHTS), measured.filter("quality >= 0.5")
+    mixed = mix_sources(sound, weights, TRAINING_MIX, size=F.col("size"), quality=F.col("quality"))
+    return unboxed(mixed)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token `ids`, their checksum and its place in a sequence.
+    """One row per `doc_id`, `epoch` and `piece`, with its token `ids` and its place in a sequence.
 
-    Every copy of a document is packed, and a null text as the end token alone.
+    The copies of a document are its epochs, and epochs share no sequence. A null text is packed as
+    the end token alone, and pieces of equal length go by id.
     """
     limit_batches(spark)
-    pieces = cut_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, SEQUENCE_END_ID)
-    packed = pack_pieces(pieces, SEQUENCE_TOKENS, packing_groups(docs))
+    pieces = cut_epochs(docs, default_tokenizer(), SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, packing_groups(docs), F.col("epoch"))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
