@@ -12,18 +12,12 @@ import pytest
 import corpus_pipeline
 from tests.building import stop_before_write
 from tests.comparing import assert_same_result, run_sql
-from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
+from tests.llm.corpus import frame, library_ids, odd_rows, prose, write_tables
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_personal_data import plain_spans
 from wickwork.llm import queries
 from wickwork.sources.scratch import materialize
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
-}
 STATED = {
     queries.infilled_documents: queries.INFILLED_DOCUMENTS_SQL,
     queries.benchmark_contamination: queries.BENCHMARK_CONTAMINATION_SQL,
@@ -44,13 +38,6 @@ JOBS = [
 ]
 
 
-def write_tables(spark, folder, **rows):
-    for name, schema in SCHEMAS.items():
-        table = with_clashes(frame(spark, rows.get(name, []), schema))
-        table.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def texts(small_data):
     return dict(pd.read_parquet(f"{small_data}/documents.parquet")[["doc_id", "text"]].values)
@@ -159,6 +146,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert sum(len(p.ids) for p in packed) == sum(len(library_ids(r.text, 0)) for r in mixed)
 
 
+def test_the_pipelines_output_is_fit_to_train_on(spark, larger_data):
+    packed = corpus_pipeline.run(spark, larger_data).drop("ids").toArrow().to_pandas()
+    assert not packed.duplicated(["doc_id", "epoch", "piece"]).any()
+    sequences = packed.groupby("sequence_id")
+    assert set(packed.epoch) == {0, 1} and sequences.epoch.nunique().max() == 1
+    assert sequences.length.sum().max() == 2048 and sequences.length.sum().mean() > 2030
+
+    labels = pd.read_parquet(f"{larger_data}/labels.parquet").query("toxic == 0")
+    held_out = labels[[zlib.crc32(b"%d" % n) % 5 == 0 for n in labels.doc_id]]
+    reaching = held_out.doc_id.isin(packed.doc_id).groupby(held_out.quality).mean()
+    assert reaching[0] <= 0.1 and reaching[1] >= 0.75
+
+
+def test_redacting_adds_no_column(spark):
+    docs = frame(spark, odd_rows())
+    assert corpus_pipeline.redact(spark, docs, "unused").columns == docs.columns
+
+
 def test_a_stopped_pipeline_resumes_but_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
     ran = []
 
