@@ -209,3 +209,257 @@ def test_open_trades_float_until_the_day_they_close(run):
     assert run("mark_to_market_equity", candles=prices) == [
         ("A", date(2023, 1, 1) + timedelta(n), *book) for n, book in enumerate(books)
     ]
+
+
+def clock(time):
+    """That time of day on 3 January 2023."""
+    return time and at(f"2023-01-03 {time}")
+
+
+def ticks(*rows):
+    """Ticks in arrival order, from (id, time of day, price)."""
+    return [(number, "A", clock(time), price, 1, clock("23:00")) for number, time, price in rows]
+
+
+def placed(*rows):
+    """The entries and levels of trades, from (id, time of day, take profit, stop loss)."""
+    return {
+        "trade_entries": [(number, "A", clock(time), 100) for number, time, *_ in rows],
+        "trade_levels": [(number, *levels, "buy", 1) for number, _, *levels in rows],
+    }
+
+
+def test_ticks_close_a_trade_in_the_order_of_time_and_then_of_id(run):
+    feed = ticks(
+        (9, "09:00:05", 94),
+        (9, "09:00:05", 94),
+        (8, "09:00:05", 110),
+        (1, "09:00:06", 200),
+        (2, "08:59:59", 1),
+        (3, None, 1),
+        (4, "09:00:01", None),
+    )
+    trades = placed(
+        (1, "09:00", 110, 95),
+        (2, "09:00:05", 95, 111),
+        (3, "09:00:07", 110, 95),
+        (4, "09:00", 110, None),
+        (5, None, 110, 95),
+    )
+    assert run("tick_exits", ticks=feed, **trades) == [
+        (1, 8, clock("09:00:05"), 110, "upper"),
+        (2, 9, clock("09:00:05"), 94, "lower"),
+        (3, None, None, None, None),
+    ]
+
+
+def test_every_candle_opens_a_trade_for_its_minute_of_the_day(run):
+    # The last candle is loaded late. Its trade loses on the first candle, before its own high.
+    prices = candles(
+        ("01-03 09:00", 100),
+        ("01-03 09:01", 104, 110, 95, 100),
+        ("01-04 09:00", 90),
+        ("01-04 23:59", 91),
+        ("01-03 09:00", 105, 120, 105, 120),
+    )
+    assert run("entry_minute_scan", candles=prices) == [
+        ("A", 540, 3, 2, 1, 5),
+        ("A", 541, 1, 1, 0, -5),
+        ("A", 1439, 1, 0, 0, 0),
+    ]
+
+
+def test_a_candle_may_count_under_several_faults(run):
+    prices = candles(
+        ("01-03 09:00", 5),
+        ("01-03 09:02", 5),
+        ("01-03 09:02", 5),
+        ("01-03 09:00", 5, 6, 0, 7),
+        ("01-03 09:01", 5, 6, 5.5, 6),
+    )
+    found = run("candle_quality_report", candles=prices)
+    assert found == [("A", 5, clock("09:00"), clock("09:02"), 2, 1, 2, 2, 1)]
+
+
+def test_ticks_are_held_against_the_newest_candle_of_their_minute(run):
+    prices = candles(("01-03 09:00", *RISE), ("01-03 09:00", 100), ("01-03 09:01", *RISE))
+    once = [(1, "09:00:59", 101), (2, "09:00", 100), (3, "09:01", 110), (4, "09:02", 7)]
+    feed = ticks(*once, once[0], (5, "09:03", None))
+    assert run("tick_candle_mismatches", candles=prices, ticks=feed) == [
+        ("A", clock("09:00"), "outside_range", 2, 2, 101, 100),
+        ("A", clock("09:02"), "no_candle", None, 1, 7, 7),
+    ]
+
+
+def closings(*rows):
+    """Closings from (id, time of day), each with a noted entry time that is to be ignored."""
+    return [(number, clock("01:00"), *[None] * 6, clock(time)) for number, time in rows]
+
+
+def test_a_trade_is_unpaired_if_it_lacks_a_half_but_not_if_it_lacks_a_closing(run):
+    entries = placed((1, "09:00"), (2, "09:02"))["trade_entries"]
+    levels = placed((1, None, None, None), (3, None, 110, 95))["trade_levels"]
+    tables = {"trade_entries": entries, "trade_levels": levels}
+    assert run("unpaired_trades", trade_closings=closings((3, None), (4, None)), **tables) == [
+        (2, True, False, False, "A", clock("09:02")),
+        (3, False, True, True, None, None),
+        (4, False, False, True, None, None),
+    ]
+
+
+def test_closings_are_early_or_late_by_whole_minutes(run):
+    prices = candles(("01-03 08:00", 200), ("01-03 09:10", *RISE))
+    trades = placed(*((n, "09:00", 110, 95) for n in (1, 2, 3, 5)), (4, "09:00", 111, 95))
+    closed = closings((1, "09:09:59"), (2, "09:10:59"), (3, "10:00"), (4, "10:00"), (5, None))
+    columns = ("trade_id", "rule_exit_time", "minutes_late", "verdict")
+    tables = {"candles": prices, "trade_closings": closed, **trades}
+    assert run("closings_versus_backtest", *columns, **tables) == [
+        (1, clock("09:10"), -1, "early"),
+        (2, clock("09:10"), 0, "on_time"),
+        (3, clock("09:10"), 50, "late"),
+        (4, None, None, "no_touch"),
+    ]
+
+
+def test_an_entry_is_checked_against_the_newest_candle_before_it(run):
+    prices = candles(("01-03 09:00", 50), ("01-03 09:00", *RISE), ("01-03 09:02", 1))
+    noted = [("08:59", 100), ("09:00", None), ("09:01", 105), ("09:00:59", 100), ("09:00", 99)]
+    entries = [(n, "A", clock(time), price) for n, (time, price) in enumerate(noted, start=1)]
+    assert run("entry_price_check", candles=prices, trade_entries=entries) == [
+        (1, None, None, None, "no_candle"),
+        (2, 2, 0, None, "no_price"),
+        (3, 2, 60, -5, "stale"),
+        (4, 2, 59, -10, "inside"),
+        (5, 2, 0, -11, "outside"),
+    ]
+
+
+def test_only_the_newest_correction_of_a_readable_load_restates_a_trade(run):
+    prices = candles(("07-03 09:00", *RISE), ("07-04 09:00", *RISE), ("07-05 09:00", *RISE))
+    corrections = [
+        (1, "7.3", "8:00", (100,) * 4),
+        (1, "07.03", "08:00", FALL),
+        (1, "07.05", "08:00", (100,) * 4),
+        (1, "07.06", "08:00", RISE),
+        (2, "07.04", "08:00", FALL),
+        (2, "07.04", "24:00", FALL),
+    ]
+    staged = [
+        (number, load, "A", f"2023.{day}", hour, *candle, False)
+        for number, (load, day, hour, candle) in enumerate(corrections)
+    ]
+    found = run("restated_trades", candles=prices, staged_candles=staged)
+    assert found == [(1, "A", 1, 1, 10, -5), (3, "A", 3, None, 10, None)]
+
+
+THREE_DAYS = candles(("01-02 09:00", *RISE), ("01-03 09:00", *FALL), ("01-04 09:00", *FALL))
+
+
+def test_a_losing_strategy_can_place_but_one_without_closed_trades_cannot(run):
+    others = [(3, 9, 0, "buy", 1, 5, 1), (4, 9, 0, "buy", 1, 5, 1), (5, 9, 0, "buy", 99, 99, 1)]
+    strategies = [*BUY_AND_SELL, *others, (6, 9, 0, "Sell", 10, 1, 1)]
+    assert run("best_strategies", candles=THREE_DAYS, strategies=strategies) == [
+        ("A", 1, 2, 3, 2, 15),
+        ("A", 2, 1, 3, 1, 0),
+        ("A", 3, 3, 3, 1, -9),
+    ]
+
+
+def test_strategies_correlate_by_their_daily_profits(run):
+    # The buy earns 10, -5, -5 and -5, the sell -5, 10, 10 and stays open, the third 10, -10, -10
+    # and stays open, and the fourth always nothing.
+    prices = [*THREE_DAYS, (9, "A", "2023-01-05 09:00", 100, 100, 95, 95)]
+    strategies = [*BUY_AND_SELL, (3, 9, 0, "buy", 10, 10, 1), (4, 9, 0, "buy", 0, 0, 1)]
+    assert run("strategy_correlation", candles=prices, strategies=strategies) == [
+        (1, 2, 3, -1.0),
+        (1, 3, 3, 1.0),
+        (1, 4, 4, None),
+        (2, 3, 3, -1.0),
+        (2, 4, 3, None),
+        (3, 4, 3, None),
+    ]
+
+
+def test_months_add_up_to_years_and_years_with_unknown_exits_to_all(run):
+    exits = [("2022-12-31 23:59", 10), ("2023-01-01", -4), ("2023-07-01", None), (None, 0.5)]
+    trades = [(1, number, "A", *[None] * 7, *exit) for number, exit in enumerate(exits)]
+    assert [row[1:] for row in run("calendar_results", past_journals=trades)] == [
+        ("2022", 1, 1, 0, 10),
+        ("2022-12", 1, 1, 0, 10),
+        ("2023", 2, 0, 1, -4),
+        ("2023-01", 1, 0, 1, -4),
+        ("2023-07", 1, 0, 0, 0),
+        ("all", 4, 2, 1, 6.5),
+        ("unknown", 1, 1, 0, 0.5),
+    ]
+
+
+def test_an_incomplete_journal_row_has_no_other_problem(run):
+    booked = [
+        ("buy", 110, 95, 110, "09:00", 10),
+        ("sell", 90, 105, 106, "10:00", -5),
+        ("sell", 90, 105, 99, "08:00", -5),
+        ("Buy", 110, 95, 111, "10:00", 10),
+        ("buy", 110, None, 99, "08:00", 3),
+    ]
+    trades = [
+        (1, number, "A", clock("09:00"), side, 1, 100, *prices, clock(time), pips)
+        for number, (side, *prices, time, pips) in enumerate(booked, start=1)
+    ]
+    assert run("journal_audit", "trade_no", "problem", past_journals=trades) == [
+        (3, "exit_before_entry"),
+        (3, "level_not_reached"),
+        (3, "wrong_profit"),
+        (4, "wrong_profit"),
+        (5, "incomplete"),
+    ]
+
+
+def test_money_is_pips_less_the_spread_times_the_contract_and_the_lot(run):
+    prices = [*THREE_DAYS, (8, "B", "2023-01-02 09:00", *[100] * 4), (9, "B", "2023-01-09", *RISE)]
+    instruments = [("A", None, "metal", None, 0.5, 100), ("b", None, "index", None, 1, 1)]
+    assert run("portfolio_equity", candles=prices, instruments=instruments) == [
+        ("metal", date(2023, 1, 2), 1, 190, 190),
+        ("metal", date(2023, 1, 3), 1, -110, 80),
+        ("metal", date(2023, 1, 4), 1, -110, -30),
+        ("unknown", date(2023, 1, 9), 1, 2, 2),
+    ]
+
+
+def test_nine_in_london_moves_while_only_new_york_has_summer_time(run):
+    times = [f"{day} {hour}:00" for day in ("03-10", "03-13", "03-27") for hour in ("04", "05")]
+    prices = [*candles(*((time, 1) for time in times)), (9, "B", "2023-03-13 09:00", *RISE)]
+    zones = [("A", None, None, "Europe/London", 0, 1), ("B", None, None, "europe/london", 0, 1)]
+    columns = ("entry_bar_id", "zone_used", "local_time")
+    assert run("market_time_entries", *columns, candles=prices, instruments=zones) == [
+        (1, "Europe/London", at("2023-03-10 09:00")),
+        (4, "Europe/London", at("2023-03-13 09:00")),
+        (5, "Europe/London", at("2023-03-27 09:00")),
+        (9, "America/New_York", at("2023-03-13 09:00")),
+    ]
+
+
+def test_the_median_of_an_even_count_of_ranges_is_the_lower_middle_one(run):
+    ranges = [("01-02 09:00", 1), ("01-02 09:00", -8), ("01-09 09:59", 2), ("01-16 09:30", 5)]
+    rows = [(time, 10, 10 + size, 10, 10) for time, size in [*ranges, ("01-08 23:00", 3)]]
+    found = run("range_by_time_of_day", candles=candles(*rows))
+    assert found == [("A", 1, 9, 4, 4.0, 2, 8), ("A", 7, 23, 1, 3.0, 3, 3)]
+
+
+def test_symbols_are_grouped_through_a_common_partner(run):
+    # A and C are uncorrelated and B is their sum. D follows A for too short a time, and E is flat.
+    first, second = [1, -1] * 10, [1, 1, -1, -1] * 5
+    both = [one + other for one, other in zip(first, second)]
+    moves = {"A": first, "B": both, "C": second, "D": first[:19], "E": [1] * 20}
+    rows = [
+        (symbol, clock(f"09:{minute:02}"), 10, 20, 0, 10 + move)
+        for symbol, own in moves.items()
+        for minute, move in enumerate(own)
+    ]
+    assert run("correlated_symbol_groups", candles=[(n, *row) for n, row in enumerate(rows)]) == [
+        ("A", "A", 3, 1),
+        ("B", "A", 3, 2),
+        ("C", "A", 3, 1),
+        ("D", "D", 1, 0),
+        ("E", "E", 1, 0),
+    ]
