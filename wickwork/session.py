@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
 # A limit in bytes makes Spark measure an Arrow batch after every row, which for candles costs more
 # than the exit search itself. The limit in rows is enough for them.
 _NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+# A task holds several copies of a batch of texts outside the heap.
+_WIDE_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def build_session(
@@ -31,7 +33,7 @@ def build_session(
 
     Pass `wide_rows` if the session will hand texts or other large values to Python.
     """
-    defaults = DEFAULT_SETTINGS if wide_rows else DEFAULT_SETTINGS | _NARROW_ROW_SETTINGS
+    defaults = DEFAULT_SETTINGS | (_WIDE_ROW_SETTINGS if wide_rows else _NARROW_ROW_SETTINGS)
     builder = SparkSession.builder.appName("wickwork")
     if master:
         builder = builder.master(master)
