@@ -19,10 +19,11 @@ from wickwork.sources.scratch import materialize
 Features = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 128
 MOST_STEPS = 10_000
-_REMEMBERED_STEPS = 6
-_TOLERANCE = 1e-8
+_REMEMBERED_STEPS = 10
+_TOLERANCE = 1e-6
+_USUAL_GAP = 10
 
 
 class LinearModel(NamedTuple):
@@ -85,7 +86,13 @@ def fit(
     """
     nothing = np.zeros(0, np.int32)
     blocks = [*blocks, Examples(np.zeros(len(prior), np.int32), nothing, nothing, np.array(prior))]
-    best = _minimise(penalised_loss(blocks, width, penalty), np.zeros(width + max(prior)))
+    objective, units = penalised_loss(blocks, width, penalty), _units(blocks, width, max(prior))
+
+    def in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = objective(point * units)
+        return loss, gradient * units
+
+    best = _minimise(in_units, np.zeros(len(units))) * units
     return LinearModel(best[:width], _thresholds(best[width:]))
 
 
@@ -104,18 +111,18 @@ def penalised_loss(blocks: Sequence[Examples], width: int, penalty: float) -> Ob
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, cuts = point[:width], np.r_[-np.inf, _thresholds(point[width:]), np.inf]
-        loss, by_weight = penalty / 2 * (weights @ weights), penalty * weights
+        loss, by_weight = penalty / 2 * _dot(weights, weights), penalty * weights
         by_cut = np.zeros(len(cuts))
         for lengths, columns, values, grades in blocks:
-            rows = np.repeat(np.arange(len(grades)), lengths)
-            scores = np.bincount(rows, weights[columns] * values, len(grades))
+            terms, starts = np.append(weights.take(columns) * values, 0), lengths.cumsum() - lengths
+            scores = np.where(lengths > 0, np.add.reduceat(terms, starts), 0)
             # A grade's probability is sigmoid(-below) * sigmoid(-above) * within.
             below, above = cuts[grades] - scores, scores - cuts[grades + 1]
             within = -np.expm1(cuts[grades] - cuts[grades + 1])
             loss += (np.logaddexp(0, below) + np.logaddexp(0, above) - np.log(within)).sum()
 
             too_low, too_high, too_narrow = _sigmoid(below), _sigmoid(above), 1 / within - 1
-            by_weight += np.bincount(columns, (too_high - too_low)[rows] * values, width)
+            np.add.at(by_weight, columns, np.repeat(too_high - too_low, lengths) * values)
             by_cut += np.bincount(grades, too_low + too_narrow, len(cuts))
             by_cut -= np.bincount(grades + 1, too_high + too_narrow, len(cuts))
         by_step = np.cumsum(by_cut[-2:0:-1])[::-1] * np.r_[1, np.exp(point[width + 1 :])]
@@ -124,10 +131,26 @@ def penalised_loss(blocks: Sequence[Examples], width: int, penalty: float) -> Ob
     return objective
 
 
+def _units(blocks: Sequence[Examples], width: int, thresholds: int) -> np.ndarray:
+    """Smaller steps for the parameters that move many examples, without which a fit crawls.
+
+    A threshold moves them all, and the logarithm of a gap does so by the gap's whole width.
+    """
+    squares = sum(np.bincount(block.columns, block.values**2, width) for block in blocks)
+    of_threshold = sum(len(block.grades) for block in blocks) ** -0.25
+    of_gaps = np.full(thresholds - 1, of_threshold / _USUAL_GAP)
+    return np.r_[(1 + squares) ** -0.25, of_threshold, of_gaps]
+
+
 def _thresholds(free: np.ndarray) -> np.ndarray:
     return np.cumsum(np.r_[free[0], np.exp(free[1:])])
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Unlike `@`, this starts no threads, whose number would change the last bits of a model."""
+    return np.einsum("i,i", one, other)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
@@ -139,33 +162,34 @@ def _examples(batch: pa.RecordBatch) -> Examples:
 
 
 def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
-    """L-BFGS with a backtracking line search."""
-    history = deque(maxlen=_REMEMBERED_STEPS)
+    """L-BFGS with a backtracking line search, until its last steps together gain very little."""
+    history, losses = deque(maxlen=_REMEMBERED_STEPS), deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
     for _ in range(MOST_STEPS):
         if not np.isfinite(gradient).all():
             raise ArithmeticError("the fit cannot converge, as some feature is not finite")
         step = -_inverse_curvature_times(gradient, history)
-        while not (trial := objective(point + step))[0] <= loss + 1e-4 * (gradient @ step):
+        while not (trial := objective(point + step))[0] <= loss + 1e-4 * _dot(gradient, step):
             step /= 2
-        gain, change = loss - trial[0], trial[1] - gradient
+        losses.append(loss)
+        change = trial[1] - gradient
         point, (loss, gradient) = point + step, trial
-        if gain <= _TOLERANCE * loss:
+        if losses[0] - loss <= _TOLERANCE * loss:
             return point
-        if step @ change > 0:
-            history.append((step, change, step @ change))
+        if (curvature := _dot(step, change)) > 0:
+            history.append((step, change, curvature))
     raise ArithmeticError(f"the fit has not converged in {MOST_STEPS} steps; raise the penalty")
 
 
 def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / max(1.0, _dot(gradient, gradient) ** 0.5)
     direction, shares = gradient.copy(), []
     for step, change, curvature in reversed(history):
-        shares.append(step @ direction / curvature)
+        shares.append(_dot(step, direction) / curvature)
         direction -= shares[-1] * change
     _, change, curvature = history[-1]
-    direction *= curvature / (change @ change)
+    direction *= curvature / _dot(change, change)
     for step, change, curvature in history:
-        direction += (shares.pop() - change @ direction / curvature) * step
+        direction += (shares.pop() - _dot(change, direction) / curvature) * step
     return direction

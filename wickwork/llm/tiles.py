@@ -127,7 +127,7 @@ class RankedSets:
         yield postings.where(~is_divided[lists]), depth
 
     def _divided(self, postings: _Postings, depth: int) -> tuple[_Postings, np.ndarray]:
-        """Post each member under every shingle that could be the next shared one, and say whence."""
+        """Each member under every shingle that could be the next shared, and its former list."""
         choices = self._choices(postings, depth)
         parents, members, behind = (np.repeat(column, choices) for column in postings)
         places = behind + spread(choices)
