@@ -21,7 +21,7 @@ Only if even the cells are too many to broadcast are the open probes shuffled to
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from operator import or_
+from operator import ge, le, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,8 @@ SUMMARIES_PER_PARTITION = 64
 _BAND, _SHARE = "_band", "_share"
 _PROBES_PER_COPIED_POINT = 4
 _EXTREMES = {"high": F.max, "low": F.min}
+_NEAREST_LEVELS = {"high": F.min, "low": F.max}
+_REACHES = {"high": ge, "low": le}
 
 
 def first_reach(
@@ -115,6 +117,10 @@ class _Search:
         """Null for a missing point."""
         return F.when(F.isnotnull(point), F.struct(*(f"{point}.{name}" for name in self.rank_by)))
 
+    def reaches(self, prices: Column, levels: Column) -> Column:
+        """Whether a struct of prices reaches a struct of levels on either side."""
+        return reduce(or_, (_REACHES[side](prices[side], levels[side]) for side in self.sides))
+
     def run(self, rows: DataFrame, kept: list[str], with_records: bool = False) -> DataFrame:
         """For probes and points in one table, in which each key lies in one partition."""
         answer = partial(answer_probes, **self._columns(kept), with_records=with_records)
@@ -134,18 +140,22 @@ class _Search:
         """For at most a few keys per slice, each with no more points than one task can hold.
 
         A single spike may answer most probes. So the probes of a crowded key are dealt into shares,
-        and each share gets a copy of the key's points. Both tables are read twice.
+        and each share gets a copy of the points that reach any of the key's levels. Both tables are
+        read twice.
         """
         rows, is_point = _together(probes, points), F.col("is_point")
         least_rows = F.greatest(F.count_if(is_point), F.lit(min_slice_rows(rows.sparkSession)))
         needed = F.ceil(F.count_if(~is_point) / (_PROBES_PER_COPIED_POINT * least_rows))
-        counts = checkpoint(rows.groupBy(*self.keys).agg(needed.alias("_shares")))
+        nearest = (_NEAREST_LEVELS[s](F.when(~is_point, F.col(s))).alias(s) for s in self.sides)
+        demand = needed.alias("_shares"), F.struct(*nearest).alias("_nearest")
+        counts = checkpoint(rows.groupBy(*self.keys).agg(*demand))
 
         shares = F.col("_shares")
         own = F.array(F.pmod(F.xxhash64(*probes.columns), shares))
         dealt = F.when(is_point, F.sequence(F.lit(0), shares - 1)).otherwise(own)
         shuffled = (
             rows.join(F.broadcast(counts.filter(shares > 0)), self.keys)
+            .filter(~is_point | self.reaches(F.struct(*self.sides), F.col("_nearest")))
             .select(*rows.columns, F.explode(dealt).alias(_SHARE))
             .repartition(*self.keys, _SHARE)
         )
@@ -202,10 +212,9 @@ def _split_off_open(local: DataFrame, search: _Search) -> tuple[DataFrame, DataF
     judged = probes.join(F.broadcast(checkpoint(outlooks)), slice_key, "left")
 
     later = F.col("_later")
-    reaches = {"high": later["high"] >= F.col("high"), "low": later["low"] <= F.col("low")}
     is_open = (
         F.isnotnull("position")
-        & reduce(or_, (reaches[side] for side in search.sides))
+        & search.reaches(later, F.struct(*search.sides))
         & (F.isnull("hit") | (later["rank"] < search.rank_of("hit")))
     ).eqNullSafe(True)
     return judged.filter(~is_open).drop("_later"), judged.filter(is_open).drop("_later")
