@@ -6,10 +6,10 @@ A text has one score, the sum of its weighted features, and reaches grade g with
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +19,10 @@ from wickwork.sources.scratch import materialize
 Features = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
-_BLOCK_ROWS = 128
 MOST_STEPS = 10_000
+
+_FETCHED_PARTS = 32
+_BLOCK_ROWS = 128
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 _USUAL_GAP = 10
@@ -69,10 +71,26 @@ def labelled_sample(
 def fit_sample(
     sample: DataFrame, features: Features, width: int, prior: Sequence[int], penalty: float
 ) -> LinearModel:
-    """Compute the `features` of a `labelled_sample` on the cluster, and fit a model to them."""
-    sparse = per_row(features, "columns array<int>, values array<float>", F.col("text"))
-    table = sample.select("doc_id", "grade", sparse.alias("sparse")).toArrow().sort_by("doc_id")
-    return fit(list(map(_examples, table.to_batches(_BLOCK_ROWS))), width, prior, penalty)
+    """Compute the `features` of a `labelled_sample` on the cluster, and fit a model to them.
+
+    They arrive tightly packed, one partition at a time and in a fixed order, and are held once.
+    """
+    column_type = np.min_scalar_type(width)
+
+    def packed(text: bytes) -> tuple[bytes, bytes]:
+        columns, values = features(text)
+        return columns.astype(column_type).tobytes(), values.astype(np.float32).tobytes()
+
+    sparse = per_row(packed, "columns binary, values binary", F.col("text"))
+    rows = (
+        sample.select("doc_id", "grade", sparse.alias("sparse"))
+        .repartition(_FETCHED_PARTS, "doc_id")
+        .sortWithinPartitions("doc_id")
+        .select("sparse.*", "grade")
+        .toLocalIterator()
+    )
+    blocks = [_examples(block, column_type) for block in batched(rows, _BLOCK_ROWS)]
+    return fit(blocks, width, prior, penalty)
 
 
 def fit(
@@ -155,10 +173,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
-def _examples(batch: pa.RecordBatch) -> Examples:
-    columns, values = batch["sparse"].flatten()
-    arrays = columns.value_lengths(), columns.flatten(), values.flatten(), batch["grade"]
-    return Examples(*(array.to_numpy() for array in arrays))
+def _examples(rows: Sequence[tuple[bytes, bytes, int]], column_type: np.dtype) -> Examples:
+    columns, values, grades = zip(*rows)
+    return Examples(
+        np.array([len(own) // column_type.itemsize for own in columns]),
+        np.frombuffer(b"".join(columns), column_type),
+        np.frombuffer(b"".join(values), np.float32),
+        np.array(grades),
+    )
 
 
 def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
