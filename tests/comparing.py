@@ -85,6 +85,7 @@ class Scan(NamedTuple):
     folder: str
     files: int
     rows: int
+    listed_files: int
 
 
 @dataclass
@@ -111,8 +112,9 @@ class Work:
         if kind == "ShuffleExchangeExec":
             self.shuffled_rows += metric("shuffleRecordsWritten")
         elif kind == "FileSourceScanExec":
-            folder = node.relation().location().rootPaths().head().toString()
-            self.scans.append(Scan(folder, metric("numFiles"), metric("numOutputRows")))
+            index = node.relation().location()
+            folder, listed = index.rootPaths().take(1).mkString(), len(index.inputFiles())
+            self.scans.append(Scan(folder, metric("numFiles"), metric("numOutputRows"), listed))
         for place in range(node.children().size()):
             self._add(node.children().apply(place))
 

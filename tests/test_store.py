@@ -132,3 +132,11 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_folder_lists_its_entries_whatever_their_names(spark, tmp_path):
+    folder, names = Folder(spark, tmp_path), ["a b", "a, b", "line\nbreak", "symbol=A%2FB", "x#y?"]
+    assert folder.names() == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert folder.names() == names

@@ -27,6 +27,10 @@ def largest_scan(work, table):
     return max(scan.files for scan in scans), max(scan.rows for scan in scans)
 
 
+def most_files_listed(work, table):
+    return max(scan.listed_files for scan in work.scans_of(table))
+
+
 def work_of(rows):
     work = Work()
     work.measure(rows)
@@ -46,6 +50,7 @@ def test_an_hour_of_corrections_reads_only_the_files_of_that_hour(store, feed):
     with measured_work() as work:
         deliver(3, ONE_HOUR)
     assert largest_scan(work, "newest_candles") == (2, 2 * FEBRUARY_HOURS)
+    assert most_files_listed(work, "newest_candles") == 2
     newest = Counter(rows_of(candles.read_newest(store), "bar_close", "versions"))
     assert newest == {(2, 2): len(HOURS) - 1, (3, 3): 1, (3, 1): 59}
 
@@ -62,6 +67,7 @@ def test_an_hour_of_ticks_reads_only_the_candles_and_ids_of_that_hour(store, fee
         catch_up(ticks.build_candles(feed("ticks", repeated, *tick_rows(10_000, ONE_HOUR)), store))
     for table in ("tick_candles", "tick_candles_seen_ticks"):
         assert largest_scan(work, table) == (1, FEBRUARY_HOURS)
+        assert most_files_listed(work, table) == 1
     counts = Counter(rows_of(ticks.read_candles(store), "tick_count"))
     assert counts == {(1,): len(HOURS) + 58, (2,): 1}
 
@@ -71,6 +77,8 @@ def test_an_hour_of_ticks_reads_only_the_sessions_that_it_can_join(store, feed):
     with measured_work() as work:
         catch_up(ticks.track_sessions(feed("ticks", *tick_rows(10_000, ONE_HOUR)), store))
     assert largest_scan(work, "feed_sessions")[1] == FEBRUARY_HOURS
+    # A session that covers this hour could end in any month from February to June.
+    assert most_files_listed(work, "feed_sessions") == 5
 
     # The session of 10:00 has been absorbed, and a tick beside it must not bring it back.
     beside = tick_rows(20_000, [at("2023-02-10 10:04")])
@@ -108,6 +116,32 @@ def test_one_very_late_row_does_not_widen_a_lookup_to_all_that_lies_between(spar
     assert timeline.read_near(table, frame(spark, schema, [])).isEmpty()
 
 
+def test_a_lookup_lists_only_its_months_in_whichever_commits_have_them(spark, store):
+    timeline, schema = Timeline("time"), "time timestamp_ntz, version int"
+    table = store.table("t", key=["time"], layout=timeline.layout)
+    eve, new_year, june = map(at, ("2022-12-31 23:59", "2023-01-01 00:00", "2023-06-01 00:00"))
+    for version, times in enumerate([(eve, june), (new_year,), (june,)]):
+        table.upsert(frame(spark, schema, [(time, version) for time in times]))
+
+    def near(time, margin=0):
+        found = timeline.read_near(table, frame(spark, schema, [(time, None)]), margin)
+        return sorted(rows_of(found)), len(found.inputFiles())
+
+    assert near(eve) == ([(eve, 0)], 1)
+    assert near(new_year) == ([(new_year, 1)], 1)
+    assert near(eve, 1) == near(new_year, 1) == ([(eve, 0), (new_year, 1)], 2)
+    assert near(june) == ([(june, 2)], 2)
+    assert near("2023-03-01") == near("0001-01-01", 5) == near("9999-12-31 23:59", 5) == ([], 0)
+
+
+def test_rows_without_a_time_are_stored_but_near_nothing(spark, store):
+    timeline = Timeline("time")
+    table = store.table("t", layout=timeline.layout)
+    table.append(rows := frame(spark, "time timestamp_ntz", [(None,), (HOURS[0],)]))
+    assert timeline.read(table).count() == 2
+    assert rows_of(timeline.read_near(table, rows)) == [(HOURS[0],)]
+
+
 def test_a_stretch_is_found_from_any_month_that_it_covers(spark, store):
     timeline, schema = Timeline("since", "until"), "since timestamp_ntz, until timestamp_ntz"
     table = store.table("t", key=["since"], layout=timeline.layout)

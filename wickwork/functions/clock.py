@@ -6,6 +6,7 @@ its daylight-saving gap. The expressions here give the same answer in every sess
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,16 +63,18 @@ def minute_number(time: Column | str) -> Column:
     return minutes_between(wall_clock(datetime.min), time)
 
 
-def time_of_minute(number: int) -> Column:
-    """The start of the minute that has this `minute_number`."""
-    return wall_clock(datetime.min) + minutes(number)
-
-
 def month_number(time: Column | str) -> Column:
     """The wall-clock month, such as 202307."""
     return F.year(time) * 100 + F.month(time)
 
 
+def month_of_minute(number: int) -> int:
+    """The `month_number` of the minute that has this `minute_number`, in any year."""
+    time = np.datetime64(datetime.min, "m") + number
+    years, month = divmod(int(time.astype("datetime64[M]").astype(int)), 12)
+    return (1970 + years) * 100 + month + 1
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole wall-clock seconds from `start` to `end`, closed market hours included."""
     return (_column(end) - _column(start)).cast("long")

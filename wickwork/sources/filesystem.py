@@ -24,10 +24,16 @@ class Folder:
         return f"{self.path}/{name}"
 
     def names(self) -> list[str]:
-        """The folder's entries in name order; none if it does not exist."""
+        """The folder's entries in name order; none if it does not exist.
+
+        They leave the JVM as one string, as calls for each entry would slow a stream as it ages.
+        """
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        listed = jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        return sorted(path.rpartition("/")[2] for path in listed if path)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))

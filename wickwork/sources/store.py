@@ -35,6 +35,7 @@ _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|joint|more|since\d+)(?:-(\w+))?
 MOST_COMMITS = 16
 
 Publish = Callable[[str, DataFrame], DataFrame]
+FolderFilter = Callable[[str], bool]
 
 
 class Layout(NamedTuple):
@@ -86,15 +87,16 @@ class Table:
         attempts = (commit for commit in self._attempts() if commit.label == label)
         return any(map(self._counts, attempts)) or self._folder.has(f"{_LABELS}/{label}")
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, within: FolderFilter | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame.
 
         Unlike a later filter, `where` also narrows the search for replaced rows. So if a row meets
-        it, every newer version of that row must meet it too.
+        it, every newer version of that row must meet it too. The same holds for `within`, which
+        picks partition folders by name. The files of the others are not even listed.
         """
         if not (commits := self._current()):
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        return self._merged(commits, where)
+        return self._merged(commits, where, within)
 
     def create_if_missing(self, schema: str) -> None:
         """Make the table readable, as an empty one, before its first rows arrive."""
@@ -159,12 +161,17 @@ class Table:
         folded = self._layout.arrange(self._merged(commits[first:]))
         self._commit(folded, f"since{commits[first].since}", (), None)
 
-    def _merged(self, commits: Sequence[_Commit], where: Column | None = None) -> DataFrame:
+    def _merged(
+        self,
+        commits: Sequence[_Commit],
+        where: Column | None = None,
+        within: FolderFilter | None = None,
+    ) -> DataFrame:
         """The changed keys are found first, so that the bulk need not be shuffled to drop them."""
         schema, wanted = self._schema(commits[-1]), F.lit(True) if where is None else where
-        rows = self._scan(commits, schema).filter(wanted)
+        rows = self._scan(commits, schema, within).filter(wanted)
         if self.key and len(commits) > 1:
-            changes = self._scan(commits[1:], schema).filter(wanted)
+            changes = self._scan(commits[1:], schema, within).filter(wanted)
             newest = lookup_table(changes.groupBy(*self.key).agg(F.max("commit").alias("commit")))
             same_key = [rows[name] == newest[name] for name in self.key]
             rows = rows.join(newest, [*same_key, rows["commit"] < newest["commit"]], "left_anti")
@@ -219,10 +226,14 @@ class Table:
                 commits.append(commit)
         return commits[::-1]
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
+    def _scan(
+        self, commits: Sequence[_Commit], schema: StructType, within: FolderFilter | None = None
+    ) -> DataFrame:
+        spark, paths = self._folder.spark, [self._folder.path_of(c.name) for c in commits]
+        if within:
+            paths = [f"{p}/{n}" for p in paths for n in Folder(spark, p).names() if within(n)]
         with_commit = StructType(list(schema)).add("commit", "string")
-        reader = self._folder.spark.read.schema(with_commit).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder.path_of(commit.name) for commit in commits))
+        return spark.read.schema(with_commit).option("basePath", self._folder.path).parquet(*paths)
 
 
 class Store:

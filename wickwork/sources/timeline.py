@@ -1,10 +1,11 @@
 """A layout for stored tables that are looked up by time, such as the state of a stream.
 
 Parquet statistics skip nothing for a filter on a time without a zone. So every row also stores its
-minute as a number, files are ranges of minutes, and months are folders. A lookup opens only the
+minute as a number, files are ranges of minutes, and months are folders. A lookup lists only the
 months that it touches, and reads only the pages that it overlaps.
 """
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import minute_number, month_number, time_of_minute
-from wickwork.sources.store import Layout, Table
+from wickwork.functions.clock import minute_number, month_number, month_of_minute
+from wickwork.sources.store import FolderFilter, Layout, Table
 
 _MONTH = "month"
+_MONTH_FOLDER = re.compile(rf"{_MONTH}=(-?\d+)")
 _MINUTES_PER_DAY = 1440
 _MOST_RANGES = 16
 
@@ -35,9 +37,9 @@ class Timeline:
     def layout(self) -> Layout:
         return Layout(self._arrange, partition_by=[_MONTH])
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         """A table's rows without the columns that this layout has added."""
-        return table.read(where).drop(*self._lookups())
+        return table.read().drop(*self._lookups())
 
     def read_near(self, table: Table, batch: DataFrame, margin_minutes: int = 0) -> DataFrame:
         """At least the stored rows that come within the margin of a row of `batch`.
@@ -46,7 +48,9 @@ class Timeline:
         very late rows add only their own times to the lookup, and not all that lies in between.
         """
         ranges = [(a - margin_minutes, b + margin_minutes) for a, b in self._busy_ranges(batch)]
-        return self.read(table, reduce(or_, (self._overlaps(*r) for r in ranges), F.lit(False)))
+        overlaps = ((self._last >= first) & (self._first <= last) for first, last in ranges)
+        near = table.read(reduce(or_, overlaps, F.lit(False)), self._months_of(ranges))
+        return near.drop(*self._lookups())
 
     @property
     def _first(self) -> Column:
@@ -66,11 +70,17 @@ class Timeline:
         files = rows.withColumns(self._lookups()).repartitionByRange(self._last, tie)
         return files.sortWithinPartitions(_MONTH, self._last)
 
-    def _overlaps(self, first: int, last: int) -> Column:
-        months = F.col(_MONTH) >= month_number(time_of_minute(first))
-        if self.end is None:
-            months &= F.col(_MONTH) <= month_number(time_of_minute(last))
-        return months & (self._last >= first) & (self._first <= last)
+    def _months_of(self, ranges: list[tuple[int, int]]) -> FolderFilter:
+        """A row that lasts lies in the month of its end, which may be any later one."""
+        months = [(month_of_minute(first), month_of_minute(last)) for first, last in ranges]
+
+        def may_overlap(folder: str) -> bool:
+            if not (named := _MONTH_FOLDER.fullmatch(folder)):
+                return False
+            month, lasts = int(named[1]), self.end is not None
+            return any(first <= month and (lasts or month <= last) for first, last in months)
+
+        return may_overlap
 
     def _busy_ranges(self, batch: DataFrame) -> list[tuple[int, int]]:
         """A few ranges of minutes that cover a batch, from one summary row per calendar day."""
