@@ -99,6 +99,18 @@ def test_one_text_is_compared_with_several_at_the_width_that_each_needs(spark):
     assert [c.width > DEFAULT_WIDTH for c in found.comparisons] == [False, True, True]
 
 
+def test_a_batch_of_several_megabytes_is_compared_like_each_pair_alone(spark):
+    rng = random.Random(5)
+    texts = [paragraphs(range(rng.randrange(50), rng.choice([0, 60, 3000]))) for _ in range(120)]
+    pairs = list(zip(texts, [*texts[1:], None]))
+    compared = compare_with_each(F.col("old"), [F.col("new")])["comparisons"][0]
+    rows = frame(spark, pairs, "old string, new string").coalesce(1).select("*", compared).collect()
+    assert len(rows) == len(pairs) and sum(map(len, texts)) > 2**20
+    for old, new, found in rows:
+        a, b = plain_digests(old), plain_digests(new)
+        assert (found.removed, found.added) == (sorted(a - b), sorted(b - a))
+
+
 def test_versions_of_a_corpus_differ_as_their_sets_of_paragraphs_do(spark):
     old = {n: paragraphs(range(300)) for n in range(0, 400, 5)} | {-1: paragraphs(range(50))}
     new = {n: paragraphs(range(n, 300 + n // 2)) for n in range(0, 400, 5)} | {-2: "new", -3: None}

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wickwork.llm.rows import document_key, flat_bytes, grouped, per_slice
+from wickwork.llm.rows import byte_slices, document_key, flat_bytes, grouped, per_slice, utf8
 from wickwork.llm.sketch import Sketches
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize
@@ -51,12 +51,7 @@ def split_paragraphs(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
 
 def paragraph_digests(texts: pa.Array) -> pa.ListArray:
     """Each text's distinct digests, which equal Spark's `xxhash64` of its paragraphs."""
-    owners, paragraphs = split_paragraphs(texts)
-    hashes = (xxh64_intdigest(paragraph, _SPARK_HASH_SEED) for paragraph in paragraphs)
-    found = np.stack([np.fromiter(hashes, np.uint64, len(paragraphs)).view(np.int64), owners])
-    found = found[:, np.lexsort(found)]
-    digests, owners = found[:, np.diff(found, prepend=-1).any(axis=0)]
-    return grouped(owners, digests, len(texts))
+    return pa.concat_arrays([_distinct_digests(texts[rows]) for rows in byte_slices(texts)])
 
 
 def list_paragraphs(docs: DataFrame) -> DataFrame:
@@ -108,6 +103,7 @@ def compare_with_each(text: Column, others: Sequence[Column], width: int = DEFAU
     """`compare_texts` with several other versions, dividing and hashing each text only once.
 
     Gives the `fingerprints` of the text and then of the others, and their `comparisons` with it.
+    A whole batch is peeled together, as a sweep costs little more for many sketches than for few.
     """
 
     def compare(*texts: pa.Array) -> pa.Array:
@@ -118,7 +114,7 @@ def compare_with_each(text: Column, others: Sequence[Column], width: int = DEFAU
         return pa.StructArray.from_arrays(fields, ["fingerprints", "comparisons"])
 
     result_type = f"fingerprints array<string>, comparisons array<struct<{_COMPARISON}>>"
-    return per_slice(compare, result_type, text, *others)
+    return F.arrow_udf(compare, result_type)(*map(utf8, [text, *others]))
 
 
 def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -146,6 +142,15 @@ def compare_versions(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH)
     return peeled.union(retried).select("doc_id", "comparison.*")
 
 
+def _distinct_digests(texts: pa.Array) -> pa.ListArray:
+    owners, paragraphs = split_paragraphs(texts)
+    hashes = (xxh64_intdigest(paragraph, _SPARK_HASH_SEED) for paragraph in paragraphs)
+    found = np.stack([np.fromiter(hashes, np.uint64, len(paragraphs)).view(np.int64), owners])
+    found = found[:, np.lexsort(found)]
+    digests, owners = found[:, np.diff(found, prepend=-1).any(axis=0)]
+    return grouped(owners, digests, len(texts))
+
+
 def _empty_fingerprint(width: int) -> str:
     return Sketches.of(pa.array([[]], pa.list_(pa.int64())), width).to_texts()[0].as_py()
 
