@@ -5,18 +5,20 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, library_ids, odd_rows, prose, with_clashes
 from wickwork.llm.packing import (
     BestFitBins,
     assemble_sequences,
-    cut_epochs,
+    cut_distinct,
     cut_pieces,
+    pack_epochs,
     pack_pieces,
 )
 from wickwork.llm.tokens import default_tokenizer
 
+COUNTED = "doc_id long, piece int, length long, copies int"
+
 
 @given(st.integers(1, 40).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c)))))
 def test_the_tree_finds_the_bin_that_a_scan_would(case):
@@ -80,8 +82,8 @@ def test_copies_of_a_document_are_epochs_that_share_no_sequence(spark):
     rng = random.Random(4)
     distinct = [(n, prose(rng, rng.randint(1, 30))) for n in range(200)]
     docs = with_clashes(frame(spark, distinct * 2 + distinct[:3] * 20 + odd_rows()))
-    pieces = cut_epochs(docs, default_tokenizer(), 64, end_id=0)
-    packed = pack_pieces(pieces, 64, 2, F.col("epoch")).collect()
+    pieces = cut_distinct(docs, default_tokenizer(), 64, end_id=0)
+    packed = pack_epochs(pieces, 64, groups=2).collect()
     plain = cut_pieces(docs, default_tokenizer(), 64, end_id=0).collect()
     assert Counter(row[:5] for row in packed) == Counter(map(tuple, plain))
 
@@ -91,3 +93,43 @@ def test_copies_of_a_document_are_epochs_that_share_no_sequence(spark):
     sequences = {row.sequence_id for row in packed}
     assert len({(row.sequence_id, row.epoch) for row in packed}) == len(sequences)
     assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)
+
+
+def test_each_epoch_is_packed_as_a_scan_would_pack_it_alone(spark):
+    rng, capacity = random.Random(5), 64
+    rows = [(n, 0, rng.randint(1, capacity), rng.choice([1, 2, 2, 5, 9])) for n in range(300)]
+    packed = pack_epochs(frame(spark, rows, COUNTED), capacity, groups=1).collect()
+
+    expected = Counter()
+    for epoch in range(9):
+        used = []
+        for doc_id, _, length, copies in sorted(rows, key=lambda row: (-row[2], row[0])):
+            if epoch < copies:
+                fullest = max((n for n in used if n + length <= capacity), default=0)
+                if fullest:
+                    used.remove(fullest)
+                used.append(fullest + length)
+                expected[doc_id, epoch, fullest] += 1
+    assert Counter((row.doc_id, row.epoch, row.offset) for row in packed) == expected
+
+    filled = Counter()
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+
+
+def test_a_much_repeated_piece_spreads_over_the_groups_in_any_layout(spark):
+    rows = [(n, 0, 1 + n % 8, 2) for n in range(200)] + [(200, 0, 3, 2000)]
+    layouts = frame(spark, rows, COUNTED), frame(spark, rows[::-1], COUNTED).repartition(7)
+    one, other = (pack_epochs(pieces, 8, groups=5) for pieces in layouts)
+    placed = one.collect()
+    assert sorted(placed) == sorted(other.coalesce(1).collect()) and len(placed) == 2400
+    assert max(Counter(row.sequence_id % 5 for row in placed).values()) < 600
+
+
+def test_pieces_without_copies_are_left_out_and_clashing_columns_replaced(spark):
+    rows = [(None, 0, 3, 2, "old", "mine"), (1, 0, 3, 0, "old", ""), (2, 0, 3, None, "old", "")]
+    pieces = frame(spark, rows, f"{COUNTED}, epoch string, run string")
+    packed = pack_epochs(pieces, 8, groups=1).select("doc_id", "epoch", "run", "sequence_id")
+    assert set(packed.collect()) == {(None, 0, "mine", 0), (None, 1, "mine", 1)}
+    assert pack_epochs(pieces.limit(0), 8, groups=1).collect() == []

@@ -8,6 +8,7 @@ of lengths, so together they need hardly more sequences than one packing of ever
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from wickwork.llm.tokens import ID_BYTES, tokenize
 
 DOCUMENTS_PER_GROUP = 32_768
 
+_EPOCHS_AT_ONCE = 4
 _PLACE = ("sequence_id", "offset")
 
 
@@ -32,16 +34,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     return _cut(tokenize(docs, tokenizer_path, end_id), capacity)
 
 
-def cut_epochs(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """`cut_pieces` for a mix that repeats documents: `epoch` counts each one's copies from 0.
+def cut_distinct(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+    """`cut_pieces` for a mix that repeats documents: each piece once, with its number of `copies`.
 
     Copies are rows with the same id, or none, and the same text. They are counted before the texts
-    are shuffled, and tokenized once. If ids name texts, `doc_id`, `epoch` and `piece` are a key.
+    are shuffled, and tokenized once.
     """
     counted = docs.groupBy("doc_id", "text").agg(F.count("*").cast("int").alias("copies"))
-    pieces = _cut(tokenize(counted, tokenizer_path, end_id, keep=["copies"]), capacity)
-    epochs = F.sequence(F.lit(0), F.col("copies") - 1)
-    return pieces.withColumn("epoch", F.explode(epochs)).drop("copies")
+    return _cut(tokenize(counted, tokenizer_path, end_id, keep=["copies"]), capacity)
 
 
 def packing_groups(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:
@@ -49,44 +49,31 @@ def packing_groups(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GRO
     return max(1, math.ceil(docs.count() / documents_per_group))
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int, epoch: Column | None = None
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, which leaves no gaps from 0.
 
-    Pieces that differ in the integer `epoch` never share a sequence, so a model cannot just copy
-    one from the other. Pieces of equal `length` are placed in the order of `doc_id` (nulls first),
-    `piece` and `ids`, so the result does not depend on how the input is laid out.
+    Pieces of equal `length` are placed in the order of `doc_id` (nulls first), `piece` and `ids`,
+    so the result does not depend on how the input is laid out.
 
     Only lengths reach Python, but all columns are shuffled, so drop `ids` first if just the plan is
     wanted. A length outside 1 to `capacity` is an error, and an empty table stays empty. The added
     columns replace any of the same name, and all others are kept.
     """
+    return unboxed(_packed(pieces, F.lit(1), capacity, groups), *_PLACE)
 
-    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        bins, current = None, (None, None)
-        for group, epochs, lengths in batches:
-            placed = []
-            for *packing, length in zip(*(c.to_pylist() for c in (group, epochs, lengths))):
-                if packing != current:
-                    first_number = bins.next_number if packing[0] == current[0] else 0
-                    bins, current = BestFitBins(capacity, first_number), packing
-                placed.append(bins.place(length))
-            numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            yield pa.StructArray.from_arrays([numbers * groups + group.to_numpy(), offsets], _PLACE)
-
-    epoch = F.lit(0) if epoch is None else epoch
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length", epoch), groups).cast("int")
-    ties = [F.col(ROW)[name] for name in ("doc_id", "piece", "ids") if name in pieces.columns]
-    ordered = (
-        boxed(pieces, group=group, epoch=epoch, length=F.col("length"))
-        .repartitionById(groups, "group")
-        .sortWithinPartitions("group", "epoch", F.desc("length"), *ties)
-    )
-    # A place depends on the pieces before it, so Spark must not move the call or drop the sort.
-    placement = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
-    placed = ordered.withColumn("place", placement("group", "epoch", "length"))
-    return unboxed(placed.select("*", "place.*"), *_PLACE)
+
+def pack_epochs(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
+    """`pack_pieces` with a row for each of a piece's `copies`, which `epoch` counts from 0.
+
+    Epochs never share a sequence, so a model cannot just copy one from the other. If ids name
+    texts, `doc_id`, `epoch` and `piece` are a key. A piece without a positive number of copies is
+    left out.
+
+    A piece is shuffled and sorted once for every four epochs, and only then repeated. So a usual
+    mix moves its ids once, while the copies of a much repeated piece still spread over all groups.
+    """
+    packed = _packed(pieces.filter("copies > 0"), F.col("copies"), capacity, groups)
+    return unboxed(packed, "epoch", *_PLACE).drop("copies")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -121,19 +108,60 @@ def _cut(tokenized: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _packed(pieces: DataFrame, copies: Column, capacity: int, groups: int) -> DataFrame:
+    """Each boxed piece once for every `epoch`, with its place. Epochs travel in runs."""
+    runs = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_EPOCHS_AT_ONCE))
+    epochs = F.sequence("run", F.least(F.col("run") + _EPOCHS_AT_ONCE, "copies") - 1)
+    piece = F.col(ROW)
+    dealt = F.xxhash64(piece["doc_id"], piece["piece"], "length", "run")
+    ties = [piece[name] for name in ("doc_id", "piece", "ids") if name in pieces.columns]
+    return (
+        boxed(pieces, copies=copies, length=F.col("length"))
+        .withColumn("run", F.explode(runs))
+        .withColumn("group", F.pmod(dealt, groups).cast("int"))
+        .repartitionById(groups, "group")
+        .sortWithinPartitions("group", "run", F.desc("length"), *ties, "copies")
+        .withColumn("epoch", F.explode(epochs))
+        .withColumn("place", _place(capacity, groups))
+        .select(ROW, "epoch", "place.*")
+    )
+
+
+def _place(capacity: int, groups: int) -> Column:
+    """The places of pieces that come by `group`, run of epochs and falling `length`."""
+
+    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current_group = current_run = None
+        for batch in batches:
+            placed = []
+            for group, epoch, length in zip(*(column.to_pylist() for column in batch)):
+                if group != current_group:
+                    current_group, current_run, numbers = group, None, count(group, groups)
+                if epoch // _EPOCHS_AT_ONCE != current_run:
+                    current_run, bins = epoch // _EPOCHS_AT_ONCE, {}
+                if epoch not in bins:
+                    bins[epoch] = BestFitBins(capacity, numbers)
+                placed.append(bins[epoch].place(length))
+            yield pa.StructArray.from_arrays([*np.array(placed, np.int64).reshape(-1, 2).T], _PLACE)
+
+    # A place depends on the pieces before it, so Spark must not move the call or drop the sort.
+    placement = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
+    return placement("group", "epoch", "length")
+
+
 class BestFitBins:
     """Open bins under a segment tree over remaining capacities, for placing in O(log capacity).
 
     Leaf `r` holds `r` while some bin has exactly that much room, and otherwise 0. Every inner node
-    holds the greatest room below it.
+    holds the greatest room below it. A new bin takes the next of `numbers`, by default from 0.
     """
 
-    def __init__(self, capacity: int, first_number: int = 0) -> None:
+    def __init__(self, capacity: int, numbers: Iterator[int] | None = None) -> None:
         self._capacity = capacity
         self._first_leaf = 1 << capacity.bit_length()
         self._tree = [0] * (2 * self._first_leaf)
         self._bins_with_room: list[list[int]] = [[] for _ in range(capacity)]
-        self.next_number = first_number
+        self._numbers = numbers or count()
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item in the tightest bin that fits it, or a new one. Returns bin and offset."""
@@ -144,8 +172,7 @@ class BestFitBins:
             number = self._bins_with_room[room].pop()
             self._refresh(room)
         else:
-            room, number = self._capacity, self.next_number
-            self.next_number += 1
+            room, number = self._capacity, next(self._numbers)
         if room > length:
             self._bins_with_room[room - length].append(number)
             self._refresh(room - length)
