@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.mixing import cyclic_weights, mix_sources, word_count
 from wickwork.llm.near_duplicates import drop_near_duplicates
-from wickwork.llm.packing import cut_epochs, pack_pieces, packing_groups
+from wickwork.llm.packing import cut_distinct, pack_epochs, packing_groups
 from wickwork.llm.personal_data import redact_personal_data
 from wickwork.llm.quality import quality_weight
 from wickwork.llm.queries import (
@@ -87,8 +87,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     the end token alone, and pieces of equal length go by id.
     """
     limit_batches(spark)
-    pieces = cut_epochs(docs, default_tokenizer(), SEQUENCE_TOKENS, SEQUENCE_END_ID)
-    packed = pack_pieces(pieces, SEQUENCE_TOKENS, packing_groups(docs), F.col("epoch"))
+    pieces = cut_distinct(docs, default_tokenizer(), SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    packed = pack_epochs(pieces, SEQUENCE_TOKENS, packing_groups(docs))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
