@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
 from wickwork.llm import linear_models
-from wickwork.llm.linear_models import Examples, fit, labelled_sample, penalised_loss
+from wickwork.llm.linear_models import (
+    Examples,
+    fetch_examples,
+    fit,
+    labelled_sample,
+    penalised_loss,
+)
 from wickwork.llm.quality import grade_documents, train_quality
 from wickwork.llm.toxicity import drop_toxic, gram_buckets, toxicity, train_toxicity
 
@@ -65,6 +71,25 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     assert labelled_sample(docs, every, "toxic", 2, max_examples=10).count() == 10
 
 
+def test_examples_beyond_the_memory_bound_are_left_out_whole_and_largest_first(spark):
+    lengths = [100_000] * 3 + [0, *range(1, 200)]
+    rows = [(n, n % 2, b"x" * length) for n, length in enumerate(lengths)]
+    sample = frame(spark, rows, "doc_id long, grade int, text binary")
+
+    def one_per_byte(text):
+        return np.arange(len(text)), np.ones(len(text))
+
+    def fetched(rows, max_bytes):
+        blocks = fetch_examples(rows, one_per_byte, 100_000, max_bytes)
+        assert sum(block.columns.nbytes + block.values.nbytes for block in blocks) <= max_bytes
+        return [length for block in blocks for length in block.lengths]
+
+    assert sorted(fetched(sample, 1 << 29)) == sorted(lengths)
+    assert sorted(fetched(sample, 1 << 20)) == sorted(lengths)[:-3]
+    few = fetched(sample, 1 << 16)
+    assert 0 < len(few) < 200 and few == fetched(sample.repartition(5), 1 << 16)
+
+
 def test_windows_over_a_long_text_give_each_n_gram_once():
     text = prose(random.Random(0), 100).encode()
     [whole], parts = gram_buckets(text), list(gram_buckets(text, window=5))

@@ -10,7 +10,7 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.rows import per_row, utf8
@@ -20,6 +20,7 @@ Features = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 MOST_STEPS = 10_000
+FEATURE_BYTES = 1 << 29
 
 _FETCHED_PARTS = 32
 _BLOCK_ROWS = 128
@@ -68,12 +69,13 @@ def labelled_sample(
     )
 
 
-def fit_sample(
-    sample: DataFrame, features: Features, width: int, prior: Sequence[int], penalty: float
-) -> LinearModel:
-    """Compute the `features` of a `labelled_sample` on the cluster, and fit a model to them.
+def fetch_examples(
+    sample: DataFrame, features: Features, width: int, max_bytes: int
+) -> list[Examples]:
+    """Compute the `features` of a `labelled_sample` on the cluster, and fetch at most `max_bytes`.
 
-    They arrive tightly packed, one partition at a time and in a fixed order, and are held once.
+    They arrive tightly packed and in a fixed order, in 32 parts that are dealt by the hash of the
+    id. A part over its share of the bytes leaves out its largest examples; none is ever cut short.
     """
     column_type = np.min_scalar_type(width)
 
@@ -82,15 +84,19 @@ def fit_sample(
         return columns.astype(column_type).tobytes(), values.astype(np.float32).tobytes()
 
     sparse = per_row(packed, "columns binary, values binary", F.col("text"))
+    size = F.length("sparse.columns") + F.length("sparse.values")
+    smallest_first = Window.partitionBy("part").orderBy(size, "doc_id")
     rows = (
         sample.select("doc_id", "grade", sparse.alias("sparse"))
-        .repartition(_FETCHED_PARTS, "doc_id")
+        .withColumn("part", F.pmod(F.hash("doc_id"), _FETCHED_PARTS))
+        .repartitionById(_FETCHED_PARTS, "part")
+        .withColumn("bytes_so_far", F.sum(size).over(smallest_first))
+        .filter(F.col("bytes_so_far") <= max_bytes // _FETCHED_PARTS)
         .sortWithinPartitions("doc_id")
         .select("sparse.*", "grade")
         .toLocalIterator()
     )
-    blocks = [_examples(block, column_type) for block in batched(rows, _BLOCK_ROWS)]
-    return fit(blocks, width, prior, penalty)
+    return [_examples(block, column_type) for block in batched(rows, _BLOCK_ROWS)]
 
 
 def fit(

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wickwork.llm.linear_models import LinearModel, fit_sample, labelled_sample, tail_probabilities
+from wickwork.llm.linear_models import (
+    FEATURE_BYTES,
+    LinearModel,
+    fetch_examples,
+    fit,
+    labelled_sample,
+    tail_probabilities,
+)
 from wickwork.llm.rows import boxed, unboxed
 
 _BUCKETS = 1 << 17
@@ -26,18 +33,20 @@ def train_quality(
     grades: int,
     *,
     max_examples: int = 15_000,
+    max_feature_bytes: int = FEATURE_BYTES,
     penalty: float = 0.01,
 ) -> LinearModel:
     """Learn from the whole texts of at most `max_examples` rated documents.
 
     `ratings` has `doc_id` and `grade`, from 0 for the worst to `grades - 1`. Other and null grades
     are ignored, and an id that is rated twice takes the higher. Without any ratings, all grades are
-    equally likely.
+    equally likely. Only as many examples are used as `max_feature_bytes` of memory hold.
     """
     if grades < 2:
         raise ValueError(f"a scale has at least two grades, not {grades}")
     sample = labelled_sample(docs, ratings, "grade", grades, max_examples)
-    return fit_sample(sample, hashed_tokens, _BUCKETS, prior=range(grades), penalty=penalty)
+    examples = fetch_examples(sample, hashed_tokens, _BUCKETS, max_feature_bytes)
+    return fit(examples, _BUCKETS, prior=range(grades), penalty=penalty)
 
 
 def grade_documents(

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.linear_models import LinearModel, fit_sample, labelled_sample, tail_probabilities
+from wickwork.llm.linear_models import (
+    FEATURE_BYTES,
+    LinearModel,
+    fetch_examples,
+    fit,
+    labelled_sample,
+    tail_probabilities,
+)
 from wickwork.llm.rows import slices
 from wickwork.sources.scratch import materialize
 
@@ -40,18 +47,25 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, penalty: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples: int = 20_000,
+    max_feature_bytes: int = FEATURE_BYTES,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` documents.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and an id with both labels
     is toxic. Without examples of both classes every text gets the same score; with none, a third.
     Every n-gram that tells the classes apart is a feature; only the 2**22 hash buckets bound them.
+    The weights are fitted on as many of the examples as `max_feature_bytes` of memory hold.
     """
     sample = labelled_sample(docs, labels, "toxic", grades=2, max_examples=max_examples)
     buckets, ratios = _log_count_ratios(sample)
     features = _ScaledGrams(buckets, ratios)
-    linear = fit_sample(sample, features, len(buckets), prior=(0, 0, 1), penalty=penalty)
+    examples = fetch_examples(sample, features, len(buckets), max_feature_bytes)
+    linear = fit(examples, len(buckets), prior=(0, 0, 1), penalty=penalty)
     return ToxicityModel(buckets, ratios, linear)
 
 
