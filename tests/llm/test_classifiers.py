@@ -1,21 +1,27 @@
 """The insults and the junk in these texts are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes, words
-from wickwork.llm import linear_models
+from wickwork.llm import linear_models, quality
 from wickwork.llm.linear_models import (
     Examples,
+    LinearModel,
     fetch_examples,
     fit,
     labelled_sample,
     penalised_loss,
 )
-from wickwork.llm.quality import grade_documents, train_quality
+from wickwork.llm.quality import grade_documents, hashed_tokens, token_hashes, train_quality
 from wickwork.llm.toxicity import drop_toxic, gram_buckets, toxicity, train_toxicity
 
 INSULTS = ["snorflehead", "grubwit", "zonkface"]
@@ -97,6 +103,43 @@ def test_windows_over_a_long_text_give_each_n_gram_once():
     assert sorted(np.concatenate(parts)) == sorted(whole)
 
 
+def hashes_one_by_one(text):
+    return [xxh3_64_intdigest(token) for token in re.findall(rb"[\w\x80-\xff]+|\S", text)]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@example([b"", b" \t\n"])
+@example([b"%c%ca%cb%c" % (byte, byte, byte, byte) for byte in range(256)])
+@example([b"", b"one", b"a, b. " * 100_000, b"", b"x" * 300_000, b" last "])
+@given(st.lists(st.binary(max_size=30) | st.text(" \n.,a_é").map(str.encode), min_size=1))
+def test_texts_hashed_together_keep_their_own_tokens(texts):
+    found = [hashes.tolist() for hashes in token_hashes(pa.array(texts, pa.binary()))]
+    assert found == list(map(hashes_one_by_one, texts))
+
+
+def test_a_token_that_neighbouring_texts_share_is_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(quality, "xxh3_64_intdigest", lambda token: hashed.append(token) or 0)
+    assert sum(map(len, token_hashes(pa.array([b"to be, or not to be"] * 100)))) == 700
+    assert sorted(hashed) == [b",", b"be", b"not", b"or", b"to"]
+
+
+def test_odd_rows_are_graded_as_each_would_be_alone(spark):
+    model = LinearModel(np.random.default_rng(11).normal(size=1 << 17), np.array([0.5]))
+
+    def alone(text):
+        hashes = np.array(hashes_one_by_one((text or "").encode()), np.uint64)
+        buckets, shares = hashed_tokens(hashes)
+        return 1 / (1 + np.exp(0.5 - (model.weights[buckets] * shares).sum()))
+
+    docs = frame(spark, odd_rows()).coalesce(1)
+    graded = grade_documents(docs, model, min_grade=1).collect()
+    assert [row[:2] for row in graded] == odd_rows()
+    expected = [alone(text) for _, text in odd_rows()]
+    assert [row.tail_probability for row in graded] == pytest.approx(expected, rel=1e-12)
+    assert grade_documents(docs.limit(0), model, min_grade=1).collect() == []
+
+
 def sprinkled(rng, extras, share):
     text = words(rng, rng.randint(60, 300))
     for place in rng.sample(range(len(text)), round(share * len(text))):

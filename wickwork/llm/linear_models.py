Quality scoring: hash each distinct token of a slice once

Symptom: source_mix spent most of its CPU in Python, turning texts into features for the quality model.
Evidence: the scoring stage took 129 task seconds on 0.51 GB. Of 2.6 s for the features of 26 MB of text, the token regex took 1.0 s and one hash call per token another 1.0 s.
Fix: set marks apart, split 128 KB of texts at a time with Arrow, and hash only the distinct tokens. Features are unchanged; hashed_tokens now takes a text's token_hashes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 529 -> 388 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2127 -> 1360 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 359 -> 277 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -7,16 +7,17 @@ A text has one score, the sum of its weighted features, and reaches grade g with
 from collections import deque
 from collections.abc import Callable, Sequence
 from itertools import batched
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.llm.rows import per_row, utf8
+from wickwork.llm.rows import Unpack, per_row, python_values, utf8
 from wickwork.sources.scratch import materialize
 
-Features = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
+# The columns and values of one text, from its bytes or from what an `Unpack` has made of them.
+Features = Callable[[Any], tuple[np.ndarray, np.ndarray]]
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 MOST_STEPS = 10_000
@@ -70,7 +71,11 @@ def labelled_sample(
 
 
 def fetch_examples(
-    sample: DataFrame, features: Features, width: int, max_bytes: int
+    sample: DataFrame,
+    features: Features,
+    width: int,
+    max_bytes: int,
+    unpack: Unpack = python_values,
 ) -> list[Examples]:
     """Compute the `features` of a `labelled_sample` on the cluster, and fetch at most `max_bytes`.
 
@@ -79,11 +84,11 @@ def fetch_examples(
     """
     column_type = np.min_scalar_type(width)
 
-    def packed(text: bytes) -> tuple[bytes, bytes]:
+    def packed(text: Any) -> tuple[bytes, bytes]:
         columns, values = features(text)
         return columns.astype(column_type).tobytes(), values.astype(np.float32).tobytes()
 
-    sparse = per_row(packed, "columns binary, values binary", F.col("text"))
+    sparse = per_row(packed, "columns binary, values binary", F.col("text"), unpack=unpack)
     size = F.length("sparse.columns") + F.length("sparse.values")
     smallest_first = Window.partitionBy("part").orderBy(size, "doc_id")
     rows = (
@@ -120,14 +125,16 @@ def fit(
     return LinearModel(best[:width], _thresholds(best[width:]))
 
 
-def tail_probabilities(text: Column, features: Features, model: LinearModel) -> Column:
+def tail_probabilities(
+    text: Column, features: Features, model: LinearModel, unpack: Unpack = python_values
+) -> Column:
     """For each grade from 1 up, the probability that a text reaches it."""
 
-    def tails(raw: bytes) -> np.ndarray:
+    def tails(raw: Any) -> np.ndarray:
         columns, values = features(raw)
         return _sigmoid((model.weights[columns] * values).sum() - model.thresholds)
 
-    return per_row(tails, "array<double>", utf8(text))
+    return per_row(tails, "array<double>", utf8(text), unpack=unpack)
 
 
 def penalised_loss(blocks: Sequence[Examples], width: int, penalty: float) -> Objective:

@@ -1,6 +1,6 @@
 """Carrying a caller's rows through an operator, and handing their texts to Python."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Unpack = Callable[[pa.Array], Iterable]
+
 ROW = "row"
 
 _ROWS_AT_ONCE = 256
@@ -53,9 +55,9 @@ def slices[T: (pa.Array, pa.RecordBatch)](batch: T) -> Iterator[T]:
     return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def byte_slices(*texts: pa.Array) -> Iterator[slice]:
+def byte_slices(*texts: pa.Array, size: int = _BYTES_AT_ONCE) -> Iterator[slice]:
     """Ranges of rows with little text each, so that arrays with an entry per byte stay small."""
-    numbers = np.cumsum(sum(pc.binary_length(t).to_numpy() for t in texts)) // _BYTES_AT_ONCE
+    numbers = np.cumsum(sum(pc.binary_length(t).to_numpy() for t in texts)) // size
     return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(numbers)]))
 
 
@@ -87,13 +89,23 @@ def per_slice(function: Callable[..., pa.Array], result_type: str, *texts: Colum
     return F.arrow_udf(apply, result_type)(*map(utf8, texts))
 
 
-def per_row(function: Callable, result_type: str, *columns: Column) -> Column:
-    """`function` of each row's `columns`, which reach Python in Arrow batches."""
+def python_values(array: pa.Array) -> list:
+    """Each value as it is, as a Python object."""
+    return array.to_pylist()
+
+
+def per_row(
+    function: Callable, result_type: str, *columns: Column, unpack: Unpack = python_values
+) -> Column:
+    """`function` of each row's `columns`, which reach Python in Arrow batches.
+
+    `unpack` turns some rows of a column into one argument each, so it can do work that they share.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*arrays: pa.Array) -> pa.Array:
         results = [
-            pa.array(list(map(function, *(part.to_pylist() for part in parts))), arrow_type)
+            pa.array(list(map(function, *map(unpack, parts))), arrow_type)
             for parts in zip(*map(slices, arrays))
         ]
         return pa.chunked_array(results, arrow_type).combine_chunks()
