@@ -2,12 +2,15 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import settings
 from tests.llm.corpus import frame, odd_rows, with_clashes
+from wickwork.llm.linear_models import LinearModel
 from wickwork.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix, word_count
+from wickwork.llm.quality import quality_weight
 
 MEASURED = "doc_id long, source string, n long, q double"
 WEIGHTS = "source string, weight double"
@@ -28,6 +31,26 @@ def reshared_targets(sizes, weights, budget, max_epochs):
     return targets
 
 
+def test_words_are_the_runs_between_ascii_white_space(spark):
+    # These texts are made up for the test, and many of them are deliberately not UTF-8.
+    texts = [b"%c a%cb %c%c" % (byte, byte, byte, byte) for byte in range(256)]
+    texts += ["a\u00a0b\u2003c\u0085d".encode(), b"\xe2 \xf0\x9f\t\xe2 ", b"x x  x\r\n"]
+    raw = frame(spark, enumerate(texts), "doc_id long, text binary")
+    docs = raw.withColumn("text", F.col("text").cast("string")).union(frame(spark, odd_rows()))
+    runs = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    counted = docs.select(word_count(F.col("text")).alias("found"), runs.alias("expected"))
+    found, expected = zip(*counted.collect())
+    assert found == expected and counted.dtypes[0] == ("found", "bigint")
+    assert docs.limit(0).select(word_count(F.col("text"))).collect() == []
+
+
+def test_a_text_is_counted_and_scored_in_one_trip_to_python(spark, capsys):
+    model, text = LinearModel(np.zeros(1 << 17), np.zeros(1)), F.col("text")
+    frame(spark, odd_rows()).select(word_count(text), quality_weight(text, model, 1)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "regexp" not in plan
+
+
 def test_every_source_comes_within_half_a_document_of_its_target(spark, as_if_large):
     rng, sources = random.Random(12), ["B", "a", "empty", "hot", "é", "￮", "😀", None]
     rows = [

Mixing: count words without making a string of each

Symptom: source_mix spent about a third of its CPU in the JVM, mostly in the stage that sizes and scores texts.
Evidence: that stage took 35 JVM CPU seconds on 0.51 GB. word_count used regexp_count, which extracts every word only to count them: on 173 MB of text a scan took 1.2 CPU s, with it 6.2, and with the best built-in rewrite 4.1.
Fix: count where words start, in the Arrow batch that already goes to Python for scoring. Counts are unchanged, also for nulls and bytes that are not UTF-8.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 529 -> 388 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2127 -> 1360 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 359 -> 277 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.ordering import with_row_numbers, with_totals_before
-from wickwork.llm.rows import ROW, boxed, unboxed
+from wickwork.llm.rows import ROW, boxed, per_row, unboxed, utf8
 from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACE_OR_X = b"".join(b" " if bytes([byte]).isspace() else b"x" for byte in range(256))
 _LEAST_QUALITY = 1e-12
 
 
@@ -34,8 +34,12 @@ class Mix:
 
 
 def word_count(text: Column) -> Column:
-    """How many runs of characters other than ASCII white space a text has; 0 for a null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long")
+    """How many runs of characters other than ASCII white space a text has; 0 for a null.
+
+    Spark's `regexp_count` makes a string of every word, which is several times slower than counting
+    where words start. A text that is also scored in the same `select` goes to Python only once.
+    """
+    return per_row(_word_starts, "long", utf8(text))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -73,6 +77,10 @@ def mix_sources(
     return unboxed(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
+def _word_starts(text: bytes) -> int:
+    return (b" " + text).translate(_SPACE_OR_X).count(b" x")
+
+
 def _with_copies(
     docs: DataFrame, weights: DataFrame, mix: Mix, size: Column, quality: Column
 ) -> DataFrame:
