Minute candles: keep a minute's ticks together when dropping repeats

Symptom: candles_from_ticks shuffled 56 MB to read 19 MB of ticks.
Evidence: distinct dealt ticks by a hash of all columns (23 MB), which scattered each minute, so 600,272 partial candles (33 MB) were shuffled again for 149,060 results.
Fix: deal ticks into ranges of symbol, time and id, drop repeats there with one sort and sum them up in the same task. A busy symbol or minute is still divided; exact copies of one tick now meet in one task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 313 s, shuffle 0.64 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 898 -> 569 s, shuffle 4.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.85 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 292 -> 283 s, shuffle 0.64 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 268 -> 71 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -137,8 +137,16 @@ def finished(candles: DataFrame) -> DataFrame:
 
 
 def minute_candles(ticks: DataFrame) -> DataFrame:
-    """One candle per symbol and minute that has a tick. Repeated ticks count once."""
-    once = usable_ticks(ticks).drop("received_at").distinct()
+    """One candle per symbol and minute that has a tick. Repeated ticks count once.
+
+    Ticks are dealt into ranges of symbol and time, so the task that drops a minute's repeats also
+    sums it up, and about one row per candle is shuffled on. The id lets a busy minute be divided.
+    """
+    usable = usable_ticks(ticks).drop("received_at")
+    ranges = usable.repartitionByRange("symbol", "tick_time", "tick_id")
+    # One sort finds the repeats, where `distinct` would fill two hash tables in the same task.
+    copy = F.row_number().over(Window.partitionBy(*ranges.columns).orderBy("tick_id"))
+    once = ranges.withColumn("_copy", copy).filter(F.col("_copy") == 1)
     return finished(merge_unfinished(ticks_as_candles(once)))
 
 
