Minute candles: keep ranges of ticks from being merged into larger tasks

Symptom: on 10 million ticks, a task of candles_from_ticks held 143 MB, against 92 MB before ticks were dealt into ranges.
Evidence: ranges compress well, so Spark merged them into tasks of up to 505,212 ticks instead of 299,893.
Fix: use the session's number of shuffle partitions for the ranges, which Spark does not merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 313 s, shuffle 0.64 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 898 -> 569 s, shuffle 4.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.85 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 292 -> 283 s, shuffle 0.64 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 268 -> 71 MB.

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from wickwork.functions.clock import date_of, is_at, minute_of_day, period_start, wall_clock
 from wickwork.functions.trading import PRICES
+from wickwork.session import shuffle_partitions
 
 BY_SYMBOL = ("symbol",)
 MINUTE_KEY = ("symbol", "bar_time")
@@ -143,7 +144,9 @@ def minute_candles(ticks: DataFrame) -> DataFrame:
     sums it up, and about one row per candle is shuffled on. The id lets a busy minute be divided.
     """
     usable = usable_ticks(ticks).drop("received_at")
-    ranges = usable.repartitionByRange("symbol", "tick_time", "tick_id")
+    # Ranges compress well, so Spark, left to merge them by size, would put more ticks in a task.
+    partitions = shuffle_partitions(ticks.sparkSession)
+    ranges = usable.repartitionByRange(partitions, "symbol", "tick_time", "tick_id")
     # One sort finds the repeats, where `distinct` would fill two hash tables in the same task.
     copy = F.row_number().over(Window.partitionBy(*ranges.columns).orderBy("tick_id"))
     once = ranges.withColumn("_copy", copy).filter(F.col("_copy") == 1)
